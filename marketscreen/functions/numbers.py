@@ -5,10 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketscreen.functions.columns import as_column
+from marketscreen.functions.columns import any_of, as_column
 
-# A cast alone would also take Java's "1f", "1d" and hexadecimal forms.
-_DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 _TRUSTED_DIGITS = 13
 
 
@@ -23,8 +21,11 @@ def finite_or_zero(value: Column | str) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite number that ``text`` spells, or null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+    # The cast would also take Java's "1d", "1f" and "0x1p0".
+    is_java_only = any_of(F.lower(text).contains(letter) for letter in "dfx")
+    number = F.when(~is_java_only, text).try_cast("double")
+    # Zero times an infinity is NaN. Unlike a condition, this lets Spark parse the text only once.
+    return F.nanvl(number + number * 0, F.lit(None))
 
 
 def parse_integer(text: Column) -> Column:

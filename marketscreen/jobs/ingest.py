@@ -34,7 +34,7 @@ def _candle_id() -> Column:
     return F.shiftleft("fetched_at", _TIE_BITS) + tie_break
 
 
-def _ingest(responses: DataFrame, store: Callable[[DataFrame], object]) -> Intake:
+def ingest(responses: DataFrame, store: Callable[[DataFrame], object]) -> Intake:
     """Decode the responses once, count what is unusable and hand the rest to ``store``."""
     with cached(closed_candles(responses)) as candles:
         usable = F.col("usable")
@@ -79,15 +79,15 @@ def backfill_candles(responses: DataFrame, table: Table, depth: int = BACKFILL_D
     def store(candles: DataFrame) -> None:
         table.replace(last_n_candles(keep_first(candles, CANDLE_KEY, ARRIVAL_ORDER), depth))
 
-    return _ingest(responses, store)
+    return ingest(responses, store)
 
 
-def reload_candles(responses: DataFrame, table: Table, label: str | None = None) -> Intake:
+def reload_candles(responses: DataFrame, table: Table) -> Intake:
     """Replace the table with every closed candle of the responses, repeats included."""
-    return _ingest(responses, lambda candles: table.replace(candles, label))
+    return ingest(responses, table.replace)
 
 
-def append_candles(responses: DataFrame, table: Table, label: str | None = None) -> Intake:
+def append_candles(responses: DataFrame, table: Table) -> Intake:
     """Append the candles of responses that the table has not had yet.
 
     Candles are not compared, so one that two responses carry is stored twice.
@@ -95,9 +95,9 @@ def append_candles(responses: DataFrame, table: Table, label: str | None = None)
 
     def store(candles: DataFrame) -> None:
         known = table.around(candles).select("response_id").dropna().distinct()
-        table.append(candles.join(known, "response_id", "left_anti"), label)
+        table.append(candles.join(known, "response_id", "left_anti"))
 
-    return _ingest(responses, store)
+    return ingest(responses, store)
 
 
 def merge_new_candles(responses: DataFrame, table: Table, label: str | None = None) -> Intake:
@@ -106,7 +106,7 @@ def merge_new_candles(responses: DataFrame, table: Table, label: str | None = No
     def store(candles: DataFrame) -> None:
         table.insert_missing(keep_first(candles, CANDLE_KEY, ARRIVAL_ORDER), label)
 
-    return _ingest(responses, store)
+    return ingest(responses, store)
 
 
 def upsert_revised_candles(responses: DataFrame, table: Table, change_log: Table) -> Intake:
@@ -122,7 +122,7 @@ def upsert_revised_candles(responses: DataFrame, table: Table, change_log: Table
             change_log.insert_missing(changes)
             table.upsert(changes)
 
-    return _ingest(responses, store)
+    return ingest(responses, store)
 
 
 def _changes(incoming: DataFrame, stored: DataFrame) -> DataFrame:

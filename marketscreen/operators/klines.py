@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import CANDLE_LENGTH, floor_to
-from marketscreen.functions.columns import all_of, evaluate_once
+from marketscreen.functions.columns import all_of, evaluate_once, pinned
 from marketscreen.functions.intervals import check_code
 from marketscreen.functions.numbers import parse_integer, parse_number
 from marketscreen.functions.payloads import is_json, parse_payload
@@ -93,12 +93,10 @@ def decode_klines(responses: DataFrame) -> DataFrame:
     open because of its position, whatever the clock says.
     """
     carried = [name for name in responses.columns if name != "payload"]
-    # The outer explode keeps the optimizer from inferring a filter that would parse again.
     elements = (
-        responses.select(*carried, _elements("payload").alias("elements"))
+        responses.select(*carried, pinned(_elements("payload")).alias("elements"))
         .withColumn("length", F.array_size("elements"))
-        .select(*carried, "length", F.posexplode_outer("elements").alias("pos", "slots"))
-        .where(F.col("pos").isNotNull())
+        .select(*carried, "length", F.posexplode("elements").alias("pos", "slots"))
     )
     return elements.select(
         *carried,

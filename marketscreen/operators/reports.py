@@ -62,7 +62,7 @@ class Section:
 
 
 def render_report(rows: DataFrame, due: DataFrame, *sections: Section) -> DataFrame:
-    """One row per row of ``due``, with the report's ``text`` and the ``symbols`` that it lists.
+    """One row per distinct row of ``due``, with its ``text`` and the ``symbols`` that it lists.
 
     The columns of ``due`` say which report a row belongs to.
     """
@@ -74,16 +74,19 @@ def render_report(rows: DataFrame, due: DataFrame, *sections: Section) -> DataFr
         ).alias(f"section_{number}")
         for number, section in enumerate(sections)
     ]
-    lines = rows.select(*keys, *entries).unionByName(due, allowMissingColumns=True)
+    called_for = due.withColumn("is_due", F.lit(True))
+    lines = rows.select(*keys, *entries).unionByName(called_for, allowMissingColumns=True)
     listed = [F.sort_array(F.collect_list(f"section_{number}")) for number in range(len(sections))]
     texts = (
         F.concat(F.lit(section.heading), F.array_join(entry["line"], ""))
         for section, entry in zip(sections, listed)
     )
-    return lines.groupBy(*keys).agg(
+    rendered = lines.groupBy(*keys).agg(
         F.concat(*texts).alias("text"),
         F.array_distinct(F.concat(*(entry["symbol"] for entry in listed))).alias("symbols"),
+        F.max("is_due").alias("is_due"),
     )
+    return rendered.where("is_due").drop("is_due")
 
 
 def spike_reports(
@@ -138,8 +141,7 @@ def movers_reports(
     heading = F.when(F.col("direction") == "gains", _movers_heading("gains", n, venue)).otherwise(
         _movers_heading("loss", n, venue)
     )
-    # Every list has a first row, so no report needs to be called for separately.
-    due = movers.select("snapshot_time", "direction").where(F.lit(False))
+    due = snapshots.select("snapshot_time", F.explode(F.lit(list(DIRECTIONS))).alias("direction"))
     return render_report(movers, due, Section(heading, _movers_line()))
 
 

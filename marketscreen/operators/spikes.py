@@ -3,7 +3,7 @@
 The functions expect usable candles; see ``operators.candles``.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -14,12 +14,14 @@ from marketscreen.functions.clock import (
     CANDLE_LENGTH,
     MINUTE,
     SPIKE_TICKS,
+    Time,
     floor_to,
     lookback_expiry,
 )
+from marketscreen.functions.columns import as_column, pinned
 from marketscreen.functions.moments import (
+    combine,
     exceeds_sigma,
-    moments,
     pool,
     population_stddev,
     summarize,
@@ -27,7 +29,7 @@ from marketscreen.functions.moments import (
 )
 from marketscreen.operators.candles import closed_by, latest_open_times, trailing_filter
 from marketscreen.operators.joins import salted_join
-from marketscreen.operators.trailing import with_long_trailing_moments, with_trailing
+from marketscreen.operators.trailing import with_running_moments, with_trailing
 from marketscreen.schemas import CANDLE_KEY
 from marketscreen.workspace import materialize
 
@@ -130,24 +132,6 @@ def volume_spikes(
     return attach_baseline(latest_candles(known, marks), baselines).where(rule.is_spike())
 
 
-def _with_baseline(
-    rows: DataFrame,
-    rule: SpikeRule,
-    keys: Sequence[str],
-    time: str,
-    value: str,
-    aggregate: Callable[[Column, WindowSpec], Column],
-) -> DataFrame:
-    def sliding(window: WindowSpec) -> dict[str, Column]:
-        return {"baseline": aggregate(F.col(value), window.rangeBetween(-rule.span, -1))}
-
-    if rule.span > _LONG_BASELINE * rule.interval:
-        rows = with_long_trailing_moments(rows, keys, time, rule.span, value, aggregate, "baseline")
-    else:
-        rows = with_trailing(rows, keys, time, rule.span, sliding)
-    return unpack_baseline(rows)
-
-
 def with_baseline(
     candles: DataFrame,
     rule: SpikeRule = DEFAULT_RULE,
@@ -155,7 +139,15 @@ def with_baseline(
     time: str = "open_time",
 ) -> DataFrame:
     """Add baseline_count, avg_volume and sd_volume to every one of the distinct ``candles``."""
-    return _with_baseline(candles, rule, keys, time, "volume", summarize)
+
+    def sliding(window: WindowSpec) -> dict[str, Column]:
+        return {"baseline": summarize("volume", window.rangeBetween(-rule.span, -1))}
+
+    if rule.span > _LONG_BASELINE * rule.interval:
+        rows = with_running_moments(candles, keys, time, rule.span, "volume", summarize, "baseline")
+    else:
+        rows = with_trailing(candles, keys, time, rule.span, sliding)
+    return unpack_baseline(rows)
 
 
 def find_spikes(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
@@ -173,7 +165,8 @@ def spike_history(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFra
         summarize("volume").alias("copies"), F.max("volume").alias("peak")
     )
     suspects = (
-        _with_baseline(slots, rule, ["symbol"], "open_time", "copies", pool)
+        with_running_moments(slots, ["symbol"], "open_time", rule.span, "copies", pool, "baseline")
+        .transform(unpack_baseline)
         .where(rule.is_spike("peak"))
         .drop("copies", "peak")
     )
@@ -186,7 +179,9 @@ def spikes_on_arrival(
 ) -> DataFrame:
     """The spikes among ``arrived``, each judged only by the candles that came in before it.
 
-    Both inputs hold distinct candles, and ``history`` holds none of ``arrived``.
+    Both inputs hold distinct candles, and ``history`` holds none of ``arrived``. Most candles
+    arrive before all that open later, and count in each of their baselines. Only the few that
+    were overtaken are held against the arrival of every judged candle.
     """
     arrival = F.struct("is_new", "fetched_at", "candle_id")
     columns = [*CANDLE_KEY, "volume", "fetched_at", "candle_id"]
@@ -194,60 +189,52 @@ def spikes_on_arrival(
         history.select(*columns, F.lit(False).alias("is_new"))
     )
 
-    def earlier_candles(window: WindowSpec) -> dict[str, Column]:
-        candle = F.struct(arrival.alias("arrival"), "volume")
-        return {"earlier": F.collect_list(candle).over(window.rangeBetween(-rule.span, -1))}
+    def mark_overtaken(window: WindowSpec) -> dict[str, Column]:
+        later = window.orderBy(F.desc("open_time")).rowsBetween(Window.unboundedPreceding, 0)
+        return {"overtaken": arrival > F.min(arrival).over(later)}
+
+    def baseline_parts(window: WindowSpec) -> dict[str, Column]:
+        past, overtaken = window.rangeBetween(-rule.span, -1), F.col("overtaken")
+        straggler = F.struct(arrival.alias("arrival"), "volume")
+        return {
+            "punctual": summarize(F.when(~overtaken, F.col("volume")), past),
+            "stragglers": F.collect_list(F.when(overtaken, straggler)).over(past),
+        }
 
-    known = F.filter("earlier", lambda candle: candle["arrival"] < arrival)
+    known = F.filter("stragglers", lambda candle: candle["arrival"] < arrival)
     judged = (
-        with_trailing(candles, ["symbol"], "open_time", rule.span, earlier_candles)
+        with_trailing(candles, ["symbol"], "open_time", rule.span, mark_overtaken, baseline_parts)
         .where("is_new")
-        .select(*columns, summarize_array(known["volume"]).alias("baseline"))
+        .withColumn("known", summarize_array(known["volume"]))
+        .select(*columns, pinned(combine(F.col("punctual"), F.col("known"))).alias("baseline"))
     )
     return unpack_baseline(judged).where(rule.is_spike())
 
 
-def spikes_at_ticks(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+def spikes_at_ticks(
+    candles: DataFrame, runs: DataFrame, since: Time, rule: SpikeRule = DEFAULT_RULE
+) -> DataFrame:
     """What ``volume_spikes`` finds at each tick of each run, given what had been fetched by then.
 
-    Every candle names its run (started_at) and the times to cover (since, until). A tick sees the
-    polls of its own three minutes. Copies each count in a baseline, but alert only once.
+    Candles belong to the run with their started_at, whose ticks go from ``since`` through its
+    ``until`` in ``runs``. A tick sees the polls of its own three minutes. Copies of a candle each
+    count in a baseline, but alert only once.
     """
-    step = F.lit(SPIKE_TICKS.every)
-    polled_at = floor_to("fetched_at", SPIKE_TICKS.every) + SPIKE_TICKS.offset
-    seen_from = F.greatest(SPIKE_TICKS.at_or_after(F.greatest("since", "close_time")), polled_at)
-    counts_until = F.least("until", lookback_expiry("close_time", rule.lookback))
-    slots = (
-        candles.withColumns({"seen_from": seen_from, "counts_until": counts_until})
-        .where(F.col("seen_from") <= F.col("until"))
-        .groupBy("started_at", *CANDLE_KEY, "volume", "seen_from", "counts_until", "until")
-        .count()
-    )
-
-    by_tick = Window.partitionBy("started_at", "symbol").orderBy("seen_from")
-    marks = (
-        slots.groupBy("started_at", "symbol", "seen_from", "until")
-        .agg(F.max("open_time").alias("open_time"))
-        .select(
-            "started_at",
-            "seen_from",
-            F.max("open_time").over(by_tick).alias("open_time"),
-            F.coalesce(F.lead("seen_from").over(by_tick) - 1, "until").alias("until"),
-        )
-        .withColumn("as_of", F.explode(F.sequence("seen_from", "until", step)))
-        .select("started_at", "as_of", "open_time")
-        .distinct()
-    )
+    polled_for = floor_to("fetched_at", SPIKE_TICKS.every) + SPIKE_TICKS.offset
+    closed_for = SPIKE_TICKS.at_or_after(F.greatest(as_column(since), "close_time"))
+    known = candles.withColumn("seen_from", F.greatest(polled_for, closed_for))
+    marks = materialize(_marks_at_ticks(known, runs))
 
+    expiry = lookback_expiry("close_time", rule.lookback)
     baselines = (
-        slots.where(F.col("seen_from") <= F.col("counts_until"))
-        .withColumn("as_of", F.explode(F.sequence("seen_from", "counts_until", step)))
+        known.where(F.col("seen_from") <= expiry)
+        .withColumn("as_of", F.explode(F.sequence("seen_from", expiry, F.lit(SPIKE_TICKS.every))))
         .transform(history_candles, marks)
         .groupBy("started_at", "as_of", "symbol")
-        .agg(pool(moments(F.col("count"), F.col("volume"), F.lit(0.0))).alias("baseline"))
+        .agg(summarize("volume").alias("baseline"))
     )
     latest = (
-        slots.groupBy("started_at", *CANDLE_KEY, "volume")
+        known.groupBy("started_at", *CANDLE_KEY, "volume")
         .agg(F.min("seen_from").alias("seen_from"))
         .join(marks, ["started_at", "open_time"])
         .where(F.col("seen_from") <= F.col("as_of"))
@@ -255,3 +242,24 @@ def spikes_at_ticks(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataF
     )
     judged = latest.join(unpack_baseline(baselines), ["started_at", "as_of", "symbol"])
     return judged.where(rule.is_spike())
+
+
+def _marks_at_ticks(known: DataFrame, runs: DataFrame) -> DataFrame:
+    """``latest_marks`` for every tick. A symbol's mark stands until it gets a newer candle."""
+    by_tick = Window.partitionBy("started_at", "symbol").orderBy("seen_from")
+    last = F.least(F.col("replaced_at") - 1, "until")
+    return (
+        known.groupBy("started_at", "symbol", "seen_from")
+        .agg(F.max("open_time").alias("open_time"))
+        .select(
+            "started_at",
+            "seen_from",
+            F.max("open_time").over(by_tick).alias("open_time"),
+            F.lead("seen_from").over(by_tick).alias("replaced_at"),
+        )
+        .transform(salted_join, runs, ["started_at"], spread_by="seen_from")
+        .where(F.col("seen_from") <= last)
+        .withColumn("as_of", F.explode(F.sequence("seen_from", last, F.lit(SPIKE_TICKS.every))))
+        .select("started_at", "as_of", "open_time")
+        .distinct()
+    )

@@ -4,12 +4,13 @@ A window partitioned by symbol alone would sort a symbol's whole history in one
 history is cut into blocks of time, and a block borrows the end of the one before it as context.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import floor_to
+from marketscreen.functions.columns import pinned
 from marketscreen.functions.moments import combine
 from marketscreen.operators.joins import salted_join
 
@@ -22,25 +23,24 @@ def with_trailing(
     keys: Sequence[str],
     time: str,
     span: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+    *steps: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
     """Add window columns that look back at most ``span``.
 
-    ``columns`` is given a window ordered by ``time`` and chooses its own frames. Rows with the
-    same keys and time should be merged first, as they cannot be spread over blocks.
+    Each step is given a window ordered by ``time``, chooses its own frames and may use the
+    columns of earlier steps. Rows with the same keys and time should be merged first, as they
+    cannot be spread over blocks.
     """
     length = span * _SPANS_PER_BLOCK
     own, reached = floor_to(time, length), floor_to(F.col(time) + span, length)
     blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
-    return (
-        rows.withColumn("_block", F.explode(blocks))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_block").orderBy(time))))
-        .where(F.col("_block") == own)
-        .drop("_block")
-    )
+    rows = rows.withColumn("_block", F.explode(blocks))
+    for step in steps:
+        rows = rows.withColumns(step(Window.partitionBy(*keys, "_block").orderBy(time)))
+    return rows.where(F.col("_block") == own).drop("_block")
 
 
-def with_long_trailing_moments(
+def with_running_moments(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
@@ -69,7 +69,7 @@ def with_long_trailing_moments(
     return (
         paged.withColumns(halves)
         .where("_own")
-        .withColumn(name, combine(F.col("_end"), F.col("_start")))
+        .withColumn(name, pinned(combine(F.col("_end"), F.col("_start"))))
         .drop("_own", "_page", "_phase", *halves)
     )
 

@@ -22,10 +22,13 @@ KEPT_ON_ARRIVAL = _kept("fetched_at, candle_id")
 
 TAPE = """
 tape AS (
-    SELECT DISTINCT *, epoch_ms(ts) AS ms, CAST(price AS DECIMAL(38, 6)) * quantity AS notional
+    SELECT DISTINCT *, epoch_us(ts) // 1000 AS ms, price::DECIMAL(38, 6) * quantity AS notional
     FROM trades WHERE ts IS NOT NULL AND price > 0 AND quantity > 0
 )"""
 
+# Equal totals tie only if they are added up exactly.
+EXACT_TOTAL = "sum(volume::DECIMAL(38, 6))::DOUBLE"
+
 ZEROED = """
 zeroed AS (
     SELECT row_id, snapshot_time, pos, symbol,
@@ -191,7 +194,7 @@ def boards(ticks: str, source: str, condition: str = "true", keys: str = "as_of"
     return f"""
 boards AS (
     SELECT {keys},
-           CAST(row_number() OVER (PARTITION BY {keys} ORDER BY sum(volume) DESC, symbol)
+           CAST(row_number() OVER (PARTITION BY {keys} ORDER BY {EXACT_TOTAL} DESC, symbol)
                 AS INTEGER) AS rank,
            symbol, sum(volume) AS sum_volume,
            last(close ORDER BY close_time, fetched_at, candle_id) AS close

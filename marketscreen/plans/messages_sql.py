@@ -95,8 +95,8 @@ NOTIFIER_SERVICE_RUNS = f"""
 WITH {KLINES},
 runs AS (SELECT started_at AS run, max(fetched_at) AS ended FROM kline_responses GROUP BY run),
 ticks AS (
-    SELECT run,
-           unnest(generate_series({floor_to("run - 5001", 180000)} + 185000, ended, 180000)) AS as_of
+    SELECT run, unnest(generate_series({floor_to("run - 5001", 180000)} + 185000, ended, 180000))
+               AS as_of
     FROM runs
 ),
 known AS (

@@ -1,6 +1,7 @@
 """DuckDB statements of what the queries in ``rankings`` return."""
 
 from marketscreen.plans.common_sql import (
+    EXACT_TOTAL,
     FUTURES,
     KEPT,
     KEPT_NON_NEGATIVE,
@@ -56,7 +57,7 @@ FROM numbered GROUP BY symbol, streak"""
 DAILY_VOLUME_SHARES = f"""
 WITH {KEPT_NON_NEGATIVE},
 totals AS (
-    SELECT {utc_date("close_time")} AS close_date, symbol, sum(volume) AS sum_volume
+    SELECT {utc_date("close_time")} AS close_date, symbol, {EXACT_TOTAL} AS sum_volume
     FROM kept GROUP BY ALL
 )
 SELECT *, CAST(row_number() OVER ranked AS INTEGER) AS rank,

@@ -1,6 +1,7 @@
 """DuckDB statements of what the queries in ``screens`` return."""
 
 from marketscreen.plans.common_sql import (
+    EXACT_TOTAL,
     KEPT,
     SPIKES,
     TAPE,
@@ -42,7 +43,7 @@ SPIKES_BY_INTERVAL = f"""
 WITH {KEPT}, {bucketed("kept", "open_time", "15m 1h 1d")},
 totals AS (
     SELECT interval_code, width, symbol, bucket_start AS open_time,
-           CAST(sum(CAST(volume AS DECIMAL(38, 6))) AS DOUBLE) AS volume
+           {EXACT_TOTAL} AS volume
     FROM bucketed GROUP BY ALL
 )
 SELECT interval_code, symbol, open_time, volume, avg_volume, baseline_count

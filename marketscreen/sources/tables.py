@@ -13,6 +13,7 @@ import datetime
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -85,13 +86,8 @@ class Table:
         if self.by_day is None or not folders:
             return self._load(folders)
         time = self.by_day.time
-        day = F.coalesce(utc_date(time).cast("string"), F.lit(_NO_DATE)).alias("day")
-        days, first, last = (
-            rows.groupBy(day)
-            .agg(F.min(time).alias("first"), F.max(time).alias("last"))
-            .agg(F.collect_list("day"), F.min("first"), F.max("last"))
-            .first()
-        )
+        day = F.coalesce(utc_date(time).cast("string"), F.lit(_NO_DATE))
+        days, first, last = rows.agg(F.collect_set(day), F.min(time), F.max(time)).first()
         stored = self._load({day: folders[day] for day in days if day in folders})
         return stored if whole_days else stored.where(F.col(time).between(first, last))
 
@@ -103,7 +99,7 @@ class Table:
 
     def insert_missing(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet. ``rows`` hold each key once."""
-        with cached(rows):
+        with self._for_two_reads(rows):
             return self._write(
                 _APPEND, label, lambda: rows.join(self.around(rows), list(self.key), "left_anti")
             )
@@ -116,7 +112,7 @@ class Table:
     ) -> DataFrame:
         """Rewrite the days that ``rows`` touch as ``resolve(stored, rows)``."""
         kind = _DAYS if self.by_day else _ALL
-        with cached(rows):
+        with self._for_two_reads(rows):
             return self._write(
                 kind,
                 label,
@@ -126,9 +122,14 @@ class Table:
     def upsert(
         self, rows: DataFrame, label: str | None = None, *, newest: Sequence[str] = ()
     ) -> DataFrame:
-        """Keep one row per key: the greatest in the columns ``newest``, else the incoming one."""
+        """Keep one row per key: the greatest in the columns ``newest``, else the incoming one.
+
+        Without ``newest``, ``rows`` must hold each key once.
+        """
 
         def resolve(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            if not newest:
+                return stored.join(incoming, list(self.key), "left_anti").unionByName(incoming)
             both = stored.withColumn("_incoming", F.lit(False)).unionByName(
                 incoming.withColumn("_incoming", F.lit(True))
             )
@@ -142,6 +143,10 @@ class Table:
         folders = (path for write in self._writes() for path in self._folders_of(write).values())
         return [path for path in folders if path not in live]
 
+    def _for_two_reads(self, rows: DataFrame) -> AbstractContextManager:
+        """Cache ``rows`` if ``around`` will have to look at them before they are written."""
+        return cached(rows) if self.by_day and self._writes() else nullcontext()
+
     def _glob(self, pattern: str) -> list[str]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
         matches = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)

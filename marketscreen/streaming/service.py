@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketscreen.functions.clock import CANDLE_LENGTH, HOURLY_TICKS, SPIKE_TICKS, Ticks, floor_to
-from marketscreen.jobs.ingest import append_candles, reload_candles
+from marketscreen.functions.clock import (
+    CANDLE_LENGTH,
+    DAY,
+    HOURLY_TICKS,
+    SPIKE_TICKS,
+    Ticks,
+    floor_to,
+    lookback_cutoff,
+)
+from marketscreen.jobs.ingest import ingest
 from marketscreen.operators import reports
-from marketscreen.operators.joins import salted_join
 from marketscreen.operators.klines import POLL_DEPTH, asked_for
 from marketscreen.operators.leaderboard import board_shares, rank_boards
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, spikes_at_ticks
@@ -18,7 +25,6 @@ from marketscreen.sources import feeds
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.tables import Table
 from marketscreen.streaming.runner import start
-from marketscreen.workspace import cached
 
 START_NOTICE = "Market screening has started."
 
@@ -52,56 +58,66 @@ class Notifier:
         return start(responses, self._handle, checkpoint, every)
 
     def _handle(self, batch: DataFrame, label: str) -> None:
-        announced = F.lit(self.chat.last_posted("start"))
-        with cached(batch):
-            ongoing = batch.where(F.col("started_at") == announced)
-            if not ongoing.isEmpty():
-                self._continue_run(ongoing, f"{label}-continued")
-            begun = batch.where(announced.isNull() | (F.col("started_at") > announced))
-            if not begun.isEmpty():
-                self._begin_runs(begun, f"{label}-begun")
-
-    def _begin_runs(self, responses: DataFrame, label: str) -> None:
-        """A backlog of several starts is worked off side by side, each seeing only its own rows."""
+        continued, begun = f"{label}-continued", f"{label}-begun"
+        newest = self.journal.read(before=begun).agg(F.max(F.struct("started_at", "as_of")))
+        current, posted = newest.first()[0] or (None, None)
+        is_current = F.col("started_at") == F.lit(current)
+        is_new = F.coalesce(F.col("started_at") > F.lit(current), F.lit(True))
+        resumed_at, new_responses = batch.agg(
+            F.min(F.when(is_current, floor_to("fetched_at", CANDLE_LENGTH))), F.count_if(is_new)
+        ).first()
+
+        if resumed_at is not None:
+            responses = batch.where(is_current)
+            ingest(responses, lambda candles: self.table.append(candles, continued))
+            # This also corrects the ticks whose polls were still coming in when they were posted.
+            self._post(responses, continued, since=min(posted, resumed_at), through=posted)
+        if new_responses:
+            responses = batch.where(is_new)
+            ingest(responses, lambda candles: self._restock(candles, begun))
+            self._post(responses, begun)
+
+    def _restock(self, candles: DataFrame, label: str) -> None:
+        """A backlog of several starts is loaded side by side; each run sees only its own rows."""
         is_poll = asked_for(POLL_DEPTH)
-        reload_candles(responses.where(~is_poll), self.table, f"{label}-backfill")
-        append_candles(responses.where(is_poll), self.table, label)
-        self._post(responses, F.col("started_at"), F.max("fetched_at"), label)
-
-    def _continue_run(self, responses: DataFrame, label: str) -> None:
-        """Post what has become due, and correct the ticks whose polls were still coming in."""
-        append_candles(responses, self.table, label)
-        posted = F.greatest("started_at", F.lit(self.chat.last_posted("spikes")))
-        since = F.least(posted, floor_to(F.min("fetched_at"), CANDLE_LENGTH))
-        until = F.greatest(posted, F.max("fetched_at"))
-        self._post(responses, F.greatest("started_at", since), until, label)
-
-    def _post(self, responses: DataFrame, since: Column, until: Column, label: str) -> None:
-        runs = responses.groupBy("started_at").agg(since.alias("since"), until.alias("until"))
-        with cached(runs):
-            messages = self.journal.upsert(self._messages(runs), label)
-        self.chat.post(messages, markdown=F.col("markdown"))
-
-    def _messages(self, runs: DataFrame) -> DataFrame:
-        """Every message of each run from its ``since`` through its ``until``."""
+        self.table.replace(candles.where(~is_poll), f"{label}-backfill")
+        self.table.append(candles.where(is_poll), label)
+
+    def _post(
+        self, responses: DataFrame, label: str, since: int | None = None, through: int | None = None
+    ) -> None:
+        until = F.greatest(F.max("fetched_at"), F.lit(through))
+        runs = responses.groupBy("started_at").agg(until.alias("until"))
+        messages = self._messages(runs, F.greatest("started_at", F.lit(since)))
+        if since is None:
+            messages = messages.unionByName(_start_notices(runs))
+        self.chat.post(self.journal.upsert(messages, label), markdown=F.col("markdown"))
+
+    def _messages(self, runs: DataFrame, since: Column) -> DataFrame:
+        """Every report of each run from ``since`` through its ``until``."""
 
         def due(ticks: Ticks) -> DataFrame:
-            times = explode_range(runs, ticks.at_or_after("since"), "until", ticks.every, "as_of")
+            times = explode_range(runs, ticks.at_or_after(since), "until", ticks.every, "as_of")
             return times.select("started_at", "as_of")
 
-        candles = salted_join(self.table.read(), runs, ["started_at"], spread_by="candle_id")
-        spikes = spikes_at_ticks(candles, self.rule)
-        shares = board_shares(candles, known_at="fetched_at", keys=runs.columns)
-        boards = rank_boards(shares, "since", "until", keys=["started_at"])
-        rendered = reports.spike_reports(spikes, due(SPIKE_TICKS), self.rule, self.venue).union(
-            reports.leaderboard_reports(boards, due(HOURLY_TICKS), venue=self.venue)
+        candles = self.table.read()
+        spikes = spikes_at_ticks(candles, runs, since, self.rule)
+        recent = candles.where(F.col("close_time") >= lookback_cutoff(since, DAY))
+        shares = board_shares(recent, known_at="fetched_at", keys=["started_at"])
+        boards = rank_boards(shares, since, "last_board", keys=["started_at"])
+        return (
+            reports.spike_reports(spikes, due(SPIKE_TICKS), self.rule, self.venue)
+            .unionByName(reports.leaderboard_reports(boards, due(HOURLY_TICKS), venue=self.venue))
+            .withColumn("markdown", F.lit(True))
         )
-        notices = runs.where(F.col("since") == F.col("started_at")).select(
-            "started_at",
-            F.lit("start").alias("report"),
-            F.col("started_at").alias("as_of"),
-            F.array().alias("symbols"),
-            F.lit(START_NOTICE).alias("text"),
-            F.lit(False).alias("markdown"),
-        )
-        return rendered.withColumn("markdown", F.lit(True)).unionByName(notices)
+
+
+def _start_notices(runs: DataFrame) -> DataFrame:
+    return runs.select(
+        "started_at",
+        F.lit("start").alias("report"),
+        F.col("started_at").alias("as_of"),
+        F.array().alias("symbols"),
+        F.lit(START_NOTICE).alias("text"),
+        F.lit(False).alias("markdown"),
+    )

@@ -5,14 +5,16 @@ from pathlib import Path
 
 import duckdb
 
+from marketscreen.sources import feeds
+
 FEEDS = (
-    "catalog_responses",
-    "kline_responses",
-    "futures_responses",
-    "candles",
-    "futures_snapshots",
-    "trades",
-    "queued_messages",
+    feeds.CATALOG_RESPONSES,
+    feeds.KLINE_RESPONSES,
+    feeds.FUTURES_RESPONSES,
+    feeds.CANDLES,
+    feeds.FUTURES_SNAPSHOTS,
+    feeds.TRADES,
+    feeds.QUEUED_MESSAGES,
 )
 SQL_TYPES = {
     "bigint": "BIGINT",
@@ -28,10 +30,10 @@ SQL_TYPES = {
 def connect(data_dir):
     """An in-process DuckDB with a view of every feed in ``data_dir``."""
     database = duckdb.connect()
-    for name in FEEDS:
-        path = Path(data_dir, f"{name}.parquet")
+    for feed in FEEDS:
+        path = Path(data_dir, f"{feed.name}.parquet")
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        database.execute(f"CREATE VIEW {feed.name} AS SELECT * FROM read_parquet('{files}')")
     return database
 
 
