@@ -3,11 +3,12 @@
 import argparse
 import inspect
 import logging
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from marketscreen.jobs import fetching, ingest, upkeep
+from marketscreen.jobs import delivery, fetching, ingest, upkeep
 from marketscreen.operators.klines import BACKFILL_DEPTH, POLL_DEPTH
 from marketscreen.operators.reports import DEFAULT_VENUE
 from marketscreen.plans.registry import named_queries
@@ -19,6 +20,9 @@ from marketscreen.sources.venue import http_source
 from marketscreen.streaming import candles, reports
 from marketscreen.streaming.service import Notifier
 
+# The address holds the bot's secret, so it is not passed on the command line.
+SEND_URL_VARIABLE = "MARKETSCREEN_SEND_URL"
+
 TABLE_STREAMS = {
     "candles": (feeds.KLINE_RESPONSES, candles.stream_candles),
     "rollups": (feeds.CANDLES, candles.stream_rollups),
@@ -111,6 +115,15 @@ def _report(args: argparse.Namespace) -> None:
     job(rows, store, chat, venue=args.venue, every=args.every).awaitTermination()
 
 
+def _deliver(args: argparse.Namespace) -> None:
+    if SEND_URL_VARIABLE not in os.environ:
+        raise SystemExit(f"set {SEND_URL_VARIABLE} to the address that takes chat messages")
+    store = Store(_session(args), args.store)
+    source, send_url = http_source(args.connections, lane="chat_id"), os.environ[SEND_URL_VARIABLE]
+    sent = delivery.deliver(store.outbox, store.receipts, source, send_url, since=args.since)
+    print(f"{sent.count()} messages were accepted")
+
+
 def _compact(args: argparse.Namespace) -> None:
     upkeep.compact_candles(Store(_session(args), args.store).candle_log).show(truncate=False)
 
@@ -137,6 +150,7 @@ _OPTIONS = {
     "url": {"required": True, "help": "address of the list of futures"},
     "started-at": {"required": True, "type": int, "help": "the run's start, in epoch ms"},
     "snapshot-time": {"required": True, "type": int, "help": "the hour's tick, in epoch ms"},
+    "since": {"type": int, "help": "leave out messages about earlier moments, in epoch ms"},
     "connections": {"default": 8, "type": int, "help": "most requests in flight at once"},
     "conf": {**_ASSIGNMENTS, "help": "a Spark setting"},
 }
@@ -166,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     maintain.add_argument("job", choices=TABLE_STREAMS)
     report = command("report", _report, posting, "post one kind of report from a stream")
     report.add_argument("job", choices=REPORT_STREAMS)
+    command("deliver", _deliver, "store since connections", "send the outbox to the chats")
     command("compact", _compact, "store", "rewrite the candle log without repeats")
     return parser
 

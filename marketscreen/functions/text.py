@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.columns import as_column
 
+FENCE_OPEN, FENCE_CLOSE = "``` ", " ```"
+
 _FIELD = re.compile(r"%(?P<width>\d+)(?:s|\.(?P<decimals>\d+)f)")
 
 # Digits this far behind the last printed one are taken for floating-point noise.
@@ -32,4 +34,4 @@ def format_line(template: str, *values: Column | str) -> Column:
 
 def code_fence(text: Column | str) -> Column:
     """Wrap text in a Markdown code block, without escaping anything."""
-    return F.concat(F.lit("``` "), text, F.lit(" ```"))
+    return F.concat(F.lit(FENCE_OPEN), text, F.lit(FENCE_CLOSE))

@@ -10,7 +10,7 @@ from marketscreen.operators.candles import usable_candles
 from marketscreen.operators.leaderboard import volume_leaderboard
 from marketscreen.operators.movers import digest_lines
 from marketscreen.operators.reports import DEFAULT_VENUE
-from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, volume_spikes
+from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, screen_latest
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.tables import Table
 
@@ -26,8 +26,8 @@ def post_spikes(
     rule: SpikeRule = DEFAULT_RULE,
     venue: str = DEFAULT_VENUE,
 ) -> None:
-    """Post the unusual-volume report of ``as_of`` from a stored candle table."""
-    spikes = volume_spikes(usable_candles(candles), as_of, rule).withColumn("as_of", F.lit(as_of))
+    """Post the unusual-volume report of a candle table that is current at ``as_of``."""
+    spikes = screen_latest(usable_candles(candles), as_of, rule).withColumn("as_of", F.lit(as_of))
     chat.post(reports.spike_reports(spikes, _due(candles.sparkSession, as_of), rule, venue))
 
 

@@ -97,7 +97,8 @@ def cluster_by_hours(candles: DataFrame, clusters: int = 3, restarts: int = 8) -
 
     @inheritable_thread_target(candles.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(points)
+        # Only the row solver copes with fewer distinct points than clusters.
+        return KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster").fit(points)
 
     if profiles.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import lookback_cutoff, utc_date
+from marketscreen.functions.clock import Time, lookback_cutoff, utc_date
 from marketscreen.functions.columns import all_of
 from marketscreen.functions.numbers import is_finite
 from marketscreen.operators.ranking import keep_first, keep_lowest_id, top_n
@@ -36,18 +36,17 @@ def closed_by(candles: DataFrame, as_of: int) -> DataFrame:
     return candles.where(F.col("close_time") <= as_of)
 
 
-def closes_within(as_of: int, lookback: int) -> Column:
-    return F.col("close_time").between(lookback_cutoff(as_of, lookback), F.lit(as_of))
+def closes_within(as_of: Time, lookback: int) -> Column:
+    return F.col("close_time") >= lookback_cutoff(as_of, lookback)
 
 
-def trailing_filter(candles: DataFrame, as_of: int, lookback: int) -> DataFrame:
-    """Candles that closed in the ``lookback`` up to ``as_of``.
+def trailing_filter(candles: DataFrame, as_of: Time, lookback: int) -> DataFrame:
+    """Candles that close less than ``lookback`` before ``as_of``, or later.
 
-    The bounds reach the Parquet scan, and prune folders if the table has a close_date.
+    The bound reaches the Parquet scan, and prunes folders if the table has a close_date.
     """
     if "close_date" in candles.columns:
-        first_day = utc_date(lookback_cutoff(as_of, lookback))
-        candles = candles.where(F.col("close_date").between(first_day, utc_date(as_of)))
+        candles = candles.where(F.col("close_date") >= utc_date(lookback_cutoff(as_of, lookback)))
     return candles.where(closes_within(as_of, lookback))
 
 

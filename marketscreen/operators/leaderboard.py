@@ -35,7 +35,7 @@ def trailing_volume(candles: DataFrame, as_of: int, lookback: int = DAY) -> Data
     A symbol with any candle in the window has its newest there, so the close needs no join.
     """
     return (
-        trailing_filter(candles, as_of, lookback)
+        trailing_filter(closed_by(candles, as_of), as_of, lookback)
         .groupBy("symbol")
         .agg(F.sum("volume").alias("sum_volume"), newest_candle()["close"].alias("close"))
     )

@@ -6,7 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import CANDLE_LENGTH, SETTLING_DELAY, SPIKE_TICKS, floor_to
+from marketscreen.functions.clock import (
+    CANDLE_LENGTH,
+    HOURLY_TICKS,
+    SETTLING_DELAY,
+    SPIKE_TICKS,
+    Ticks,
+    floor_to,
+)
 from marketscreen.functions.numbers import as_percent, in_millions
 from marketscreen.functions.text import format_line
 from marketscreen.operators.leaderboard import BOARD_SIZE
@@ -150,10 +157,16 @@ def reporting_tick(open_time: Column | str = "open_time") -> Column:
     return floor_to(open_time, CANDLE_LENGTH) + (CANDLE_LENGTH + SETTLING_DELAY)
 
 
+def _ticks_spanning(rows: DataFrame, time: Column, ticks: Ticks) -> DataFrame:
+    bounds = rows.agg(ticks.at_or_after(F.min(time)).alias("first"), F.max(time).alias("last"))
+    return explode_range(bounds, "first", "last", ticks.every, "as_of").select("as_of")
+
+
 def covered_ticks(candles: DataFrame) -> DataFrame:
     """``as_of`` of every tick from the first candle's to the last one's, outages included."""
-    bounds = candles.agg(
-        reporting_tick(F.min("open_time")).alias("first"),
-        reporting_tick(F.max("open_time")).alias("last"),
-    )
-    return explode_range(bounds, "first", "last", SPIKE_TICKS.every, "as_of").select("as_of")
+    return _ticks_spanning(candles, reporting_tick(), SPIKE_TICKS)
+
+
+def covered_hours(candles: DataFrame) -> DataFrame:
+    """``as_of`` of every HH:59:59 between the first close and the last."""
+    return _ticks_spanning(candles, F.col("close_time"), HOURLY_TICKS)

@@ -103,6 +103,15 @@ def history_candles(candles: DataFrame, marks: DataFrame) -> DataFrame:
     return candles.join(marks, marks.columns, "left_anti")
 
 
+def judged_candles(candles: DataFrame) -> DataFrame:
+    """The candles that are latest by any symbol, and whether each is so by its own symbol."""
+    own = latest_marks(candles, "per_symbol")
+    latest = latest_candles(candles, materialize(own.select("open_time").distinct()))
+    flags = own.withColumn("is_own_newest", F.lit(True))
+    flagged = salted_join(latest, flags, CANDLE_KEY, "left", spread_by="candle_id")
+    return flagged.fillna({"is_own_newest": False})
+
+
 def _baselines(history: DataFrame, as_of: int, rule: SpikeRule) -> DataFrame:
     recent = trailing_filter(history, as_of, rule.lookback)
     return unpack_baseline(recent.groupBy("symbol").agg(summarize("volume").alias("baseline")))
@@ -110,7 +119,7 @@ def _baselines(history: DataFrame, as_of: int, rule: SpikeRule) -> DataFrame:
 
 def attach_baseline(latest: DataFrame, baselines: DataFrame) -> DataFrame:
     """Give latest candles their symbol's baseline. Those without one drop out."""
-    return salted_join(latest, baselines, ["symbol"], spread_by="fetched_at")
+    return salted_join(latest, baselines, ["symbol"], spread_by="candle_id")
 
 
 def volume_baseline(
@@ -122,14 +131,20 @@ def volume_baseline(
     return baselines.withColumn("threshold", F.col("avg_volume") + rule.k * F.col("sd_volume"))
 
 
+def screen_latest(
+    candles: DataFrame, now: int, rule: SpikeRule = DEFAULT_RULE, latest: Latest = "any_symbol"
+) -> DataFrame:
+    """The latest of all ``candles`` that spike, with their baselines. Repeats each count."""
+    marks = latest_marks(candles, latest)
+    baselines = _baselines(history_candles(candles, marks), now, rule)
+    return attach_baseline(latest_candles(candles, marks), baselines).where(rule.is_spike())
+
+
 def volume_spikes(
     candles: DataFrame, as_of: int, rule: SpikeRule = DEFAULT_RULE, latest: Latest = "any_symbol"
 ) -> DataFrame:
-    """The latest candles at ``as_of`` that spike, with their baselines. Repeats each count."""
-    known = closed_by(candles, as_of)
-    marks = latest_marks(known, latest)
-    baselines = _baselines(history_candles(known, marks), as_of, rule)
-    return attach_baseline(latest_candles(known, marks), baselines).where(rule.is_spike())
+    """What ``screen_latest`` found at ``as_of``, before any later candle had closed."""
+    return screen_latest(closed_by(candles, as_of), as_of, rule, latest)
 
 
 def with_baseline(
@@ -185,8 +200,11 @@ def spikes_on_arrival(
     """
     arrival = F.struct("is_new", "fetched_at", "candle_id")
     columns = [*CANDLE_KEY, "volume", "fetched_at", "candle_id"]
+    page = floor_to("open_time", rule.span)
+    reached = arrived.select("symbol", F.explode(F.array(page, page - rule.span)).alias("page"))
+    nearby = history.withColumn("page", page).join(reached.distinct(), reached.columns, "semi")
     candles = arrived.select(*columns, F.lit(True).alias("is_new")).unionByName(
-        history.select(*columns, F.lit(False).alias("is_new"))
+        nearby.select(*columns, F.lit(False).alias("is_new"))
     )
 
     def mark_overtaken(window: WindowSpec) -> dict[str, Column]:
@@ -234,7 +252,8 @@ def spikes_at_ticks(
         .agg(summarize("volume").alias("baseline"))
     )
     latest = (
-        known.groupBy("started_at", *CANDLE_KEY, "volume")
+        latest_candles(known, marks.drop("as_of"))
+        .groupBy("started_at", *CANDLE_KEY, "volume")
         .agg(F.min("seen_from").alias("seen_from"))
         .join(marks, ["started_at", "open_time"])
         .where(F.col("seen_from") <= F.col("as_of"))

@@ -203,6 +203,11 @@ boards AS (
 )"""
 
 
+HOURLY_BOARDS = f"""{USABLE},
+ticks AS (SELECT {hourly_ticks("min(close_time)", "max(close_time)")} AS as_of FROM usable),
+{boards("ticks", "usable")}"""
+
+
 def bucketed(source: str, time: str, codes: str) -> str:
     """Each row of ``source`` with its bucket's first and last millisecond, for each interval."""
     moment = f"make_timestamp_ms({time})"

@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from marketscreen.jobs import alerts
 from marketscreen.operators import reports
 from marketscreen.operators.candles import distinct_candles, usable_candles
-from marketscreen.operators.movers import with_zero_defaults
+from marketscreen.operators.leaderboard import leaderboard_history
+from marketscreen.operators.messages import MESSAGE_LIMIT, split_messages, with_text
+from marketscreen.operators.movers import digest_lines, with_zero_defaults
 from marketscreen.operators.reports import DEFAULT_VENUE
 from marketscreen.operators.spikes import find_spikes
 from marketscreen.plans.defaults import BOARD_AS_OF, CHAT_ID
@@ -87,3 +89,27 @@ def daily_movers_reports(
     """The 24-hour gainers report and losers report of every stored snapshot."""
     snapshots = with_zero_defaults(FUTURES_SNAPSHOTS.load(spark, data_dir))
     return reports.movers_reports(snapshots, horizon=24, venue=venue).drop("symbols")
+
+
+def leaderboard_report_history(
+    spark: SparkSession, data_dir: str, venue: str = DEFAULT_VENUE
+) -> DataFrame:
+    """The top-ten report of every hour in the history, hours without trading included."""
+    candles = usable_candles(CANDLES.load(spark, data_dir))
+    boards, due = leaderboard_history(candles), reports.covered_hours(candles)
+    return reports.leaderboard_reports(boards, due, venue=venue).select("as_of", "text")
+
+
+def market_digest_history(
+    spark: SparkSession, data_dir: str, venue: str = DEFAULT_VENUE
+) -> DataFrame:
+    """The digest of every stored snapshot."""
+    snapshots = with_zero_defaults(FUTURES_SNAPSHOTS.load(spark, data_dir))
+    due = snapshots.select("snapshot_time").toDF("as_of")
+    return reports.market_digest(digest_lines(snapshots), due, venue).select("as_of", "text")
+
+
+def chat_message_parts(spark: SparkSession, data_dir: str, limit: int = MESSAGE_LIMIT) -> DataFrame:
+    """Every queued notice, cut at line breaks into parts that are short enough for a chat."""
+    notices = with_text(QUEUED_MESSAGES.load(spark, data_dir).distinct())
+    return split_messages(notices, limit).select("message_id", "part", "text")

@@ -2,6 +2,7 @@
 
 from marketscreen.plans.common_sql import (
     FUTURES,
+    HOURLY_BOARDS,
     KLINES,
     SPIKES,
     USABLE,
@@ -67,7 +68,7 @@ ticks AS (
     SELECT started_at AS run, max(fetched_at) AS as_of FROM kline_responses
     GROUP BY run ORDER BY run DESC LIMIT 1
 ),
-known AS (SELECT * FROM ticks JOIN fetched ON started_at = run AND close_time <= as_of),
+known AS (SELECT * FROM ticks JOIN fetched ON started_at = run),
 {screened()}
 SELECT 'spikes' AS report, as_of, '``` ' || {_SPIKE_TEXT} || ' ```' AS text
 FROM ticks LEFT JOIN alerts USING (as_of) GROUP BY as_of"""
@@ -133,3 +134,11 @@ listed AS (
 )
 SELECT snapshot_time, direction, {_movers_text("if(direction = 'gains', 'Gains', 'Loss')")} AS text
 FROM listed GROUP BY snapshot_time, direction"""
+
+LEADERBOARD_REPORT_HISTORY = f"""
+WITH {HOURLY_BOARDS}
+SELECT as_of, {_BOARD_TEXT} AS text FROM ticks LEFT JOIN boards USING (as_of) GROUP BY as_of"""
+
+MARKET_DIGEST_HISTORY = f"""
+WITH {ZEROED}, {digest_lines("zeroed", "pos, row_id")}
+SELECT as_of, {_DIGEST_TEXT} AS text FROM digest_lines GROUP BY as_of"""

@@ -3,6 +3,7 @@
 from marketscreen.plans.common_sql import (
     EXACT_TOTAL,
     FUTURES,
+    HOURLY_BOARDS,
     KEPT,
     KEPT_NON_NEGATIVE,
     TAPE,
@@ -15,10 +16,6 @@ from marketscreen.plans.common_sql import (
 )
 from marketscreen.plans.defaults import BOARD_AS_OF, SPIKE_AS_OF
 
-_HOURLY_BOARDS = f"""{USABLE},
-ticks AS (SELECT {hourly_ticks("min(close_time)", "max(close_time)")} AS as_of FROM usable),
-{boards("ticks", "usable")}"""
-
 VOLUME_LEADERBOARD = f"""
 WITH {USABLE}, ticks AS (SELECT {BOARD_AS_OF} AS as_of), {boards("ticks", "usable")}
 SELECT * EXCLUDE (as_of) FROM boards"""
@@ -32,10 +29,10 @@ SELECT symbol, max(open_time) AS last_open_time,
        max(open_time) < max(max(open_time)) OVER () AS is_stale
 FROM usable WHERE close_time <= {SPIKE_AS_OF} GROUP BY symbol"""
 
-LEADERBOARD_HISTORY = f"WITH {_HOURLY_BOARDS} SELECT * FROM boards"
+LEADERBOARD_HISTORY = f"WITH {HOURLY_BOARDS} SELECT * FROM boards"
 
 LEADERBOARD_CHANGES = f"""
-WITH {_HOURLY_BOARDS},
+WITH {HOURLY_BOARDS},
 earlier AS (SELECT as_of + 3600000 AS as_of, symbol, rank AS previous_rank FROM boards)
 SELECT as_of, symbol, rank, previous_rank,
        CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left'
@@ -45,7 +42,7 @@ WHERE rank IS DISTINCT FROM previous_rank
   AND as_of IN (FROM ticks) AND as_of - 3600000 IN (FROM ticks)"""
 
 LEADERBOARD_STREAKS = f"""
-WITH {_HOURLY_BOARDS},
+WITH {HOURLY_BOARDS},
 numbered AS (
     SELECT *, as_of - 3600000 * row_number() OVER (PARTITION BY symbol ORDER BY as_of) AS streak
     FROM boards

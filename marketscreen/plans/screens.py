@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketscreen.functions.clock import DAY, HOUR
 from marketscreen.operators import baselines, spike_studies, spikes
 from marketscreen.operators.bars import trade_candles
-from marketscreen.operators.candles import distinct_candles, usable_candles
+from marketscreen.operators.candles import closed_by, distinct_candles, usable_candles
 from marketscreen.operators.trades import distinct_trades
 from marketscreen.plans.defaults import SPIKE_AS_OF
 from marketscreen.schemas import CANDLE_KEY
@@ -40,6 +40,12 @@ def volume_baseline(spark: SparkSession, data_dir: str, as_of: int = SPIKE_AS_OF
     return spikes.volume_baseline(_usable(spark, data_dir), as_of)
 
 
+def latest_candles(spark: SparkSession, data_dir: str, as_of: int = SPIKE_AS_OF) -> DataFrame:
+    """The candles that the screen judges, and which of them only a stale symbol drags in."""
+    judged = spikes.judged_candles(closed_by(_usable(spark, data_dir), as_of))
+    return judged.select("candle_id", *CANDLE_KEY, "volume", "is_own_newest")
+
+
 def spike_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row that spikes against the 49 slots before it, repeats included."""
     found = spikes.spike_history(_usable(spark, data_dir))

@@ -26,6 +26,12 @@ VOLUME_BASELINE = f"""
 WITH {_KNOWN}, {screened()}
 SELECT * EXCLUDE (run, as_of), avg_volume + 3 * sd_volume AS threshold FROM baselines"""
 
+LATEST_CANDLES = f"""
+WITH {_KNOWN}, {screened()}
+SELECT candle_id, symbol, open_time, volume,
+       open_time = max(open_time) OVER (PARTITION BY symbol) AS is_own_newest
+FROM known SEMI JOIN heads USING (open_time)"""
+
 SPIKE_HISTORY = f"""
 WITH {USABLE}
 SELECT {_ALERT}, sd_volume, baseline_count FROM ({judged("usable")}) WHERE is_spike"""

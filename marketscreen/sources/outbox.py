@@ -6,17 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.scalars import rand63
-from marketscreen.functions.text import code_fence
+from marketscreen.operators.messages import with_text
 from marketscreen.sources.tables import Table
 
 
 def write_outbox(messages: DataFrame, outbox: Table) -> None:
     """Upsert addressed messages. The last one queued wins, in whatever order they are written."""
-    markdown, body = F.coalesce("markdown", F.lit(False)), F.coalesce("body", F.lit(""))
-    prepared = messages.withColumns(
-        {"markdown": markdown, "text": F.when(markdown, code_fence(body)).otherwise(body)}
-    )
-    outbox.upsert(prepared, newest=("queued_at", "message_id"))
+    outbox.upsert(with_text(messages), newest=("queued_at", "message_id"))
 
 
 def queue_messages(messages: DataFrame, outbox: Table, unaddressed: Table) -> None:

@@ -142,6 +142,13 @@ class Store:
             ("report", "as_of", "chat_id"),
             _BY_TICK,
         )
+        self.receipts = table(
+            "receipts",
+            "chat_id bigint, as_of bigint, report string, part int, text_hash bigint, "
+            "sent_at bigint",
+            ("chat_id", "as_of", "report", "part", "text_hash"),
+            _BY_TICK,
+        )
         self.unaddressed = table("unaddressed", QUEUED_MESSAGES, ["message_id"], _BY_TICK)
 
     @classmethod

@@ -11,10 +11,10 @@ DataFrame keeps showing the table as it stood when it was read. A table has one
 
 import datetime
 import re
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,13 @@ class _Write(NamedTuple):
         return cls(int(name["number"]), name["kind"], name["label"], path)
 
 
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    """List paths through Hadoop, which knows the cluster's file systems and credentials."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [match.getPath().toString() for match in matches or ()]
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, on any file system that Spark can reach.
@@ -111,10 +118,9 @@ class Table:
         label: str | None = None,
     ) -> DataFrame:
         """Rewrite the days that ``rows`` touch as ``resolve(stored, rows)``."""
-        kind = _DAYS if self.by_day else _ALL
         with self._for_two_reads(rows):
             return self._write(
-                kind,
+                _DAYS,
                 label,
                 lambda: resolve(self._fit(self.around(rows, whole_days=True)), self._fit(rows)),
             )
@@ -137,46 +143,58 @@ class Table:
 
         return self.merge(rows, resolve, label)
 
+    def gather(self, max_folders: int = 1) -> None:
+        """Rewrite the days that appends have scattered over more than ``max_folders`` folders."""
+        live = self._live_folders()
+        if scattered := {day: paths for day, paths in live.items() if len(paths) > max_folders}:
+            self._write(_DAYS, None, lambda: self._load(scattered))
+
     def superseded(self) -> list[str]:
         """Folders that later writes have replaced, for a retention policy to clear away."""
         live = {path for paths in self._live_folders().values() for path in paths}
-        folders = (path for write in self._writes() for path in self._folders_of(write).values())
-        return [path for path in folders if path not in live]
+        unused = []
+        for write, folders in self._writes().items():
+            dead = [path for path in folders.values() if path not in live]
+            unused += dead if len(dead) < len(folders) else [write.path]
+        return unused
 
     def _for_two_reads(self, rows: DataFrame) -> AbstractContextManager:
         """Cache ``rows`` if ``around`` will have to look at them before they are written."""
         return cached(rows) if self.by_day and self._writes() else nullcontext()
 
-    def _glob(self, pattern: str) -> list[str]:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        matches = path.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(path)
-        return [match.getPath().toString() for match in matches or ()]
-
-    def _writes(self) -> list[_Write]:
-        marks = self._glob(f"{self.path}/write=*/_SUCCESS")
-        return sorted(_Write.at(mark.removesuffix("/_SUCCESS")) for mark in marks)
-
-    def _folders_of(self, write: _Write) -> dict[str, str]:
-        if self.by_day is None:
-            return {_NO_DATE: write.path}
-        folders = self._glob(f"{write.path}/{self.by_day.date}=*")
-        return {folder.rpartition("=")[2]: folder for folder in folders}
+    def _attempts(self) -> list[_Write]:
+        return sorted(map(_Write.at, _glob(self.spark, f"{self.path}/write=*")))
+
+    @cached_property
+    def _listed(self) -> dict[_Write, dict[str, str]]:
+        """A complete write never changes, so a long-running job looks inside each only once."""
+        return {}
+
+    def _writes(self) -> dict[_Write, dict[str, str]]:
+        """The complete writes, oldest first, each with its folders by day."""
+        attempts = self._attempts()
+        for write in attempts - self._listed.keys():
+            entries = _glob(self.spark, f"{write.path}/*")
+            if f"{write.path}/_SUCCESS" not in entries:
+                continue
+            if self.by_day is None:
+                self._listed[write] = {_NO_DATE: write.path}
+            else:
+                prefix = f"{write.path}/{self.by_day.date}="
+                days = (entry for entry in entries if entry.startswith(prefix))
+                self._listed[write] = {folder.removeprefix(prefix): folder for folder in days}
+        return {write: self._listed[write] for write in attempts if write in self._listed}
 
     def _live_folders(self, before: str | None = None) -> dict[str, list[str]]:
         """The folders that make up the table, by day."""
-        writes = self._writes()
-        labels = [write.label for write in writes]
-        if before is not None and before in labels:
-            writes = writes[: labels.index(before)]
-        live, replaced = defaultdict(list), set()
-        for write in reversed(writes):
-            folders = self._folders_of(write)
-            for day in folders.keys() - replaced:
-                live[day].append(folders[day])
-            if write.kind == _ALL:
+        live = {}
+        for write, folders in self._writes().items():
+            if before is not None and write.label == before:
                 break
-            if write.kind == _DAYS:
-                replaced.update(folders)
+            if write.kind == _ALL:
+                live = {}
+            for day, folder in folders.items():
+                live[day] = [*live.get(day, []), folder] if write.kind == _APPEND else [folder]
         return live
 
     def _load(self, folders: dict[str, list[str]]) -> DataFrame:
@@ -193,11 +211,11 @@ class Table:
     def _write(self, kind: str, label: str | None, make_rows: Callable[[], DataFrame]) -> DataFrame:
         write = next((done for done in self._writes() if label and done.label == label), None)
         if write is None:
-            attempts = [_Write.at(path).number for path in self._glob(f"{self.path}/write=*")]
-            name = "_".join(filter(None, [f"{max(attempts, default=0) + 1:06d}", kind, label]))
-            write = _Write.at(f"{self.path}/write={name}")
-            self._save(self._fit(make_rows()), write.path)
-        return self._load({day: [path] for day, path in self._folders_of(write).items()})
+            number = max((attempt.number for attempt in self._attempts()), default=0) + 1
+            name = "_".join(filter(None, [f"{number:06d}", kind, label]))
+            self._save(self._fit(make_rows()), _Write.at(f"{self.path}/write={name}").path)
+            write = self._attempts()[-1]
+        return self._load({day: [path] for day, path in self._writes()[write].items()})
 
     def _save(self, rows: DataFrame, path: str) -> None:
         writer = rows.write

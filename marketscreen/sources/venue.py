@@ -1,4 +1,4 @@
-"""Sources that answer requests to a venue.
+"""Sources that answer requests to a venue or a chat service.
 
 A source takes one row per request, with a ``url``, and adds fetched_at, http_status and payload.
 It leaves payloads as they are: a failure is an answer too, and is judged when it is decoded.
@@ -35,6 +35,7 @@ def recorded_source(recording: DataFrame) -> Source:
 def http_source(
     connections: int = 8,
     *,
+    lane: str = "url",
     attempts: int = 3,
     pause: float = 1.0,
     timeout: float = 10.0,
@@ -43,7 +44,8 @@ def http_source(
     """Fetch from the executors, over at most ``connections`` at a time to respect rate limits.
 
     A request that gets no answer, a server error or "too many requests" is tried again after
-    ``pause`` seconds, then after twice as long, and so on.
+    ``pause`` seconds, then after twice as long, and so on. Requests that are equal in the column
+    ``lane`` share a connection, and go out in the order of their columns.
     """
     if connections < 1 or attempts < 1:
         raise ValueError("connections and attempts must be at least 1")
@@ -77,6 +79,7 @@ def http_source(
 
     def source(requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
-        return requests.repartition(connections, "url").mapInArrow(answer, schema)
+        lanes = requests.repartition(connections, lane).sortWithinPartitions(requests.columns)
+        return lanes.mapInArrow(answer, schema)
 
     return source

@@ -18,15 +18,16 @@ from marketscreen.operators.ranking import overall
 from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import trade_time, usable_trades
 from marketscreen.sources.store import Store
+from marketscreen.sources.tables import Table
 from marketscreen.streaming.runner import start
 from marketscreen.workspace import cached
 
 ROLLUP_CODES = ("15m", "1h", "1d")
 
 
-def new_arrivals(batch: DataFrame, store: Store, job: str, label: str) -> DataFrame:
-    """Store and return the candles of ``batch`` whose key ``job`` sees for the first time."""
-    return store.arrivals(job).insert_missing(imported(first_arrivals(batch)), label)
+def new_arrivals(batch: DataFrame, seen: Table, label: str) -> DataFrame:
+    """Store and return the candles of ``batch`` whose key has not been ``seen`` before."""
+    return seen.insert_missing(imported(first_arrivals(batch)), label)
 
 
 def stream_candles(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -45,12 +46,13 @@ def stream_rollups(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``store.rollups``: coarser candles, into which each new candle is merged once."""
+    seen = store.arrivals("rollups")
 
     def absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return merge_parts(stored.unionByName(incoming), "candle_count")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = new_arrivals(batch, store, "rollups", label).withColumn("candle_count", F.lit(1))
+        arrived = new_arrivals(batch, seen, label).withColumn("candle_count", F.lit(1))
         store.rollups.merge(merge_parts(as_parts(arrived, codes), "candle_count"), absorb, label)
 
     return start(candles, handle, store.checkpoint("rollups"), every)

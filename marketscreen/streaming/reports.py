@@ -39,14 +39,15 @@ def stream_spikes(
     A late candle is judged however late it is, and corrects the report of its own tick. It never
     changes the verdict on a candle that arrived before it.
     """
+    seen = store.arrivals("spikes")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = new_arrivals(batch, store, "spikes", label)
+        arrived = new_arrivals(batch, seen, label)
         earliest, latest = F.min("open_time"), F.max("open_time")
         since, *ticks = arrived.agg(earliest, *map(reporting_tick, (earliest, latest))).first()
         if since is None:
             return
-        history = store.arrivals("spikes").read(since=since - rule.span, before=label)
+        history = seen.read(since=since - rule.span, before=label)
         spikes = spikes_on_arrival(arrived, history, rule)
         store.alerts.append(spikes.withColumn("as_of", reporting_tick()), label)
 
@@ -69,9 +70,10 @@ def stream_leaderboard(
 
     An hour is finished when a candle arrives after it. A late candle reaches only later boards.
     """
+    seen = store.arrivals("leaderboard")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = new_arrivals(batch, store, "leaderboard", label)
+        arrived = new_arrivals(batch, seen, label)
         last = arrived.agg(HOURLY_TICKS.at_or_before(F.max("fetched_at") - 1)).first()[0]
         if last is None:
             return

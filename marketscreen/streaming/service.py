@@ -13,10 +13,10 @@ from marketscreen.functions.clock import (
     SPIKE_TICKS,
     Ticks,
     floor_to,
-    lookback_cutoff,
 )
 from marketscreen.jobs.ingest import ingest
 from marketscreen.operators import reports
+from marketscreen.operators.candles import trailing_filter
 from marketscreen.operators.klines import POLL_DEPTH, asked_for
 from marketscreen.operators.leaderboard import board_shares, rank_boards
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, spikes_at_ticks
@@ -63,8 +63,10 @@ class Notifier:
         current, posted = newest.first()[0] or (None, None)
         is_current = F.col("started_at") == F.lit(current)
         is_new = F.coalesce(F.col("started_at") > F.lit(current), F.lit(True))
-        resumed_at, new_responses = batch.agg(
-            F.min(F.when(is_current, floor_to("fetched_at", CANDLE_LENGTH))), F.count_if(is_new)
+        resumed_at, first_start, last_start = batch.agg(
+            F.min(F.when(is_current, floor_to("fetched_at", CANDLE_LENGTH))),
+            F.min(F.when(is_new, F.col("started_at"))),
+            F.max("started_at"),
         ).first()
 
         if resumed_at is not None:
@@ -72,13 +74,16 @@ class Notifier:
             ingest(responses, lambda candles: self.table.append(candles, continued))
             # This also corrects the ticks whose polls were still coming in when they were posted.
             self._post(responses, continued, since=min(posted, resumed_at), through=posted)
-        if new_responses:
+        if first_start is not None:
             responses = batch.where(is_new)
             ingest(responses, lambda candles: self._restock(candles, begun))
             self._post(responses, begun)
+            if first_start < last_start:
+                # A backlog of starts was worked off side by side. Only the last run lives on.
+                surviving = self.table.read().where(F.col("started_at") == last_start)
+                self.table.replace(surviving, f"{begun}-pruned")
 
     def _restock(self, candles: DataFrame, label: str) -> None:
-        """A backlog of several starts is loaded side by side; each run sees only its own rows."""
         is_poll = asked_for(POLL_DEPTH)
         self.table.replace(candles.where(~is_poll), f"{label}-backfill")
         self.table.append(candles.where(is_poll), label)
@@ -102,7 +107,7 @@ class Notifier:
 
         candles = self.table.read()
         spikes = spikes_at_ticks(candles, runs, since, self.rule)
-        recent = candles.where(F.col("close_time") >= lookback_cutoff(since, DAY))
+        recent = trailing_filter(candles, since, DAY)
         shares = board_shares(recent, known_at="fetched_at", keys=["started_at"])
         boards = rank_boards(shares, since, "last_board", keys=["started_at"])
         return (

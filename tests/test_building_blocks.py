@@ -18,7 +18,8 @@ from tests.comparing import assert_same_rows, rows_of
 
 def make_times():
     rng = random.Random(5)
-    steps = rng.choices([1, HOUR - 1, HOUR, HOUR + 1, 9 * HOUR, 4 * DAY], [3, 3, 30, 3, 2, 1], k=300)
+    weights = {1: 3, HOUR - 1: 3, HOUR: 30, HOUR + 1: 3, 9 * HOUR: 2, 4 * DAY: 1}
+    steps = rng.choices(list(weights), weights.values(), k=300)
     return {
         "hot": list(accumulate(steps, initial=-2 * DAY)),
         "unbroken": list(range(0, 5 * DAY, HOUR)),

@@ -26,7 +26,8 @@ from tests.comparing import rows_of
 
 
 def test_each_start_replaces_the_symbol_list(spark, store):
-    starts = [(1, ["OLDUSDT"]), (2, ["星USDT", "AUSDT", "AUSDT", "AUSDT ", "USDTA", "ausdt"]), (3, [])]
+    mixed = ["星USDT", "AUSDT", "AUSDT", "AUSDT ", "USDTA", "ausdt"]
+    starts = [(1, ["OLDUSDT"]), (2, mixed), (3, [])]
     lists = []
     for count in (1, 2, 3):
         ingest.refresh_symbol_list(catalogs(spark, *starts[:count]), store.symbol_list)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from marketscreen.operators.joins import salted_join
 from marketscreen.plans import history, ingestion, rankings, screens
 
 
@@ -63,3 +65,15 @@ def test_histories_stay_in_the_jvm_and_are_never_sorted_by_symbol_alone(plan_of,
     plan = plan_of(query)
     assert not re.search(r"Cartesian|NestedLoop|Broadcast|Python|Pandas|Arrow", plan)
     assert not re.search(r"Window \[.*\], \[symbol#\d+\], ", plan)
+
+
+def test_copies_that_no_salt_tells_apart_are_still_split(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(50_000).select("id", F.least("id", F.lit(100)).alias("key"))
+    joined = salted_join(rows, rows.groupBy("key").count(), ["key"], spread_by="key")
+    assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -67,6 +67,15 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(table, rows):
     assert superseded.endswith("write=000001_append/day=1970-01-02")
 
 
+def test_gathering_rewrites_only_scattered_days(table, rows):
+    table.append(rows({0: "a", DAY: "b"}))
+    table.append(rows({DAY + 1: "c"}))
+    table.gather()
+    assert content(table.read()) == [(0, "a"), (DAY, "b"), (DAY + 1, "c")]
+    folders = [path.rpartition("write=")[2] for path in table.superseded()]
+    assert folders == ["000001_append/day=1970-01-02", "000002_append"]
+
+
 def test_reads_open_only_the_days_that_they_need(table, rows):
     table.append(rows({0: "a", DAY: "b", DAY + 1: "c"}))
     for needed in (table.read(since=DAY + 1), table.around(rows({DAY + 1: "probe"}))):
