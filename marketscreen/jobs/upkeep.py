@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketscreen.operators.candles import distinct_candles
 from marketscreen.operators.klines import audit_responses
-from marketscreen.operators.quality import with_rejection_reason
+from marketscreen.operators.quality import clean_candles, rejected_candles
 from marketscreen.sources.tables import Table
 from marketscreen.workspace import cached
 
@@ -31,9 +31,8 @@ def compact_candles(candle_log: Table) -> DataFrame:
 
 def validate_candles(candles: DataFrame, clean: Table, quarantine: Table) -> dict[str, int]:
     """Split a history into clean rows and rejected ones. Returns the rejections by reason."""
-    with cached(with_rejection_reason(candles)) as checked:
-        clean.replace(checked.where(F.col("reason").isNull()))
-        rejected = quarantine.replace(checked.where(F.col("reason").isNotNull()))
+    accepted = clean.replace(clean_candles(candles))
+    rejected = quarantine.replace(rejected_candles(candles, accepted))
     counts = dict(rejected.groupBy("reason").count().collect())
     log.info("rejected candles by reason: %s", counts)
     return counts

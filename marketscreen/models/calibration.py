@@ -11,6 +11,8 @@ from marketscreen.workspace import materialize
 # A sketched percentile is off by at most a thousandth of the rows, well inside the margin.
 _SKETCH_ACCURACY = 1000
 _SKETCH_MARGIN = 0.01
+# Scores this close are equal, but come from baselines that were added up in a different order.
+_SAME_SCORE = 1e-10
 
 
 def calibrate_thresholds(
@@ -42,11 +44,12 @@ def calibrate_thresholds(
         .select("symbol", "train_count", F.col("score").alias("k"))
     )
     is_test = F.col("open_time") >= split
+    exceeds = F.col("score") - F.col("k") > _SAME_SCORE * (1 + F.abs("k"))
     return (
         salted_join(scores, multiples, ["symbol"], spread_by="open_time")
         .groupBy("symbol", "train_count", "k")
         .agg(
             F.count_if(is_test).alias("test_count"),
-            F.count_if(is_test & (F.col("score") > F.col("k"))).alias("alert_count"),
+            F.count_if(is_test & exceeds).alias("alert_count"),
         )
     )

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
@@ -54,10 +53,3 @@ def volume_features(candles: DataFrame, rule: SpikeRule) -> DataFrame:
             {**relative, "day_sin": F.sin(angle), "day_cos": F.cos(angle)}
         )
     )
-
-
-def assemble(rows: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """Add the vector ``features`` that Spark ML's estimators read."""
-    names = {f"_{name}": value for name, value in features.items()}
-    assembler = VectorAssembler(inputCols=list(names), outputCol="features")
-    return assembler.transform(rows.withColumns(names)).drop(*names)

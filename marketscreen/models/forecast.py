@@ -8,12 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.models.features import LAGS, assemble, volume_features
+from marketscreen.models.features import LAGS, volume_features
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule
 from marketscreen.schemas import CANDLE_KEY
 
@@ -33,20 +33,46 @@ class Evaluated:
     metrics: dict[str, float | None]
 
 
-def _clip(value: Column, low: float, high: float) -> Column:
-    return F.greatest(F.lit(low), F.least(F.lit(high), value))
+def _within(value: Column, limit: float) -> Column:
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), value))
 
 
-def _momentum() -> dict[str, Column]:
-    """Recent log volumes, and terms that let a burst or a standstill carry on differently."""
-    last = F.col("lag_1")
+def _momentum() -> list[Column]:
+    """Recent log volumes and the time of day.
+
+    The clipped copies let ordinary swings carry on differently from bursts, and a standstill of
+    equal volumes has terms of its own.
+    """
+    last, recent = F.col("lag_1"), F.col("recent")
+    swings = (_within(swing, 0.6) for swing in (recent, *(F.col(lag) - recent for lag in LAGS)))
     standstill = (last == F.col("lag_2")).cast("double")
-    return {
-        **{name: F.col(name) for name in ("recent", *LAGS, "day_sin", "day_cos")},
-        "burst": F.greatest(last - 1, F.lit(0.0)),
-        "standstill": standstill,
-        "standstill_level": standstill * last,
-    }
+    plain = map(F.col, ("recent", "lag_1", "lag_2", "day_sin", "day_cos"))
+    return [*plain, *swings, _within(last - recent, 3.0), standstill, standstill * last]
+
+
+def _spike_signs(rule: SpikeRule) -> list[Column]:
+    """The momentum, how far off the threshold is, and how little its baseline rests on."""
+    headroom = F.log1p(F.col("avg_volume") + rule.k * F.col("sd_volume")) - F.col("level")
+    nearness = (_within(F.col(lag) - headroom, 0.5) for lag in LAGS[:2])
+    signs = [*_momentum(), headroom, _within(headroom, 1.2), *nearness, 1 / F.col("baseline_count")]
+    return [_within(sign, 3.0) for sign in signs]
+
+
+def _split(rows: DataFrame, split: int) -> tuple[DataFrame, DataFrame]:
+    return rows.where(F.col("open_time") < split), rows.where(F.col("open_time") >= split)
+
+
+def _fit(
+    estimator: LinearRegression | LogisticRegression,
+    past: DataFrame,
+    features: list[Column],
+    label: Column,
+) -> Column:
+    """Fit a linear model and return it as plain arithmetic, which is cheaper than ``transform``."""
+    vector = array_to_vector(F.array(*features))
+    model = estimator.fit(past.select(vector.alias("features"), label.alias("label")))
+    terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    return sum(terms, F.lit(model.intercept))
 
 
 def forecast_volume(candles: DataFrame, split: int, rule: SpikeRule = DEFAULT_RULE) -> Evaluated:
@@ -55,19 +81,19 @@ def forecast_volume(candles: DataFrame, split: int, rule: SpikeRule = DEFAULT_RU
     The metrics are root mean square errors of ln(1 + volume): the model's, the trailing mean's
     and the previous candle's.
     """
-    skew = F.log1p("avg_volume") - F.col("level")
-    rows = assemble(volume_features(candles, rule), _momentum() | {"skew": skew})
-    rows = rows.withColumn("label", F.col("log_volume") - F.col("level"))
-    past, future = rows.where(F.col("open_time") < split), rows.where(F.col("open_time") >= split)
+    past, future = _split(volume_features(candles, rule), split)
+    level = F.col("level")
     if past.isEmpty():
-        future = future.withColumn("prediction", (F.col("recent") + F.col("lag_1")) / 2)
+        deviation = (F.col("recent") + F.col("lag_1")) / 2
     else:
-        future = LinearRegression(solver="normal", regParam=_RIDGE).fit(past).transform(future)
+        features = [*_momentum(), F.log1p("avg_volume") - level]
+        estimator = LinearRegression(solver="normal", regParam=_RIDGE)
+        deviation = _fit(estimator, past, features, F.col("log_volume") - level)
 
     guesses = {
-        "model": _clip(F.col("level") + F.col("prediction"), 0.0, _MAX_LOG_VOLUME),
+        "model": F.greatest(_within(level + deviation, _MAX_LOG_VOLUME), F.lit(0.0)),
         "trailing_mean": F.log1p("avg_volume"),
-        "previous_volume": F.col("level") + F.col("lag_1"),
+        "previous_volume": level + F.col("lag_1"),
     }
     errors = (
         F.sqrt(F.avg((guess - F.col("log_volume")) ** 2)).alias(name)
@@ -81,20 +107,14 @@ def forecast_volume(candles: DataFrame, split: int, rule: SpikeRule = DEFAULT_RU
 
 def predict_spikes(candles: DataFrame, split: int, rule: SpikeRule = DEFAULT_RULE) -> Evaluated:
     """A logistic model of the spike rule's verdict. The metric is the area under the ROC curve."""
-    threshold = F.col("avg_volume") + rule.k * F.col("sd_volume")
-    headroom = _clip(F.log1p(threshold) - F.col("level"), 0.0, 3.0)
-    features = {name: _clip(value, -3.0, 3.0) for name, value in _momentum().items()}
-    features |= {"headroom": headroom, "tight_headroom": F.least(headroom, F.lit(1.2))}
-    rows = assemble(volume_features(candles, rule), features).withColumns(
-        {"is_spike": rule.is_spike(), "label": rule.is_spike().cast("double")}
-    )
-    past, future = rows.where(F.col("open_time") < split), rows.where(F.col("open_time") >= split)
+    labelled = volume_features(candles, rule).withColumn("is_spike", rule.is_spike())
+    past, future = _split(labelled.withColumn("label", F.col("is_spike").cast("double")), split)
 
     spikes, total = past.agg(F.count_if("is_spike"), F.count("*")).first()
     if 0 < spikes < total:
-        model = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4).fit(past)
-        future = model.transform(future)
-        probability = vector_to_array("probability")[1]
+        estimator = LogisticRegression(regParam=_RIDGE, maxIter=25, tol=1e-4)
+        log_odds = _fit(estimator, past, _spike_signs(rule), F.col("label"))
+        probability = 1 / (1 + F.exp(-log_odds))
     else:
         probability = F.lit((spikes + 1) / (total + 2))
     future = future.withColumn("probability", probability)

@@ -13,7 +13,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: str,
-    salts: int = 16,
+    salts: int = 8,
 ) -> DataFrame:
     """Join ``rows`` to the smaller ``lookup``, spreading each key over ``salts`` tasks.
 

@@ -87,12 +87,17 @@ def rank_boards(
     """The hourly boards from ``since`` through ``until``, out of ``board_shares``."""
     first = F.greatest("first_board", HOURLY_TICKS.at_or_after(since))
     last = F.least("last_board", as_column(until))
+    # Of two shares that end on one close time, the one known later holds the revision. Putting
+    # both into one number keeps the aggregation below from sorting.
+    hours_known = ((F.col("as_of") - F.col("first_board")) / HOUR).cast("bigint")
+    staleness = F.shiftleft(F.col("as_of") - F.col("newest.close_time"), 20) + hours_known
+    close = F.min_by("newest.close", staleness)
     totals = (
-        shares.withColumns({"first_board": first, "last_board": last})
-        .where(F.col("first_board") <= F.col("last_board"))
-        .withColumn("as_of", F.explode(F.sequence("first_board", "last_board", F.lit(HOUR))))
+        shares.withColumns({"first": first, "last": last})
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("as_of", F.explode(F.sequence("first", "last", F.lit(HOUR))))
         .groupBy(*keys, "as_of", "symbol")
-        .agg(F.sum("volume").alias("sum_volume"), F.max("newest")["close"].alias("close"))
+        .agg(F.sum("volume").alias("sum_volume"), close.alias("close"))
     )
     boards = top_by_total(totals, n, [*keys, "as_of"])
     return boards.select(*keys, "as_of", "rank", "symbol", "sum_volume", "close")

@@ -8,6 +8,7 @@ from marketscreen.functions.columns import all_of, any_of
 from marketscreen.functions.numbers import is_finite
 from marketscreen.operators.joins import salted_join
 from marketscreen.operators.klines import POLL_DEPTH, asked_for
+from marketscreen.operators.ranking import keep_lowest_id
 from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import notional, trade_time
 from marketscreen.schemas import BAR_COLUMNS, CANDLE_KEY, PRICES
@@ -29,25 +30,17 @@ def _defect(length: int) -> Column:
     )
 
 
-def with_rejection_reason(candles: DataFrame, length: int = CANDLE_LENGTH) -> DataFrame:
-    """Add ``reason``: the first check that a row fails, or null if it is clean.
+def clean_candles(candles: DataFrame, length: int = CANDLE_LENGTH) -> DataFrame:
+    """Of the rows with one symbol and open time that pass every check, the first stored."""
+    return keep_lowest_id(candles.where(_defect(length).isNull()), CANDLE_KEY, "candle_id")
 
-    A row without a defect of its own is a 'repeat' if an earlier such row has the same key.
-    """
-    checked = candles.withColumn("reason", _defect(length))
-    sound = checked.where(F.col("reason").isNull())
-    repeated = (
-        sound.groupBy(*CANDLE_KEY)
-        .agg(F.min("candle_id").alias("first_id"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .drop("copies")
-    )
-    judged = (
-        salted_join(sound, repeated, CANDLE_KEY, "left", spread_by="candle_id")
-        .withColumn("reason", F.when(F.col("candle_id") > F.col("first_id"), "repeat"))
-        .drop("first_id")
-    )
-    return checked.where(F.col("reason").isNotNull()).unionByName(judged)
+
+def rejected_candles(
+    candles: DataFrame, clean: DataFrame, length: int = CANDLE_LENGTH
+) -> DataFrame:
+    """The rows that are not ``clean``, with the first check that they fail as their ``reason``."""
+    others = candles.join(clean, "candle_id", "left_anti")
+    return others.withColumn("reason", F.coalesce(_defect(length), F.lit("repeat")))
 
 
 def candle_gaps(candles: DataFrame, length: int = CANDLE_LENGTH) -> DataFrame:

@@ -136,7 +136,7 @@ def largest_trades(spikes: DataFrame, trades: DataFrame, n: int = 3) -> DataFram
     slots = explode_range(spans, floor_to("first", CANDLE_LENGTH), "last", CANDLE_LENGTH, "slot")
     during = materialize(
         tape.withColumn("slot", floor_to("time", CANDLE_LENGTH))
-        .transform(salted_join, slots, ["symbol", "slot"], spread_by="trade_id", salts=8)
+        .transform(salted_join, slots, ["symbol", "slot"], spread_by="trade_id")
         .where(F.col("time").between(F.col("first"), F.col("last")))
         .select(*CANDLE_KEY, "trade_id", "notional")
         .distinct()

@@ -185,7 +185,7 @@ def spike_history(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFra
         .where(rule.is_spike("peak"))
         .drop("copies", "peak")
     )
-    rows = salted_join(candles, suspects, CANDLE_KEY, spread_by="candle_id", salts=8)
+    rows = salted_join(candles, suspects, CANDLE_KEY, spread_by="candle_id")
     return rows.where(rule.is_spike())
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, Time, floor_to
 from marketscreen.functions.columns import as_column
+from marketscreen.workspace import materialize
 
 _STEPS_PER_CHUNK = 4096
 
@@ -133,6 +134,7 @@ def with_entry_state(
     ``effect`` is a small description of what a block does to any state, and ``apply(state,
     effect)`` the state after the block. Only the effects of a key meet in one task.
     """
+    blocks = materialize(blocks)
     earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     states = (
         blocks.select(*keys, "block", effect.alias("_effect"))

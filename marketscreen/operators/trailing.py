@@ -86,14 +86,21 @@ def as_of_join(
 ) -> DataFrame:
     """Give each row the newest ``value`` of ``history`` that is at most ``tolerance`` older.
 
-    ``history`` holds one row per key and time. Both sides are laid on one timeline, so no pairs
-    of rows and candidates are formed. The value is null where history has none.
+    Both sides are laid on one timeline, so no pairs of rows and candidates are formed. Of several
+    values at one time the greatest counts. The value is null where history has none.
     """
-    asked = rows.select(*keys, time).distinct().withColumn("_asked", F.lit(True))
-    timeline = asked.unionByName(history.select(*keys, time, value), allowMissingColumns=True)
-
-    def newest(window: WindowSpec) -> dict[str, Column]:
-        return {value: F.last(value, ignorenulls=True).over(window.rangeBetween(-tolerance, 0))}
-
-    answers = with_trailing(timeline, keys, time, tolerance, newest).where("_asked").drop("_asked")
+    asked = rows.select(*keys, time).distinct()
+    known = history.select(*keys, time, F.struct(time, value).alias("_entry"))
+    timeline = asked.unionByName(known, allowMissingColumns=True)
+    newest = F.col("_newest")
+    answer = F.when(newest[time] >= F.col(time) - tolerance, newest[value])
+
+    def carry_forward(window: WindowSpec) -> dict[str, Column]:
+        return {"_newest": F.max("_entry").over(window)}
+
+    answers = (
+        with_trailing(timeline, keys, time, tolerance, carry_forward)
+        .where(F.col("_entry").isNull())
+        .select(*keys, time, answer.alias(value))
+    )
     return salted_join(rows, answers, [*keys, time], "left", spread_by=spread_by, salts=2)

@@ -30,7 +30,7 @@ learned AS (
     FROM scored WHERE trains GROUP BY symbol
 )
 SELECT symbol, train_count, k, count(*) FILTER (NOT trains) AS test_count,
-       count(*) FILTER (NOT trains AND score > k) AS alert_count
+       count(*) FILTER (NOT trains AND score - k > 1e-10 * (1 + abs(k))) AS alert_count
 FROM learned JOIN scored USING (symbol) GROUP BY ALL"""
 
 SEASONAL_VOLUME_BASELINE = f"""

@@ -79,7 +79,7 @@ class Store:
             ByDay("silence_date", "last_seen_at"),
         )
 
-        self.timely_trades = table("timely_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN)
+        self.open_trades = table("open_trades", _SLOTTED_TRADES, ["trade_id"])
         self.late_trades = table("late_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN)
         self.trade_candles = table(
             "trade_candles", f"{BAR}, trade_count bigint", CANDLE_KEY, _BY_OPEN

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from marketscreen.functions.clock import DAY, EPOCH, utc_date
+from marketscreen.functions.clock import DAY, EPOCH, floor_to, utc_date
 from marketscreen.operators.ranking import keep_first
 from marketscreen.workspace import cached
 
@@ -29,6 +29,7 @@ from marketscreen.workspace import cached
 _APPEND, _DAYS, _ALL = "append", "days", "all"
 _WRITE_FOLDER = re.compile(r"/write=(?P<number>\d+)_(?P<kind>[a-z]+)(?:_(?P<label>[\w-]+))?$")
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_STRETCH = DAY // 4
 
 
 class ByDay(NamedTuple):
@@ -221,8 +222,13 @@ class Table:
         writer = rows.write
         if self.by_day is not None:
             date, time = self.by_day
-            # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            by_day = rows.withColumn(date, utc_date(time)).hint("rebalance", date)
-            writer = by_day.sortWithinPartitions(date, time).write.partitionBy(date)
+            # Rebalancing puts quiet stretches into one file and splits a busy one over many tasks.
+            writer = (
+                rows.withColumns({date: utc_date(time), "_stretch": floor_to(time, _STRETCH)})
+                .hint("rebalance", "_stretch")
+                .drop("_stretch")
+                .sortWithinPartitions(date, time)
+                .write.partitionBy(date)
+            )
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self.format)

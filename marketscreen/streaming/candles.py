@@ -6,7 +6,7 @@ lives in tables instead, of which a batch opens only the days that it touches.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from marketscreen.operators.bars import as_parts, merge_parts, trade_candles
 from marketscreen.operators.candles import first_arrivals, last_close, usable_candles
 from marketscreen.operators.ranking import overall
 from marketscreen.operators.timeline import gaps
-from marketscreen.operators.trades import trade_time, usable_trades
+from marketscreen.operators.trades import distinct_trades, trade_time, usable_trades
 from marketscreen.sources.store import Store
 from marketscreen.sources.tables import Table
 from marketscreen.streaming.runner import start
@@ -98,17 +98,24 @@ def stream_trade_candles(
 ) -> StreamingQuery:
     """Keep ``store.trade_candles``: three-minute candles, final ``grace`` after they end.
 
-    A trade received later than that goes to ``store.late_trades``. Lateness is read from the
-    trade itself and not from a watermark, which would make it depend on where batches are cut.
+    Trades must arrive in received_at order, and those that come after their candle is final go to
+    ``store.late_trades``. The state is just the trades of candles that are still open. Lateness
+    is judged trade by trade; by a watermark it would depend on where batches are cut.
     """
-    deadline = F.timestamp_millis(F.col("open_time") + (CANDLE_LENGTH + grace))
-    is_late = F.col("received_at") > deadline
+    slot = floor_to(trade_time(), CANDLE_LENGTH)
+    deadline = F.timestamp_millis(slot + (CANDLE_LENGTH + grace))
+
+    def clock(received: DataFrame) -> Column:
+        return overall(received, F.max("received_at"))
 
     def handle(batch: DataFrame, label: str) -> None:
-        slot = floor_to(trade_time(), CANDLE_LENGTH)
-        with cached(usable_trades(batch).distinct().withColumn("open_time", slot)) as slotted:
-            store.late_trades.insert_missing(slotted.where(is_late), label)
-            timely = store.timely_trades.insert_missing(slotted.where(~is_late), label)
-        store.trade_candles.upsert(trade_candles(store.timely_trades.around(timely)), label)
+        carried = store.open_trades.read(before=label)
+        arrived = usable_trades(batch).withColumn("open_time", slot)
+        is_late = F.greatest("received_at", clock(carried)) > deadline
+        timely = arrived.where(~is_late).unionByName(carried)
+
+        store.late_trades.insert_missing(arrived.where(is_late).distinct(), label)
+        store.open_trades.replace(timely.where(deadline >= clock(timely)).distinct(), label)
+        store.trade_candles.upsert(trade_candles(distinct_trades(timely)), label)
 
     return start(trades, handle, store.checkpoint("trade_candles"), every)

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketscreen.models import anomalies, daily_cycle, forecast
+from marketscreen.models import anomalies, calibration, daily_cycle, forecast
 from marketscreen.operators.candles import distinct_candles, without_negative_volume
 from marketscreen.operators.comovement import comoving_groups
 from marketscreen.plans.defaults import TRAINING_END
@@ -70,6 +70,14 @@ def test_models_cope_with_next_to_no_training_data(spark, split):
     assert volumes.between(0, 100).all() and chances.between(0, 1).all()
 
 
+def test_a_score_equal_to_the_learned_multiple_is_no_alert(spark):
+    # Every full baseline holds the same volumes in another order, so the peaks' scores tie.
+    volumes = [0.9, 0.1, 0.3, 0.7, 0.2, 0.6, 0.4] * 60 + [0.91]
+    found = calibration.calibrate_thresholds(candles(spark, series(A=volumes)), opens(210)).first()
+    assert found.k == pytest.approx((0.9 - np.mean(volumes[:7])) / np.std(volumes[:7]))
+    assert (found.train_count, found.test_count, found.alert_count) == (208, 211, 1)
+
+
 def test_the_seasonal_fit_recovers_a_planted_cycle_from_part_of_a_day(spark):
     def planted(hour):
         return 5 + 2 * math.sin(hour * math.pi / 12) - math.cos(hour * math.pi / 12)

@@ -34,7 +34,11 @@ JOBS = {
         feeds.FUTURES_RESPONSES,
         ["snapshot", "digest_lines", "outbox"],
     ),
-    "trades": (candles.stream_trade_candles, feeds.TRADES, ["late_trades", "trade_candles"]),
+    "trades": (
+        candles.stream_trade_candles,
+        feeds.TRADES,
+        ["late_trades", "open_trades", "trade_candles"],
+    ),
     "candles": (candles.stream_candles, feeds.KLINE_RESPONSES, ["candles"]),
     "rollups": (candles.stream_rollups, feeds.CANDLES, ["rollups"]),
     "last_close": (candles.stream_last_close, feeds.CANDLES, ["last_closes"]),
