@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from marketscreen.functions.columns import as_column, evaluate_once
+from marketscreen.functions.columns import as_column
 
 # The relative error that a computed threshold may carry.
 _ROUNDING_NOISE = 1e-14
@@ -19,60 +19,33 @@ def moments(count: Column, mean: Column, variance: Column) -> Column:
     return F.struct(count.alias("count"), mean.alias("mean"), variance.alias("variance"))
 
 
-def _from_aggregates(
-    aggregates: dict[str, Column], window: WindowSpec | None, finish: Callable[..., Column]
-) -> Column:
-    if window is None:
-        return finish(**aggregates)
-    # Spark shares repeated aggregates of a group, but computes those of a window once per mention.
-    framed = F.struct(*(value.over(window).alias(name) for name, value in aggregates.items()))
-    return evaluate_once(framed, lambda row: finish(**{name: row[name] for name in aggregates}))
+def _framing(window: WindowSpec | None) -> Callable[[Column], Column]:
+    return lambda aggregate: aggregate if window is None else aggregate.over(window)
 
 
 def summarize(value: Column | str, window: WindowSpec | None = None) -> Column:
     """Aggregate values into moments, per group or over ``window``."""
-
-    def finish(count: Column, total: Column, low: Column, high: Column, variance: Column) -> Column:
-        return moments(
-            count,
-            F.when(low == high, low).otherwise(F.try_divide(total, count)),
-            F.when(low == high, 0.0).otherwise(variance),
-        )
-
-    aggregates = {
-        "count": F.count(value),
-        "total": F.sum(value),
-        "low": F.min(value),
-        "high": F.max(value),
-        "variance": F.var_pop(value),
-    }
-    return _from_aggregates(aggregates, window, finish)
+    over = _framing(window)
+    count, low = over(F.count(value)), over(F.min(value))
+    varied = moments(count, over(F.avg(value)), over(F.var_pop(value)))
+    return F.when(low == over(F.max(value)), moments(count, low, F.lit(0.0))).otherwise(varied)
 
 
 def pool(parts: Column | str, window: WindowSpec | None = None) -> Column:
     """Aggregate the moments of disjoint parts into those of the whole."""
-
-    def finish(count: Column, total: Column, low: Column, high: Column, **sums: Column) -> Column:
-        mean = F.when(low == high, low).otherwise(total / count)
-        # This is sum(size * (centre - mean)^2). Spark updates covariances stably, whereas a plain
-        # sum of squares would cancel for large, nearly equal volumes.
-        between = sums["parts"] * (sums["with_total"] - mean * sums["with_size"])
-        between = F.when(low == high, 0.0).otherwise(F.greatest(between, F.lit(0.0)))
-        return moments(F.coalesce(count, F.lit(0)), mean, (sums["within"] + between) / count)
-
-    parts = as_column(parts)
-    size, centre = parts["count"], parts["mean"]
-    aggregates = {
-        "count": F.sum(size),
-        "total": F.sum(size * centre),
-        "low": F.min(centre),
-        "high": F.max(centre),
-        "parts": F.count(centre),
-        "with_total": F.covar_pop(size * centre, centre),
-        "with_size": F.covar_pop(size, centre),
-        "within": F.sum(size * parts["variance"]),
-    }
-    return _from_aggregates(aggregates, window, finish)
+    over = _framing(window)
+    size, centre, variance = (as_column(parts)[name] for name in ("count", "mean", "variance"))
+    count, low = over(F.sum(size)), over(F.min(centre))
+    mean = over(F.sum(size * centre)) / count
+    # This is sum(size * (centre - mean)^2). Spark updates covariances stably, whereas a plain sum
+    # of squares would cancel for large, nearly equal volumes.
+    between = over(F.count(centre)) * (
+        over(F.covar_pop(size * centre, centre)) - mean * over(F.covar_pop(size, centre))
+    )
+    squares = over(F.sum(size * variance))
+    flat = moments(count, low, squares / count)
+    varied = moments(F.zeroifnull(count), mean, (squares + F.greatest(between, F.lit(0.0))) / count)
+    return F.when(low == over(F.max(centre)), flat).otherwise(varied)
 
 
 def combine(left: Column, right: Column) -> Column:

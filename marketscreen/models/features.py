@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, Time
 from marketscreen.functions.columns import as_column
-from marketscreen.functions.moments import summarize
 from marketscreen.operators.spikes import SpikeRule, unpack_baseline
-from marketscreen.operators.trailing import with_trailing
+from marketscreen.operators.trailing import trailing_mean, with_trailing_moments
 from marketscreen.schemas import CANDLE_KEY
 from marketscreen.workspace import materialize
 
@@ -29,23 +28,22 @@ def volume_features(candles: DataFrame, rule: SpikeRule) -> DataFrame:
     to it, so that one model serves symbols of any size. The result is stored, as fitting,
     evaluating and predicting each read it.
     """
-    log_volume = F.log1p("volume")
 
-    def past(window: WindowSpec) -> dict[str, Column]:
-        baseline = window.rangeBetween(-rule.span, -1)
-        recent = window.rangeBetween(-min(rule.span, _RECENT_CANDLES * rule.interval), -1)
+    def describe(window: WindowSpec) -> dict[str, Column]:
+        recently = min(rule.span, _RECENT_CANDLES * rule.interval)
         columns = {
-            "baseline": summarize("volume", baseline),
-            "level": F.avg("log_volume").over(baseline),
-            "recent": F.avg("log_volume").over(recent),
+            "level": trailing_mean("log_volume", window, rule.span),
+            "recent": trailing_mean("log_volume", window, recently),
         }
         for back, name in enumerate(LAGS, start=1):
             in_baseline = F.lag("open_time", back).over(window) >= F.col("open_time") - rule.span
             columns[name] = F.when(in_baseline, F.lag("log_volume", back).over(window))
         return columns
 
-    rows = candles.select(*CANDLE_KEY, "volume", log_volume.alias("log_volume"))
-    described = unpack_baseline(with_trailing(rows, ["symbol"], "open_time", rule.span, past))
+    rows = candles.select(*CANDLE_KEY, "volume", F.log1p("volume").alias("log_volume"))
+    described = unpack_baseline(
+        with_trailing_moments(rows, ["symbol"], "open_time", rule.span, F.col("volume"), describe)
+    )
     relative = {name: F.zeroifnull(F.col(name) - F.col("level")) for name in ("recent", *LAGS)}
     angle = day_angle("open_time")
     return materialize(

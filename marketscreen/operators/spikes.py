@@ -29,16 +29,13 @@ from marketscreen.functions.moments import (
 )
 from marketscreen.operators.candles import closed_by, latest_open_times, trailing_filter
 from marketscreen.operators.joins import salted_join
-from marketscreen.operators.trailing import with_running_moments, with_trailing
+from marketscreen.operators.trailing import with_trailing_moments
 from marketscreen.schemas import CANDLE_KEY
 from marketscreen.workspace import materialize
 
 Latest = Literal["any_symbol", "per_symbol"]
 _LATEST_KEYS = {"any_symbol": ["open_time"], "per_symbol": ["symbol", "open_time"]}
 
-# Beyond this many candles, a baseline is cheaper as two running aggregates than as a sliding one.
-_LONG_BASELINE = 100
-
 
 @dataclass(frozen=True)
 class SpikeRule:
@@ -75,13 +72,13 @@ DEFAULT_RULE = SpikeRule()
 
 
 def unpack_baseline(rows: DataFrame) -> DataFrame:
-    """Turn the moments in ``baseline`` into the columns that a ``SpikeRule`` reads."""
+    """Turn the moments in ``past`` into the columns that a ``SpikeRule`` reads."""
     columns = {
-        "baseline_count": F.col("baseline.count"),
-        "avg_volume": F.col("baseline.mean"),
-        "sd_volume": population_stddev("baseline"),
+        "baseline_count": F.col("past.count"),
+        "avg_volume": F.col("past.mean"),
+        "sd_volume": population_stddev("past"),
     }
-    return rows.withColumns(columns).drop("baseline")
+    return rows.withColumns(columns).drop("past")
 
 
 def latest_marks(candles: DataFrame, latest: Latest = "any_symbol") -> DataFrame:
@@ -114,7 +111,7 @@ def judged_candles(candles: DataFrame) -> DataFrame:
 
 def _baselines(history: DataFrame, as_of: int, rule: SpikeRule) -> DataFrame:
     recent = trailing_filter(history, as_of, rule.lookback)
-    return unpack_baseline(recent.groupBy("symbol").agg(summarize("volume").alias("baseline")))
+    return unpack_baseline(recent.groupBy("symbol").agg(summarize("volume").alias("past")))
 
 
 def attach_baseline(latest: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -154,15 +151,7 @@ def with_baseline(
     time: str = "open_time",
 ) -> DataFrame:
     """Add baseline_count, avg_volume and sd_volume to every one of the distinct ``candles``."""
-
-    def sliding(window: WindowSpec) -> dict[str, Column]:
-        return {"baseline": summarize("volume", window.rangeBetween(-rule.span, -1))}
-
-    if rule.span > _LONG_BASELINE * rule.interval:
-        rows = with_running_moments(candles, keys, time, rule.span, "volume", summarize, "baseline")
-    else:
-        rows = with_trailing(candles, keys, time, rule.span, sliding)
-    return unpack_baseline(rows)
+    return unpack_baseline(with_trailing_moments(candles, keys, time, rule.span, F.col("volume")))
 
 
 def find_spikes(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
@@ -179,12 +168,10 @@ def spike_history(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFra
     slots = candles.groupBy(*CANDLE_KEY).agg(
         summarize("volume").alias("copies"), F.max("volume").alias("peak")
     )
-    suspects = (
-        with_running_moments(slots, ["symbol"], "open_time", rule.span, "copies", pool, "baseline")
-        .transform(unpack_baseline)
-        .where(rule.is_spike("peak"))
-        .drop("copies", "peak")
+    framed = with_trailing_moments(
+        slots, ["symbol"], "open_time", rule.span, F.col("copies"), aggregate=pool
     )
+    suspects = unpack_baseline(framed).where(rule.is_spike("peak")).drop("copies", "peak")
     rows = salted_join(candles, suspects, CANDLE_KEY, spread_by="candle_id")
     return rows.where(rule.is_spike())
 
@@ -208,23 +195,24 @@ def spikes_on_arrival(
     )
 
     def mark_overtaken(window: WindowSpec) -> dict[str, Column]:
-        later = window.orderBy(F.desc("open_time")).rowsBetween(Window.unboundedPreceding, 0)
-        return {"overtaken": arrival > F.min(arrival).over(later)}
-
-    def baseline_parts(window: WindowSpec) -> dict[str, Column]:
-        past, overtaken = window.rangeBetween(-rule.span, -1), F.col("overtaken")
-        straggler = F.struct(arrival.alias("arrival"), "volume")
-        return {
-            "punctual": summarize(F.when(~overtaken, F.col("volume")), past),
-            "stragglers": F.collect_list(F.when(overtaken, straggler)).over(past),
-        }
-
-    known = F.filter("stragglers", lambda candle: candle["arrival"] < arrival)
+        return {"overtaken": arrival > F.min(arrival).over(window.orderBy(F.desc("open_time")))}
+
+    def list_overtaken(window: WindowSpec) -> dict[str, Column]:
+        candle = F.struct("open_time", arrival.alias("arrival"), "volume")
+        return {"stragglers": F.collect_list(F.when(F.col("overtaken"), candle)).over(window)}
+
+    def counts(straggler: Column) -> Column:
+        age = F.col("open_time") - straggler["open_time"]
+        return age.between(1, rule.span) & (straggler["arrival"] < arrival)
+
+    punctual = F.when(~F.col("overtaken"), F.col("volume"))
+    framed = with_trailing_moments(
+        candles, ["symbol"], "open_time", rule.span, punctual, mark_overtaken, list_overtaken
+    )
     judged = (
-        with_trailing(candles, ["symbol"], "open_time", rule.span, mark_overtaken, baseline_parts)
-        .where("is_new")
-        .withColumn("known", summarize_array(known["volume"]))
-        .select(*columns, pinned(combine(F.col("punctual"), F.col("known"))).alias("baseline"))
+        framed.where("is_new")
+        .withColumn("rest", pinned(summarize_array(F.filter("stragglers", counts)["volume"])))
+        .select(*columns, pinned(combine(F.col("past"), F.col("rest"))).alias("past"))
     )
     return unpack_baseline(judged).where(rule.is_spike())
 
@@ -249,7 +237,7 @@ def spikes_at_ticks(
         .withColumn("as_of", F.explode(F.sequence("seen_from", expiry, F.lit(SPIKE_TICKS.every))))
         .transform(history_candles, marks)
         .groupBy("started_at", "as_of", "symbol")
-        .agg(summarize("volume").alias("baseline"))
+        .agg(summarize("volume").alias("past"))
     )
     latest = (
         latest_candles(known, marks.drop("as_of"))

@@ -65,11 +65,17 @@ def with_previous(
 
 
 def gaps(rows: DataFrame, keys: Sequence[str], time: str, longer_than: int) -> DataFrame:
-    """Neighbouring times of a key (``before``, ``after``) that are over ``longer_than`` apart."""
+    """Neighbouring times of a key (``before``, ``after``) that are over ``longer_than`` apart.
+
+    No gap fits inside a cell of that length, so each cell is first reduced to its two ends.
+    """
+    cells = rows.groupBy(*keys, floor_to(time, longer_than).alias("_cell")).agg(
+        F.min(time).alias(time), F.max(time).alias("_last")
+    )
     is_gap = F.col(time) - F.col("previous") > longer_than
-    blocked = _in_blocks(rows.select(*keys, time).distinct(), keys, time, F.col(time))
+    blocked = _in_blocks(cells, keys, time, F.col("_last"))
     return (
-        _across_blocks(blocked.where(is_gap | F.col("_edge")), keys, time, F.col(time))
+        _across_blocks(blocked.where(is_gap | F.col("_edge")), keys, time, F.col("_last"))
         .where(is_gap)
         .select(*keys, F.col("previous").alias("before"), F.col(time).alias("after"))
     )

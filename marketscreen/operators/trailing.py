@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import floor_to
 from marketscreen.functions.columns import pinned
-from marketscreen.functions.moments import combine
+from marketscreen.functions.moments import combine, summarize
 from marketscreen.operators.joins import salted_join
 
-# One row in this many is shuffled twice, as context for the next block.
-_SPANS_PER_BLOCK = 10
+Step = Callable[[WindowSpec], dict[str, Column]]
 
 
 def with_trailing(
@@ -23,15 +22,16 @@ def with_trailing(
     keys: Sequence[str],
     time: str,
     span: int,
-    *steps: Callable[[WindowSpec], dict[str, Column]],
+    *steps: Step,
+    spans_per_block: int = 10,
 ) -> DataFrame:
     """Add window columns that look back at most ``span``.
 
     Each step is given a window ordered by ``time``, chooses its own frames and may use the
-    columns of earlier steps. Rows with the same keys and time should be merged first, as they
-    cannot be spread over blocks.
+    columns of earlier steps. One row in ``spans_per_block`` is shuffled a second time, as context.
+    Rows with the same keys and time should be merged first, as no block can separate them.
     """
-    length = span * _SPANS_PER_BLOCK
+    length = span * spans_per_block
     own, reached = floor_to(time, length), floor_to(F.col(time) + span, length)
     blocks = F.when(own == reached, F.array(own)).otherwise(F.array(own, reached))
     rows = rows.withColumn("_block", F.explode(blocks))
@@ -40,38 +40,44 @@ def with_trailing(
     return rows.where(F.col("_block") == own).drop("_block")
 
 
-def with_running_moments(
+def with_trailing_moments(
     rows: DataFrame,
     keys: Sequence[str],
     time: str,
     span: int,
-    value: str,
-    aggregate: Callable[[Column, WindowSpec], Column],
-    name: str,
+    value: Column,
+    *steps: Step,
+    aggregate: Callable[[Column, WindowSpec], Column] = summarize,
 ) -> DataFrame:
-    """Add the moments of ``value`` over the rows that are earlier by at most ``span``.
+    """After ``steps``, add ``past``: the moments of ``value`` in rows earlier by at most ``span``.
 
-    Spark recomputes a sliding frame for every row, which is slow when it holds hundreds. With
-    time cut into pages of one span, each frame is the start of the row's page plus the end of the
-    page before. Both are running aggregates, at a constant cost per row.
+    Spark would recompute a sliding frame for every row. But with blocks of one span, each frame is
+    the start of the row's own block plus the end of the one before. Both are running aggregates,
+    whose cost per row does not depend on how many rows a frame holds.
     """
-    page = floor_to(time, span)
-    paged = rows.withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumns(
-        {"_page": F.when(F.col("_own"), page).otherwise(page + span), "_phase": F.col(time) - page}
-    )
-    in_page = Window.partitionBy(*keys, "_page")
-    start = in_page.orderBy("_phase").rangeBetween(Window.unboundedPreceding, -1)
-    end = in_page.orderBy(F.desc("_phase")).rangeBetween(Window.unboundedPreceding, 0)
-    halves = {
-        "_start": aggregate(F.when(F.col("_own"), F.col(value)), start),
-        "_end": aggregate(F.when(~F.col("_own"), F.col(value)), end),
-    }
-    return (
-        paged.withColumns(halves)
-        .where("_own")
-        .withColumn(name, pinned(combine(F.col("_end"), F.col("_start"))))
-        .drop("_own", "_page", "_phase", *halves)
-    )
+    is_own = F.col(time) >= F.col("_block")
+
+    def start(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rangeBetween(Window.unboundedPreceding, -1)
+        return {"_start": aggregate(F.when(is_own, value), earlier)}
+
+    def end(window: WindowSpec) -> dict[str, Column]:
+        from_the_end = window.orderBy(F.pmod(time, F.lit(span)).desc())
+        return {"_end": aggregate(F.when(~is_own, value), from_the_end)}
+
+    halves = with_trailing(rows, keys, time, span, *steps, start, end, spans_per_block=1)
+    past = combine(F.col("_end"), F.col("_start"))
+    return halves.withColumn("past", pinned(past)).drop("_start", "_end")
+
+
+def trailing_mean(value: str, window: WindowSpec, span: int) -> Column:
+    """The mean over the rows earlier by at most ``span``, from differences of running sums.
+
+    This is the cheapest way, but it suits only values of similar size, such as logarithms.
+    """
+    through, before = (window.rangeBetween(Window.unboundedPreceding, -1 - n) for n in (0, span))
+    total = F.sum(value).over(through) - F.zeroifnull(F.sum(value).over(before))
+    return F.try_divide(total, F.count(value).over(through) - F.count(value).over(before))
 
 
 def as_of_join(

@@ -73,11 +73,18 @@ def test_sliding_and_running_frames_hold_exactly_the_span(events):
 
     for found in (
         trailing.with_trailing(events, ["key"], "time", span, slide),
-        trailing.with_running_moments(events, ["key"], "time", span, "value", summarize, "past"),
+        trailing.with_trailing_moments(events, ["key"], "time", span, F.col("value")),
     ):
         assert found.count() == events.count()
         assert_same_rows(rows_of(found.where("past.count > 0"), "key", "time", "past.*"), expected)
 
+    def average(window):
+        return {"mean": trailing.trailing_mean("value", window, span)}
+
+    means = trailing.with_trailing(events, ["key"], "time", span, average).dropna()
+    expected = [(key, time, mean) for key, time, _, mean, _ in expected]
+    assert_same_rows(rows_of(means, "key", "time", "mean"), expected)
+
 
 def test_as_of_join_includes_both_ends_of_the_tolerance(spark, events):
     shifts = (0, -1, HOUR, HOUR + 1)
