@@ -86,6 +86,18 @@ def _poll(args: argparse.Namespace) -> None:
     _fetch_klines(Store(_session(args), args.store), args, POLL_DEPTH)
 
 
+def _catch_up(args: argparse.Namespace) -> None:
+    store = Store(_session(args), args.store)
+    fetching.fetch_missed_klines(
+        store.symbol_list,
+        store.candles,
+        http_source(args.connections),
+        args.inbox,
+        base_url=args.base_url,
+        started_at=args.started_at,
+    )
+
+
 def _poll_futures(args: argparse.Namespace) -> None:
     fetching.fetch_futures(
         _session(args), http_source(1), args.inbox, url=args.url, snapshot_time=args.snapshot_time
@@ -174,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     command("begin", _begin, f"{polling} catalog-url", "list the symbols and fetch a backfill")
     command("poll", _poll, polling, "fetch each listed symbol's newest candle")
+    command("catch-up", _catch_up, polling, "fetch what the candle table missed during a stop")
     command("poll-futures", _poll_futures, "inbox url snapshot-time", "fetch the list of futures")
     command("notify", _notify, posting, "post start notices, spike alerts and leaderboards")
     maintain = command("maintain", _maintain, "store inbox every", "keep a table up to date")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscreen.functions.scalars import rand63
-from marketscreen.operators.klines import kline_requests
+from marketscreen.operators.klines import catch_up_requests, kline_requests, kline_url
 from marketscreen.sources.feeds import land
 from marketscreen.sources.tables import Table
 from marketscreen.sources.venue import Source
@@ -32,6 +32,16 @@ def fetch_klines(
     fetch(requests.withColumn("started_at", F.lit(started_at).cast("bigint")), source, inbox)
 
 
+def fetch_missed_klines(
+    symbol_list: Table, table: Table, source: Source, inbox: str, *, base_url: str, started_at: int
+) -> None:
+    """Request the three-minute candles that have closed since each symbol's newest in ``table``."""
+    start = F.lit(started_at).cast("bigint")
+    planned = catch_up_requests(symbol_list.read().withColumn("started_at", start), table.read())
+    url = F.format_string("%s&startTime=%d", kline_url(base_url, "3m"), "start_time")
+    fetch(planned.withColumns({"url": url, "started_at": start}), source, inbox)
+
+
 def fetch_catalog(
     spark: SparkSession, source: Source, inbox: str, *, url: str, started_at: int
 ) -> None:

@@ -40,7 +40,7 @@ def _standardized(candles: DataFrame) -> DataFrame:
         own = F.col(f"{name}_scale")
         return F.zeroifnull(F.try_divide(F.col(name) - own["centre"], own["spread"])).alias(name)
 
-    scales = signals.groupBy("symbol").agg(*map(scale, SIGNALS))
+    scales = materialize(signals.groupBy("symbol").agg(*map(scale, SIGNALS)))
     scaled = salted_join(signals, scales, ["symbol"], spread_by="open_time")
     return materialize(scaled.select("candle_id", *CANDLE_KEY, *map(standardize, SIGNALS)))
 

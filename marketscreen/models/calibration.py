@@ -34,7 +34,7 @@ def calibrate_thresholds(
     safely_below = max(percentile / 100 - _SKETCH_MARGIN, 0.0)
     floor = F.percentile_approx("score", safely_below, _SKETCH_ACCURACY)
     floors = train.groupBy("symbol").agg(F.count("*").alias("train_count"), floor.alias("floor"))
-    tail = salted_join(train, floors, ["symbol"], spread_by="open_time").where(
+    tail = salted_join(train, materialize(floors), ["symbol"], spread_by="open_time").where(
         F.col("score") >= F.col("floor")
     )
     position = F.ceil(F.col("train_count") * percentile / 100)
@@ -46,7 +46,7 @@ def calibrate_thresholds(
     is_test = F.col("open_time") >= split
     exceeds = F.col("score") - F.col("k") > _SAME_SCORE * (1 + F.abs("k"))
     return (
-        salted_join(scores, multiples, ["symbol"], spread_by="open_time")
+        salted_join(scores, materialize(multiples), ["symbol"], spread_by="open_time")
         .groupBy("symbol", "train_count", "k")
         .agg(
             F.count_if(is_test).alias("test_count"),

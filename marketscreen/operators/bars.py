@@ -1,12 +1,13 @@
 """Candles built from trades or from finer candles. Empty buckets give no row."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, floor_to
-from marketscreen.functions.intervals import bucket, spans_days
+from marketscreen.functions.intervals import bucket, coarser_codes, spans_days
 from marketscreen.operators.trades import notional, timed_price, trade_time
 from marketscreen.schemas import BAR_COLUMNS
 
@@ -56,7 +57,7 @@ def as_parts(bars: DataFrame, codes: Sequence[str]) -> DataFrame:
     return placed.select("*", F.inline(buckets))
 
 
-def merge_parts(parts: DataFrame, count: str, within: Sequence[Column | str] = ()) -> DataFrame:
+def merge_parts(parts: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:
     """Merge the parts of each bucket into one, which can later be merged with further parts."""
     return parts.groupBy(*within, "interval_code", "symbol", "open_time", "close_time").agg(
         F.min_by("open", "first_open_time").alias("open"),
@@ -70,24 +71,26 @@ def merge_parts(parts: DataFrame, count: str, within: Sequence[Column | str] = (
     )
 
 
-def _roll_up(bars: DataFrame, codes: Sequence[str], count: str) -> DataFrame:
-    """Shuffle once by symbol and day, which holds every bucket of up to a day whole.
+def _stepping_stone(code: str) -> str | None:
+    """The interval that bars are merged into first, so that fewer are copied to ``code``."""
+    if spans_days(code):
+        return "1d"
+    return "15m" if code in ("15m", *coarser_codes("15m")) else None
 
-    Longer buckets are merged from the daily bars.
-    """
+
+def _roll_up(bars: DataFrame, codes: Sequence[str], count: str) -> DataFrame:
+    """Shuffle once by symbol and day, which holds every bucket of up to a day whole."""
     if not codes:
         raise ValueError("name at least one interval")
-    short = [code for code in codes if not spans_days(code)]
-    long = [code for code in codes if spans_days(code)]
     days = bars.withColumn("day", floor_to("open_time", DAY)).repartition("symbol", "day")
 
-    def within_days(wanted: Sequence[str]) -> DataFrame:
-        return merge_parts(as_parts(days, wanted), count, within=["day"]).drop("day")
+    def merge(finer: DataFrame, wanted: Sequence[str]) -> DataFrame:
+        within = [] if any(map(spans_days, wanted)) else ["day"]
+        return merge_parts(as_parts(finer, wanted), count, within)
+
+    def tier(stone: str | None) -> DataFrame:
+        wanted = [code for code in dict.fromkeys(codes) if _stepping_stone(code) == stone]
+        merged = merge(merge(days, [stone]) if stone else days, wanted)
+        return merged.select("interval_code", *BAR_COLUMNS, count)
 
-    if not long:
-        result = within_days(short)
-    else:
-        result = merge_parts(as_parts(within_days(["1d"]), long), count)
-        if short:
-            result = within_days(short).unionByName(result)
-    return result.select("interval_code", *BAR_COLUMNS, count)
+    return reduce(DataFrame.unionByName, map(tier, dict.fromkeys(map(_stepping_stone, codes))))

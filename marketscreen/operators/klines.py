@@ -41,17 +41,21 @@ def asked_for(depth: int) -> Column:
     return F.col("request_limit") == depth + 1
 
 
-def kline_requests(symbols: DataFrame, base_url: str, interval: str, *depths: int) -> DataFrame:
-    """One request per symbol and number of closed candles, with its request_limit and url."""
-    limits = F.array(*(F.lit(depth + 1) for depth in depths))
-    url = F.format_string(
+def kline_url(base_url: str, interval: str) -> Column:
+    """The address of a request with a symbol and a request_limit."""
+    return F.format_string(
         "%s/klines?symbol=%s&interval=%s&limit=%d",
         F.lit(base_url.rstrip("/")),
         "symbol",
         F.lit(check_code(interval)),
         "request_limit",
     )
-    return symbols.select("symbol", F.explode(limits).alias("request_limit")).withColumn("url", url)
+
+
+def kline_requests(symbols: DataFrame, base_url: str, interval: str, *depths: int) -> DataFrame:
+    """One request per symbol and number of closed candles, with its request_limit and url."""
+    limits = F.explode(F.lit([depth + 1 for depth in depths])).alias("request_limit")
+    return symbols.select("symbol", limits).withColumn("url", kline_url(base_url, interval))
 
 
 def catch_up_requests(

@@ -94,9 +94,11 @@ def forward_returns(
     )
     targets = F.array(*(F.col("open_time") + horizon for horizon in horizons.values()))
     elapsed, change = F.col("target") - F.col("open_time"), relative_change("later_close", "close")
+    asked = materialize(
+        spikes.select(*CANDLE_KEY, "volume", "close", F.explode(targets).alias("target"))
+    )
     return (
-        spikes.withColumn("target", F.explode(targets))
-        .join(later, ["symbol", "target"], "left")
+        asked.join(later.join(asked, ["symbol", "target"], "semi"), ["symbol", "target"], "left")
         .groupBy(*CANDLE_KEY, "volume", "close")
         .agg(*(F.max(F.when(elapsed == gap, change)).alias(name) for name, gap in horizons.items()))
     )
@@ -136,7 +138,7 @@ def largest_trades(spikes: DataFrame, trades: DataFrame, n: int = 3) -> DataFram
     slots = explode_range(spans, floor_to("first", CANDLE_LENGTH), "last", CANDLE_LENGTH, "slot")
     during = materialize(
         tape.withColumn("slot", floor_to("time", CANDLE_LENGTH))
-        .transform(salted_join, slots, ["symbol", "slot"], spread_by="trade_id")
+        .transform(salted_join, materialize(slots), ["symbol", "slot"], spread_by="trade_id")
         .where(F.col("time").between(F.col("first"), F.col("last")))
         .select(*CANDLE_KEY, "trade_id", "notional")
         .distinct()

@@ -147,4 +147,5 @@ def with_entry_state(
         .withColumn("_effects", F.collect_list("_effect").over(earlier))
         .select(*keys, "block", F.aggregate("_effects", initial, apply).alias("state"))
     )
-    return blocks.join(states, [*keys, "block"])
+    # Left to itself, Spark may broadcast the blocks and run them all in the states' few tasks.
+    return blocks.join(states.hint("shuffle_hash"), [*keys, "block"])

@@ -10,7 +10,7 @@ import pytest
 from marketscreen import cli
 from marketscreen.plans.registry import named_queries
 from marketscreen.sources.venue import http_source
-from tests.builders import START, frame, response
+from tests.builders import START, frame, opens, response
 from tests.comparing import rows_of
 
 
@@ -44,7 +44,8 @@ def test_failures_are_retried_if_that_can_help_and_else_kept_as_answers(spark):
 
 def test_from_the_venue_to_the_candle_table(run, store, tmp_path):
     (tmp_path / "catalog").write_text(json.dumps({"symbols": [{"symbol": "AUSDT"}]}))
-    for limit, volumes in {499: {0: 1, 1: 2}, 2: {2: 3}}.items():
+    answers = {"499": {0: 1, 1: 2}, "2": {2: 3}, f"3&startTime={opens(3)}": {3: 4, 4: 5}}
+    for limit, volumes in answers.items():
         payload = response(0, "AUSDT", volumes)["payload"]
         (tmp_path / f"klines?symbol=AUSDT&interval=3m&limit={limit}").write_text(payload)
     folders = ["--store", store.root, "--inbox", tmp_path / "inbox"]
@@ -55,6 +56,10 @@ def test_from_the_venue_to_the_candle_table(run, store, tmp_path):
     run("maintain", "candles", *folders)
     assert rows_of(store.candles.read(), "symbol", "volume") == [("AUSDT", n) for n in (1, 2, 3)]
 
+    run("catch-up", *folders, *venue[:-1], opens(5))
+    run("maintain", "candles", *folders)
+    assert rows_of(store.candles.read(), "volume") == [(1,), (2,), (3,), (4,), (5,)]
+
 
 def test_a_query_takes_arguments_and_writes_its_result(run, spark, small_data, tmp_path):
     run("query", "last_n_candles", "--data", small_data, "--set", "n=2", "--out", tmp_path / "out")
