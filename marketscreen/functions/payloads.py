@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from marketscreen.functions.columns import evaluate_once
+from marketscreen.functions.columns import evaluate_once, pinned
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -41,8 +41,8 @@ def listed_entries(payload: Column | str, field: str) -> Column:
 
 
 def parse_entry(entry: Column | str, schema: str) -> Column:
-    """One of ``listed_entries`` as a struct, in which mistyped fields are null."""
-    return F.from_json(entry, schema, _STRICT)
+    """One of ``listed_entries`` as a struct column, in which mistyped fields are null."""
+    return pinned(F.from_json(entry, schema, _STRICT))
 
 
 def text_or_empty(variant: Column | str) -> Column:

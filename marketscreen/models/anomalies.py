@@ -12,8 +12,9 @@ from marketscreen.workspace import materialize
 
 SIGNALS = ("volume_z", "range_z", "return_z")
 
-# The interquartile range of a normal distribution, in standard deviations.
-_NORMAL_IQR = 1.349
+# The middle 90% of a normal distribution, in standard deviations. Quartiles would lie too close
+# together for a symbol that stands still half of the time.
+_LEVELS, _NORMAL_WIDTH = [0.05, 0.5, 0.95], 3.29
 # The distance within which 99% of a three-dimensional normal distribution lies.
 _ORDINARY_DISTANCE = 3.368
 # Keeps the covariance invertible when a signal never varies.
@@ -21,9 +22,12 @@ _RIDGE = 1e-3
 
 
 def _standardized(candles: DataFrame) -> DataFrame:
-    """The three signals on each symbol's own scale, so that one model fits all symbols."""
+    """The three signals on each symbol's own scale, so that one model fits all symbols.
+
+    Roots make volume and range roughly symmetric and, unlike logarithms, keep zero within reach.
+    """
     raw = (
-        F.log1p("volume").alias("volume_z"),
+        F.cbrt("volume").alias("volume_z"),
         F.sqrt(F.log("high") - F.log("low")).alias("range_z"),
         (F.log("close") - F.log("open")).alias("return_z"),
     )
@@ -31,10 +35,10 @@ def _standardized(candles: DataFrame) -> DataFrame:
     signals = materialize(candles.where(sound).select("candle_id", *CANDLE_KEY, *raw))
 
     def scale(name: str) -> Column:
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], 1000)
-        robust = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
+        quantiles = F.percentile_approx(name, _LEVELS, 1000)
+        robust = (quantiles[2] - quantiles[0]) / _NORMAL_WIDTH
         spread = F.when(robust > 0, robust).otherwise(F.stddev_pop(name))
-        return F.struct(quartiles[1].alias("centre"), spread.alias("spread")).alias(f"{name}_scale")
+        return F.struct(quantiles[1].alias("centre"), spread.alias("spread")).alias(f"{name}_scale")
 
     def standardize(name: str) -> Column:
         own = F.col(f"{name}_scale")

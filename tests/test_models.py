@@ -136,6 +136,13 @@ def test_planted_anomalies_score_highest_whatever_the_symbols_size(spark):
     assert scored.is_anomaly.all()
 
 
+def test_a_symbol_that_mostly_stands_still_is_no_anomaly_whenever_it_moves(spark):
+    rng = random.Random(7)
+    volumes = [1000 + rng.random() for _ in range(300)] + [rng.uniform(1, 2000) for _ in range(99)]
+    scored = anomalies.anomaly_scores(candles(spark, series(A=volumes))).toPandas()
+    assert scored.volume_z.abs().max() < 10
+
+
 def test_groups_follow_chains_across_tiles_and_stripes(spark):
     noise = np.random.default_rng(8).normal(0, 0.01, (20, 300))
     returns = {f"C{place}": noise[place : place + 4].sum(axis=0) for place in range(9)}

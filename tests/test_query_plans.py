@@ -35,6 +35,11 @@ def test_a_payload_is_parsed_once_and_without_a_shuffle(plan_of):
     assert plan.count("from_json") == 1 and "Exchange" not in plan
 
 
+@pytest.mark.parametrize("query", [ingestion.catch_up_requests, rankings.futures_premium])
+def test_filters_do_not_parse_a_list_or_its_entries_again(plan_of, query):
+    assert plan_of(query).count("from_json") == 2
+
+
 def test_polling_is_measured_without_reading_payloads(plan_of):
     assert "payload" not in plan_of(history.poll_coverage)
 
