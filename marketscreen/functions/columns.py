@@ -33,3 +33,12 @@ def pinned(value: Column) -> Column:
     but it pushes no filter through the generator that produces the column.
     """
     return F.explode(F.array(value))
+
+
+def scan(values: Column, initial: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """Like ``aggregate``, but an array of every state from ``initial`` to the last."""
+
+    def extend(states: Column, value: Column) -> Column:
+        return F.array_append(states, step(F.element_at(states, -1), value))
+
+    return F.aggregate(values, F.array(initial), extend)

@@ -1,6 +1,6 @@
 """Screen, render and post one report. A retry replaces the message instead of adding one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.jobs.ingest import reload_candles
@@ -9,16 +9,12 @@ from marketscreen.operators import reports
 from marketscreen.operators.candles import usable_candles
 from marketscreen.operators.leaderboard import volume_leaderboard
 from marketscreen.operators.movers import digest_lines
-from marketscreen.operators.reports import DEFAULT_VENUE
+from marketscreen.operators.reports import DEFAULT_VENUE, due_ticks
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, screen_latest
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.tables import Table
 
 
-def _due(spark: SparkSession, as_of: int) -> DataFrame:
-    return spark.range(as_of, as_of + 1, numPartitions=1).toDF("as_of")
-
-
 def post_spikes(
     candles: DataFrame,
     chat: Chat,
@@ -28,7 +24,8 @@ def post_spikes(
 ) -> None:
     """Post the unusual-volume report of a candle table that is current at ``as_of``."""
     spikes = screen_latest(usable_candles(candles), as_of, rule).withColumn("as_of", F.lit(as_of))
-    chat.post(reports.spike_reports(spikes, _due(candles.sparkSession, as_of), rule, venue))
+    due = due_ticks(candles.sparkSession, as_of, as_of)
+    chat.post(reports.spike_reports(spikes, due, rule, venue))
 
 
 def post_leaderboard(
@@ -36,7 +33,8 @@ def post_leaderboard(
 ) -> None:
     """Post the 24-hour volume top ten of ``as_of`` from a stored candle table."""
     board = volume_leaderboard(usable_candles(candles), as_of).withColumn("as_of", F.lit(as_of))
-    chat.post(reports.leaderboard_reports(board, _due(candles.sparkSession, as_of), venue=venue))
+    due = due_ticks(candles.sparkSession, as_of, as_of)
+    chat.post(reports.leaderboard_reports(board, due, venue=venue))
 
 
 def alert_on_newest_run(
@@ -60,4 +58,5 @@ def post_digest(
     as_of = load_newest_snapshot(responses, snapshot)
     if as_of is not None:
         lines = digest_lines(snapshot.read(), order=["id"])
-        chat.post(reports.market_digest(lines, _due(responses.sparkSession, as_of), venue))
+        due = due_ticks(responses.sparkSession, as_of, as_of)
+        chat.post(reports.market_digest(lines, due, venue))

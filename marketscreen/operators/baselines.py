@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import WEEK
+from marketscreen.functions.clock import DAY
 from marketscreen.functions.columns import evaluate_once, pinned
 from marketscreen.functions.moments import moments, pool, population_stddev, sigma_threshold
 from marketscreen.operators.joins import salted_join
@@ -57,7 +57,7 @@ def _level(mean: Column, variance: Column) -> Column:
 
 
 def exponential_spikes(
-    candles: DataFrame, periods: int = 50, k: float = 3, block: int = WEEK
+    candles: DataFrame, periods: int = 50, k: float = 3, block: int = DAY
 ) -> DataFrame:
     """Spikes against a mean and variance that fade by ``2 / (periods + 1)`` with every candle.
 

@@ -87,9 +87,22 @@ def top_movers(
 
 def digest_lines(snapshots: DataFrame, order: Sequence[str] = STORED_ORDER) -> DataFrame:
     """The lines of each snapshot's digest: top volume, one-hour gainers and one-hour losers."""
-    volume = top_snapshot_volume(snapshots, order=order).withColumn("section", F.lit("volume"))
-    movers = top_movers(snapshots, [1], order=order).withColumnRenamed("direction", "section")
-    return volume.unionByName(movers.drop("horizon")).select(
+    lists = {
+        "volume": (-F.col("volume"), VOLUME_LIST_SIZE),
+        "gains": (-F.col("change_1h"), MOVERS_LIST_SIZE),
+        "loss": (F.col("change_1h"), MOVERS_LIST_SIZE),
+    }
+    sections = (
+        F.struct(F.lit(name).alias("section"), key.alias("sort_key"), F.lit(size).alias("size"))
+        for name, (key, size) in lists.items()
+    )
+    ranked = top_n(
+        snapshots.select("*", F.inline(F.array(*sections))),
+        ["snapshot_time", "section"],
+        ["sort_key", "symbol", *order],
+        max(VOLUME_LIST_SIZE, MOVERS_LIST_SIZE),
+    )
+    return ranked.where(F.col("rank") <= F.col("size")).select(
         F.col("snapshot_time").alias("as_of"),
         "section",
         "rank",

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import (
@@ -157,6 +157,11 @@ def reporting_tick(open_time: Column | str = "open_time") -> Column:
     return floor_to(open_time, CANDLE_LENGTH) + (CANDLE_LENGTH + SETTLING_DELAY)
 
 
+def due_ticks(spark: SparkSession, first: int, last: int, every: int = 1) -> DataFrame:
+    """``as_of`` from ``first`` through ``last``."""
+    return spark.range(first, last + 1, every).toDF("as_of")
+
+
 def _ticks_spanning(rows: DataFrame, time: Column, ticks: Ticks) -> DataFrame:
     bounds = rows.agg(ticks.at_or_after(F.min(time)).alias("first"), F.max(time).alias("last"))
     return explode_range(bounds, "first", "last", ticks.every, "as_of").select("as_of")

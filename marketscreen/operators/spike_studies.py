@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import CANDLE_LENGTH, MINUTE, WEEK, floor_to
+from marketscreen.functions.clock import CANDLE_LENGTH, DAY, MINUTE, floor_to
+from marketscreen.functions.columns import scan
 from marketscreen.functions.intervals import LENGTHS
 from marketscreen.functions.numbers import relative_change, settled
 from marketscreen.operators.bars import rollup_candles
@@ -20,7 +21,7 @@ from marketscreen.operators.timeline import (
     merge_runs,
     with_entry_state,
 )
-from marketscreen.operators.trades import notional, trade_time, usable_trades
+from marketscreen.operators.trades import distinct_trades, notional, trade_time, usable_trades
 from marketscreen.schemas import CANDLE_KEY
 from marketscreen.workspace import materialize
 
@@ -97,8 +98,9 @@ def forward_returns(
     asked = materialize(
         spikes.select(*CANDLE_KEY, "volume", "close", F.explode(targets).alias("target"))
     )
+    keys = ["symbol", "target"]
     return (
-        asked.join(later.join(asked, ["symbol", "target"], "semi"), ["symbol", "target"], "left")
+        asked.join(later.join(asked, keys, "left_semi"), keys, "left")
         .groupBy(*CANDLE_KEY, "volume", "close")
         .agg(*(F.max(F.when(elapsed == gap, change)).alias(name) for name, gap in horizons.items()))
     )
@@ -126,22 +128,24 @@ def spike_breadth(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFra
 def largest_trades(spikes: DataFrame, trades: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` largest trades of the raw tape during each spike, and the number of all of them.
 
-    The range join becomes an equi-join on the three-minute slots that a spike covers. Repeated
-    trades are dropped afterwards, when only a small part of the tape is left.
+    The range join becomes an equi-join on the three-minute slots that a spike covers, as far as
+    the tape reaches.
     """
-    tape = usable_trades(trades).select(
-        "symbol", "trade_id", trade_time().alias("time"), notional().alias("notional")
-    )
-    first = F.greatest("open_time", overall(tape, F.min("time")))
-    last = F.least("close_time", overall(tape, F.max("time")))
+    usable = usable_trades(trades)
+    first = F.greatest("open_time", overall(usable, F.min(trade_time())))
+    last = F.least("close_time", overall(usable, F.max(trade_time())))
     spans = spikes.select(*CANDLE_KEY, first.alias("first"), last.alias("last"))
-    slots = explode_range(spans, floor_to("first", CANDLE_LENGTH), "last", CANDLE_LENGTH, "slot")
+    slots = materialize(
+        explode_range(spans, floor_to("first", CANDLE_LENGTH), "last", CANDLE_LENGTH, "slot")
+    )
+    # If the slots are few enough to broadcast, Spark thins the tape before it merges the copies.
     during = materialize(
-        tape.withColumn("slot", floor_to("time", CANDLE_LENGTH))
-        .transform(salted_join, materialize(slots), ["symbol", "slot"], spread_by="trade_id")
-        .where(F.col("time").between(F.col("first"), F.col("last")))
-        .select(*CANDLE_KEY, "trade_id", "notional")
-        .distinct()
+        distinct_trades(trades)
+        .withColumn("slot", floor_to(trade_time(), CANDLE_LENGTH))
+        .transform(salted_join, slots, ["symbol", "slot"], "left_semi", spread_by="trade_id")
+        .transform(salted_join, slots, ["symbol", "slot"], spread_by="trade_id")
+        .where(trade_time().between(F.col("first"), F.col("last")))
+        .select(*CANDLE_KEY, "trade_id", notional().alias("notional"))
     )
     counts = during.groupBy(*CANDLE_KEY).agg(F.count("*").alias("trade_count"))
     largest = top_n(during, CANDLE_KEY, [F.desc("notional"), "trade_id"], n)
@@ -150,7 +154,7 @@ def largest_trades(spikes: DataFrame, trades: DataFrame, n: int = 3) -> DataFram
     )
 
 
-def alert_cooldown(spikes: DataFrame, cooldown: int = 30 * MINUTE, block: int = WEEK) -> DataFrame:
+def alert_cooldown(spikes: DataFrame, cooldown: int = 30 * MINUTE, block: int = DAY) -> DataFrame:
     """The spikes that are sent if a symbol stays quiet for ``cooldown`` after each one sent.
 
     Whether a spike is sent depends on all before it. But only a block's first few spikes can be
@@ -168,9 +172,6 @@ def alert_cooldown(spikes: DataFrame, cooldown: int = 30 * MINUTE, block: int =
         possible = F.filter(outcomes, lambda outcome: is_sent(outcome["opening"], last_sent))
         return F.coalesce(F.get(possible, 0)["last_sent"], last_sent)
 
-    def extend(senders: Column, time: Column) -> Column:
-        return F.array_append(senders, advance(F.element_at(senders, -1), time))
-
     times = F.col("items.open_time")
     early = F.array_size(F.filter(times, lambda time: time < F.col("block") + cooldown))
     outcomes = F.transform(
@@ -181,7 +182,7 @@ def alert_cooldown(spikes: DataFrame, cooldown: int = 30 * MINUTE, block: int =
     )
     blocks = collect_blocks(spikes, ["symbol"], "open_time", ["volume"], block)
     never = F.lit(None).cast("bigint")
-    senders = F.slice(F.aggregate(times, F.array("state"), extend), 2, F.array_size(times))
+    senders = F.slice(scan(times, F.col("state"), advance), 2, F.array_size(times))
     was_sent = F.col("items.open_time") == F.col("sender")
     return (
         with_entry_state(blocks, ["symbol"], outcomes, never, cross_block)

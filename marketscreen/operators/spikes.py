@@ -93,11 +93,11 @@ def latest_marks(candles: DataFrame, latest: Latest = "any_symbol") -> DataFrame
 
 
 def latest_candles(candles: DataFrame, marks: DataFrame) -> DataFrame:
-    return candles.join(marks, marks.columns, "left_semi")
+    return salted_join(candles, marks, marks.columns, "left_semi", spread_by="candle_id")
 
 
 def history_candles(candles: DataFrame, marks: DataFrame) -> DataFrame:
-    return candles.join(marks, marks.columns, "left_anti")
+    return salted_join(candles, marks, marks.columns, "left_anti", spread_by="candle_id")
 
 
 def judged_candles(candles: DataFrame) -> DataFrame:
@@ -189,7 +189,7 @@ def spikes_on_arrival(
     columns = [*CANDLE_KEY, "volume", "fetched_at", "candle_id"]
     page = floor_to("open_time", rule.span)
     reached = arrived.select("symbol", F.explode(F.array(page, page - rule.span)).alias("page"))
-    nearby = history.withColumn("page", page).join(reached.distinct(), reached.columns, "semi")
+    nearby = history.withColumn("page", page).join(reached.distinct(), reached.columns, "left_semi")
     candles = arrived.select(*columns, F.lit(True).alias("is_new")).unionByName(
         nearby.select(*columns, F.lit(False).alias("is_new"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, Time, floor_to
-from marketscreen.functions.columns import as_column
+from marketscreen.functions.columns import as_column, scan
 from marketscreen.workspace import materialize
 
 _STEPS_PER_CHUNK = 4096
@@ -141,11 +141,12 @@ def with_entry_state(
     effect)`` the state after the block. Only the effects of a key meet in one task.
     """
     blocks = materialize(blocks)
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = F.sort_array(F.collect_list(F.struct("block", effect.alias("effect"))))
     states = (
-        blocks.select(*keys, "block", effect.alias("_effect"))
-        .withColumn("_effects", F.collect_list("_effect").over(earlier))
-        .select(*keys, "block", F.aggregate("_effects", initial, apply).alias("state"))
+        blocks.groupBy(*keys)
+        .agg(in_order.alias("chain"))
+        .select(*keys, "chain.block", scan(F.col("chain.effect"), initial, apply).alias("state"))
+        .select(*keys, F.inline(F.arrays_zip("block", "state")))
     )
     # Left to itself, Spark may broadcast the blocks and run them all in the states' few tasks.
     return blocks.join(states.hint("shuffle_hash"), [*keys, "block"])

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketscreen.functions.clock import HOURLY_TICKS, SPIKE_TICKS, Ticks
+from marketscreen.functions.clock import HOURLY_TICKS, SPIKE_TICKS
 from marketscreen.jobs.snapshots import replace_snapshot
 from marketscreen.operators import reports
 from marketscreen.operators.futures import FEED_ORDER, perpetuals
+from marketscreen.operators.joins import salted_join
 from marketscreen.operators.leaderboard import board_shares, rank_boards
 from marketscreen.operators.movers import digest_lines
-from marketscreen.operators.reports import DEFAULT_VENUE, reporting_tick
+from marketscreen.operators.reports import DEFAULT_VENUE, due_ticks, reporting_tick
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, spikes_on_arrival
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.store import Store
@@ -22,10 +23,6 @@ from marketscreen.streaming.runner import start
 from marketscreen.workspace import cached
 
 
-def _due(batch: DataFrame, ticks: Ticks, first: int, last: int) -> DataFrame:
-    return batch.sparkSession.range(first, last + 1, ticks.every).toDF("as_of")
-
-
 def stream_spikes(
     candles: DataFrame,
     store: Store,
@@ -53,7 +50,7 @@ def stream_spikes(
 
         if (posted := chat.last_posted("spikes")) is not None:
             ticks.append(posted)
-        due = _due(batch, SPIKE_TICKS, min(ticks), max(ticks))
+        due = due_ticks(batch.sparkSession, min(ticks), max(ticks), SPIKE_TICKS.every)
         chat.post(reports.spike_reports(store.alerts.read(since=min(ticks)), due, rule, venue))
 
     return start(candles, handle, store.checkpoint("spikes"), every)
@@ -86,7 +83,7 @@ def stream_leaderboard(
         if first <= last:
             boards = rank_boards(store.board_shares.read(since=first), first, last)
             boards = store.boards.append(boards, label)
-            due = _due(batch, HOURLY_TICKS, first, last)
+            due = due_ticks(batch.sparkSession, first, last, HOURLY_TICKS.every)
             chat.post(reports.leaderboard_reports(boards, due, venue=venue))
 
     return start(candles, handle, store.checkpoint("leaderboard"), every)
@@ -110,7 +107,8 @@ def stream_digest(
             if newest is None:
                 return
             store.snapshot_history.insert_missing(perpetuals(batch).distinct(), label)
-            rows = store.snapshot_history.around(touched).join(touched, "snapshot_time", "semi")
+            nearby = store.snapshot_history.around(touched)
+            rows = salted_join(nearby, touched, ["snapshot_time"], "left_semi", spread_by="pos")
 
             posted = chat.last_posted("digest")
             if posted is None or newest >= posted:

@@ -25,6 +25,7 @@ from marketscreen.sources import feeds
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.tables import Table
 from marketscreen.streaming.runner import start
+from marketscreen.workspace import materialize
 
 START_NOTICE = "Market screening has started."
 
@@ -92,7 +93,7 @@ class Notifier:
         self, responses: DataFrame, label: str, since: int | None = None, through: int | None = None
     ) -> None:
         until = F.greatest(F.max("fetched_at"), F.lit(through))
-        runs = responses.groupBy("started_at").agg(until.alias("until"))
+        runs = materialize(responses.groupBy("started_at").agg(until.alias("until")))
         messages = self._messages(runs, F.greatest("started_at", F.lit(since)))
         if since is None:
             messages = messages.unionByName(_start_notices(runs))
