@@ -140,6 +140,13 @@ def _compact(args: argparse.Namespace) -> None:
     upkeep.compact_candles(Store(_session(args), args.store).candle_log).show(truncate=False)
 
 
+def _tidy(args: argparse.Namespace) -> None:
+    for table in Store(_session(args), args.store).tables():
+        table.gather()
+        for folder in table.superseded():
+            print(folder)
+
+
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -195,6 +202,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("job", choices=REPORT_STREAMS)
     command("deliver", _deliver, "store since connections", "send the outbox to the chats")
     command("compact", _compact, "store", "rewrite the candle log without repeats")
+    command("tidy", _tidy, "store", "merge small appends, and list the folders no longer needed")
     return parser
 
 

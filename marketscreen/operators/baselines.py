@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY
-from marketscreen.functions.columns import evaluate_once, pinned
+from marketscreen.functions.columns import pinned
 from marketscreen.functions.moments import moments, pool, population_stddev, sigma_threshold
 from marketscreen.operators.joins import salted_join
 from marketscreen.operators.ranking import top_n
@@ -24,30 +24,37 @@ from marketscreen.workspace import materialize
 MAD_TO_SD = 1.4826
 
 
-def _median(values: Column) -> Column:
-    def middle(ordered: Column) -> Column:
-        size = F.array_size(ordered)
-        lower, upper = F.shiftright(size - 1, 1), F.shiftright(size, 1)
-        return F.get(ordered, lower) / 2 + F.get(ordered, upper) / 2
-
-    return evaluate_once(F.sort_array(values), middle)
+def _median(ordered: str) -> Column:
+    size = F.array_size(ordered)
+    return F.get(ordered, F.shiftright(size - 1, 1)) / 2 + F.get(ordered, F.shiftright(size, 1)) / 2
 
 
 def robust_spikes(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
     """Spikes by the baseline's exact median and median absolute deviation."""
+    size, median = F.array_size("volumes"), F.col("median_volume")
 
     def baseline(window: WindowSpec) -> dict[str, Column]:
         return {"volumes": F.collect_list("volume").over(window.rangeBetween(-rule.span, -1))}
 
-    median = F.col("median_volume")
+    def exceeds(deviation: Column) -> Column:
+        return F.col("volume") > median + rule.k * MAD_TO_SD * deviation
+
+    # The deviation is at least the distance to the nearer quartile. That rules out most candles
+    # before their deviations are worked out and sorted.
+    quarter = F.shiftright(size, 2)
+    least_deviation = F.least(
+        median - F.get("volumes", quarter), F.get("volumes", size - 1 - quarter) - median
+    )
     deviations = F.transform("volumes", lambda volume: F.abs(volume - median))
     return (
         with_trailing(candles, ["symbol"], "open_time", rule.span, baseline)
-        .where(F.array_size("volumes") >= rule.min_history)
-        .withColumn("median_volume", pinned(_median(F.col("volumes"))))
-        .where(F.col("volume") > median)
-        .withColumn("mad_volume", pinned(_median(deviations)))
-        .where(F.col("volume") > median + rule.k * MAD_TO_SD * F.col("mad_volume"))
+        .where(size >= rule.min_history)
+        .withColumn("volumes", pinned(F.sort_array("volumes")))
+        .withColumn("median_volume", _median("volumes"))
+        .where(exceeds(least_deviation))
+        .withColumn("deviations", pinned(F.sort_array(deviations)))
+        .withColumn("mad_volume", _median("deviations"))
+        .where(exceeds(F.col("mad_volume")))
         .select(*CANDLE_KEY, "volume", "median_volume", "mad_volume")
     )
 

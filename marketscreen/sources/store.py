@@ -1,7 +1,6 @@
 """The tables that the jobs keep, laid out under one root folder."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -63,6 +62,11 @@ class Store:
             ["symbol"],
         )
 
+        # Each stream of candles tracks for itself which keys it has seen.
+        self.seen_by_rollups = table("seen_by_rollups", CANDLES, CANDLE_KEY, _BY_OPEN)
+        self.seen_by_spikes = table("seen_by_spikes", CANDLES, CANDLE_KEY, _BY_OPEN)
+        self.seen_by_leaderboard = table("seen_by_leaderboard", CANDLES, CANDLE_KEY, _BY_OPEN)
+
         self.clean_candles = table("clean_candles", CANDLES, by_day=_BY_CLOSE)
         self.rejected_candles = table("rejected_candles", f"{CANDLES}, reason string")
         self.response_audit = table(
@@ -156,10 +160,9 @@ class Store:
         """An empty store in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "store"))
 
+    def tables(self) -> list[Table]:
+        return [table for table in vars(self).values() if isinstance(table, Table)]
+
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job on this store records its progress."""
         return f"{self.root}/checkpoints/{stream}"
-
-    def arrivals(self, stream: str) -> Table:
-        """The candles that one streaming job has seen. Each job tracks them for itself."""
-        return replace(self.candles, path=f"{self.root}/arrivals/{stream}")

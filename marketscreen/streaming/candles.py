@@ -11,25 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketscreen.functions.clock import CANDLE_LENGTH, MINUTE, SETTLING_DELAY, floor_to
-from marketscreen.jobs.ingest import imported, merge_new_candles
+from marketscreen.jobs.ingest import merge_new_candles
 from marketscreen.operators.bars import as_parts, merge_parts, trade_candles
 from marketscreen.operators.candles import first_arrivals, last_close, usable_candles
 from marketscreen.operators.ranking import overall
 from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import distinct_trades, trade_time, usable_trades
 from marketscreen.sources.store import Store
-from marketscreen.sources.tables import Table
 from marketscreen.streaming.runner import start
 from marketscreen.workspace import cached
 
 ROLLUP_CODES = ("15m", "1h", "1d")
 
 
-def new_arrivals(batch: DataFrame, seen: Table, label: str) -> DataFrame:
-    """Store and return the candles of ``batch`` whose key has not been ``seen`` before."""
-    return seen.insert_missing(imported(first_arrivals(batch)), label)
-
-
 def stream_candles(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``store.candles``: the first arrival of every closed candle in the responses."""
 
@@ -46,14 +40,14 @@ def stream_rollups(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``store.rollups``: coarser candles, into which each new candle is merged once."""
-    seen = store.arrivals("rollups")
 
     def absorb(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return merge_parts(stored.unionByName(incoming), "candle_count")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = new_arrivals(batch, seen, label).withColumn("candle_count", F.lit(1))
-        store.rollups.merge(merge_parts(as_parts(arrived, codes), "candle_count"), absorb, label)
+        arrived = store.seen_by_rollups.insert_missing(first_arrivals(batch), label)
+        parts = as_parts(arrived.withColumn("candle_count", F.lit(1)), codes)
+        store.rollups.merge(merge_parts(parts, "candle_count"), absorb, label)
 
     return start(candles, handle, store.checkpoint("rollups"), every)
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from marketscreen.functions.clock import HOURLY_TICKS, SPIKE_TICKS
 from marketscreen.jobs.snapshots import replace_snapshot
 from marketscreen.operators import reports
+from marketscreen.operators.candles import first_arrivals
 from marketscreen.operators.futures import FEED_ORDER, perpetuals
 from marketscreen.operators.joins import salted_join
 from marketscreen.operators.leaderboard import board_shares, rank_boards
@@ -18,7 +19,6 @@ from marketscreen.operators.reports import DEFAULT_VENUE, due_ticks, reporting_t
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, spikes_on_arrival
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.store import Store
-from marketscreen.streaming.candles import new_arrivals
 from marketscreen.streaming.runner import start
 from marketscreen.workspace import cached
 
@@ -36,15 +36,14 @@ def stream_spikes(
     A late candle is judged however late it is, and corrects the report of its own tick. It never
     changes the verdict on a candle that arrived before it.
     """
-    seen = store.arrivals("spikes")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = new_arrivals(batch, seen, label)
+        arrived = store.seen_by_spikes.insert_missing(first_arrivals(batch), label)
         earliest, latest = F.min("open_time"), F.max("open_time")
         since, *ticks = arrived.agg(earliest, *map(reporting_tick, (earliest, latest))).first()
         if since is None:
             return
-        history = seen.read(since=since - rule.span, before=label)
+        history = store.seen_by_spikes.read(since=since - rule.span, before=label)
         spikes = spikes_on_arrival(arrived, history, rule)
         store.alerts.append(spikes.withColumn("as_of", reporting_tick()), label)
 
@@ -67,10 +66,9 @@ def stream_leaderboard(
 
     An hour is finished when a candle arrives after it. A late candle reaches only later boards.
     """
-    seen = store.arrivals("leaderboard")
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = new_arrivals(batch, seen, label)
+        arrived = store.seen_by_leaderboard.insert_missing(first_arrivals(batch), label)
         last = arrived.agg(HOURLY_TICKS.at_or_before(F.max("fetched_at") - 1)).first()[0]
         if last is None:
             return

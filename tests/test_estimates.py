@@ -70,6 +70,20 @@ def test_tape_activity(spark, data):
     assert not windows
 
 
+def test_busiest_symbols(spark, data):
+    counts = exact(
+        data,
+        f"""WITH {TIMED}, dated AS (SELECT {utc_date("ms")} AS day, symbol FROM timed)
+            SELECT (day, symbol), count(*), sum(count(*)) OVER (PARTITION BY day)
+            FROM dated GROUP BY day, symbol""",
+    )
+    for day, symbol, estimate, day_rows in statistics.approx_busiest_symbols(spark, data).collect():
+        rows, true_day_rows = counts.pop((day, symbol))
+        assert day_rows == true_day_rows
+        assert rows >= 0.02 * day_rows and abs(estimate - rows) <= 0.01 * day_rows
+    assert all(rows < 0.03 * day_rows for rows, day_rows in counts.values())
+
+
 def test_busiest_symbols_among_more_than_the_sketch_tracks(spark):
     percent = F.col("id") % 100
     symbol = (

@@ -42,7 +42,7 @@ def test_failures_are_retried_if_that_can_help_and_else_kept_as_answers(spark):
     ]
 
 
-def test_from_the_venue_to_the_candle_table(run, store, tmp_path):
+def test_from_the_venue_to_the_candle_table(run, store, tmp_path, capsys):
     (tmp_path / "catalog").write_text(json.dumps({"symbols": [{"symbol": "AUSDT"}]}))
     answers = {"499": {0: 1, 1: 2}, "2": {2: 3}, f"3&startTime={opens(3)}": {3: 4, 4: 5}}
     for limit, volumes in answers.items():
@@ -60,6 +60,10 @@ def test_from_the_venue_to_the_candle_table(run, store, tmp_path):
     run("maintain", "candles", *folders)
     assert rows_of(store.candles.read(), "volume") == [(1,), (2,), (3,), (4,), (5,)]
 
+    run("tidy", "--store", store.root)
+    assert len(capsys.readouterr().out.splitlines()) == 2
+    assert (store.candles.read().count(), len(store.candles.read().inputFiles())) == (5, 1)
+
 
 def test_a_query_takes_arguments_and_writes_its_result(run, spark, small_data, tmp_path):
     run("query", "last_n_candles", "--data", small_data, "--set", "n=2", "--out", tmp_path / "out")

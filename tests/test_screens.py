@@ -106,6 +106,18 @@ def test_the_exponential_baseline_is_carried_from_block_to_block(spark):
     assert_same_rows(rows_of(baselines.exponential_spikes(history, block=HOUR)), expected)
 
 
+def test_the_median_screen_is_exact_for_baselines_of_every_size(spark):
+    volumes = {f"S{seed}": bursty_volumes(14, seed) for seed in range(60)} | {"F": [2, 2, 2, 2.1]}
+    expected = []
+    for symbol, values in volumes.items():
+        for slot in range(1, len(values)):
+            median = statistics.median(map(float, values[:slot]))
+            deviation = statistics.median(abs(value - median) for value in values[:slot])
+            if values[slot] > median + 3 * 1.4826 * deviation:
+                expected.append((symbol, opens(slot), values[slot], median, deviation))
+    assert_same_rows(rows_of(baselines.robust_spikes(candles(spark, series(**volumes)))), expected)
+
+
 def test_clipping_goes_on_below_the_tail_that_one_pass_holds(spark):
     volumes = {"A": bursty_volumes(300, seed=2), "FLAT": [0.1] * 30, "TWICE": [1] * 40 + [90] * 2}
     expected = []
