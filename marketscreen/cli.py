@@ -131,8 +131,8 @@ def _deliver(args: argparse.Namespace) -> None:
     if SEND_URL_VARIABLE not in os.environ:
         raise SystemExit(f"set {SEND_URL_VARIABLE} to the address that takes chat messages")
     store = Store(_session(args), args.store)
-    source, send_url = http_source(args.connections, lane="chat_id"), os.environ[SEND_URL_VARIABLE]
-    sent = delivery.deliver(store.outbox, store.receipts, source, send_url, since=args.since)
+    source = http_source(args.connections, prefix=os.environ[SEND_URL_VARIABLE], lane="chat_id")
+    sent = delivery.deliver(store.outbox, store.receipts, source, since=args.since)
     print(f"{sent.count()} messages were accepted")
 
 

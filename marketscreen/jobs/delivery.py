@@ -8,10 +8,9 @@ from marketscreen.sources.tables import Table
 from marketscreen.sources.venue import Source
 
 
-def _request(send_url: str) -> Column:
+def _query_string() -> Column:
     return F.format_string(
-        "%s?chat_id=%d&text=%s%s",
-        F.lit(send_url),
+        "?chat_id=%d&text=%s%s",
         "chat_id",
         F.url_encode("text"),
         F.when(F.col("markdown"), "&parse_mode=MarkdownV2").otherwise(""),
@@ -22,21 +21,21 @@ def deliver(
     outbox: Table,
     receipts: Table,
     source: Source,
-    send_url: str,
     *,
     since: int | None = None,
     limit: int = MESSAGE_LIMIT,
 ) -> DataFrame:
     """Send the messages from ``since`` on that have no receipt, and return the new receipts.
 
-    A receipt is for one exact text, so a corrected message goes out again. A refused part gets
-    none and is tried by the next run. Delivery is at least once: a part is sent a second time if
-    the job stops between sending it and storing its receipt.
+    ``source`` knows the chat service's address, and is given only query strings. A receipt is for
+    one exact text, so a corrected message goes out again. A refused part gets none and is tried by
+    the next run. Delivery is at least once: a part is sent a second time if a task or the job
+    stops between sending it and storing its receipt.
     """
     parts = split_messages(outbox.read(since=since), limit)
     pending = parts.withColumn("text_hash", F.xxhash64("markdown", "text")).join(
         receipts.read(since=since), list(receipts.key), "left_anti"
     )
-    answers = source(pending.withColumn("url", _request(send_url)).select(*receipts.key, "url"))
+    answers = source(pending.withColumn("url", _query_string()).select(*receipts.key, "url"))
     accepted = answers.where(F.col("http_status") == 200)
     return receipts.append(accepted.withColumnRenamed("fetched_at", "sent_at"))

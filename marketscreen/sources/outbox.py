@@ -44,6 +44,9 @@ class Chat:
     def messages(self) -> DataFrame:
         return self.outbox.read().where(F.col("chat_id") == self.chat_id)
 
-    def last_posted(self, report: str) -> int | None:
-        """The greatest as_of at which the chat has had this kind of report."""
-        return self.messages().where(F.col("report") == report).agg(F.max("as_of")).first()[0]
+    def last_posted(self, report: str, until: int | None = None) -> int | None:
+        """The greatest as_of, up to ``until``, at which the chat has had this kind of report."""
+        posted = self.messages().where(F.col("report") == report)
+        if until is not None:
+            posted = posted.where(F.col("as_of") <= until)
+        return posted.agg(F.max("as_of")).first()[0]

@@ -35,6 +35,7 @@ def recorded_source(recording: DataFrame) -> Source:
 def http_source(
     connections: int = 8,
     *,
+    prefix: str = "",
     lane: str = "url",
     attempts: int = 3,
     pause: float = 1.0,
@@ -45,7 +46,8 @@ def http_source(
 
     A request that gets no answer, a server error or "too many requests" is tried again after
     ``pause`` seconds, then after twice as long, and so on. Requests that are equal in the column
-    ``lane`` share a connection, and go out in the order of their columns.
+    ``lane`` share a connection, and go out in the order of their columns. ``prefix`` is put
+    before every url; a secret in it stays out of query plans and event logs.
     """
     if connections < 1 or attempts < 1:
         raise ValueError("connections and attempts must be at least 1")
@@ -53,7 +55,7 @@ def http_source(
     def get_once(url: str) -> tuple[int | None, str | None]:
         try:
             try:
-                response = open_url(quote(url, safe=_URL_PUNCTUATION), timeout=timeout)
+                response = open_url(quote(prefix + url, safe=_URL_PUNCTUATION), timeout=timeout)
             except HTTPError as refusal:
                 response = refusal
             with response:

@@ -39,18 +39,19 @@ def stream_spikes(
 
     def handle(batch: DataFrame, label: str) -> None:
         arrived = store.seen_by_spikes.insert_missing(first_arrivals(batch), label)
-        earliest, latest = F.min("open_time"), F.max("open_time")
-        since, *ticks = arrived.agg(earliest, *map(reporting_tick, (earliest, latest))).first()
-        if since is None:
+        clock = SPIKE_TICKS.at_or_before("fetched_at")
+        oldest, first, last = arrived.agg(F.min("open_time"), F.min(clock), F.max(clock)).first()
+        if oldest is None:
             return
-        history = store.seen_by_spikes.read(since=since - rule.span, before=label)
+        history = store.seen_by_spikes.read(since=oldest - rule.span, before=label)
         spikes = spikes_on_arrival(arrived, history, rule)
         store.alerts.append(spikes.withColumn("as_of", reporting_tick()), label)
 
-        if (posted := chat.last_posted("spikes")) is not None:
-            ticks.append(posted)
-        due = due_ticks(batch.sparkSession, min(ticks), max(ticks), SPIKE_TICKS.every)
-        chat.post(reports.spike_reports(store.alerts.read(since=min(ticks)), due, rule, venue))
+        first = chat.last_posted("spikes", until=first) or first
+        elapsed = due_ticks(batch.sparkSession, first, last, SPIKE_TICKS.every)
+        due = elapsed.union(arrived.select(reporting_tick()).distinct())
+        alerts = store.alerts.read(since=min(oldest, first))
+        chat.post(reports.spike_reports(alerts, due, rule, venue))
 
     return start(candles, handle, store.checkpoint("spikes"), every)
 

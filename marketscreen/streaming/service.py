@@ -106,7 +106,8 @@ class Notifier:
             times = explode_range(runs, ticks.at_or_after(since), "until", ticks.every, "as_of")
             return times.select("started_at", "as_of")
 
-        candles = self.table.read()
+        # A close time beyond the calendar has no date, and would overflow the tick arithmetic.
+        candles = self.table.read().where(F.col("close_date").isNotNull())
         spikes = spikes_at_ticks(candles, runs, since, self.rule)
         recent = trailing_filter(candles, since, DAY)
         shares = board_shares(recent, known_at="fetched_at", keys=["started_at"])

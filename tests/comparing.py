@@ -38,7 +38,7 @@ def connect(data_dir):
 
 
 def _sort_key(row):
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = [(0, x) if isinstance(x, int) else (1, repr(x)) for x in row if type(x) is not float]
     inexact = [(math.isnan(x), 0 if math.isnan(x) else x) for x in row if isinstance(x, float)]
     return exact, inexact
 

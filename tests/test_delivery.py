@@ -1,7 +1,9 @@
 """Cutting and sending chat messages. All messages and addresses are made up for the tests."""
 
+import io
 import random
 from urllib.parse import parse_qsl, urlsplit
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from marketscreen.jobs.delivery import deliver
 from marketscreen.operators.messages import split_messages, with_text
 from marketscreen.plans.messages import chat_message_parts
+from marketscreen.sources.venue import http_source
 from tests.builders import frame
 from tests.comparing import assert_same_rows, connect, rows_of
 
@@ -59,7 +62,7 @@ def test_only_refused_and_corrected_messages_are_sent_again(spark, store, chat):
             status = F.when(F.col("as_of") == F.lit(refused), 500).otherwise(200)
             return requests.withColumns({"fetched_at": F.col("as_of"), "http_status": status})
 
-        deliver(store.outbox, store.receipts, source, "https://chat.invalid/send")
+        deliver(store.outbox, store.receipts, source)
         return texts
 
     post(("notice", 1, "a & 100%"), ("notice", 2, "b"), ("notice", 3, "c"))
@@ -67,3 +70,21 @@ def test_only_refused_and_corrected_messages_are_sent_again(spark, store, chat):
     post(("notice", 3, "corrected"))
     assert send() == ["b", "corrected"]
     assert send() == []
+
+
+def test_a_chat_gets_its_parts_once_and_in_order(spark, store, chat, tmp_path):
+    log = tmp_path / "requests.log"
+
+    def open_url(url, timeout):
+        with log.open("a") as requests:
+            print(url, file=requests)
+        return addinfourl(io.BytesIO(), {}, url, 200)
+
+    messages = [("notice", 2, "c"), ("notice", 1, "ab")]
+    chat.post(frame(spark, messages, "report string, as_of bigint, text string"))
+    source = http_source(4, prefix="https://chat.invalid/send", lane="chat_id", open_url=open_url)
+    assert deliver(store.outbox, store.receipts, source, limit=9).count() == 3
+    assert log.read_text().splitlines() == [
+        f"https://chat.invalid/send?chat_id=7&text=%60%60%60+{part}+%60%60%60&parse_mode=MarkdownV2"
+        for part in "abc"
+    ]

@@ -1,5 +1,6 @@
 """What the streaming jobs show between one delivery and the next."""
 
+import json
 from decimal import Decimal
 
 import pytest
@@ -15,6 +16,7 @@ from tests.builders import (
     candles,
     frame,
     futures_lists,
+    kline,
     opens,
     perpetual,
     response,
@@ -50,9 +52,12 @@ def test_every_tick_gets_a_report_and_a_late_spike_corrects_its_own(spark, store
 
     deliver(candles(spark, series(A=[1, None, None, 1])), reports.stream_spikes, store, chat)
     assert lines_per_tick() == [0, 0, 0, 0]
-    late = candle("A", 1, 50, fetched_at=tick_after(4))
+    late = candle("A", 1, 50, fetched_at=tick_after(3) + 60_000)
     deliver(candles(spark, [late], first_id=9), reports.stream_spikes, store, chat)
     assert lines_per_tick() == [0, 1, 0, 0]
+    decades_old = candle("A", 4, 1, open_time=0)
+    deliver(candles(spark, [decades_old], first_id=10), reports.stream_spikes, store, chat)
+    assert lines_per_tick() == [0, 0, 1, 0, 0, 0]
 
 
 def test_an_hour_is_posted_once_a_candle_arrives_after_it(spark, store, chat, deliver):
@@ -106,3 +111,12 @@ def test_a_restart_empties_the_table_and_keeps_the_outbox(spark, store, chat, de
     texts = [text for _, text in rows_of(chat.messages(), "as_of", "text")]
     assert texts[::2] == [START_NOTICE] * 2
     assert [text[:4] + text[-4:] for text in texts[1::2]] == ["```  ```"] * 2
+
+
+def test_an_absurd_time_in_a_payload_does_not_stop_the_notifier(spark, store, chat, deliver):
+    # A made-up candle that closes at the end of the 64-bit range.
+    absurd = json.dumps([kline(2**63 - 180_000, 1)] * 2)
+    rows = [response(1, "A", {0: 1, 1: 5}), response(2, "A", {1: 1}, payload=absurd)]
+    notifier = Notifier(store.candle_log, store.journal, chat)
+    deliver(responses(spark, rows), notifier.follow, store.checkpoint("notifier"))
+    assert rows_of(store.journal.read(), "as_of", "symbols")[-1] == (tick_after(1), ["A"])
