@@ -1,5 +1,8 @@
 """Reports and the jobs that post them."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscreen.jobs import alerts
@@ -65,11 +68,9 @@ def notifier_service_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all runs through the notifier, with a restart, and list each message's symbols."""
     store = Store.scratch(spark)
     notifier = Notifier(store.candle_log, store.journal, Chat(store.outbox, CHAT_ID))
-    replay(
-        KLINE_RESPONSES.load(spark, data_dir),
-        "started_at",
-        lambda responses: notifier.follow(responses, store.checkpoint("notifier")),
-    )
+    job = partial(notifier.follow, checkpoint=store.checkpoint("notifier"))
+    run_by_run = replace(KLINE_RESPONSES, arrival="started_at")
+    replay(spark, run_by_run, data_dir, job)
     return store.journal.read().select(*store.journal.key, "symbols")
 
 

@@ -17,7 +17,7 @@ def stream_candles(spark: SparkSession, data_dir: str, deliveries: int = 2) -> D
     """Turn arriving responses into a candle table without repeats."""
     store = Store.scratch(spark)
     job = partial(candles.stream_candles, store=store)
-    replay(KLINE_RESPONSES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, KLINE_RESPONSES, data_dir, job, deliveries)
     return store.candles.read().select(*BAR_COLUMNS, "fetched_at")
 
 
@@ -25,7 +25,7 @@ def stream_candle_rollups(spark: SparkSession, data_dir: str, deliveries: int =
     """Keep 15-minute, hourly and daily candles current, however late a candle comes."""
     store = Store.scratch(spark)
     job = partial(candles.stream_rollups, store=store)
-    replay(CANDLES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, CANDLES, data_dir, job, deliveries)
     return store.rollups.read().select("interval_code", *BAR_COLUMNS, "candle_count")
 
 
@@ -33,7 +33,7 @@ def stream_last_close(spark: SparkSession, data_dir: str, deliveries: int = 2) -
     """Keep every symbol's newest close."""
     store = Store.scratch(spark)
     job = partial(candles.stream_last_close, store=store)
-    replay(CANDLES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, CANDLES, data_dir, job, deliveries)
     return store.last_closes.read()
 
 
@@ -41,7 +41,7 @@ def stream_feed_silences(spark: SparkSession, data_dir: str, deliveries: int = 2
     """Record when a symbol falls silent for over ten minutes, and when it comes back."""
     store = Store.scratch(spark)
     job = partial(candles.stream_silences, store=store)
-    replay(CANDLES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, CANDLES, data_dir, job, deliveries)
     return store.silences.read().select("symbol", "last_seen_at", "resumed_at")
 
 
@@ -49,7 +49,7 @@ def stream_trade_candles(spark: SparkSession, data_dir: str, deliveries: int = 2
     """Build three-minute candles from the live tape, setting late trades aside."""
     store = Store.scratch(spark)
     job = partial(candles.stream_trade_candles, store=store)
-    replay(TRADES.load(spark, data_dir), "received_at", job, deliveries)
+    replay(spark, TRADES, data_dir, job, deliveries)
     return store.trade_candles.read().select(*BAR_COLUMNS, "trade_count")
 
 
@@ -57,7 +57,7 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str, deliveries: int = 2)
     """Judge each candle as it arrives, and keep the alerts."""
     store = Store.scratch(spark)
     job = partial(reports.stream_spikes, store=store, chat=Chat(store.outbox, CHAT_ID))
-    replay(CANDLES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, CANDLES, data_dir, job, deliveries)
     return store.alerts.read().drop("as_of", "report_date")
 
 
@@ -65,7 +65,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, deliveries: int = 2)
     """Keep each finished hour's top ten, as it was known at the time."""
     store = Store.scratch(spark)
     job = partial(reports.stream_leaderboard, store=store, chat=Chat(store.outbox, CHAT_ID))
-    replay(CANDLES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, CANDLES, data_dir, job, deliveries)
     return store.boards.read().drop("report_date")
 
 
@@ -73,5 +73,5 @@ def stream_market_digest(spark: SparkSession, data_dir: str, deliveries: int = 2
     """Keep the snapshot current, and the lines of every hour's digest."""
     store = Store.scratch(spark)
     job = partial(reports.stream_digest, store=store, chat=Chat(store.outbox, CHAT_ID))
-    replay(FUTURES_RESPONSES.load(spark, data_dir), "fetched_at", job, deliveries)
+    replay(spark, FUTURES_RESPONSES, data_dir, job, deliveries)
     return store.digest_lines.read().drop("report_date")

@@ -9,8 +9,11 @@ from marketscreen import schemas
 
 @dataclass(frozen=True)
 class Feed:
+    """Rows of one ``schema`` that come in the order of the column ``arrival``."""
+
     name: str
     schema: str
+    arrival: str = "fetched_at"
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Everything that has landed at ``path``."""
@@ -35,6 +38,6 @@ KLINE_RESPONSES = Feed("kline_responses", schemas.KLINE_RESPONSES)
 KLINE_ANSWERS = Feed("kline_answers", f"{schemas.KLINE_RESPONSES}, url string")
 FUTURES_RESPONSES = Feed("futures_responses", schemas.FUTURES_RESPONSES)
 CANDLES = Feed("candles", schemas.CANDLES)
-FUTURES_SNAPSHOTS = Feed("futures_snapshots", schemas.FUTURES_SNAPSHOTS)
-TRADES = Feed("trades", schemas.TRADES)
-QUEUED_MESSAGES = Feed("queued_messages", schemas.QUEUED_MESSAGES)
+FUTURES_SNAPSHOTS = Feed("futures_snapshots", schemas.FUTURES_SNAPSHOTS, "snapshot_time")
+TRADES = Feed("trades", schemas.TRADES, "received_at")
+QUEUED_MESSAGES = Feed("queued_messages", schemas.QUEUED_MESSAGES, "queued_at")

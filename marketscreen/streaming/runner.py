@@ -2,11 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketscreen.sources.feeds import land
+from marketscreen.sources.feeds import Feed, land
 from marketscreen.workspace import new_folder
 
 _QUERY_ID = "sql.streaming.queryId"
@@ -37,23 +37,23 @@ def start(
 
 
 def replay(
-    recording: DataFrame,
-    arrival: str,
+    spark: SparkSession,
+    feed: Feed,
+    data_dir: str,
     job: Callable[[DataFrame], StreamingQuery],
     deliveries: int = 2,
 ) -> None:
-    """Feed a whole recording to a streaming job in the order of its ``arrival`` column.
+    """Stream a feed's whole recording to a job, in the order of its arrival.
 
     The recording lands in several deliveries. The job stops after each, and resumes from its
     checkpoint for the next.
     """
-    spark = recording.sparkSession
-    inbox = new_folder(spark, "inbox")
-    time = F.col(arrival).cast("bigint")
+    recording, inbox = feed.load(spark, data_dir), new_folder(spark, "inbox")
+    time = F.col(feed.arrival).cast("bigint")
     first, last = recording.agg(F.min(time), F.max(time)).first()
     if first is None:
         return
     length = (last - first) // deliveries + 1
     for since in range(first, last + 1, length):
         land(recording.where(time.between(since, since + length - 1)), inbox)
-        job(spark.readStream.schema(recording.schema).parquet(inbox)).awaitTermination()
+        job(feed.stream(spark, inbox)).awaitTermination()

@@ -63,10 +63,8 @@ def failing_after(table, writes):
 def outcomes(spark, started, awkward_data):
     def check(name):
         job, feed, tables = JOBS[name]
-        recording = feed.load(spark, awkward_data)
-        arrival = "received_at" if feed is feeds.TRADES else "fetched_at"
         calm, troubled, failures = Store.scratch(spark), Store.scratch(spark), []
-        replay(recording, arrival, lambda rows: job(rows, calm), deliveries=1)
+        replay(spark, feed, awkward_data, lambda rows: job(rows, calm), deliveries=1)
 
         for table, writes in {tables[-1]: 1, tables[0]: 2}.items():
             setattr(troubled, table, failing_after(getattr(troubled, table), writes))
@@ -81,7 +79,7 @@ def outcomes(spark, started, awkward_data):
                     assert "injected failure" in str(failure)
                     failures.append(failure)
 
-        replay(recording, arrival, restart_until_done, deliveries=5)
+        replay(spark, feed, awkward_data, restart_until_done, deliveries=5)
         assert failures
         for table in tables:
             expected = rows_of(getattr(calm, table).read())
