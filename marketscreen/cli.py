@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -179,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="marketscreen", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run: object, options: str, purpose: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, options: str, purpose: str) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(run=run)
         for option in (*options.split(), "conf"):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketscreen.functions.intervals import ALL_CODES, coarser_codes
-from marketscreen.functions.scalars import int_pow, rand63
+from marketscreen.functions.scalars import rand63, register_sql_functions
 from marketscreen.jobs import upkeep
 from marketscreen.operators import bars, candles, quality
 from marketscreen.operators.candles import distinct_candles, usable_candles
@@ -65,11 +65,12 @@ def reconcile_trades_with_candles(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def integer_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Powers of every traded quantity, from a fraction to beyond 64 bits."""
+    """Powers of every traded quantity, from a fraction to beyond 64 bits, as SQL gets them."""
+    register_sql_functions(spark)
     bases = TRADES.load(spark, data_dir).select(F.col("quantity").alias("base")).dropna().distinct()
     exponents = F.lit([-1, 0, 2, 3, 39]).cast("array<bigint>")
     powers = bases.withColumn("exponent", F.explode(exponents))
-    return powers.withColumn("result", int_pow("base", "exponent"))
+    return powers.withColumn("result", F.expr("int_pow(base, exponent)"))
 
 
 def random_row_numbers(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:

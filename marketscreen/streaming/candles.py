@@ -19,7 +19,6 @@ from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import distinct_trades, trade_time, usable_trades
 from marketscreen.sources.store import Store
 from marketscreen.streaming.runner import start
-from marketscreen.workspace import cached
 
 ROLLUP_CODES = ("15m", "1h", "1d")
 
@@ -71,18 +70,20 @@ def stream_silences(
     silence is recorded while it lasts, with a null resumed_at.
     """
 
+    def is_overdue(last_seen: DataFrame) -> Column:
+        clock = F.greatest("fetched_at", overall(last_seen, F.max("fetched_at")))
+        return clock - F.col("fetched_at") > longer_than
+
     def handle(batch: DataFrame, label: str) -> None:
-        signs = batch.select("symbol", "fetched_at").unionByName(store.last_seen.read(before=label))
-        with cached(signs):
-            newest = signs.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
-            last_seen = store.last_seen.replace(newest, label)
-            overdue = overall(last_seen, F.max("fetched_at")) - F.col("fetched_at") > longer_than
-            lasting = last_seen.where(overdue).select("symbol", F.col("fetched_at").alias("before"))
-            ended = gaps(signs, ["symbol"], "fetched_at", longer_than)
-            silences = ended.unionByName(lasting, allowMissingColumns=True).withColumnsRenamed(
-                {"before": "last_seen_at", "after": "resumed_at"}
-            )
-            store.silences.upsert(silences, label)
+        earlier = store.last_seen.read(before=label)
+        signs = batch.select("symbol", "fetched_at").unionByName(earlier)
+        newest = signs.groupBy("symbol").agg(F.max("fetched_at").alias("fetched_at"))
+        now = store.last_seen.replace(newest, label)
+
+        begun = now.where(is_overdue(now) & ~is_overdue(earlier)).toDF("symbol", "before")
+        ended = gaps(signs, ["symbol"], "fetched_at", longer_than)
+        silences = ended.unionByName(begun, allowMissingColumns=True)
+        store.silences.upsert(silences.toDF("symbol", "last_seen_at", "resumed_at"), label)
 
     return start(candles, handle, store.checkpoint("silences"), every)
 

@@ -42,6 +42,9 @@ def deliver(spark, tmp_path):
 def test_a_silence_is_recorded_before_the_symbol_returns(spark, store, deliver):
     deliver(candles(spark, series(LIVE=[1] * 6, QUIET=[1])), tables.stream_silences, store)
     assert rows_of(store.silences.read(), "symbol", "resumed_at") == [("QUIET", None)]
+    files = store.silences.read().inputFiles()
+    deliver(candles(spark, [candle("LIVE", 6, 1)]), tables.stream_silences, store)
+    assert store.silences.read().inputFiles() == files
     deliver(candles(spark, [candle("QUIET", 6, None)]), tables.stream_silences, store)
     assert rows_of(store.silences.read(), "symbol", "resumed_at") == [("QUIET", tick_after(6))]
 
