@@ -8,28 +8,26 @@ from marketscreen.functions.columns import evaluate_once, pinned
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _parse_with_end_mark(payload: Column | str, schema: str) -> Column:
-    # from_json ignores whatever follows the first value. Inside an array, before a closing null,
-    # such leftovers either break the parse or displace the null.
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
-    return F.from_json(wrapped, f"array<{schema}>", _STRICT)
-
-
-def _reached_end_mark(parsed: Column) -> Column:
-    return F.array_size(parsed).eqNullSafe(2) & F.get(parsed, 1).isNull()
+def _parse_whole(payload: Column | str, schema: str) -> Column:
+    """A map that holds the parsed payload under "value", or null."""
+    # from_json ignores whatever follows the first value. Inside an object, before a key that the
+    # payload cannot hold, such leftovers either break the parse or change the keys.
+    end_mark = F.xxhash64(payload).cast("string")
+    wrapped = F.concat(F.lit('{"value":'), payload, F.lit(',"'), end_mark, F.lit('":null}'))
+    return evaluate_once(
+        F.from_json(wrapped, f"map<string, {schema}>", _STRICT),
+        lambda parsed: F.when(F.map_keys(parsed) == F.array(F.lit("value"), end_mark), parsed),
+    )
 
 
 def is_json(payload: Column | str) -> Column:
     """Whether ``payload`` is exactly one complete JSON value, of any shape."""
-    return evaluate_once(_parse_with_end_mark(payload, "string"), _reached_end_mark)
+    return _parse_whole(payload, "string").isNotNull()
 
 
 def parse_payload(payload: Column | str, schema: str) -> Column:
     """``payload`` as a value of ``schema``; null if it is cut off, not JSON or of another shape."""
-    return evaluate_once(
-        _parse_with_end_mark(payload, schema),
-        lambda parsed: F.when(_reached_end_mark(parsed), F.get(parsed, 0)),
-    )
+    return _parse_whole(payload, schema)["value"]
 
 
 def listed_entries(payload: Column | str, field: str) -> Column:

@@ -88,8 +88,9 @@ def test_settled_totals_tie_but_keep_their_cents(evaluate):
 def test_a_payload_must_be_exactly_one_json_value(evaluate):
     # Made-up broken payloads.
     broken = ["", " ", "[1", "[1]]", "[1] x", "1,2", "1,2]", "['a']", "[NaN]", "<p>"]
+    broken += ["[1],null]", "[1]}", '[1],"value":2', '[1],"0":null}']
     whole = ["[1]", ' {"a": 1, "a": 2}\n', "null", '"text"']
-    assert evaluate(payloads.is_json("x"), broken + whole, "string") == [False] * 10 + [True] * 4
+    assert evaluate(payloads.is_json("x"), broken + whole, "string") == [False] * 14 + [True] * 4
 
 
 def exact_power(base, exponent):
