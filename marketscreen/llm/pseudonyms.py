@@ -24,7 +24,7 @@ DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 # The numbers that each field of a format may hold.
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 SSN_FIELDS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
-NANP_FIELDS = (range(200, 1000), range(200, 1000), range(10_000))
+NANP_CODES, UNASSIGNED_CODES = range(200, 1000), range(200)
 
 _REWRITTEN = "struct<text string, spans array<struct<kind string, start int, end int>>>"
 
@@ -93,14 +93,18 @@ def _ssn(value: str, cipher: Feistel) -> str:
 
 
 def _phone(value: str, cipher: Feistel) -> str:
-    """North American numbers keep to their numbering plan; others keep their first two digits."""
+    """North American numbers keep to their numbering plan; others keep their first two digits.
+
+    Codes outside the plan count only after a "+1", and stay outside it.
+    """
     old = _digits_of(value)
     if re.match(r"\+[2-9]", value):
         new = cipher.permute_fields(old[2:], [digits] * (len(old) - 2), f"phone {old[:2]}")
         return _with_digits(value, [*old[:2], *new])
     fields = [int(old[-10:-7]), int(old[-7:-4]), int(old[-4:])]
-    area, exchange, line = cipher.permute_fields(fields, NANP_FIELDS, "phone")
-    return _with_digits(value, f"{old[:-10]}{area}{exchange}{line:04}")
+    codes = [UNASSIGNED_CODES if value[0] == "+" and n < 200 else NANP_CODES for n in fields[:2]]
+    area, exchange, line = cipher.permute_fields(fields, [*codes, range(10_000)], "phone")
+    return _with_digits(value, f"{old[:-10]}{area:03}{exchange:03}{line:04}")
 
 
 def _ipv4(value: str, cipher: Feistel) -> str:
