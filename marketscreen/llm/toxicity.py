@@ -1,10 +1,13 @@
 """Toxicity by multiple-instance learning: a document is toxic if any of its sentences is.
 
-A sentence's probability is logistic in the words and word stems that it holds, and a document's
-is the noisy-or of its sentences'. Only documents are labelled. Maximising their likelihood moves
+A sentence's probability is logistic in the words and word stems that it holds, shifted to be zero
+without any. A document's is the noisy-or of its sentences' and of one leak for unknown causes, so
+length alone makes nothing toxic. Only documents are labelled. Maximising their likelihood moves
 the blame to the sentences that explain the labels, and those can then be pointed out.
 
-Weights are never negative, so polite padding cannot excuse an insult.
+Weights are never negative, so polite padding cannot excuse an insult. Each is drawn towards a prior
+that grows with its feature's lean to toxic examples; otherwise an insult that always comes with
+others would never be needed, and so never learned.
 """
 
 from collections.abc import Iterator
@@ -18,16 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketscreen.functions.columns import pinned
 from marketscreen.llm.batches import Words, map_chunks, split_words, text_chunks, utf8
 from marketscreen.llm.corpus import binary_labels
 from marketscreen.workspace import materialize
 
-STEM_LETTERS = (4, 5, 6)
+STEM_LETTERS = range(3, 9)
+# Low enough that faint evidence in thousands of sentences does not add up to a verdict.
+MAX_BIAS = -8.0
 # Punctuation beyond ASCII that clings to words.
 CLINGING_MARKS = "¡¿«»‘’‚“”„–—…"
 
+_SKETCH_SENTENCES = 16
 _JUDGEMENT = "struct<score double, sentences array<struct<start int, end int, score double>>>"
-_BAG = "struct<size int, sentence array<int>, feature array<int>>"
+_BAG = "struct<sentence array<int>, feature array<int>>"
 
 
 @dataclass(frozen=True)
@@ -39,19 +46,21 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 1024
+    max_prior: float = 8.0
     lasso: float = 0.2
-    ridge: float = 0.02
-    steps: int = 400
+    ridge: float = 0.2
+    steps: int = 300
     step_size: float = 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``features`` are stems, and whole words followed by a space."""
+    """``features`` are stems, and whole words followed by a space. ``leak`` is a logit."""
 
     features: list[str]
     weights: np.ndarray
     bias: float
+    leak: float
 
     def judge(self, text: Column | str = "text", threshold: float = 0.5) -> Column:
         """A text's ``score``, and its ``sentences`` that reach ``threshold``.
@@ -81,21 +90,21 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
-    """Fit sentence scores to document labels. Copies of an example count once.
+    """Fit sentence scores to document labels. Copies and near copies of an example count once.
 
     Null labels and ids are ignored. With no toxic example, the model scores every text 0.
     """
     sample = binary_labels(labels, label).sort(F.xxhash64("doc_id")).limit(training.max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    examples = materialize(labelled.select("label", "text").distinct())
-    features = _leaning_features(examples, training.max_features)
-    if not features:
-        return ToxicityModel([], np.zeros(0), -np.inf)
+    examples = _originals(materialize(labelled.select("label", "text").distinct()))
+    shares = _toxic_shares(examples, training.max_features)
+    if not (features := list(shares)):
+        return ToxicityModel([], np.zeros(0), 0.0, -np.inf)
     bag = map_chunks("text", partial(_bags, features=features), _BAG)
     bags = examples.select("label", bag.alias("bag")).select("label", "bag.*").toArrow()
-    weights, bias = _fit(bags.filter(pc.field("size") > 0), len(features), training)
+    weights, bias, leak = _fit(bags, np.array([*shares.values()]), training)
     used = np.flatnonzero(weights)
-    return ToxicityModel([features[place] for place in used], weights[used], bias)
+    return ToxicityModel([features[place] for place in used], weights[used], bias, leak)
 
 
 class _Sentences(NamedTuple):
@@ -155,8 +164,28 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
-def _leaning_features(examples: DataFrame, limit: int) -> list[str]:
-    """The features whose holders are toxic most surely: by the lower end of a Wilson interval."""
+def _originals(examples: DataFrame) -> DataFrame:
+    """The examples that are first to hold at least half of a sample of their own sentences.
+
+    Without this, every rare word of a much-copied toxic document would look toxic.
+    """
+    hashes = F.transform(F.split("text", r"[.!?\n]"), lambda sentence: F.xxhash64("label", sentence))
+    sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SENTENCES)
+    named = examples.withColumn("example", F.xxhash64("label", "text"))
+    originals = (
+        named.withColumn("sketch", pinned(sketch))
+        .select("example", F.size("sketch").alias("size"), F.explode("sketch").alias("sentence"))
+        .groupBy("sentence")
+        .agg(F.min("example").alias("example"), F.min_by("size", "example").alias("size"))
+        .groupBy("example", "size")
+        .count()
+        .where(2 * F.col("count") >= F.col("size"))
+    )
+    return named.join(F.broadcast(materialize(originals)), "example", "left_semi")
+
+
+def _toxic_shares(examples: DataFrame, limit: int) -> dict[str, float]:
+    """The features whose holders are toxic most surely, with the Wilson lower bound of that share."""
     counts = (
         examples.select("label", utf8().alias("text"))
         .mapInArrow(_count_features, "feature string, holders long, toxic long")
@@ -166,60 +195,72 @@ def _leaning_features(examples: DataFrame, limit: int) -> list[str]:
     holders, toxic, z = F.col("holders"), F.col("toxic"), 3
     margin = z * F.sqrt(toxic * (holders - toxic) / holders + z**2 / 4)
     sure_share = (toxic + z**2 / 2 - margin) / (holders + z**2)
-    best = counts.where(toxic > 0).sort(sure_share.desc(), "feature").limit(limit)
-    return [row.feature for row in best.collect()]
+    shares = counts.where(toxic > 0).select("feature", sure_share.alias("share"))
+    return dict(shares.sort(F.desc("share"), "feature").limit(limit).collect())
 
 
 def _bags(texts: pa.Array, features: list[str]) -> list[tuple]:
-    """Per text: its number of sentences, and which of them hold which features."""
+    """Per text: which of its sentences hold which features."""
     words = split_words(texts)
     sentences = _sentences(words)
     sentence, feature = _sentence_features(words, sentences, features)
     firsts = np.searchsorted(sentences.text, np.arange(len(texts) + 1))
     cuts = np.searchsorted(sentence, firsts)
     return [
-        (size, (sentence[low:high] - first).tolist(), feature[low:high].tolist())
-        for size, first, low, high in zip(np.diff(firsts).tolist(), firsts, cuts, cuts[1:])
+        ((sentence[low:high] - first).tolist(), feature[low:high].tolist())
+        for first, low, high in zip(firsts, cuts, cuts[1:])
     ]
 
 
-def _fit(bags: pa.Table, features: int, training: Training) -> tuple[np.ndarray, float]:
-    """Minimise the bags' negative log-likelihood by projected Adam steps.
+def _hazard(evidence: np.ndarray, bias: float) -> np.ndarray:
+    """``-log(1 - p)`` of sentences. Under noisy-or, hazards add up."""
+    return np.logaddexp(0, bias + evidence) - np.logaddexp(0, bias)
 
-    With ``h`` the sum of ``softplus(logit)`` over a bag, its probability is ``1 - exp(-h)``. A
-    bag's sentences without features are one instance that counts that many times.
-    """
-    labels, sizes = bags["label"].to_numpy(), bags["size"].to_numpy()
+
+def _logistic(logit: np.ndarray | float) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logit))
+
+
+def _fit(bags: pa.Table, shares: np.ndarray, training: Training) -> tuple[np.ndarray, float, float]:
+    """Weights, bias and leak, by projected Adam steps on the bags' negative log-likelihood."""
+    labels = bags["label"].to_numpy()
     feature = pc.list_flatten(bags["feature"]).to_numpy()
     holder = pc.list_parent_indices(bags["sentence"]).to_numpy() << 32
-    marked, instance = np.unique_inverse(holder | pc.list_flatten(bags["sentence"]).to_numpy())
-    bag = np.concatenate([marked >> 32, np.arange(len(sizes))])
-    plain = sizes - np.bincount(marked >> 32, minlength=len(sizes))
-    times = np.concatenate([np.ones(len(marked)), plain])
+    marked, sentence = np.unique_inverse(holder | pc.list_flatten(bags["sentence"]).to_numpy())
+    bag = marked >> 32
 
-    point = np.append(np.zeros(features), np.log(labels.sum() / sizes.sum()))
-    weights, momentum, energy = point[:-1], 0.0, 0.0
+    usual = labels.sum() / (len(labels) + 1)
+    prior = training.max_prior * np.maximum(shares - usual, 0) / (1 - usual)
+    point = np.append(prior, [MAX_BIAS, np.log(usual)])
+    weights, momentum, energy = point[:-2], 0.0, 0.0
     for step in range(1, training.steps + 1):
-        softplus = np.logaddexp(0, point[-1] + np.bincount(instance, weights[feature], len(bag)))
-        hazard = np.clip(np.bincount(bag, times * softplus), 1e-12, 50)
-        blame = (1 - labels - labels / np.expm1(hazard))[bag] * times * -np.expm1(-softplus)
-        penalty = training.lasso + training.ridge * weights
-        slope = np.append(np.bincount(feature, blame[instance], features) + penalty, blame.sum())
+        bias, leak = point[-2:]
+        evidence = np.bincount(sentence, weights[feature])
+        hazard = np.bincount(bag, _hazard(evidence, bias), len(labels)) + np.logaddexp(0, leak)
+        surprise = 1 - labels - labels / np.expm1(np.clip(hazard, 1e-12, 50))
+        blame = surprise[bag] * _logistic(bias + evidence)
+        penalty = training.lasso + training.ridge * (weights - prior)
+        slope = np.append(
+            np.bincount(feature, blame[sentence], len(prior)) + penalty,
+            [blame.sum() - surprise[bag].sum() * _logistic(bias), surprise.sum() * _logistic(leak)],
+        )
         momentum, energy = 0.9 * momentum + 0.1 * slope, 0.95 * energy + 0.05 * slope**2
         pace = training.step_size * min(1, 2 * (1 - step / training.steps))
-        point -= pace * momentum / (np.sqrt(energy) + 1e-8)
+        point -= pace * momentum / (np.sqrt(energy) + 1e-3)
         np.maximum(weights, 0, out=weights)
-    return weights, float(point[-1])
+        point[-2] = min(point[-2], MAX_BIAS)
+    return weights, *point[-2:].tolist()
 
 
 def _judge(texts: pa.Array, model: ToxicityModel, threshold: float) -> list[tuple]:
     words = split_words(texts)
     sentences = _sentences(words)
     sentence, feature = _sentence_features(words, sentences, model.features)
-    logits = model.bias + np.bincount(sentence, model.weights[feature], len(sentences.text))
-    hazards = np.logaddexp(0, logits)
+    evidence = np.bincount(sentence, model.weights[feature], len(sentences.text))
+    hazards = _hazard(evidence, model.bias)
     chances = -np.expm1(-hazards)
-    scores = np.abs(np.expm1(-np.bincount(sentences.text, hazards, len(texts))))
+    leaks = np.where(words.counts() > 0, np.logaddexp(0, model.leak), 0)
+    scores = -np.expm1(-(leaks + np.bincount(sentences.text, hazards, len(texts))))
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, sentences.text, chances)
