@@ -1,13 +1,15 @@
 """Groups of symbols whose prices move together.
 
 Correlations are computed as a blocked matrix product. Symbols are hashed into tiles and open
-times into stripes, and a task multiplies two tiles over one stripe. No row is ever made for a
-pair of candles or of symbols: only enough links to hold each group together leave a task.
+times into stripes. A task takes a pair of tiles and adds up their products stripe by stripe. No row
+is ever made for a pair of candles or of symbols, and no matrix is shuffled: only enough links to
+hold each group together leave a task.
 """
 
-import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -42,11 +44,10 @@ def comoving_groups(
     )
     sizes = returns.agg(*map(F.approx_count_distinct, ("symbol", "open_time"))).first()
     tiles = max(1, math.ceil(sizes[0] / tile_size))
-    idle_cores = candles.sparkSession.sparkContext.defaultParallelism // tiles**2
-    stripes = max(1, math.ceil(sizes[1] / stripe_size), idle_cores)
+    stripes = max(1, math.ceil(sizes[1] / stripe_size))
 
-    sums = _partial_sums(_tile_pairs(returns, tiles, stripes))
-    parents = connected_components(_spanning_links(sums, min_correlation, min_shared))
+    links = _spanning_links(_tile_pairs(returns, tiles, stripes), min_correlation, min_shared)
+    parents = connected_components(links)
     members = (
         returns.select("symbol")
         .distinct()
@@ -75,46 +76,40 @@ def _tile_pairs(returns: DataFrame, tiles: int, stripes: int) -> DataFrame:
             "points.open_time",
             "points.value",
         )
+        .repartition("left_tile", "right_tile")
+        .sortWithinPartitions("left_tile", "right_tile", "stripe")
     )
 
 
-def _partial_sums(packed: DataFrame) -> DataFrame:
-    """Per tile pair and stripe, the matrices of n, x, y, xx, yy and xy over shared open times."""
+def _spanning_links(packed: DataFrame, min_correlation: float, min_shared: int) -> DataFrame:
+    """Add up each tile pair's stripes, and link each symbol to the least that it reaches there."""
 
-    def multiply(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def multiply(pair: tuple[int, int], rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
+        """Both tiles' symbols, and the matrices of n, x, y, xx, yy and xy over shared times."""
         times, column = np.unique(np.concatenate(rows["open_time"].tolist()), return_inverse=True)
         row = np.repeat(np.arange(len(rows)), rows["open_time"].map(len))
         values, present = np.zeros((2, len(rows), len(times)))
         values[row, column], present[row, column] = np.concatenate(rows["value"].tolist()), 1
 
-        left, right = (rows["tile"].to_numpy() == tile for tile in key[:2])
+        left, right = (rows["tile"].to_numpy() == tile for tile in pair)
         x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
-        sums = io.BytesIO()
-        np.save(sums, [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y])
+        sums = [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
         names = rows["symbol"].to_numpy()
-        return pd.DataFrame([(*key[:2], names[left], names[right], sums.getvalue())])
+        return names[left], names[right], np.array(sums)
 
-    return packed.groupBy("left_tile", "right_tile", "stripe").applyInPandas(
-        multiply,
-        "left_tile bigint, right_tile bigint, left array<string>, right array<string>, sums binary",
-    )
-
-
-def _spanning_links(sums: DataFrame, min_correlation: float, min_shared: int) -> DataFrame:
-    """Add up a tile pair's stripes, and link each symbol to the least that it reaches there."""
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> tuple[list[str], list[str], np.ndarray]:
+    def add_up(pair: tuple[int, int], series: Iterable[tuple]) -> tuple[list, list, np.ndarray]:
         left, right, total = {}, {}, np.zeros((6, 0, 0))
-        for part in (part for batch in batches for part in batch.itertuples()):
-            rows = [left.setdefault(symbol, len(left)) for symbol in part.left]
-            columns = [right.setdefault(symbol, len(right)) for symbol in part.right]
+        for _, stripe in groupby(series, attrgetter("stripe")):
+            left_names, right_names, sums = multiply(pair, pd.DataFrame(list(stripe)))
+            rows = [left.setdefault(symbol, len(left)) for symbol in left_names]
+            columns = [right.setdefault(symbol, len(right)) for symbol in right_names]
             grown = (0, 0), (0, len(left) - total.shape[1]), (0, len(right) - total.shape[2])
             total = np.pad(total, grown)
-            total[np.ix_(range(6), rows, columns)] += np.load(io.BytesIO(part.sums))
+            total[np.ix_(range(6), rows, columns)] += sums
         return list(left), list(right), total
 
-    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        left, right, (n, x, y, xx, yy, xy) = add_up(batches)
+    def link(left: list[str], right: list[str], sums: np.ndarray) -> pd.DataFrame:
+        n, x, y, xx, yy, xy = sums
         spread_x, spread_y = n * xx - x * x, n * yy - y * y
         varies = (spread_x > _CONSTANT * n * xx) & (spread_y > _CONSTANT * n * yy)
         correlated = n * xy - x * y >= min_correlation * np.sqrt(np.abs(spread_x * spread_y))
@@ -128,6 +123,11 @@ def _spanning_links(sums: DataFrame, min_correlation: float, min_shared: int) ->
             np.minimum.at(least, ends[1], least[ends[0]])
             least = least[least]
         follows = least != np.arange(len(names))
-        yield pd.DataFrame({"node": names[follows], "parent": names[least[follows]]})
+        return pd.DataFrame({"node": names[follows], "parent": names[least[follows]]})
+
+    def link_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        series = (row for batch in batches for row in batch.itertuples(index=False))
+        for pair, own in groupby(series, attrgetter("left_tile", "right_tile")):
+            yield link(*add_up(pair, own))
 
-    return sums.groupBy("left_tile", "right_tile").applyInPandas(link, "node string, parent string")
+    return packed.mapInPandas(link_pairs, "node string, parent string")

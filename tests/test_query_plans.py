@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from marketscreen.operators import comovement
 from marketscreen.operators.joins import salted_join
-from marketscreen.plans import history, ingestion, rankings, screens
+from marketscreen.plans import history, ingestion, rankings, screens, statistics
 
 
 @pytest.fixture
@@ -72,6 +73,12 @@ def test_histories_stay_in_the_jvm_and_are_never_sorted_by_symbol_alone(plan_of,
     assert not re.search(r"Window \[.*\], \[symbol#\d+\], ", plan)
 
 
+def test_correlations_take_one_python_stage(plan_of, monkeypatch):
+    monkeypatch.setattr(comovement, "connected_components", lambda links: links)
+    monkeypatch.setattr(comovement, "salted_join", lambda rows, *_, **__: rows.withColumn("count", F.lit(0)))
+    assert re.findall(r"\w+InPandas", plan_of(statistics.comoving_symbol_groups)) == ["MapInPandas"]
+
+
 def test_copies_that_no_salt_tells_apart_are_still_split(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
