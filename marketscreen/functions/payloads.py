@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from marketscreen.functions.columns import evaluate_once, pinned
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The opening quote of a list's string that goes on with white space and a brace, escaped or not.
+_STRING_LIKE_AN_OBJECT = r'(?i)([\[,]\s*+")(?=(?: |\\[nrt]|\\u00(?:20|0[9ad]))*+(?:\{|\\u007b))'
 
 
 def _parse_whole(payload: Column | str, schema: str) -> Column:
@@ -34,8 +36,12 @@ def listed_entries(payload: Column | str, field: str) -> Column:
     """The JSON texts in the list ``field`` of an object payload.
 
     Entries stay text so that each is parsed alone, and a broken one cannot harm its neighbours.
+    A string that spells an object would pass for one, so it first gets a letter in front.
     """
-    return parse_payload(payload, f"struct<{field}: array<string>>")[field]
+    marked = F.regexp_replace(payload, _STRING_LIKE_AN_OBJECT, "$1x")
+    return evaluate_once(
+        marked, lambda text: parse_payload(text, f"struct<{field}: array<string>>")[field]
+    )
 
 
 def parse_entry(entry: Column | str, schema: str) -> Column:

@@ -98,3 +98,18 @@ def test_damaged_catalogues(spark):
         for pos, entry in enumerate(entries(payload, "symbols"))
     ]
     assert_same_rows(rows_of(decoded.drop("started_at")), expected)
+
+
+def test_only_objects_in_a_list_have_fields(spark):
+    fields = {"symbol": "GHOSTUSDT", "name": "GHOST-PERP", "perpetual": True}
+    spelled = json.dumps(fields)
+    entries = [spelled, f" \n{spelled}", 7, [fields], None, {"symbol": ',"{', "name": "{,"}]
+    listed = json.dumps(entries).replace("\\n{", "\\n\\u007B")
+    payload = f'{{"symbols": {listed}, "result": {listed}}}'
+    row = [{"response_id": 1, "payload": payload}]
+
+    instruments = catalog.decode_instruments(frame(spark, row, feeds.CATALOG_RESPONSES.schema))
+    assert rows_of(instruments, "pos", "symbol") == list(enumerate([""] * 5 + [',"{']))
+    contracts = futures.decode_futures(frame(spark, row, feeds.FUTURES_RESPONSES.schema))
+    assert rows_of(contracts, "pos", "name") == list(enumerate([""] * 5 + ["{,"]))
+    assert contracts.where("perpetual").isEmpty()
