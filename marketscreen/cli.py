@@ -8,12 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from marketscreen.functions.intervals import LENGTHS
 from marketscreen.jobs import delivery, fetching, ingest, upkeep
 from marketscreen.operators.klines import BACKFILL_DEPTH, POLL_DEPTH
 from marketscreen.operators.reports import DEFAULT_VENUE
+from marketscreen.operators.spikes import SpikeRule
 from marketscreen.plans.registry import named_queries
 from marketscreen.session import build_session
 from marketscreen.sources import feeds
+from marketscreen.sources.chat import chat_service
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.store import Store
 from marketscreen.sources.venue import http_source
@@ -68,6 +71,7 @@ def _fetch_klines(store: Store, args: argparse.Namespace, depth: int) -> None:
         base_url=args.base_url,
         depths=[depth],
         started_at=args.started_at,
+        interval=args.interval,
     )
 
 
@@ -95,6 +99,7 @@ def _catch_up(args: argparse.Namespace) -> None:
         args.inbox,
         base_url=args.base_url,
         started_at=args.started_at,
+        interval=args.interval,
     )
 
 
@@ -107,8 +112,8 @@ def _poll_futures(args: argparse.Namespace) -> None:
 def _notify(args: argparse.Namespace) -> None:
     spark = _session(args)
     store = Store(spark, args.store)
-    chat = Chat(store.outbox, args.chat)
-    notifier = Notifier(store.candle_log, store.journal, chat, venue=args.venue)
+    chat, rule = Chat(store.outbox, args.chat), SpikeRule.for_interval(args.interval)
+    notifier = Notifier(store.candle_log, store, chat, rule, args.venue)
     notifier.serve(spark, args.inbox, store.checkpoint("notifier"), args.every).awaitTermination()
 
 
@@ -124,16 +129,23 @@ def _report(args: argparse.Namespace) -> None:
     feed, job = REPORT_STREAMS[args.job]
     store = Store(spark, args.store)
     rows, chat = feed.stream(spark, args.inbox), Chat(store.outbox, args.chat)
-    job(rows, store, chat, venue=args.venue, every=args.every).awaitTermination()
+    rule = {"rule": SpikeRule.for_interval(args.interval)} if args.job == "spikes" else {}
+    job(rows, store, chat, venue=args.venue, every=args.every, **rule).awaitTermination()
 
 
 def _deliver(args: argparse.Namespace) -> None:
     if SEND_URL_VARIABLE not in os.environ:
         raise SystemExit(f"set {SEND_URL_VARIABLE} to the address that takes chat messages")
     store = Store(_session(args), args.store)
-    source = http_source(args.connections, prefix=os.environ[SEND_URL_VARIABLE], lane="chat_id")
+    source = chat_service(os.environ[SEND_URL_VARIABLE], args.connections)
     sent = delivery.deliver(store.outbox, store.receipts, source, since=args.since)
-    print(f"{sent.count()} messages were accepted")
+    sent.groupBy("outcome").count().show()
+
+
+def _archive(args: argparse.Namespace) -> None:
+    store = Store(_session(args), args.store)
+    lookback = max(LENGTHS["1d"], SpikeRule.for_interval(args.interval).lookback)
+    upkeep.archive_candles(store.candle_log, store.candle_archive, args.as_of, lookback)
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -169,6 +181,8 @@ _OPTIONS = {
     "url": {"required": True, "help": "address of the list of futures"},
     "started-at": {"required": True, "type": int, "help": "the run's start, in epoch ms"},
     "snapshot-time": {"required": True, "type": int, "help": "the hour's tick, in epoch ms"},
+    "interval": {"default": "3m", "choices": LENGTHS, "help": "the length of the store's candles"},
+    "as-of": {"required": True, "type": int, "help": "the present moment, in epoch ms"},
     "since": {"type": int, "help": "leave out messages about earlier moments, in epoch ms"},
     "connections": {"default": 8, "type": int, "help": "most requests in flight at once"},
     "conf": {**_ASSIGNMENTS, "help": "a Spark setting"},
@@ -186,8 +200,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(f"--{option}", **_OPTIONS[option])
         return subparser
 
-    polling = "store inbox base-url started-at connections"
-    posting = "store inbox chat venue every"
+    polling = "store inbox base-url started-at interval connections"
+    posting = "store inbox chat interval venue every"
     command("list", _list, "", "list the named queries")
     query = command("query", _query, "data out set", "run a named query over recorded feeds")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
@@ -202,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("job", choices=REPORT_STREAMS)
     command("deliver", _deliver, "store since connections", "send the outbox to the chats")
     command("compact", _compact, "store", "rewrite the candle log without repeats")
+    command("archive", _archive, "store as-of interval", "move old rows out of the candle log")
     command("tidy", _tidy, "store", "merge small appends, and list the folders no longer needed")
     return parser
 

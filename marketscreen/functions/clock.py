@@ -24,15 +24,20 @@ Time = Column | str | int
 
 
 def floor_to(time: Time, step: Column | int, offset: int = 0) -> Column:
-    """The greatest ``offset + n * step`` that is not after ``time``."""
+    """The greatest ``offset + n * step`` that is not after ``time``; null beyond 64 bits."""
     time = as_column(time)
-    return time - F.pmod(time - offset if offset else time, F.lit(step))
+    return F.try_subtract(time, F.pmod(time % step - offset if offset else time, F.lit(step)))
 
 
 def ceil_to(time: Time, step: Column | int, offset: int = 0) -> Column:
-    """The least ``offset + n * step`` that is not before ``time``."""
+    """The least ``offset + n * step`` that is not before ``time``; null beyond 64 bits."""
     time = as_column(time)
-    return time + F.pmod(offset - time, F.lit(step))
+    return F.try_add(time, F.pmod(offset - time % step, F.lit(step)))
+
+
+def daily_times(first: Time, last: Time) -> Column:
+    """An array of ``first``, ``last`` and a time on every day between them."""
+    return F.array_append(F.sequence(F.least(first, last), last, F.lit(DAY)), as_column(last))
 
 
 @dataclass(frozen=True)
@@ -85,4 +90,4 @@ def lookback_cutoff(as_of: Time, lookback: int) -> Column:
 
 def lookback_expiry(close_time: Time, lookback: int) -> Column:
     """The last moment whose trailing window still holds a candle; see ``lookback_cutoff``."""
-    return epoch_ms_to_second(close_time) + (lookback - 1)
+    return F.try_add(epoch_ms_to_second(close_time), F.lit(lookback - 1))

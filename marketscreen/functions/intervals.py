@@ -34,6 +34,18 @@ def check_code(code: str) -> str:
     return code
 
 
+def fixed_length(code: str) -> int:
+    if check_code(code) == MONTH_CODE:
+        raise ValueError("a month has no fixed length")
+    return LENGTHS[code]
+
+
+def caption(length: int) -> str:
+    """A candle length as report headers write it, such as 3min or 4h."""
+    unit, name = next((u for u in ((DAY, "d"), (HOUR, "h")) if length % u[0] == 0), (MINUTE, "min"))
+    return f"{length / unit:g}{name}"
+
+
 def spans_days(code: str) -> bool:
     return check_code(code) == MONTH_CODE or LENGTHS[code] > DAY
 

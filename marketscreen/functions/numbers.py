@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.columns import any_of, as_column
 
-_TRUSTED_DIGITS = 13
+SUBTOTAL = "struct<exact: decimal(38,12), rest: double>"
+_NUMBER = r"^[\x00-\x20]*[+-]?([0-9.]+)"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -30,20 +31,41 @@ def parse_number(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """The 64-bit integer that ``text`` spells, also as ``12.0`` or ``1.2e1``, or null."""
-    exact = text.try_cast("decimal(38,18)")
-    return F.coalesce(text.try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint")))
+    # A cast to decimal would round, and stall or fail on a huge exponent. Instead, the double tells
+    # how many zeros follow the significant digits.
+    number = parse_number(text)
+    digits = F.btrim(F.replace(F.regexp_extract(text, _NUMBER, 1), F.lit(".")), F.lit("0"))
+    zeros = F.rint(F.log10(F.try_divide(F.abs(number), digits.try_cast("double"))))
+    sign = F.when(number < 0, "-").otherwise("")
+    written_out = F.when(number.isNotNull() & (digits == ""), "0").when(
+        zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
+    )
+    return F.coalesce(text.try_cast("bigint"), written_out.try_cast("bigint"))
+
+
+def subtotal(value: Column | str) -> Column:
+    """Aggregate doubles to a ``SUBTOTAL``, which does not depend on the order of adding.
+
+    They are added as the decimals that they print as, so equal totals tie however the rows are
+    partitioned. Only digits after the twelfth place, and values from 1e16 up, are added as doubles.
+    """
+    value = as_column(value)
+    exact = value.try_cast("decimal(28,12)")
+    rest = value - F.coalesce(exact.cast("double"), F.lit(0))
+    return F.struct(F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
 
 
-def settled(total: Column | str) -> Column:
-    """A floating-point total without the last digits, which depend on the order of adding.
+def _value_of(exact: Column, rest: Column) -> Column:
+    return F.coalesce(exact.cast("double"), F.lit(0)) + rest
 
-    Totals are settled before they are compared, so that equal totals tie however the rows were
-    partitioned.
-    """
-    total = as_column(total)
-    scale = F.pow(10.0, (_TRUSTED_DIGITS - 1) - F.floor(F.log10(F.abs(total))))
-    rounded = F.try_divide(F.rint(total * scale), scale)
-    return F.when(is_finite(rounded), rounded).otherwise(total)
+
+def total(value: Column | str) -> Column:
+    """Aggregate doubles to their sum, by way of ``subtotal``."""
+    return _value_of(subtotal(value)["exact"], subtotal(value)["rest"])
+
+
+def total_of_subtotals(subtotals: str) -> Column:
+    return _value_of(F.sum(f"{subtotals}.exact"), F.sum(f"{subtotals}.rest"))
 
 
 def relative_change(new: Column | str, old: Column | str) -> Column:

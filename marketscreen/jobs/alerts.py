@@ -1,18 +1,28 @@
-"""Screen, render and post one report. A retry replaces the message instead of adding one."""
+"""Screen, render and post reports. A retry replaces the message instead of adding one."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.jobs.ingest import reload_candles
+from marketscreen.functions.clock import floor_to
+from marketscreen.jobs.ingest import append_candles, reload_candles
 from marketscreen.jobs.snapshots import load_newest_snapshot
 from marketscreen.operators import reports
 from marketscreen.operators.candles import usable_candles
+from marketscreen.operators.klines import POLL_DEPTH, asked_for
 from marketscreen.operators.leaderboard import volume_leaderboard
 from marketscreen.operators.movers import digest_lines
 from marketscreen.operators.reports import DEFAULT_VENUE, due_ticks
-from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, screen_latest
+from marketscreen.operators.spikes import (
+    DEFAULT_RULE,
+    SpikeRule,
+    marks_at_ticks,
+    screen_latest,
+    spikes_at_ticks,
+    with_first_tick,
+)
 from marketscreen.sources.outbox import Chat
 from marketscreen.sources.tables import Table
+from marketscreen.workspace import materialize
 
 
 def post_spikes(
@@ -25,7 +35,7 @@ def post_spikes(
     """Post the unusual-volume report of a candle table that is current at ``as_of``."""
     spikes = screen_latest(usable_candles(candles), as_of, rule).withColumn("as_of", F.lit(as_of))
     due = due_ticks(candles.sparkSession, as_of, as_of)
-    chat.post(reports.spike_reports(spikes, due, rule, venue))
+    chat.for_job("spike-alert").post(reports.spike_reports(spikes, due, rule, venue))
 
 
 def post_leaderboard(
@@ -34,7 +44,7 @@ def post_leaderboard(
     """Post the 24-hour volume top ten of ``as_of`` from a stored candle table."""
     board = volume_leaderboard(usable_candles(candles), as_of).withColumn("as_of", F.lit(as_of))
     due = due_ticks(candles.sparkSession, as_of, as_of)
-    chat.post(reports.leaderboard_reports(board, due, venue=venue))
+    chat.for_job("hourly-board").post(reports.leaderboard_reports(board, due, venue=venue))
 
 
 def alert_on_newest_run(
@@ -51,6 +61,38 @@ def alert_on_newest_run(
         post_spikes(table.read(), chat, newest.fetched_at, rule, venue)
 
 
+def alert_at_every_poll(
+    responses: DataFrame,
+    table: Table,
+    chat: Chat,
+    started_at: int,
+    rule: SpikeRule = DEFAULT_RULE,
+    venue: str = DEFAULT_VENUE,
+) -> DataFrame:
+    """Store one run's landed responses, and post the spike report of each tick that it polled for.
+
+    Returns the alerts, one per stored copy of a candle. A rerun stores no response twice.
+    """
+    own = responses.where(F.col("started_at") == started_at)
+    append_candles(own.dropDuplicates(["response_id"]), table)
+    tick = (floor_to("fetched_at", rule.interval) + rule.ticks.offset).alias("as_of")
+    due = materialize(own.where(asked_for(POLL_DEPTH)).select("started_at", tick).distinct())
+    until = due.agg(F.max("as_of")).first()[0]
+    span = {"since": F.lit(started_at).cast("bigint"), "until": F.lit(until).cast("bigint")}
+
+    candles = table.read().where(F.col("started_at") == started_at).withColumns(span)
+    steps = (
+        with_first_tick(candles, rule)
+        .groupBy("started_at", "symbol", "seen_from")
+        .agg(F.max("open_time").alias("open_time"))
+    )
+    marks = marks_at_ticks(steps, due.select("started_at").distinct().withColumns(span), rule)
+    marks = materialize(marks.join(due, due.columns, "left_semi"))
+    spikes = materialize(spikes_at_ticks(candles, marks, started_at, rule))
+    chat.for_job("polls").post(reports.spike_reports(spikes, due, rule, venue))
+    return spikes
+
+
 def post_digest(
     responses: DataFrame, snapshot: Table, chat: Chat, venue: str = DEFAULT_VENUE
 ) -> None:
@@ -59,4 +101,4 @@ def post_digest(
     if as_of is not None:
         lines = digest_lines(snapshot.read(), order=["id"])
         due = due_ticks(responses.sparkSession, as_of, as_of)
-        chat.post(reports.market_digest(lines, due, venue))
+        chat.for_job("hourly-digest").post(reports.market_digest(lines, due, venue))

@@ -1,41 +1,58 @@
-"""Send the outbox to the chats, and keep a receipt for everything that was accepted."""
+"""Send the outbox to the chats, and keep a receipt for every send."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscreen.operators.messages import MESSAGE_LIMIT, split_messages
+from marketscreen.sources.ledger import Ledger
 from marketscreen.sources.tables import Table
 from marketscreen.sources.venue import Source
 
 
-def _query_string() -> Column:
-    return F.format_string(
-        "?chat_id=%d&text=%s%s",
-        "chat_id",
-        F.url_encode("text"),
-        F.when(F.col("markdown"), "&parse_mode=MarkdownV2").otherwise(""),
-    )
+def _outcome() -> Column:
+    status = F.col("http_status")
+    is_final_refusal = status.between(400, 499) & (status != 429)
+    return F.when(status == 200, "delivered").when(is_final_refusal, "rejected").otherwise("retry")
 
 
 def deliver(
-    outbox: Table,
+    outbox: Ledger,
     receipts: Table,
     source: Source,
     *,
+    run: int | None = None,
     since: int | None = None,
-    limit: int = MESSAGE_LIMIT,
+    limit: int | None = MESSAGE_LIMIT,
 ) -> DataFrame:
-    """Send the messages from ``since`` on that have no receipt, and return the new receipts.
+    """Send what is due of the messages from ``since`` on, and return the new receipts.
+
+    Messages go in parts of ``limit`` characters, or whole without one. A part is due if it has no
+    receipt, if its message has been corrected, or if an earlier ``run`` was told to retry. After a
+    part that was rejected for good, the rest of its message waits for a correction. Messages never
+    hold each other up. ``run`` defaults to a new number; see ``sources.chat`` for ``source``.
 
-    ``source`` knows the chat service's address, and is given only query strings. A receipt is for
-    one exact text, so a corrected message goes out again. A refused part gets none and is tried by
-    the next run. Delivery is at least once: a part is sent a second time if a task or the job
-    stops between sending it and storing its receipt.
+    Delivery is at least once: a part is sent a second time if a task or the job stops between
+    sending it and storing its receipt.
     """
-    parts = split_messages(outbox.read(since=since), limit)
-    pending = parts.withColumn("text_hash", F.xxhash64("markdown", "text")).join(
-        receipts.read(since=since), list(receipts.key), "left_anti"
+    stored = receipts.read(since=since)
+    if run is None:
+        run = (stored.agg(F.max("delivery_run")).first()[0] or 0) + 1
+    messages = outbox.read(since=since).withColumn("text_hash", F.xxhash64("text"))
+    parts = split_messages(messages, limit) if limit else messages.withColumn("part", F.lit(1))
+    newest = stored.groupBy(*outbox.key, "part").agg(
+        F.max(F.struct("delivery_run", "text_hash", "outcome")).alias("last")
+    )
+
+    sent_in_this_run = F.col("last.delivery_run") >= run
+    same_text = F.col("last.text_hash") == F.col("text_hash")
+    is_settled = sent_in_this_run | (same_text & (F.col("last.outcome") != "retry"))
+    up_to_here = Window.partitionBy(*outbox.key).orderBy("part")
+    is_held = F.bool_or(is_settled & (F.col("last.outcome") != "delivered")).over(up_to_here)
+    due = (
+        parts.join(newest, [*outbox.key, "part"], "left")
+        .withColumn("waits", F.coalesce(is_settled | is_held, F.lit(False)))
+        .where(~F.col("waits"))
+        .select(*outbox.key, "part", "message_id", "markdown", "text", "text_hash")
     )
-    answers = source(pending.withColumn("url", _query_string()).select(*receipts.key, "url"))
-    accepted = answers.where(F.col("http_status") == 200)
-    return receipts.append(accepted.withColumnRenamed("fetched_at", "sent_at"))
+    answers = source(due.withColumn("delivery_run", F.lit(run)))
+    return receipts.append(answers.withColumns({"sent_at": F.col("fetched_at"), "outcome": _outcome()}))

@@ -33,12 +33,20 @@ def fetch_klines(
 
 
 def fetch_missed_klines(
-    symbol_list: Table, table: Table, source: Source, inbox: str, *, base_url: str, started_at: int
+    symbol_list: Table,
+    table: Table,
+    source: Source,
+    inbox: str,
+    *,
+    base_url: str,
+    started_at: int,
+    interval: str = "3m",
 ) -> None:
-    """Request the three-minute candles that have closed since each symbol's newest in ``table``."""
+    """Request the candles that have closed since each symbol's newest in ``table``."""
     start = F.lit(started_at).cast("bigint")
-    planned = catch_up_requests(symbol_list.read().withColumn("started_at", start), table.read())
-    url = F.format_string("%s&startTime=%d", kline_url(base_url, "3m"), "start_time")
+    universe = symbol_list.read().withColumn("started_at", start)
+    planned = catch_up_requests(universe, table.read(), interval=interval)
+    url = F.format_string("%s&startTime=%d", kline_url(base_url, interval), "start_time")
     fetch(planned.withColumns({"url": url, "started_at": start}), source, inbox)
 
 

@@ -18,8 +18,6 @@ from marketscreen.workspace import cached
 
 log = logging.getLogger(__name__)
 
-_TIE_BITS = 20
-
 
 class Intake(NamedTuple):
     """How many closed candles of some responses passed validation, and how many did not."""
@@ -29,9 +27,8 @@ class Intake(NamedTuple):
 
 
 def _candle_id() -> Column:
-    """Rises with arrival and tells a candle's copies apart, without needing a shared counter."""
-    tie_break = F.pmod(F.xxhash64("response_id", "pos"), F.lit(2**_TIE_BITS))
-    return F.shiftleft("fetched_at", _TIE_BITS) + tie_break
+    """A 64-bit digest of what identifies a fetched candle; see ``candles.identity``."""
+    return F.xxhash64("response_id", "pos")
 
 
 def ingest(responses: DataFrame, store: Callable[[DataFrame], object]) -> Intake:
@@ -47,7 +44,7 @@ def ingest(responses: DataFrame, store: Callable[[DataFrame], object]) -> Intake
 def imported(candles: DataFrame) -> DataFrame:
     """An existing history in the shape of a candle table: no response stands behind it."""
     unknown = F.lit(None).cast("bigint")
-    return candles.withColumns({"response_id": unknown, "started_at": unknown})
+    return candles.withColumns({"response_id": unknown, "pos": unknown, "started_at": unknown})
 
 
 def refresh_symbol_list(catalogs: DataFrame, symbol_list: Table) -> int | None:

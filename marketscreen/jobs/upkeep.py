@@ -1,15 +1,17 @@
-"""Housekeeping: compaction, and sorting good input from bad."""
+"""Housekeeping: compaction, archiving, and sorting good input from bad."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.operators.candles import distinct_candles
+from marketscreen.functions.clock import DAY, lookback_cutoff
+from marketscreen.operators.candles import closed_by, distinct_candles, identity, usable_candles
 from marketscreen.operators.klines import audit_responses
 from marketscreen.operators.quality import clean_candles, rejected_candles
+from marketscreen.operators.spikes import latest_candles, latest_marks
 from marketscreen.sources.tables import Table
-from marketscreen.workspace import cached
+from marketscreen.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,25 @@ def compact_candles(candle_log: Table) -> DataFrame:
     )
 
 
+def archive_candles(live: Table, archive: Table, as_of: int, lookback: int = DAY) -> None:
+    """Move the rows that neither screen needs at ``as_of`` to the archive, unchanged.
+
+    Rows stay if they close within the ``lookback``, or arrived within it and have no close time.
+    So do the older ones that a stale symbol makes latest. The archive is written first and takes no
+    row twice, so a run that stops in between can be repeated.
+    """
+    rows = live.read()
+    is_recent = F.coalesce("close_time", "fetched_at") >= lookback_cutoff(as_of, lookback)
+    old = rows.where(~is_recent)
+    marks = latest_marks(closed_by(usable_candles(rows), as_of))
+    still_judged = materialize(latest_candles(usable_candles(old), marks))
+
+    placed = still_judged.unionByName(archive.around(old, whole_days=True))
+    row_id = identity(rows).alias("row_id")
+    archive.append(old.select("*", row_id).join(placed.select(row_id), "row_id", "left_anti"))
+    live.replace(rows.where(is_recent).unionByName(still_judged))
+
+
 def validate_candles(candles: DataFrame, clean: Table, quarantine: Table) -> dict[str, int]:
     """Split a history into clean rows and rejected ones. Returns the rejections by reason."""
     accepted = clean.replace(clean_candles(candles))

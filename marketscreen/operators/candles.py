@@ -17,14 +17,26 @@ def usable_candles(candles: DataFrame) -> DataFrame:
     return candles.where(all_of([*times, *figures]))
 
 
+def identity(candles: DataFrame) -> Column:
+    """Tells stored candles apart, and rises in the order of storing.
+
+    An imported candle is known by its candle_id. A fetched one comes after those, and is known by
+    its response and its position there.
+    """
+    if "response_id" not in candles.columns:
+        return F.col("candle_id")
+    arrival = F.when(F.col("response_id").isNotNull(), F.col("fetched_at"))
+    return F.struct(arrival.alias("arrival"), "response_id", "pos", "candle_id")
+
+
 def distinct_candles(candles: DataFrame) -> DataFrame:
     """Of the usable candles with one symbol and open time, the one that was stored first."""
-    return keep_lowest_id(usable_candles(candles), CANDLE_KEY, "candle_id")
+    return keep_lowest_id(usable_candles(candles), CANDLE_KEY, identity(candles))
 
 
 def first_arrivals(candles: DataFrame) -> DataFrame:
     """Of the usable candles with one symbol and open time, the one that arrived first."""
-    return keep_first(usable_candles(candles), CANDLE_KEY, ["fetched_at", "candle_id"])
+    return keep_first(usable_candles(candles), CANDLE_KEY, ["fetched_at", identity(candles)])
 
 
 def without_negative_volume(candles: DataFrame) -> DataFrame:
@@ -55,14 +67,15 @@ def latest_open_times(candles: DataFrame) -> DataFrame:
     return candles.groupBy("symbol").agg(F.max("open_time").alias("open_time"))
 
 
-def newest_candle() -> Column:
+def newest_candle(candles: DataFrame) -> Column:
     """Aggregate to the candle that closed last, or its last revision, as a struct."""
-    return F.max(F.struct("close_time", "fetched_at", "candle_id", "close"))
+    origin = ["response_id", "pos"] if "response_id" in candles.columns else []
+    return F.max(F.struct("close_time", "fetched_at", *origin, "candle_id", "close"))
 
 
 def last_close(candles: DataFrame) -> DataFrame:
     """Each symbol's newest close. Works on a stream as well."""
-    newest = candles.groupBy("symbol").agg(newest_candle().alias("newest"))
+    newest = candles.groupBy("symbol").agg(newest_candle(candles).alias("newest"))
     return newest.select(
         "symbol", "newest.candle_id", "newest.close_time", "newest.close", "newest.fetched_at"
     )

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import CANDLE_LENGTH, floor_to
+from marketscreen.functions.clock import floor_to
 from marketscreen.functions.columns import all_of, evaluate_once, pinned
-from marketscreen.functions.intervals import check_code
+from marketscreen.functions.intervals import check_code, fixed_length
 from marketscreen.functions.numbers import parse_integer, parse_number
 from marketscreen.functions.payloads import is_json, parse_payload
 from marketscreen.operators.candles import latest_open_times
@@ -59,20 +59,21 @@ def kline_requests(symbols: DataFrame, base_url: str, interval: str, *depths: in
 
 
 def catch_up_requests(
-    universe: DataFrame, candles: DataFrame, depth: int = BACKFILL_DEPTH
+    universe: DataFrame, candles: DataFrame, depth: int = BACKFILL_DEPTH, interval: str = "3m"
 ) -> DataFrame:
     """Requests of at most ``depth`` candles that bring each symbol's history up to its start.
 
     A symbol without candles gets one ordinary backfill.
     """
-    last_closed = floor_to("started_at", CANDLE_LENGTH) - CANDLE_LENGTH
+    length = fixed_length(interval)
+    last_closed = floor_to("started_at", length) - length
     first_needed = F.coalesce(
-        floor_to("open_time", CANDLE_LENGTH) + CANDLE_LENGTH,
-        last_closed - (depth - 1) * CANDLE_LENGTH,
+        floor_to("open_time", length) + length,
+        last_closed - (depth - 1) * length,
     )
     progress = universe.join(latest_open_times(candles), "symbol", "left")
-    runs = explode_range(progress, first_needed, last_closed, depth * CANDLE_LENGTH, "start_time")
-    remaining = (last_closed - F.col("start_time")) / CANDLE_LENGTH + 1
+    runs = explode_range(progress, first_needed, last_closed, depth * length, "start_time")
+    remaining = (last_closed - F.col("start_time")) / length + 1
     limit = F.least(remaining, F.lit(depth)).cast("int") + 1
     return runs.select("symbol", "start_time", limit.alias("request_limit"))
 

@@ -4,13 +4,14 @@ The functions expect usable candles; see ``operators.candles``.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, HOUR, HOURLY_TICKS, Time, lookback_expiry, utc_date
 from marketscreen.functions.columns import as_column
-from marketscreen.functions.numbers import settled
+from marketscreen.functions.numbers import subtotal, total, total_of_subtotals
 from marketscreen.operators.candles import closed_by, closes_within, newest_candle, trailing_filter
 from marketscreen.operators.joins import salted_join
 from marketscreen.operators.ranking import overall, running_totals, top_n
@@ -21,7 +22,7 @@ BOARD_SIZE = 10
 
 
 def _by_total() -> list[Column]:
-    return [settled("sum_volume").desc(), F.col("symbol")]
+    return [F.desc("sum_volume"), F.col("symbol")]
 
 
 def top_by_total(totals: DataFrame, n: int = BOARD_SIZE, keys: Sequence[str] = ()) -> DataFrame:
@@ -37,7 +38,7 @@ def trailing_volume(candles: DataFrame, as_of: int, lookback: int = DAY) -> Data
     return (
         trailing_filter(closed_by(candles, as_of), as_of, lookback)
         .groupBy("symbol")
-        .agg(F.sum("volume").alias("sum_volume"), newest_candle()["close"].alias("close"))
+        .agg(total("volume").alias("sum_volume"), newest_candle(candles)["close"].alias("close"))
     )
 
 
@@ -54,11 +55,12 @@ def symbol_overview(candles: DataFrame, as_of: int, lookback: int = DAY) -> Data
     known, recent = closed_by(candles, as_of), closes_within(as_of, lookback)
     symbols = known.groupBy("symbol").agg(
         F.max("open_time").alias("last_open_time"),
-        newest_candle()["close"].alias("close"),
-        F.sum(F.when(recent, F.col("volume")).otherwise(0.0)).alias("sum_volume"),
+        newest_candle(candles)["close"].alias("close"),
+        total(F.when(recent, F.col("volume")).otherwise(0.0)).alias("sum_volume"),
         F.count_if(recent).alias("candle_count"),
     )
-    newest = overall(known, F.max("open_time"))
+    symbols = materialize(symbols)
+    newest = overall(symbols, F.max("last_open_time"))
     return symbols.withColumn("is_stale", F.col("last_open_time") < newest)
 
 
@@ -78,7 +80,7 @@ def board_shares(
     last = HOURLY_TICKS.at_or_before(lookback_expiry("close_time", lookback))
     return candles.groupBy(
         *keys, "symbol", first.alias("first_board"), last.alias("last_board")
-    ).agg(F.sum("volume").alias("volume"), newest_candle().alias("newest"))
+    ).agg(subtotal("volume").alias("volume"), newest_candle(candles).alias("newest"))
 
 
 def rank_boards(
@@ -92,31 +94,40 @@ def rank_boards(
         .where(F.col("first_board") <= F.col("last_board"))
         .withColumn("as_of", F.explode(F.sequence("first_board", "last_board", F.lit(HOUR))))
         .groupBy(*keys, "as_of", "symbol")
-        .agg(F.sum("volume").alias("sum_volume"), F.max("newest")["close"].alias("close"))
+        .agg(
+            total_of_subtotals("volume").alias("sum_volume"),
+            F.max("newest")["close"].alias("close"),
+        )
     )
     boards = top_by_total(totals, n, [*keys, "as_of"])
     return boards.select(*keys, "as_of", "rank", "symbol", "sum_volume", "close")
 
 
-def _first_board(candles: DataFrame) -> Column:
-    return overall(candles, HOURLY_TICKS.at_or_after(F.min("close_time")))
+class _History(NamedTuple):
+    boards: DataFrame
+    first_board: Column
+    last_board: Column
 
 
-def _last_board(candles: DataFrame) -> Column:
-    return overall(candles, HOURLY_TICKS.at_or_before(F.max("close_time")))
+def _history(candles: DataFrame, lookback: int, n: int) -> _History:
+    """The candles are scanned once; the ends of the history come from their stored shares."""
+    shares = materialize(board_shares(candles, lookback))
+    first = overall(shares, F.min("first_board"))
+    last = overall(shares, HOURLY_TICKS.at_or_before(F.max("newest.close_time")))
+    return _History(rank_boards(shares, "first_board", last, n), first, last)
 
 
 def leaderboard_history(candles: DataFrame, lookback: int = DAY, n: int = BOARD_SIZE) -> DataFrame:
     """``volume_leaderboard`` at every HH:59:59 that the history covers."""
-    return rank_boards(board_shares(candles, lookback), "first_board", _last_board(candles), n)
+    return _history(candles, lookback, n).boards
 
 
 def leaderboard_changes(candles: DataFrame, lookback: int = DAY, n: int = BOARD_SIZE) -> DataFrame:
     """Who entered, left, rose or fell from each hourly board to the next."""
     rank, previous = F.col("rank"), F.col("previous_rank")
+    boards, first_board, last_board = _history(candles, lookback, n)
     places = (
-        leaderboard_history(candles, lookback, n)
-        .withColumn("age", F.explode(F.array(F.lit(0), F.lit(HOUR))))
+        boards.withColumn("age", F.explode(F.array(F.lit(0), F.lit(HOUR))))
         .groupBy((F.col("as_of") + F.col("age")).alias("as_of"), "symbol")
         .agg(
             F.max(F.when(F.col("age") == 0, rank)).alias("rank"),
@@ -129,13 +140,14 @@ def leaderboard_changes(candles: DataFrame, lookback: int = DAY, n: int = BOARD_
         .when(rank < previous, "up")
         .otherwise("down")
     )
-    compared = (F.col("as_of") > _first_board(candles)) & (F.col("as_of") <= _last_board(candles))
+    compared = (F.col("as_of") > first_board) & (F.col("as_of") <= last_board)
     return places.where(compared & ~rank.eqNullSafe(previous)).withColumn("change", change)
 
 
 def leaderboard_streaks(candles: DataFrame, lookback: int = DAY, n: int = BOARD_SIZE) -> DataFrame:
     """Each symbol's unbroken stays on the hourly board."""
-    places = leaderboard_history(candles, lookback, n).select(
+    boards, _, last_board = _history(candles, lookback, n)
+    places = boards.select(
         "symbol", "as_of", F.lit(1).alias("board_count"), F.col("rank").alias("best_rank")
     )
     totals = {"board_count": F.sum, "best_rank": F.min}
@@ -144,7 +156,7 @@ def leaderboard_streaks(candles: DataFrame, lookback: int = DAY, n: int = BOARD_
         F.col("run_start").alias("first_as_of"),
         F.col("run_end").alias("last_as_of"),
         *totals,
-        (F.col("run_end") == _last_board(candles)).alias("is_current"),
+        (F.col("run_end") == last_board).alias("is_current"),
     )
 
 
@@ -152,7 +164,7 @@ def daily_volume_shares(candles: DataFrame) -> DataFrame:
     """All symbols of each day in order of volume, with their own and cumulative shares."""
     totals = materialize(
         candles.groupBy(utc_date("close_time").alias("close_date"), "symbol").agg(
-            F.sum("volume").alias("sum_volume")
+            total("volume").alias("sum_volume")
         )
     )
     days = totals.groupBy("close_date").agg(F.sum("sum_volume").alias("day_volume"))

@@ -8,6 +8,7 @@ from marketscreen.functions.columns import all_of, any_of
 from marketscreen.functions.numbers import is_finite
 from marketscreen.operators.joins import salted_join
 from marketscreen.operators.klines import POLL_DEPTH, asked_for
+from marketscreen.operators.candles import identity
 from marketscreen.operators.ranking import keep_lowest_id
 from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import notional, trade_time
@@ -32,15 +33,16 @@ def _defect(length: int) -> Column:
 
 def clean_candles(candles: DataFrame, length: int = CANDLE_LENGTH) -> DataFrame:
     """Of the rows with one symbol and open time that pass every check, the first stored."""
-    return keep_lowest_id(candles.where(_defect(length).isNull()), CANDLE_KEY, "candle_id")
+    return keep_lowest_id(candles.where(_defect(length).isNull()), CANDLE_KEY, identity(candles))
 
 
 def rejected_candles(
     candles: DataFrame, clean: DataFrame, length: int = CANDLE_LENGTH
 ) -> DataFrame:
     """The rows that are not ``clean``, with the first check that they fail as their ``reason``."""
-    others = candles.join(clean, "candle_id", "left_anti")
-    return others.withColumn("reason", F.coalesce(_defect(length), F.lit("repeat")))
+    judged = candles.withColumn("reason", F.coalesce(_defect(length), F.lit("repeat")))
+    firsts = clean.select(*CANDLE_KEY, "candle_id", F.lit("repeat").alias("reason"))
+    return judged.join(firsts, firsts.columns, "left_anti").select(*judged.columns)
 
 
 def candle_gaps(candles: DataFrame, length: int = CANDLE_LENGTH) -> DataFrame:

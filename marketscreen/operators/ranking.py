@@ -20,7 +20,7 @@ def keep_greatest(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column) == overall(rows, F.max(column)))
 
 
-def keep_lowest_id(rows: DataFrame, keys: Sequence[str], unique_id: str) -> DataFrame:
+def keep_lowest_id(rows: DataFrame, keys: Sequence[str], unique_id: Column | str) -> DataFrame:
     """One row per key: that with the lowest ``unique_id``.
 
     Aggregating column by column needs no sort, merges copies before the shuffle and lets the

@@ -14,6 +14,7 @@ from marketscreen.functions.clock import (
     Ticks,
     floor_to,
 )
+from marketscreen.functions.intervals import caption
 from marketscreen.functions.numbers import as_percent, in_millions
 from marketscreen.functions.text import format_line
 from marketscreen.operators.leaderboard import BOARD_SIZE
@@ -28,32 +29,38 @@ DEFAULT_VENUE = "Venue"
 class Layout:
     title: str
     header: str
+    columns: Sequence[str]
     line: str
 
-    def heading(self, **title_fields: object) -> str:
-        return self.title.format(**title_fields) + self.header
+    def heading(self, **fields: object) -> str:
+        columns = tuple(column.format(**fields) for column in self.columns)
+        return self.title.format(**fields) + self.header % columns
 
 
 # The titles, column headers and line formats that readers of the chat know.
 SPIKES = Layout(
     "{venue} Unusual Volume {k:g}*sd\n",
-    "%10s %15s %15s \n" % ("name", "3min_vol(M)", "avg50_vol(M)"),
+    "%10s %15s %15s \n",
+    ("name", "{interval}_vol(M)", "avg50_vol(M)"),
     "%10s %14.4f %14.4f \n",
 )
 LEADERBOARD = Layout(
     "{venue} Top {n} Volume\n",
-    "%10s %12s %12s \n" % ("name", "volume in M", "close"),
+    "%10s %12s %12s \n",
+    ("name", "volume in M", "close"),
     "%10s %12.4f %12.4f \n",
 )
 SNAPSHOT_VOLUME = Layout(
     "{venue} Top {n} Volume\n",
-    "%12s %12s %12s \n" % ("name", "last", "volume in M"),
+    "%12s %12s %12s \n",
+    ("name", "last", "volume in M"),
     "%12s %12.4f %12.2fM \n",
 )
 # The title says 24H whichever of the two changes the list is ranked by.
 MOVERS = Layout(
     "{venue} Top {n} {direction} 24H\n",
-    "%12s %10s %14s%% %14s%% \n" % ("name", "last", "1hChange", "24hChange"),
+    "%12s %10s %14s%% %14s%% \n",
+    ("name", "last", "1hChange", "24hChange"),
     "%12s %10.4f %14.4f%% %14.4f%% \n",
 )
 
@@ -100,7 +107,7 @@ def spike_reports(
     spikes: DataFrame, due: DataFrame, rule: SpikeRule = DEFAULT_RULE, venue: str = DEFAULT_VENUE
 ) -> DataFrame:
     line = format_line(SPIKES.line, "symbol", in_millions("volume"), in_millions("avg_volume"))
-    heading = SPIKES.heading(venue=venue, k=rule.k)
+    heading = SPIKES.heading(venue=venue, k=rule.k, interval=caption(rule.interval))
     section = Section(heading, line, order=("symbol", "open_time", "volume"))
     return render_report(spikes, due, section).withColumn("report", F.lit("spikes"))
 
@@ -152,9 +159,9 @@ def movers_reports(
     return render_report(movers, due, Section(heading, _movers_line()))
 
 
-def reporting_tick(open_time: Column | str = "open_time") -> Column:
+def reporting_tick(interval: int = CANDLE_LENGTH) -> Column:
     """The tick at which a candle has closed and settled, and so is reported."""
-    return floor_to(open_time, CANDLE_LENGTH) + (CANDLE_LENGTH + SETTLING_DELAY)
+    return floor_to("open_time", interval) + (interval + SETTLING_DELAY)
 
 
 def due_ticks(spark: SparkSession, first: int, last: int, every: int = 1) -> DataFrame:

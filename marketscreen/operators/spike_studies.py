@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import CANDLE_LENGTH, DAY, MINUTE, floor_to
 from marketscreen.functions.columns import scan
-from marketscreen.functions.intervals import LENGTHS
-from marketscreen.functions.numbers import relative_change, settled
-from marketscreen.operators.bars import rollup_candles
+from marketscreen.functions.intervals import LENGTHS, bucket
+from marketscreen.functions.numbers import relative_change, total
 from marketscreen.operators.joins import salted_join
 from marketscreen.operators.ranking import overall, top_n
 from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, with_baseline
@@ -63,11 +62,12 @@ def spikes_by_interval(
     if not set(codes) <= set(LENGTHS):
         raise ValueError(f"intervals must have a fixed length, unlike some of {tuple(codes)}")
     lengths = F.create_map(*(F.lit(item) for code in codes for item in (code, LENGTHS[code])))
-    buckets = rollup_candles(candles, codes).select(
-        "interval_code",
-        *CANDLE_KEY,
-        settled("volume").alias("volume"),
-        F.floor(F.col("open_time") / lengths[F.col("interval_code")]).alias("slot"),
+    spans = F.inline(F.array(*(bucket("open_time", code) for code in dict.fromkeys(codes))))
+    buckets = (
+        candles.select("symbol", "volume", spans)
+        .groupBy("interval_code", *CANDLE_KEY)
+        .agg(total("volume").alias("volume"))
+        .withColumn("slot", F.floor(F.col("open_time") / lengths[F.col("interval_code")]))
     )
     in_slots = replace(rule, lookback=rule.lookback // rule.interval, interval=1)
     judged = with_baseline(buckets, in_slots, keys=["interval_code", "symbol"], time="slot")

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from marketscreen.functions.clock import (
     CANDLE_LENGTH,
     MINUTE,
-    SPIKE_TICKS,
-    Time,
+    SETTLING_DELAY,
+    Ticks,
     floor_to,
     lookback_expiry,
 )
-from marketscreen.functions.columns import as_column, pinned
+from marketscreen.functions.columns import pinned
+from marketscreen.functions.intervals import fixed_length
 from marketscreen.functions.moments import (
     combine,
     exceeds_sigma,
@@ -29,6 +30,8 @@ from marketscreen.functions.moments import (
 )
 from marketscreen.operators.candles import closed_by, latest_open_times, trailing_filter
 from marketscreen.operators.joins import salted_join
+from marketscreen.operators.ranking import overall
+from marketscreen.operators.timeline import explode_range
 from marketscreen.operators.trailing import with_trailing_moments
 from marketscreen.schemas import CANDLE_KEY
 from marketscreen.workspace import materialize
@@ -56,6 +59,16 @@ class SpikeRule:
         if self.k < 0 or self.min_history < 1:
             raise ValueError("k must not be negative, and min_history must be at least 1")
 
+    @classmethod
+    def for_interval(cls, code: str) -> "SpikeRule":
+        """The default rule for candles of another length: its lookback is 50 of those."""
+        return cls(lookback=50 * fixed_length(code), interval=fixed_length(code))
+
+    @property
+    def ticks(self) -> Ticks:
+        """The moments at which a candle has just closed and settled."""
+        return Ticks(self.interval, SETTLING_DELAY)
+
     @property
     def span(self) -> int:
         """How much earlier than a candle its baseline may open."""
@@ -93,7 +106,9 @@ def latest_marks(candles: DataFrame, latest: Latest = "any_symbol") -> DataFrame
 
 
 def latest_candles(candles: DataFrame, marks: DataFrame) -> DataFrame:
-    return salted_join(candles, marks, marks.columns, "left_semi", spread_by="candle_id")
+    """The candles at ``marks``. The least mark bounds the scan."""
+    recent = candles.where(F.col("open_time") >= overall(marks, F.min("open_time")))
+    return salted_join(recent, marks, marks.columns, "left_semi", spread_by="candle_id")
 
 
 def history_candles(candles: DataFrame, marks: DataFrame) -> DataFrame:
@@ -217,56 +232,60 @@ def spikes_on_arrival(
     return unpack_baseline(judged).where(rule.is_spike())
 
 
-def spikes_at_ticks(
-    candles: DataFrame, runs: DataFrame, since: Time, rule: SpikeRule = DEFAULT_RULE
-) -> DataFrame:
-    """What ``volume_spikes`` finds at each tick of each run, given what had been fetched by then.
+def with_first_tick(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """Add ``seen_from``: the first tick by which a candle has closed and been polled for.
 
-    Candles belong to the run with their started_at, whose ticks go from ``since`` through its
-    ``until`` in ``runs``. A tick sees the polls of its own three minutes. Copies of a candle each
-    count in a baseline, but alert only once.
+    A tick sees the polls of its own interval. A candle that closes after the last tick that 64
+    bits can hold is never seen.
     """
-    polled_for = floor_to("fetched_at", SPIKE_TICKS.every) + SPIKE_TICKS.offset
-    closed_for = SPIKE_TICKS.at_or_after(F.greatest(as_column(since), "close_time"))
-    known = candles.withColumn("seen_from", F.greatest(polled_for, closed_for))
-    marks = materialize(_marks_at_ticks(known, runs))
+    polled_for = floor_to("fetched_at", rule.interval) + rule.ticks.offset
+    closed_for = rule.ticks.at_or_after("close_time")
+    seen = candles.where(closed_for.isNotNull())
+    return seen.withColumn("seen_from", F.greatest(polled_for, closed_for))
 
-    expiry = lookback_expiry("close_time", rule.lookback)
-    baselines = (
-        known.where(F.col("seen_from") <= expiry)
-        .withColumn("as_of", F.explode(F.sequence("seen_from", expiry, F.lit(SPIKE_TICKS.every))))
-        .transform(history_candles, marks)
-        .groupBy("started_at", "as_of", "symbol")
-        .agg(summarize("volume").alias("past"))
-    )
-    latest = (
-        latest_candles(known, marks.drop("as_of"))
-        .groupBy("started_at", *CANDLE_KEY, "volume")
-        .agg(F.min("seen_from").alias("seen_from"))
-        .join(marks, ["started_at", "open_time"])
-        .where(F.col("seen_from") <= F.col("as_of"))
-        .drop("seen_from")
-    )
-    judged = latest.join(unpack_baseline(baselines), ["started_at", "as_of", "symbol"])
-    return judged.where(rule.is_spike())
 
+def marks_at_ticks(steps: DataFrame, runs: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """``latest_marks`` for each tick of each run, from its ``since`` through its ``until``.
 
-def _marks_at_ticks(known: DataFrame, runs: DataFrame) -> DataFrame:
-    """``latest_marks`` for every tick. A symbol's mark stands until it gets a newer candle."""
+    ``steps`` say which open_time a symbol of a run showed at the tick ``seen_from``. Its mark
+    stands until it shows a greater one.
+    """
     by_tick = Window.partitionBy("started_at", "symbol").orderBy("seen_from")
-    last = F.least(F.col("replaced_at") - 1, "until")
-    return (
-        known.groupBy("started_at", "symbol", "seen_from")
-        .agg(F.max("open_time").alias("open_time"))
+    stretches = (
+        salted_join(steps, runs, ["started_at"], spread_by="symbol")
         .select(
             "started_at",
-            "seen_from",
             F.max("open_time").over(by_tick).alias("open_time"),
-            F.lead("seen_from").over(by_tick).alias("replaced_at"),
+            F.greatest("seen_from", rule.ticks.at_or_after("since")).alias("first"),
+            F.least(F.lead("seen_from").over(by_tick) - 1, "until").alias("last"),
         )
-        .transform(salted_join, runs, ["started_at"], spread_by="seen_from")
-        .where(F.col("seen_from") <= last)
-        .withColumn("as_of", F.explode(F.sequence("seen_from", last, F.lit(SPIKE_TICKS.every))))
-        .select("started_at", "as_of", "open_time")
         .distinct()
     )
+    ticks = explode_range(stretches, "first", "last", rule.interval, "as_of")
+    return ticks.select("started_at", "as_of", "open_time").distinct()
+
+
+def spikes_at_ticks(
+    candles: DataFrame, marks: DataFrame, earliest: int, rule: SpikeRule = DEFAULT_RULE
+) -> DataFrame:
+    """What ``volume_spikes`` finds at each tick of ``marks``, given what had been fetched by then.
+
+    Candles carry the started_at, ``since`` and ``until`` of their run, and no since is before
+    ``earliest``. Copies of a candle each count in a baseline, and each alert.
+    """
+    known = with_first_tick(candles, rule)
+    first = F.greatest("seen_from", rule.ticks.at_or_after("since"))
+    last = F.least(lookback_expiry("close_time", rule.lookback), "until")
+    ticks = F.when(first <= last, F.sequence(first, last, F.lit(rule.interval)))
+    baselines = (
+        trailing_filter(known, earliest, rule.lookback)
+        .withColumn("as_of", F.explode(ticks))
+        .transform(history_candles, marks)
+        .groupBy("started_at", "as_of", "symbol")
+        .agg(summarize("volume").alias("past"))
+    )
+    latest = known.join(marks, ["started_at", "open_time"])
+    seen = latest.where(F.col("seen_from") <= F.col("as_of"))
+    keys = ["started_at", "as_of", "symbol"]
+    judged = salted_join(seen, unpack_baseline(baselines), keys, spread_by="candle_id")
+    return judged.where(rule.is_spike())

@@ -7,6 +7,7 @@ from marketscreen.functions.clock import DAY, HOUR, HOURLY_TICKS
 from marketscreen.functions.numbers import relative_change
 from marketscreen.operators.ranking import overall
 from marketscreen.operators.timeline import with_previous
+from marketscreen.workspace import materialize
 
 
 def trade_time() -> Column:
@@ -44,13 +45,18 @@ def hourly_snapshots(trades: DataFrame) -> DataFrame:
     hours = (
         distinct_trades(trades)
         .groupBy("symbol", HOURLY_TICKS.at_or_after(rounded_up).alias("tick"))
-        .agg(F.sum(notional()).alias("volume"), F.max(timed_price())["price"].alias("price"))
+        .agg(
+            F.sum(notional()).alias("volume"),
+            F.max(timed_price())["price"].alias("price"),
+            F.max(trade_time()).alias("last_time"),
+        )
+        .transform(materialize)
     )
     snapshot_times = F.sequence("tick", F.col("tick") + (DAY - HOUR), F.lit(HOUR))
     windows = (
         with_previous(hours, ["symbol"], "tick", ["price"])
         .withColumn("snapshot_time", F.explode(snapshot_times))
-        .where(F.col("snapshot_time") <= overall(usable_trades(trades), F.max(trade_time())))
+        .where(F.col("snapshot_time") <= overall(hours, F.max("last_time")))
     )
     in_last_hour = F.col("tick") == F.col("snapshot_time")
     hour_earlier = F.when(in_last_hour, F.col("previous.price")).otherwise(F.col("price"))

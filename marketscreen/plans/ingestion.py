@@ -7,7 +7,7 @@ from marketscreen.jobs import fetching, ingest, snapshots, upkeep
 from marketscreen.operators import catalog, futures, klines
 from marketscreen.operators.candles import distinct_candles, usable_candles
 from marketscreen.operators.movers import with_zero_defaults
-from marketscreen.plans.defaults import BASE_URL
+from marketscreen.plans.defaults import BASE_URL, SPIKE_AS_OF
 from marketscreen.schemas import BAR_COLUMNS, QUOTE_FIGURES
 from marketscreen.sources.feeds import (
     CANDLES,
@@ -117,6 +117,16 @@ def compact_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.compact_candles(table)
 
 
+def archive_old_candles(spark: SparkSession, data_dir: str, as_of: int = SPIKE_AS_OF) -> DataFrame:
+    """Import the history, archive what the screens no longer need and say where each row is."""
+    store, history = Store.scratch(spark), CANDLES.load(spark, data_dir)
+    store.candle_log.append(ingest.imported(history))
+    upkeep.archive_candles(store.candle_log, store.candle_archive, as_of)
+    live = store.candle_log.read().withColumn("place", F.lit("live"))
+    archived = store.candle_archive.read().withColumn("place", F.lit("archive"))
+    return live.union(archived).select(*history.columns, "place")
+
+
 def replace_futures_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the perpetuals of the newest futures list as the snapshot."""
     snapshot = Store.scratch(spark).snapshot

@@ -12,6 +12,7 @@ from marketscreen.plans.common_sql import (
     floor_to,
     utc_date,
 )
+from marketscreen.plans.defaults import SPIKE_AS_OF
 
 DECODE_INSTRUMENTS = f"""
 WITH {INSTRUMENTS}
@@ -128,3 +129,12 @@ latest AS (
     ) = 1
 )
 SELECT *, snapshot_time = max(snapshot_time) OVER () AS is_current FROM latest"""
+
+ARCHIVE_OLD_CANDLES = f"""
+WITH {USABLE},
+marks AS (SELECT max(open_time) FROM usable WHERE close_time <= {SPIKE_AS_OF} GROUP BY symbol)
+SELECT *, if(
+    coalesce(close_time, fetched_at) >= {SPIKE_AS_OF} - 86399000
+    OR candle_id IN (SELECT candle_id FROM usable WHERE open_time IN (FROM marks)),
+    'live', 'archive') AS place
+FROM candles"""

@@ -1,36 +1,48 @@
 """Reports and the jobs that post them."""
 
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketscreen.jobs import alerts
+from marketscreen.jobs import alerts, delivery
 from marketscreen.operators import reports
 from marketscreen.operators.candles import distinct_candles, usable_candles
 from marketscreen.operators.leaderboard import leaderboard_history
 from marketscreen.operators.messages import MESSAGE_LIMIT, split_messages, with_text
 from marketscreen.operators.movers import digest_lines, with_zero_defaults
+from marketscreen.operators.ranking import keep_first
 from marketscreen.operators.reports import DEFAULT_VENUE
 from marketscreen.operators.spikes import find_spikes
 from marketscreen.plans.defaults import BOARD_AS_OF, CHAT_ID
+from marketscreen.sources.chat import recorded_chat
 from marketscreen.sources.feeds import (
     CANDLES,
+    CHAT_RESPONSES,
     FUTURES_RESPONSES,
     FUTURES_SNAPSHOTS,
     KLINE_RESPONSES,
     QUEUED_MESSAGES,
 )
-from marketscreen.sources.outbox import Chat, queue_messages
+from marketscreen.sources.outbox import Chat, queue_messages, write_outbox
 from marketscreen.sources.store import Store
+from marketscreen.streaming.reports import stream_digest
 from marketscreen.streaming.runner import replay
 from marketscreen.streaming.service import Notifier
 
+_NOTICE_KEY = ("report", "as_of", "chat_id")
+
 
 def _posted(chat: Chat) -> DataFrame:
     return chat.messages().select("report", "as_of", "text")
 
 
+def _replay_notifier(spark: SparkSession, data_dir: str, store: Store, chat: Chat) -> None:
+    notifier = Notifier(store.candle_log, store, chat)
+    job = partial(notifier.follow, checkpoint=store.checkpoint("notifier"))
+    replay(spark, KLINE_RESPONSES, data_dir, job)
+
+
 def spike_alert_job(spark: SparkSession, data_dir: str, venue: str = DEFAULT_VENUE) -> DataFrame:
     """Store the newest run's candles, screen them and post the unusual-volume message."""
     store = Store.scratch(spark)
@@ -61,19 +73,44 @@ def write_message_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move queued notices into the outbox, where a correction replaces what it corrects."""
     store = Store.scratch(spark)
     queue_messages(QUEUED_MESSAGES.load(spark, data_dir), store.outbox, store.unaddressed)
-    return store.outbox.read().select(*store.outbox.key, "message_id", "markdown", "text")
+    return store.outbox.read().select(*_NOTICE_KEY, "message_id", "markdown", "text")
+
+
+def deliver_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The receipts of three deliveries to a recorded chat service, with corrections after one."""
+    store = Store.scratch(spark)
+    source = recorded_chat(CHAT_RESPONSES.load(spark, data_dir))
+    send = partial(delivery.deliver, store.outbox, store.receipts, source, limit=None)
+    notices = QUEUED_MESSAGES.load(spark, data_dir).dropna(subset="chat_id")
+    write_outbox(keep_first(notices, _NOTICE_KEY, store.outbox.newest), store.outbox)
+    send(run=1)
+    write_outbox(notices, store.outbox)
+    send(run=2)
+    send(run=3)
+    return store.receipts.read().select(
+        *_NOTICE_KEY, "delivery_run", "message_id", "text", "http_status", "outcome"
+    )
 
 
 def notifier_service_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay all runs through the notifier, with a restart, and list each message's symbols."""
     store = Store.scratch(spark)
-    notifier = Notifier(store.candle_log, store.journal, Chat(store.outbox, CHAT_ID))
-    job = partial(notifier.follow, checkpoint=store.checkpoint("notifier"))
-    run_by_run = replace(KLINE_RESPONSES, arrival="started_at")
-    replay(spark, run_by_run, data_dir, job)
+    _replay_notifier(spark, data_dir, store, Chat(store.outbox, CHAT_ID))
     return store.journal.read().select(*store.journal.key, "symbols")
 
 
+def shared_chat_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the notifier and the digest at the same time, and list the one chat's messages."""
+    store = Store.scratch(spark)
+    chat = Chat(store.outbox, CHAT_ID)
+    digest = partial(stream_digest, store=store, chat=chat)
+    with ThreadPoolExecutor(1) as beside:
+        digests = beside.submit(replay, spark, FUTURES_RESPONSES, data_dir, digest)
+        _replay_notifier(spark, data_dir, store, chat)
+        digests.result()
+    return chat.messages().select("started_at", "report", "as_of", "text")
+
+
 def spike_report_history(
     spark: SparkSession, data_dir: str, venue: str = DEFAULT_VENUE
 ) -> DataFrame:

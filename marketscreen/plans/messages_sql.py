@@ -92,8 +92,36 @@ QUALIFY row_number() OVER (
     PARTITION BY report, as_of, chat_id ORDER BY queued_at DESC, message_id DESC
 ) = 1"""
 
-NOTIFIER_SERVICE_RUNS = f"""
-WITH {KLINES},
+DELIVER_OUTBOX = """
+WITH RECURSIVE held AS (
+    SELECT report, as_of, chat_id, delivery_run, message_id,
+           if(markdown, concat('``` ', body, ' ```'), coalesce(body, '')) AS text
+    FROM queued_messages, (VALUES (1), (2), (3)) runs(delivery_run) WHERE chat_id IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY report, as_of, chat_id, delivery_run
+        ORDER BY if(delivery_run = 1, [queued_at, message_id], NULL), [queued_at, message_id] DESC
+    ) = 1
+),
+answers AS (
+    SELECT chat_id, text, delivery_run, last(http_status ORDER BY response_id) AS http_status
+    FROM chat_responses GROUP BY ALL
+),
+possible AS (
+    SELECT held.*, http_status,
+           CASE WHEN http_status = 200 THEN 'delivered'
+                WHEN http_status BETWEEN 400 AND 499 AND http_status <> 429 THEN 'rejected'
+                ELSE 'retry' END AS outcome
+    FROM held LEFT JOIN answers USING (chat_id, text, delivery_run)
+),
+sent AS (
+    FROM possible WHERE delivery_run = 1
+    UNION ALL
+    SELECT p.* FROM possible p JOIN sent s USING (report, as_of, chat_id)
+    WHERE p.delivery_run = s.delivery_run + 1 AND (s.outcome = 'retry' OR s.text <> p.text)
+)
+FROM sent"""
+
+_NOTIFIED = f"""{KLINES},
 runs AS (SELECT started_at AS run, max(fetched_at) AS ended FROM kline_responses GROUP BY run),
 ticks AS (
     SELECT run, unnest(generate_series({floor_to("run - 5001", 180000)} + 185000, ended, 180000))
@@ -106,8 +134,27 @@ known AS (
 ),
 {screened()},
 hours AS (SELECT run, {hourly_ticks("run", "ended")} AS as_of FROM runs),
-numbered AS (SELECT *, response_id AS candle_id FROM fetched),
-{boards("hours", "numbered", "started_at = run AND fetched_at <= as_of", "run, as_of")}
+numbered AS (SELECT *, [response_id, pos] AS candle_id FROM fetched),
+{boards("hours", "numbered", "started_at = run AND fetched_at <= as_of", "run, as_of")}"""
+
+SHARED_CHAT_JOBS = f"""
+WITH {_NOTIFIED}, {FUTURES}, {digest_lines("perpetuals", "response_id, pos")},
+lists AS (SELECT DISTINCT snapshot_time AS as_of FROM futures_responses)
+SELECT run AS started_at, 'start' AS report, run AS as_of,
+       'starting program from computer!!!' AS text
+FROM runs
+UNION ALL
+SELECT run, 'spikes', as_of, '``` ' || {_SPIKE_TEXT} || ' ```'
+FROM ticks LEFT JOIN alerts USING (run, as_of) GROUP BY run, as_of
+UNION ALL
+SELECT run, 'leaderboard', as_of, '``` ' || {_BOARD_TEXT} || ' ```'
+FROM hours LEFT JOIN boards USING (run, as_of) GROUP BY run, as_of
+UNION ALL
+SELECT 0, 'digest', as_of, '``` ' || {_DIGEST_TEXT} || ' ```'
+FROM lists LEFT JOIN digest_lines USING (as_of) GROUP BY as_of"""
+
+NOTIFIER_SERVICE_RUNS = f"""
+WITH {_NOTIFIED}
 SELECT run AS started_at, 'start' AS report, run AS as_of, []::VARCHAR[] AS symbols FROM runs
 UNION ALL
 SELECT run, 'spikes', as_of, list_sort(list_distinct(list(symbol)))

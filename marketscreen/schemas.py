@@ -32,6 +32,9 @@ QUEUED_MESSAGES = (
     "message_id bigint, chat_id bigint, report string, as_of bigint, markdown boolean, "
     "body string, queued_at bigint"
 )
+CHAT_RESPONSES = (
+    "response_id bigint, chat_id bigint, text string, delivery_run int, http_status int"
+)
 
 CANDLE_KEY = ("symbol", "open_time")
 PRICES = ("open", "high", "low", "close")

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketscreen import schemas
 
+# A backlog is worked off in batches of about this size.
+BATCH_BYTES = 1 << 30
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -25,6 +28,8 @@ class Feed:
 
     def stream(self, spark: SparkSession, inbox: str, **options: str | int) -> DataFrame:
         """The files that land in ``inbox``, oldest first. ``options`` go to Spark's file source."""
+        if "maxFilesPerTrigger" not in options:
+            options.setdefault("maxBytesPerTrigger", BATCH_BYTES)
         return spark.readStream.schema(self.schema).options(**options).parquet(inbox)
 
 
@@ -41,3 +46,4 @@ CANDLES = Feed("candles", schemas.CANDLES)
 FUTURES_SNAPSHOTS = Feed("futures_snapshots", schemas.FUTURES_SNAPSHOTS, "snapshot_time")
 TRADES = Feed("trades", schemas.TRADES, "received_at")
 QUEUED_MESSAGES = Feed("queued_messages", schemas.QUEUED_MESSAGES, "queued_at")
+CHAT_RESPONSES = Feed("chat_responses", schemas.CHAT_RESPONSES, "response_id")

@@ -1,21 +1,31 @@
-"""The outbox: chat messages that are ready to send, one per report, moment and chat."""
+"""The outbox: chat messages that are ready to send, one per run, report, moment and chat."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.scalars import rand63
 from marketscreen.operators.messages import with_text
+from marketscreen.sources.ledger import DEFAULT_WRITER, Ledger
 from marketscreen.sources.tables import Table
 
+# The started_at of messages that belong to no run of the notifier.
+NO_RUN = 0
 
-def write_outbox(messages: DataFrame, outbox: Table) -> None:
+
+def _with_run(messages: DataFrame) -> DataFrame:
+    if "started_at" in messages.columns:
+        return messages
+    return messages.withColumn("started_at", F.lit(NO_RUN).cast("bigint"))
+
+
+def write_outbox(messages: DataFrame, outbox: Ledger, writer: str = DEFAULT_WRITER) -> None:
     """Upsert addressed messages. The last one queued wins, in whatever order they are written."""
-    outbox.upsert(with_text(messages), newest=("queued_at", "message_id"))
+    outbox.put(with_text(_with_run(messages)), writer=writer)
 
 
-def queue_messages(messages: DataFrame, outbox: Table, unaddressed: Table) -> None:
+def queue_messages(messages: DataFrame, outbox: Ledger, unaddressed: Table) -> None:
     """Put messages into the outbox, and set aside those that name no chat."""
     addressed = F.col("chat_id").isNotNull()
     unaddressed.insert_missing(messages.where(~addressed).distinct())
@@ -24,14 +34,19 @@ def queue_messages(messages: DataFrame, outbox: Table, unaddressed: Table) -> No
 
 @dataclass(frozen=True)
 class Chat:
-    """A chat that reports are posted to through an outbox."""
+    """A chat that reports are posted to through an outbox. Different jobs may post at once."""
 
-    outbox: Table
+    outbox: Ledger
     chat_id: int
+    job: str = "manual"
+
+    def for_job(self, job: str) -> "Chat":
+        return replace(self, job=job)
 
     def post(self, reports: DataFrame, markdown: Column | bool = True) -> None:
         """Queue rendered reports. Posting one again corrects its message and adds none."""
-        messages = reports.select(
+        messages = _with_run(reports).select(
+            "started_at",
             "report",
             "as_of",
             F.lit(self.chat_id).cast("bigint").alias("chat_id"),
@@ -39,14 +54,17 @@ class Chat:
             F.lit(markdown).alias("markdown"),
             F.col("text").alias("body"),
         )
-        write_outbox(messages.withColumn("message_id", rand63(*self.outbox.key)), self.outbox)
+        numbered = messages.withColumn("message_id", rand63(*self.outbox.key))
+        write_outbox(numbered, self.outbox, self._writer)
 
     def messages(self) -> DataFrame:
+        """What all jobs have posted to the chat."""
         return self.outbox.read().where(F.col("chat_id") == self.chat_id)
 
-    def last_posted(self, report: str, until: int | None = None) -> int | None:
-        """The greatest as_of, up to ``until``, at which the chat has had this kind of report."""
-        posted = self.messages().where(F.col("report") == report)
-        if until is not None:
-            posted = posted.where(F.col("as_of") <= until)
-        return posted.agg(F.max("as_of")).first()[0]
+    def last_posted(self, until: int | None = None) -> int | None:
+        """The greatest as_of, up to ``until``, that this job has posted."""
+        return self.outbox.table_of(self._writer).last_time(until)
+
+    @property
+    def _writer(self) -> str:
+        return f"{self.job}_{self.chat_id}"

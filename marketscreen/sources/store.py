@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from marketscreen.functions.numbers import SUBTOTAL
 from marketscreen.schemas import (
     BAR,
     CANDLE_KEY,
@@ -13,6 +14,7 @@ from marketscreen.schemas import (
     QUOTE,
     TRADES,
 )
+from marketscreen.sources.ledger import Ledger
 from marketscreen.sources.tables import ByDay, Table
 from marketscreen.workspace import new_folder
 
@@ -21,9 +23,10 @@ _BY_CLOSE = ByDay("close_date", "close_time")
 _BY_ARRIVAL = ByDay("fetch_date", "fetched_at")
 _BY_TICK = ByDay("report_date", "as_of")
 
-# The last two columns are null for candles that were imported and not fetched.
-_STORED_CANDLES = f"{CANDLES}, response_id bigint, started_at bigint"
+# The last three columns are null for candles that were imported and not fetched.
+_STORED_CANDLES = f"{CANDLES}, response_id bigint, pos int, started_at bigint"
 _SNAPSHOT_ROWS = f"snapshot_time bigint, response_id bigint, pos int, {QUOTE}"
+_MESSAGE = "report string, as_of bigint, chat_id bigint, started_at bigint, message_id bigint"
 _SLOTTED_TRADES = f"{TRADES}, open_time bigint"
 
 
@@ -38,10 +41,14 @@ class Store:
         ) -> Table:
             return Table(spark, f"{self.root}/{name}", schema, key, by_day)
 
+        def ledger(name: str, *layout: object) -> Ledger:
+            return Ledger(spark, f"{self.root}/{name}", *layout)
+
         self.symbol_list = Table(spark, f"{self.root}/symbol_list", "symbol string", format="text")
 
-        # The log takes repeats; the other candle tables hold each key once.
+        # The log and its archive take repeats; the other candle tables hold each key once.
         self.candle_log = table("candle_log", _STORED_CANDLES, by_day=_BY_CLOSE)
+        self.candle_archive = table("candle_archive", _STORED_CANDLES, by_day=_BY_CLOSE)
         self.candles = table("candles", _STORED_CANDLES, CANDLE_KEY, _BY_OPEN)
         self.candle_changes = table(
             "candle_changes",
@@ -62,6 +69,18 @@ class Store:
             ["symbol"],
         )
 
+        # What the notifier knows of its runs.
+        self.retired_candles = table("retired_candles", _STORED_CANDLES, by_day=_BY_CLOSE)
+        self.runs = table(
+            "runs",
+            "started_at bigint, until bigint, since bigint, is_new boolean, is_rewound boolean",
+        )
+        self.open_time_steps = table(
+            "open_time_steps",
+            "started_at bigint, symbol string, seen_from bigint, open_time bigint, "
+            "stray_close bigint",
+        )
+
         # Each stream of candles tracks for itself which keys it has seen.
         self.seen_by_rollups = table("seen_by_rollups", CANDLES, CANDLE_KEY, _BY_OPEN)
         self.seen_by_spikes = table("seen_by_spikes", CANDLES, CANDLE_KEY, _BY_OPEN)
@@ -83,9 +102,9 @@ class Store:
             ByDay("silence_date", "last_seen_at"),
         )
 
-        self.open_trades = table("open_trades", _SLOTTED_TRADES, ["trade_id"])
+        self.timely_trades = table("timely_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN)
         self.late_trades = table("late_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN)
-        self.trade_candles = table(
+        self.trade_candles = ledger(
             "trade_candles", f"{BAR}, trade_count bigint", CANDLE_KEY, _BY_OPEN
         )
         self.trade_sample = table(
@@ -113,7 +132,7 @@ class Store:
         )
         self.board_shares = table(
             "board_shares",
-            "symbol string, first_board bigint, last_board bigint, volume double, "
+            f"symbol string, first_board bigint, last_board bigint, volume {SUBTOTAL}, "
             "newest struct<close_time: bigint, fetched_at: bigint, candle_id: bigint, "
             "close: double>",
             by_day=ByDay("expiry_date", "last_board"),
@@ -131,7 +150,7 @@ class Store:
             ("as_of", "section", "rank"),
             _BY_TICK,
         )
-        self.journal = table(
+        self.journal = ledger(
             "journal",
             "started_at bigint, report string, as_of bigint, symbols array<string>, "
             "markdown boolean, text string",
@@ -139,19 +158,18 @@ class Store:
             _BY_TICK,
         )
 
-        self.outbox = table(
+        self.outbox = ledger(
             "outbox",
-            "report string, as_of bigint, chat_id bigint, message_id bigint, queued_at bigint, "
-            "markdown boolean, text string",
-            ("report", "as_of", "chat_id"),
+            f"{_MESSAGE}, queued_at bigint, markdown boolean, text string",
+            ("report", "as_of", "chat_id", "started_at"),
             _BY_TICK,
+            ("queued_at", "message_id"),
         )
         self.receipts = table(
             "receipts",
-            "chat_id bigint, as_of bigint, report string, part int, text_hash bigint, "
-            "sent_at bigint",
-            ("chat_id", "as_of", "report", "part", "text_hash"),
-            _BY_TICK,
+            f"{_MESSAGE}, part int, delivery_run int, text string, text_hash bigint, "
+            "sent_at bigint, http_status int, outcome string",
+            by_day=_BY_TICK,
         )
         self.unaddressed = table("unaddressed", QUEUED_MESSAGES, ["message_id"], _BY_TICK)
 
@@ -161,7 +179,9 @@ class Store:
         return cls(spark, new_folder(spark, "store"))
 
     def tables(self) -> list[Table]:
-        return [table for table in vars(self).values() if isinstance(table, Table)]
+        held = vars(self).values()
+        in_ledgers = [table for one in held if isinstance(one, Ledger) for table in one.tables()]
+        return [one for one in held if isinstance(one, Table)] + in_ledgers
 
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job on this store records its progress."""

@@ -1,21 +1,25 @@
 """Tables of plain files that a job can change safely.
 
-Every write goes to a new numbered folder, and counts once Spark has marked it with ``_SUCCESS``:
+Every write goes to a new folder, and counts once a numbered manifest lists it:
 
-    candles/write=000001_all/close_date=2024-09-30/part-....parquet
-    candles/write=000002_append/close_date=2024-10-01/part-....parquet
+    candles/write=000001_all_5be1c0/close_date=2024-09-30/part-....parquet
+    candles/write=000002_append_09d2fe/close_date=2024-10-01/part-....parquet
+    candles/_manifests/2.json
 
-Nothing is overwritten or deleted. A job that stops halfway leaves the table as it was, and a
-DataFrame keeps showing the table as it stood when it was read. A table has one writer at a time.
+Only the newest manifest is read, and small appends are merged as they pile up, so an operation
+costs the same after any number of writes. Nothing is overwritten or deleted. A job that stops
+halfway leaves the table as it was, and a DataFrame keeps showing the table as it stood when it was
+read. A table has one writer at a time; see ``Ledger`` for several.
 """
 
 import datetime
-import re
+import json
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +27,21 @@ from pyspark.sql.types import StructType
 
 from marketscreen.functions.clock import DAY, EPOCH, floor_to, utc_date
 from marketscreen.operators.ranking import keep_first
+from marketscreen.sources.files import Folder
 from marketscreen.workspace import cached
 
 # A write adds its rows, replaces the days that it holds, or replaces everything.
 _APPEND, _DAYS, _ALL = "append", "days", "all"
-_WRITE_FOLDER = re.compile(r"/write=(?P<number>\d+)_(?P<kind>[a-z]+)(?:_(?P<label>[\w-]+))?$")
+# So many folders of one of these kinds in a day are merged into one of the next kind.
+_MERGE_AT = 8
+_TIERS = (_APPEND, "merged", "remerged", _DAYS)
+_REMEMBERED_LABELS = 16
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _STRETCH = DAY // 4
+_BUCKETS = 8
+
+# The names of the writes that hold each day's rows.
+_Days = dict[str, list[str]]
 
 
 class ByDay(NamedTuple):
@@ -39,32 +51,49 @@ class ByDay(NamedTuple):
     time: str
 
 
-class _Write(NamedTuple):
+class _Manifest(NamedTuple):
+    """The ``live`` folders after a write, those ``written`` by it, and recent labels' numbers."""
+
     number: int
-    kind: str
-    label: str | None
-    path: str
+    live: _Days
+    written: _Days
+    labels: dict[str, int]
+
+
+class _Manifests:
+    """Lists its folder once, and from then on only asks whether there is a next manifest."""
+
+    def __init__(self, folder: Folder) -> None:
+        self.folder = folder
+        self._newest = self.read(max(self.numbers(), default=0))
+
+    def numbers(self) -> list[int]:
+        return [int(name[:-5]) for name in self.folder.names() if name.endswith(".json")]
+
+    def read(self, number: int) -> _Manifest:
+        if number == 0:
+            return _Manifest(0, {}, {}, {})
+        return _Manifest(**json.loads(self.folder.read(f"{number}.json")))
 
-    @classmethod
-    def at(cls, path: str) -> "_Write":
-        name = _WRITE_FOLDER.search(path)
-        if name is None:
-            raise ValueError(f"not the folder of a write: {path}")
-        return cls(int(name["number"]), name["kind"], name["label"], path)
+    def newest(self) -> _Manifest:
+        while self.folder.has(f"{self._newest.number + 1}.json"):
+            self._newest = self.read(self._newest.number + 1)
+        return self._newest
 
+    def publish(self, manifest: _Manifest) -> None:
+        self.folder.publish(f"{manifest.number}.json", json.dumps(manifest._asdict()))
+        self._newest = manifest
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """List paths through Hadoop, which knows the cluster's file systems and credentials."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+
+def _day_number(day: str) -> int:
+    return (datetime.date.fromisoformat(day) - EPOCH).days
 
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``, on any file system that Spark can reach.
 
-    A write with a ``label`` happens at most once, which makes a retried micro-batch harmless.
+    A write with a recent ``label`` is not repeated, which makes a retried micro-batch harmless.
     Every write returns the rows that it stored, or had stored under that label. In a table with
     both ``key`` and ``by_day``, the key must determine the time.
     """
@@ -78,27 +107,40 @@ class Table:
 
     def read(self, *, since: int | None = None, before: str | None = None) -> DataFrame:
         """The table's rows: only from the time ``since`` on, or as they were ``before`` a label."""
-        folders = self._live_folders(before)
+        live = self._live(before)
         if since is None:
-            return self._load(folders)
-        recent = {
-            day: paths
-            for day, paths in folders.items()
-            if day == _NO_DATE or (datetime.date.fromisoformat(day) - EPOCH).days >= since // DAY
-        }
-        return self._load(recent).where(F.col(self.by_day.time) >= since)
-
-    def around(self, rows: DataFrame, *, whole_days: bool = False) -> DataFrame:
+            return self._load(live)
+        recent = [day for day in live if day == _NO_DATE or _day_number(day) >= since // DAY]
+        return self._load({day: live[day] for day in recent}).where(F.col(self.by_day.time) >= since)
+
+    def around(
+        self, rows: DataFrame, *, whole_days: bool = False, before: str | None = None
+    ) -> DataFrame:
         """The stored rows in the stretch of time that ``rows`` cover. No other day is opened."""
-        folders = self._live_folders()
-        if self.by_day is None or not folders:
-            return self._load(folders)
+        live = self._live(before)
+        if self.by_day is None or not live:
+            return self._load(live)
         time = self.by_day.time
         day = F.coalesce(utc_date(time).cast("string"), F.lit(_NO_DATE))
         days, first, last = rows.agg(F.collect_set(day), F.min(time), F.max(time)).first()
-        stored = self._load({day: folders[day] for day in days if day in folders})
+        stored = self._load({day: live[day] for day in days if day in live})
         return stored if whole_days else stored.where(F.col(time).between(first, last))
 
+    def last_time(self, until: int | None = None) -> int | None:
+        """The greatest time, up to ``until``. Only the newest day that has one is opened."""
+        live, time = self._live(), F.col(self.by_day.time)
+        for day in sorted(live.keys() - {_NO_DATE}, reverse=True):
+            if until is None or _day_number(day) <= until // DAY:
+                in_range = time if until is None else F.when(time <= until, time)
+                last = self._load({day: live[day]}).agg(F.max(in_range)).first()[0]
+                if last is not None:
+                    return last
+        return None
+
+    def version(self) -> int:
+        """How many writes the table has had."""
+        return self._manifests.newest().number
+
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         return self._write(_APPEND, label, lambda: rows)
 
@@ -146,62 +188,55 @@ class Table:
 
     def gather(self, max_folders: int = 1) -> None:
         """Rewrite the days that appends have scattered over more than ``max_folders`` folders."""
-        live = self._live_folders()
-        if scattered := {day: paths for day, paths in live.items() if len(paths) > max_folders}:
-            self._write(_DAYS, None, lambda: self._load(scattered))
+        if scattered := {day: own for day, own in self._live().items() if len(own) > max_folders}:
+            self._commit(_DAYS, self._load(scattered))
 
     def superseded(self) -> list[str]:
-        """Folders that later writes have replaced, for a retention policy to clear away."""
-        live = {path for paths in self._live_folders().values() for path in paths}
+        """What later writes have replaced or failed ones left, for a retention policy to clear.
+
+        Ask only while no job is writing to the table, or has a batch to retry.
+        """
+        newest = self._manifests.newest()
         unused = []
-        for write, folders in self._writes().items():
-            dead = [path for path in folders.values() if path not in live]
-            unused += dead if len(dead) < len(folders) else [write.path]
-        return unused
+        for write in Folder(self.spark, self.path).names():
+            if write.startswith("write="):
+                days = self._days_of(write)
+                dead = {day: [write] for day in days if write not in newest.live.get(day, ())}
+                unused += self._paths(dead) if len(dead) < len(days) else [f"{self.path}/{write}"]
+        old = sorted(number for number in self._manifests.numbers() if number < newest.number)
+        return unused + [f"{self.path}/_manifests/{number}.json" for number in old]
 
     def _for_two_reads(self, rows: DataFrame) -> AbstractContextManager:
         """Cache ``rows`` if ``around`` will have to look at them before they are written."""
-        return cached(rows) if self.by_day and self._writes() else nullcontext()
-
-    def _attempts(self) -> list[_Write]:
-        return sorted(map(_Write.at, _glob(self.spark, f"{self.path}/write=*")))
+        return cached(rows) if self.by_day and self._live() else nullcontext()
 
     @cached_property
-    def _listed(self) -> dict[_Write, dict[str, str]]:
-        """A complete write never changes, so a long-running job looks inside each only once."""
-        return {}
-
-    def _writes(self) -> dict[_Write, dict[str, str]]:
-        """The complete writes, oldest first, each with its folders by day."""
-        attempts = self._attempts()
-        for write in attempts - self._listed.keys():
-            entries = _glob(self.spark, f"{write.path}/*")
-            if f"{write.path}/_SUCCESS" not in entries:
-                continue
-            if self.by_day is None:
-                self._listed[write] = {_NO_DATE: write.path}
-            else:
-                prefix = f"{write.path}/{self.by_day.date}="
-                days = (entry for entry in entries if entry.startswith(prefix))
-                self._listed[write] = {folder.removeprefix(prefix): folder for folder in days}
-        return {write: self._listed[write] for write in attempts if write in self._listed}
-
-    def _live_folders(self, before: str | None = None) -> dict[str, list[str]]:
-        """The folders that make up the table, by day."""
-        live = {}
-        for write, folders in self._writes().items():
-            if before is not None and write.label == before:
-                break
-            if write.kind == _ALL:
-                live = {}
-            for day, folder in folders.items():
-                live[day] = [*live.get(day, []), folder] if write.kind == _APPEND else [folder]
-        return live
-
-    def _load(self, folders: dict[str, list[str]]) -> DataFrame:
+    def _manifests(self) -> _Manifests:
+        return _Manifests(Folder(self.spark, f"{self.path}/_manifests"))
+
+    def _live(self, before: str | None = None) -> _Days:
+        newest = self._manifests.newest()
+        if before in newest.labels:
+            return self._manifests.read(newest.labels[before] - 1).live
+        return newest.live
+
+    def _days_of(self, write: str) -> list[str]:
+        if self.by_day is None:
+            return [_NO_DATE]
+        prefix = f"{self.by_day.date}="
+        names = Folder(self.spark, f"{self.path}/{write}").names()
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+
+    def _paths(self, days: _Days) -> list[str]:
+        return sorted(
+            f"{self.path}/{write}" + (f"/{self.by_day.date}={day}" if self.by_day else "")
+            for day, writes in days.items()
+            for write in writes
+        )
+
+    def _load(self, days: _Days) -> DataFrame:
         schema = f"{self.schema}, {self.by_day.date} date" if self.by_day else self.schema
-        paths = sorted(path for day in folders.values() for path in day)
-        if not paths:
+        if not (paths := self._paths(days)):
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.load(paths, self.format, schema, basePath=self.path).drop("write")
 
@@ -210,25 +245,50 @@ class Table:
         return rows.select(*schema.names).to(schema)
 
     def _write(self, kind: str, label: str | None, make_rows: Callable[[], DataFrame]) -> DataFrame:
-        write = next((done for done in self._writes() if label and done.label == label), None)
-        if write is None:
-            number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-            name = "_".join(filter(None, [f"{number:06d}", kind, label]))
-            self._save(self._fit(make_rows()), _Write.at(f"{self.path}/write={name}").path)
-            write = self._attempts()[-1]
-        return self._load({day: [path] for day, path in self._writes()[write].items()})
+        if number := self._manifests.newest().labels.get(label):
+            return self._load(self._manifests.read(number).written)
+        manifest = self._commit(kind, make_rows(), label)
+        stored = self._load(manifest.written)
+        for small, larger in zip(_TIERS, _TIERS[1:]):
+            piles = {day: [w for w in own if f"_{small}_" in w] for day, own in manifest.live.items()}
+            if full := {day: pile for day, pile in piles.items() if len(pile) >= _MERGE_AT}:
+                manifest = self._commit(larger, self._load(full), merged=full)
+        return stored
+
+    def _commit(
+        self, kind: str, rows: DataFrame, label: str | None = None, merged: _Days | None = None
+    ) -> _Manifest:
+        """Save ``rows`` and publish them, in place of the folders ``merged`` if there are any."""
+        last = self._manifests.newest()
+        number = last.number + 1
+        write = f"write={number:06d}_{kind}_{uuid4().hex[:6]}"
+        self._save(self._fit(rows), f"{self.path}/{write}")
+        written = {day: [write] for day in self._days_of(write)}
+
+        live = {} if kind == _ALL else dict(last.live)
+        for day in written:
+            earlier = live.get(day, [])
+            replaced = merged[day] if merged else [] if kind == _APPEND else earlier
+            live[day] = [name for name in earlier if name not in replaced] + [write]
+        labels = list(last.labels.items()) + ([(label, number)] if label else [])
+        manifest = _Manifest(number, live, written, dict(labels[-_REMEMBERED_LABELS:]))
+        self._manifests.publish(manifest)
+        return manifest
 
     def _save(self, rows: DataFrame, path: str) -> None:
         writer = rows.write
         if self.by_day is not None:
             date, time = self.by_day
             # Rebalancing puts quiet stretches into one file and splits a busy one over many tasks.
+            lots = {
+                "_stretch": floor_to(time, _STRETCH),
+                "_bucket": F.pmod(F.hash(*self.key or rows.columns), F.lit(_BUCKETS)),
+            }
             writer = (
-                rows.withColumns({date: utc_date(time), "_stretch": floor_to(time, _STRETCH)})
-                .hint("rebalance", "_stretch")
-                .drop("_stretch")
+                rows.withColumns({date: utc_date(time)} | lots)
+                .hint("rebalance", *lots)
+                .drop(*lots)
                 .sortWithinPartitions(date, time)
                 .write.partitionBy(date)
             )
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(path, self.format)

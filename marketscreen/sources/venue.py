@@ -48,14 +48,19 @@ def http_source(
     ``pause`` seconds, then after twice as long, and so on. Requests that are equal in the column
     ``lane`` share a connection, and go out in the order of their columns. ``prefix`` is put
     before every url; a secret in it stays out of query plans and event logs.
+
+    Requests with a ``body`` are sent by POST. Those with a ``series`` as their first column depend
+    on one another: after one that is not answered with 200, the rest are not sent and give no row.
     """
     if connections < 1 or attempts < 1:
         raise ValueError("connections and attempts must be at least 1")
 
-    def get_once(url: str) -> tuple[int | None, str | None]:
+    def ask_once(request: dict) -> tuple[int | None, str | None]:
+        address = quote(prefix + request["url"], safe=_URL_PUNCTUATION)
+        form = {"data": request["body"].encode()} if "body" in request else {}
         try:
             try:
-                response = open_url(quote(prefix + url, safe=_URL_PUNCTUATION), timeout=timeout)
+                response = open_url(address, timeout=timeout, **form)
             except HTTPError as refusal:
                 response = refusal
             with response:
@@ -63,21 +68,27 @@ def http_source(
         except (OSError, HTTPException):
             return None, None
 
-    def get(url: str) -> dict[str, object]:
+    def ask(request: dict) -> dict[str, object]:
         for attempt in range(attempts):
             if attempt:
                 time.sleep(pause * 2 ** (attempt - 1))
-            status, payload = get_once(url)
+            status, payload = ask_once(request)
             if payload is not None and status != 429 and (status or 0) < 500:
                 break
         return {"fetched_at": time.time_ns() // 10**6, "http_status": status, "payload": payload}
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         added = {"fetched_at": pa.int64(), "http_status": pa.int32(), "payload": pa.string()}
+        broken = []
         for batch in batches:
             schema = pa.schema([*batch.schema, *added.items()])
             for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([request | get(request["url"])], schema)
+                if request.get("series") in broken:
+                    continue
+                answered = request | ask(request)
+                if "series" in request and answered["http_status"] != 200:
+                    broken = [request["series"]]
+                yield pa.RecordBatch.from_pylist([answered], schema)
 
     def source(requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])

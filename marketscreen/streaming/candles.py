@@ -14,9 +14,11 @@ from marketscreen.functions.clock import CANDLE_LENGTH, MINUTE, SETTLING_DELAY,
 from marketscreen.jobs.ingest import merge_new_candles
 from marketscreen.operators.bars import as_parts, merge_parts, trade_candles
 from marketscreen.operators.candles import first_arrivals, last_close, usable_candles
+from marketscreen.operators.joins import salted_join
 from marketscreen.operators.ranking import overall
 from marketscreen.operators.timeline import gaps
-from marketscreen.operators.trades import distinct_trades, trade_time, usable_trades
+from marketscreen.operators.trades import trade_time, usable_trades
+from marketscreen.schemas import CANDLE_KEY
 from marketscreen.sources.store import Store
 from marketscreen.streaming.runner import start
 
@@ -93,24 +95,19 @@ def stream_trade_candles(
 ) -> StreamingQuery:
     """Keep ``store.trade_candles``: three-minute candles, final ``grace`` after they end.
 
-    Trades must arrive in received_at order, and those that come after their candle is final go to
-    ``store.late_trades``. The state is just the trades of candles that are still open. Lateness
-    is judged trade by trade; by a watermark it would depend on where batches are cut.
+    A trade that was received after its candle's deadline goes to ``store.late_trades``. That
+    depends on the trade alone, not on a watermark or the order of files: a batch rebuilds the
+    candles that it touches from all their timely trades.
     """
     slot = floor_to(trade_time(), CANDLE_LENGTH)
-    deadline = F.timestamp_millis(slot + (CANDLE_LENGTH + grace))
-
-    def clock(received: DataFrame) -> Column:
-        return overall(received, F.max("received_at"))
+    is_late = F.col("received_at") > F.timestamp_millis(slot + (CANDLE_LENGTH + grace))
 
     def handle(batch: DataFrame, label: str) -> None:
-        carried = store.open_trades.read(before=label)
-        arrived = usable_trades(batch).withColumn("open_time", slot)
-        is_late = F.greatest("received_at", clock(carried)) > deadline
-        timely = arrived.where(~is_late).unionByName(carried)
-
-        store.late_trades.insert_missing(arrived.where(is_late).distinct(), label)
-        store.open_trades.replace(timely.where(deadline >= clock(timely)).distinct(), label)
-        store.trade_candles.upsert(trade_candles(distinct_trades(timely)), label)
+        arrived = usable_trades(batch).distinct().withColumn("open_time", slot)
+        store.late_trades.insert_missing(arrived.where(is_late), label)
+        new = store.timely_trades.insert_missing(arrived.where(~is_late), label)
+        nearby, touched = store.timely_trades.around(new), new.select(*CANDLE_KEY).distinct()
+        timely = salted_join(nearby, touched, CANDLE_KEY, "left_semi", spread_by="trade_id")
+        store.trade_candles.put(trade_candles(timely), label)
 
     return start(trades, handle, store.checkpoint("trade_candles"), every)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketscreen.functions.clock import HOURLY_TICKS, SPIKE_TICKS
+from marketscreen.functions.clock import HOURLY_TICKS, daily_times
 from marketscreen.jobs.snapshots import replace_snapshot
 from marketscreen.operators import reports
 from marketscreen.operators.candles import first_arrivals
@@ -34,24 +34,28 @@ def stream_spikes(
     """Judge each candle once, on arrival. Keep ``store.alerts`` and post a report for every tick.
 
     A late candle is judged however late it is, and corrects the report of its own tick. It never
-    changes the verdict on a candle that arrived before it.
+    changes the verdict on a candle that arrived before it. A batch opens only the days of its own
+    candles and their lookbacks.
     """
+    chat = chat.for_job("spikes")
+    tick = reporting_tick(rule.interval)
 
     def handle(batch: DataFrame, label: str) -> None:
         arrived = store.seen_by_spikes.insert_missing(first_arrivals(batch), label)
-        clock = SPIKE_TICKS.at_or_before("fetched_at")
-        oldest, first, last = arrived.agg(F.min("open_time"), F.min(clock), F.max(clock)).first()
-        if oldest is None:
+        clock = rule.ticks.at_or_before("fetched_at")
+        first, last = arrived.agg(F.min(clock), F.max(clock)).first()
+        if first is None:
             return
-        history = store.seen_by_spikes.read(since=oldest - rule.span, before=label)
+        lookbacks = daily_times(F.col("open_time") - rule.span, "open_time")
+        reached = arrived.select(F.explode(lookbacks).alias("open_time"))
+        history = store.seen_by_spikes.around(reached, before=label)
         spikes = spikes_on_arrival(arrived, history, rule)
-        store.alerts.append(spikes.withColumn("as_of", reporting_tick()), label)
+        store.alerts.append(spikes.withColumn("as_of", tick), label)
 
-        first = chat.last_posted("spikes", until=first) or first
-        elapsed = due_ticks(batch.sparkSession, first, last, SPIKE_TICKS.every)
-        due = elapsed.union(arrived.select(reporting_tick()).distinct())
-        alerts = store.alerts.read(since=min(oldest, first))
-        chat.post(reports.spike_reports(alerts, due, rule, venue))
+        first = chat.last_posted(until=first) or first
+        elapsed = due_ticks(batch.sparkSession, first, last, rule.interval)
+        due = elapsed.union(arrived.select(tick).distinct())
+        chat.post(reports.spike_reports(store.alerts.around(due), due, rule, venue))
 
     return start(candles, handle, store.checkpoint("spikes"), every)
 
@@ -67,6 +71,7 @@ def stream_leaderboard(
 
     An hour is finished when a candle arrives after it. A late candle reaches only later boards.
     """
+    chat = chat.for_job("leaderboard")
 
     def handle(batch: DataFrame, label: str) -> None:
         arrived = store.seen_by_leaderboard.insert_missing(first_arrivals(batch), label)
@@ -75,7 +80,7 @@ def stream_leaderboard(
             return
         store.board_shares.append(board_shares(arrived, known_at="fetched_at"), label)
 
-        if (posted := chat.last_posted("leaderboard")) is not None:
+        if (posted := chat.last_posted()) is not None:
             first = posted + HOURLY_TICKS.every
         else:
             first = store.board_shares.read().agg(F.min("first_board")).first()[0]
@@ -99,6 +104,7 @@ def stream_digest(
 
     A late response corrects the digest of its own hour, and never displaces a newer snapshot.
     """
+    chat = chat.for_job("digest")
 
     def handle(batch: DataFrame, label: str) -> None:
         with cached(batch.select("snapshot_time").distinct()) as touched:
@@ -109,7 +115,7 @@ def stream_digest(
             nearby = store.snapshot_history.around(touched)
             rows = salted_join(nearby, touched, ["snapshot_time"], "left_semi", spread_by="pos")
 
-            posted = chat.last_posted("digest")
+            posted = chat.last_posted()
             if posted is None or newest >= posted:
                 replace_snapshot(rows.where(F.col("snapshot_time") == newest), store.snapshot)
             with cached(digest_lines(rows, FEED_ORDER)) as lines:

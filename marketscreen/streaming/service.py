@@ -1,47 +1,54 @@
 """The notifier: from landed candle responses to start notices, spike alerts and leaderboards."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from marketscreen.functions.clock import (
-    CANDLE_LENGTH,
-    DAY,
-    HOURLY_TICKS,
-    SPIKE_TICKS,
-    Ticks,
-    floor_to,
-)
+from marketscreen.functions.clock import DAY, HOURLY_TICKS, Ticks, daily_times, floor_to, utc_date
 from marketscreen.jobs.ingest import ingest
 from marketscreen.operators import reports
 from marketscreen.operators.candles import trailing_filter
-from marketscreen.operators.klines import POLL_DEPTH, asked_for
+from marketscreen.operators.joins import salted_join
 from marketscreen.operators.leaderboard import board_shares, rank_boards
-from marketscreen.operators.spikes import DEFAULT_RULE, SpikeRule, spikes_at_ticks
+from marketscreen.operators.spikes import (
+    DEFAULT_RULE,
+    SpikeRule,
+    marks_at_ticks,
+    spikes_at_ticks,
+    with_first_tick,
+)
 from marketscreen.operators.timeline import explode_range
 from marketscreen.sources import feeds
 from marketscreen.sources.outbox import Chat
+from marketscreen.sources.store import Store
 from marketscreen.sources.tables import Table
 from marketscreen.streaming.runner import start
 from marketscreen.workspace import materialize
 
-START_NOTICE = "Market screening has started."
+# The notice that readers of the chat know.
+START_NOTICE = "starting program from computer!!!"
+# For so many ticks back, a late response is worked off without reading its whole run.
+REMEMBERED_TICKS = 20
 
 
 @dataclass(frozen=True)
 class Notifier:
-    """Posts to ``chat`` from a candle ``table``, and records every message in ``journal``.
+    """Posts to ``chat`` from a candle ``table``, and records every message in ``store.journal``.
 
     The responses with one started_at are a run. A new run empties the table, loads its backfill
-    and is announced. From then on it gets a spike report every three minutes and a leaderboard
-    every hour, each from its own candles as they were known at the time. Responses that come in
-    for a run after a later one has begun are left alone.
+    and is announced. From then on it gets a spike report at each of the rule's intervals and a
+    leaderboard every hour, from its own candles as they were known at the time.
+
+    Earlier runs move to ``store.retired_candles`` and carry on there, so runs may overlap. A late
+    response corrects its run's reports from its own tick on. No result depends on where batches
+    are cut, and a batch opens only the days that its reports need.
     """
 
     table: Table
-    journal: Table
+    store: Store
     chat: Chat
     rule: SpikeRule = DEFAULT_RULE
     venue: str = reports.DEFAULT_VENUE
@@ -59,66 +66,126 @@ class Notifier:
         return start(responses, self._handle, checkpoint, every)
 
     def _handle(self, batch: DataFrame, label: str) -> None:
-        continued, begun = f"{label}-continued", f"{label}-begun"
-        newest = self.journal.read(before=begun).agg(F.max(F.struct("started_at", "as_of")))
-        current, posted = newest.first()[0] or (None, None)
-        is_current = F.col("started_at") == F.lit(current)
-        is_new = F.coalesce(F.col("started_at") > F.lit(current), F.lit(True))
-        resumed_at, first_start, last_start = batch.agg(
-            F.min(F.when(is_current, floor_to("fetched_at", CANDLE_LENGTH))),
-            F.min(F.when(is_new, F.col("started_at"))),
-            F.max("started_at"),
+        all_runs = self.store.runs.replace(self._progress(batch, label), label)
+        runs = all_runs.where(F.col("since").isNotNull())
+        newest, oldest_touched, earliest, any_rewound = all_runs.agg(
+            F.max(F.struct("started_at", "is_new")),
+            F.min(F.when(F.col("since").isNotNull(), F.col("started_at"))),
+            F.min("since"),
+            F.bool_or("is_rewound"),
         ).first()
+        if earliest is None:
+            return
+        tables = [self.table]
+        if oldest_touched < newest.started_at:
+            tables.append(self.store.retired_candles)
+
+        def work_off(candles: DataFrame) -> None:
+            is_current = F.col("started_at") == newest.started_at
+            if newest.is_new:
+                self._restock(candles.where(is_current), label)
+            else:
+                self.table.append(candles.where(is_current), label)
+            for retired in tables[1:]:
+                retired.append(candles.where(~is_current), label)
+            steps = self._steps(candles, all_runs, tables if any_rewound else [], label)
+            messages = self._messages(tables, steps, runs, earliest)
+            posted = self.store.journal.put(messages, label)
+            self.chat.for_job("notifier").post(posted, markdown=F.col("markdown"))
+
+        ingest(batch, work_off)
+
+    def _progress(self, batch: DataFrame, label: str) -> DataFrame:
+        """How far each run has got, and ``since`` when this batch can change its reports."""
+        before = self.store.runs.read(before=label).select("started_at", "until")
+        both = before.unionByName(batch.select("started_at", "fetched_at"), allowMissingColumns=True)
+        first, reached = F.min("fetched_at"), F.max("until")
+        resumed = F.greatest(F.least(floor_to(first, self.rule.interval), reached), "started_at")
+        since = F.when(reached.isNull(), F.col("started_at")).when(first.isNotNull(), resumed)
+        return both.groupBy("started_at").agg(
+            F.greatest(reached, F.max("fetched_at")).alias("until"),
+            since.alias("since"),
+            reached.isNull().alias("is_new"),
+            (since < reached - self._memory).alias("is_rewound"),
+        )
 
-        if resumed_at is not None:
-            responses = batch.where(is_current)
-            ingest(responses, lambda candles: self.table.append(candles, continued))
-            # This also corrects the ticks whose polls were still coming in when they were posted.
-            self._post(responses, continued, since=min(posted, resumed_at), through=posted)
-        if first_start is not None:
-            responses = batch.where(is_new)
-            ingest(responses, lambda candles: self._restock(candles, begun))
-            self._post(responses, begun)
-            if first_start < last_start:
-                # A backlog of starts was worked off side by side. Only the last run lives on.
-                surviving = self.table.read().where(F.col("started_at") == last_start)
-                self.table.replace(surviving, f"{begun}-pruned")
+    @property
+    def _memory(self) -> int:
+        return REMEMBERED_TICKS * self.rule.interval
 
     def _restock(self, candles: DataFrame, label: str) -> None:
-        is_poll = asked_for(POLL_DEPTH)
-        self.table.replace(candles.where(~is_poll), f"{label}-backfill")
-        self.table.append(candles.where(is_poll), label)
-
-    def _post(
-        self, responses: DataFrame, label: str, since: int | None = None, through: int | None = None
-    ) -> None:
-        until = F.greatest(F.max("fetched_at"), F.lit(through))
-        runs = materialize(responses.groupBy("started_at").agg(until.alias("until")))
-        messages = self._messages(runs, F.greatest("started_at", F.lit(since)))
-        if since is None:
-            messages = messages.unionByName(_start_notices(runs))
-        self.chat.post(self.journal.upsert(messages, label), markdown=F.col("markdown"))
-
-    def _messages(self, runs: DataFrame, since: Column) -> DataFrame:
-        """Every report of each run from ``since`` through its ``until``."""
+        if self.table.version():
+            self.store.retired_candles.append(self.table.read(before=label), f"{label}-retired")
+        self.table.replace(candles, label)
+
+    def _steps(
+        self, candles: DataFrame, runs: DataFrame, reread: list[Table], label: str
+    ) -> DataFrame:
+        """Store the newest open time that each symbol showed at each recent tick, or before them.
+
+        A candle is looked for on the days around its open time, so the ``stray_close`` of one that
+        closes elsewhere is noted too.
+        """
+        columns = ["started_at", "symbol", "open_time", "close_time", "fetched_at"]
+        rewound = runs.where("is_rewound").select("started_at")
+        candles = candles.select(*columns)
+        for table in reread:
+            candles = candles.union(_of_runs(table.read(), rewound).select(*columns))
+        length = F.try_subtract("close_time", "open_time")
+        stray = F.when(length.between(0, self.rule.interval), None).otherwise(F.col("close_time"))
+        seen = with_first_tick(candles, self.rule).withColumn("stray_close", stray)
+        before = self.store.open_time_steps.read(before=label)
+        steps = _of_runs(before.union(seen.select(*before.columns)), runs)
+
+        horizon = self.rule.ticks.at_or_after(F.least("since", F.col("until") - self._memory))
+        merged = (
+            steps.withColumn("seen_from", F.greatest("seen_from", horizon))
+            .groupBy("started_at", "symbol", "seen_from", utc_date("stray_close").alias("day"))
+            .agg(F.max("open_time").alias("open_time"), F.max("stray_close").alias("stray_close"))
+        )
+        return self.store.open_time_steps.replace(merged, label)
+
+    def _messages(
+        self, tables: list[Table], steps: DataFrame, runs: DataFrame, earliest: int
+    ) -> DataFrame:
+        """Every message of each run from its ``since`` through its ``until``."""
 
         def due(ticks: Ticks) -> DataFrame:
-            times = explode_range(runs, ticks.at_or_after(since), "until", ticks.every, "as_of")
+            times = explode_range(runs, ticks.at_or_after("since"), "until", ticks.every, "as_of")
             return times.select("started_at", "as_of")
 
-        # A close time beyond the calendar has no date, and would overflow the tick arithmetic.
-        candles = self.table.read().where(F.col("close_date").isNotNull())
-        spikes = spikes_at_ticks(candles, runs, since, self.rule)
-        recent = trailing_filter(candles, since, DAY)
-        shares = board_shares(recent, known_at="fetched_at", keys=["started_at"])
-        boards = rank_boards(shares, since, "last_board", keys=["started_at"])
+        rule, venue = self.rule, self.venue
+        marks = materialize(marks_at_ticks(steps, runs, rule))
+        closes = self._needed_closes(marks, steps, runs)
+        stored = reduce(DataFrame.union, (table.around(closes, whole_days=True) for table in tables))
+        candles = _of_runs(stored, runs)
+
+        spikes = spikes_at_ticks(candles, marks, earliest, rule)
+        recent = trailing_filter(candles, earliest, DAY).where(F.col("close_time") <= F.col("until"))
+        shares = board_shares(recent, known_at="fetched_at", keys=["started_at", "since", "until"])
+        boards = rank_boards(shares, "since", "until", keys=["started_at"])
         return (
-            reports.spike_reports(spikes, due(SPIKE_TICKS), self.rule, self.venue)
-            .unionByName(reports.leaderboard_reports(boards, due(HOURLY_TICKS), venue=self.venue))
+            reports.spike_reports(spikes, due(rule.ticks), rule, venue)
+            .unionByName(reports.leaderboard_reports(boards, due(HOURLY_TICKS), venue=venue))
             .withColumn("markdown", F.lit(True))
+            .unionByName(_start_notices(runs.where("is_new")))
+        )
+
+    def _needed_closes(self, marks: DataFrame, steps: DataFrame, runs: DataFrame) -> DataFrame:
+        """A close_time on every day that a window covers, or that a stale mark points into."""
+        reach = F.col("since") - max(DAY, self.rule.lookback)
+        marked = daily_times("open_time", F.try_add("open_time", F.lit(self.rule.interval)))
+        return (
+            runs.select(F.explode(daily_times(reach, "until")).alias("close_time"))
+            .union(marks.select(F.explode(marked)))
+            .union(steps.select("stray_close").dropna())
         )
 
 
+def _of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return salted_join(rows, runs, ["started_at"], spread_by="symbol")
+
+
 def _start_notices(runs: DataFrame) -> DataFrame:
     return runs.select(
         "started_at",

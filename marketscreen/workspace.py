@@ -2,15 +2,20 @@
 
 import re
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketscreen.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_stored_steps: ContextVar[list[str]] = ContextVar("stored_steps")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -38,11 +43,26 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
+    _stored_steps.get([]).append(path)
     with _unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def keep_only_result(job: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``job`` returns, and then remove the steps that it materialized on the way."""
+    steps: list[str] = []
+    outer = _stored_steps.set(steps)
+    try:
+        rows = job()
+    finally:
+        _stored_steps.reset(outer)
+    result = materialize(rows)
+    for path in steps:
+        Folder(rows.sparkSession, path).remove()
+    return result
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Apply a setting for the length of a ``with`` block, unless the session has its own."""

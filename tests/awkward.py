@@ -41,7 +41,9 @@ def feeds(seed=1):
         "trades": _with_copies(rng, _numbered(rng, "trade_id", _trades(rng))),
         "queued_messages": _with_copies(rng, _numbered(rng, "message_id", _messages(rng))),
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    answers = _chat_answers(rng, tables["queued_messages"])
+    return shuffled | {"chat_responses": _numbered(rng, "response_id", answers)}
 
 
 def _numbered(rng, column, rows):
@@ -213,3 +215,14 @@ def _messages(rng):
             "body": rng.choice([None, "", " ", "``` x", "two\r\nlines", "é 🚀 é"]),
             "queued_at": END + rng.randrange(3),
         }
+
+
+def _chat_answers(rng, messages):
+    for message in messages:
+        body = message["body"]
+        yield {
+            "chat_id": message["chat_id"] or 1,
+            "text": rng.choice([body, f"``` {body or ''} ```"]),
+            "delivery_run": rng.randint(1, 3),
+            "http_status": rng.choice([200, 200, 399, 400, 429, 499, 500, None]),
+        }

@@ -15,6 +15,7 @@ FEEDS = (
     feeds.FUTURES_SNAPSHOTS,
     feeds.TRADES,
     feeds.QUEUED_MESSAGES,
+    feeds.CHAT_RESPONSES,
 )
 SQL_TYPES = {
     "bigint": "BIGINT",

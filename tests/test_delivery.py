@@ -2,7 +2,7 @@
 
 import io
 import random
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qs
 from urllib.response import addinfourl
 
 import pytest
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from marketscreen.jobs.delivery import deliver
 from marketscreen.operators.messages import split_messages, with_text
 from marketscreen.plans.messages import chat_message_parts
-from marketscreen.sources.venue import http_source
+from marketscreen.sources.chat import chat_service
 from tests.builders import frame
 from tests.comparing import assert_same_rows, connect, rows_of
 
@@ -53,38 +53,47 @@ def test_only_refused_and_corrected_messages_are_sent_again(spark, store, chat):
     def post(*messages):
         chat.post(frame(spark, messages, "report string, as_of bigint, text string"), False)
 
-    def send(refused=None):
+    def send(refused=None, refusal=500, **options):
         texts = []
 
-        def source(requests):
-            urls = (url for (url,) in rows_of(requests, "url"))
-            texts.extend(dict(parse_qsl(urlsplit(url).query))["text"] for url in urls)
-            status = F.when(F.col("as_of") == F.lit(refused), 500).otherwise(200)
-            return requests.withColumns({"fetched_at": F.col("as_of"), "http_status": status})
+        def source(parts):
+            texts.extend(text for (text,) in rows_of(parts, "text"))
+            status = F.when(F.col("as_of") == F.lit(refused), refusal).otherwise(200)
+            return parts.withColumns({"fetched_at": F.col("as_of"), "http_status": status})
 
-        deliver(store.outbox, store.receipts, source)
+        deliver(store.outbox, store.receipts, source, **options)
         return texts
 
     post(("notice", 1, "a & 100%"), ("notice", 2, "b"), ("notice", 3, "c"))
     assert send(refused=2) == ["a & 100%", "b", "c"]
+    assert send(run=1) == []
     post(("notice", 3, "corrected"))
-    assert send() == ["b", "corrected"]
+    assert send(refused=2, refusal=403) == ["b", "corrected"]
     assert send() == []
 
 
-def test_a_chat_gets_its_parts_once_and_in_order(spark, store, chat, tmp_path):
-    log = tmp_path / "requests.log"
+@pytest.mark.parametrize("refusal, resent", [(429, "&c"), (400, "")])
+def test_parts_are_posted_in_order_and_wait_behind_a_refused_one(
+    spark, store, chat, tmp_path, refusal, resent
+):
+    def send(status_of_second_part):
+        log = tmp_path / f"requests-{status_of_second_part}.log"
+        log.touch()
 
-    def open_url(url, timeout):
-        with log.open("a") as requests:
-            print(url, file=requests)
-        return addinfourl(io.BytesIO(), {}, url, 200)
+        def open_url(url, timeout, data):
+            assert url == "https://chat.invalid/send"
+            with log.open("ab") as requests:
+                requests.write(data + b"\n")
+            return addinfourl(io.BytesIO(), {}, url, status_of_second_part if b"%26" in data else 200)
 
-    messages = [("notice", 2, "c"), ("notice", 1, "ab")]
+        source = chat_service("https://chat.invalid/send", 4, attempts=1, open_url=open_url)
+        deliver(store.outbox, store.receipts, source, limit=9)
+        return list(map(parse_qs, log.read_text().splitlines()))
+
+    def forms(parts):
+        return [{"chat_id": ["7"], "text": [f"``` {p} ```"], "parse_mode": ["MarkdownV2"]} for p in parts]
+
+    messages = [("alert", 2, "d"), ("notice", 1, "a&c")]
     chat.post(frame(spark, messages, "report string, as_of bigint, text string"))
-    source = http_source(4, prefix="https://chat.invalid/send", lane="chat_id", open_url=open_url)
-    assert deliver(store.outbox, store.receipts, source, limit=9).count() == 3
-    assert log.read_text().splitlines() == [
-        f"https://chat.invalid/send?chat_id=7&text=%60%60%60+{part}+%60%60%60&parse_mode=MarkdownV2"
-        for part in "abc"
-    ]
+    assert send(refusal) == forms("a&d")
+    assert send(200) == forms(resent)

@@ -2,6 +2,7 @@
 
 import io
 import json
+import time
 from urllib.error import HTTPError, URLError
 from urllib.response import addinfourl
 
@@ -9,6 +10,7 @@ import pytest
 
 from marketscreen import cli
 from marketscreen.plans.registry import named_queries
+from marketscreen.sources import feeds
 from marketscreen.sources.venue import http_source
 from tests.builders import START, frame, opens, response
 from tests.comparing import rows_of
@@ -61,10 +63,35 @@ def test_from_the_venue_to_the_candle_table(run, store, tmp_path, capsys):
     assert rows_of(store.candles.read(), "volume") == [(1,), (2,), (3,), (4,), (5,)]
 
     run("tidy", "--store", store.root)
-    assert len(capsys.readouterr().out.splitlines()) == 2
+    unused = capsys.readouterr().out
+    assert (unused.count("/write="), unused.count("/_manifests/"), unused.count("\n")) == (2, 2, 4)
     assert (store.candles.read().count(), len(store.candles.read().inputFiles())) == (5, 1)
 
 
+def test_another_interval_works_from_request_to_alert(run, store, chat, tmp_path):
+    quarter = 15 * 60_000
+    now = time.time_ns() // 10**6 // quarter * quarter
+
+    def answer(limit, volumes):
+        """Closed candles up to the present, and the open one."""
+        opening = range(now - len(volumes) * quarter, now + 1, quarter)
+        slots = [[t, 1, 1, 1, 1, 0, t + quarter - 1, v] for t, v in zip(opening, [*volumes, 0])]
+        (tmp_path / f"klines?symbol=AUSDT&interval=15m&limit={limit}").write_text(json.dumps(slots))
+
+    (tmp_path / "catalog").write_text(json.dumps({"symbols": [{"symbol": "AUSDT"}]}))
+    answer(499, [1e9, *[1e6] * 49, 5e6, 1e6])
+    options = ["--store", store.root, "--inbox", tmp_path / "inbox", "--interval", "15m"]
+    venue = ["--base-url", tmp_path.as_uri(), "--started-at", now - quarter]
+    run("begin", *options, *venue, "--catalog-url", (tmp_path / "catalog").as_uri())
+
+    # The answer is dated back, so that the test does not depend on the moment at which it runs.
+    landed = feeds.KLINE_RESPONSES.read(store.candles.spark, str(tmp_path / "inbox"))
+    feeds.land(landed.withColumn("fetched_at", landed.started_at + 6000), str(tmp_path / "dated"))
+    run("notify", *options, "--inbox", tmp_path / "dated", "--chat", chat.chat_id)
+    [(text,)] = rows_of(chat.messages().where("report = 'spikes'"), "text")
+    assert text.split()[-6:] == ["15min_vol(M)", "avg50_vol(M)", "AUSDT", "5.0000", "1.0000", "```"]
+
+
 def test_a_query_takes_arguments_and_writes_its_result(run, spark, small_data, tmp_path):
     run("query", "last_n_candles", "--data", small_data, "--set", "n=2", "--out", tmp_path / "out")
     assert set(rows_of(spark.read.parquet(str(tmp_path / "out")), "recency")) == {(1,), (2,)}

@@ -75,14 +75,25 @@ def test_parse_number(evaluate):
 
 def test_parse_integer(evaluate):
     cases = {"12": 12, "12.0": 12, "1.2E1": 12, str(2**63 - 1): 2**63 - 1}
-    cases |= dict.fromkeys([None, "", "12.5", str(2**63), "NaN", "1e99"])
+    cases |= {"0e-2000000000": 0, "-0.0": 0, "0.0012e6": 1200, f"{-(2**63)}.00": -(2**63)}
+    cases |= dict.fromkeys([None, "", "12.5", str(2**63), "NaN", "1e99", ".", "0x"])
+    cases |= dict.fromkeys(["1e-2000000000", "1e-10000000", "1e2000000000", f"1.{1:030}"])
     assert evaluate(numbers.parse_integer(F.col("x")), cases, "string") == list(cases.values())
 
 
-def test_settled_totals_tie_but_keep_their_cents(evaluate):
-    totals = [0.1 + 0.2, 0.3, 9_876_543_210.01, 9_876_543_210.02, 0.0, 5e-324]
-    noisy, exact, less, more, *extremes = evaluate(numbers.settled("x"), totals, "double")
-    assert noisy == exact and less < more and extremes == [0.0, 5e-324]
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_totals_tie_but_keep_their_cents(spark, partitions):
+    cases = {0.3: [0.1, 0.2], 7.0: [0.07] * 100, 0.0: [0.0], 5e-324: [5e-324], 2e300: [1e300] * 2}
+    cases |= {100_000_000_000.01: [1e11, 0.01], 100_000_000_000.04: [0.03, 100_000_000_000.01]}
+    rows = [(wanted, value) for wanted, values in cases.items() for value in values]
+    spread = frame(spark, rows, "wanted double, x double").repartition(partitions)
+    assert dict(spread.groupBy("wanted").agg(numbers.total("x")).collect()) == {n: n for n in cases}
+
+
+def test_rounding_a_time_beyond_64_bits_gives_null(evaluate):
+    ends = [-(2**63), 2**63 - 1]
+    assert evaluate(clock.SPIKE_TICKS.at_or_before("x").isNull(), ends, "bigint") == [True, False]
+    assert evaluate(clock.HOURLY_TICKS.at_or_after("x").isNull(), ends, "bigint") == [False, True]
 
 
 def test_a_payload_must_be_exactly_one_json_value(evaluate):

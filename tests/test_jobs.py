@@ -153,3 +153,29 @@ def test_a_correction_wins_in_whatever_order_messages_are_written(spark, store):
         queue_messages(messages, store.outbox, store.unaddressed)
     assert rows_of(store.outbox.read(), "message_id", "text") == [(2, "``` fixed ```")]
     assert rows_of(store.unaddressed.read(), "body") == [("lost",)]
+
+
+def test_every_fetched_candle_has_its_own_identity(spark, store):
+    volumes = dict.fromkeys(range(498), 1)
+    at_once = [response(number, "AB"[number % 2], volumes) for number in range(12)]
+    ingest.append_candles(responses(spark, at_once), store.candle_log)
+    log = store.candle_log.read()
+    assert log.select("candle_id").distinct().count() == 12 * 498
+    assert upkeep.validate_candles(log, store.clean_candles, store.rejected_candles) == {
+        "repeat": 10 * 498
+    }
+    upkeep.compact_candles(store.candle_log)
+    assert set(rows_of(store.candle_log.read(), "response_id")) == {(0,), (1,)}
+
+
+def test_archiving_survives_a_stop_between_its_two_writes(spark, store, monkeypatch):
+    live, archive = store.candle_log, store.candle_archive
+    history = [*series(A=[1, 2, 3], HALTED=[1, 2]), candle("A", 600, 4), candle("A", 1, None)]
+    live.append(ingest.imported(candles(spark, history)))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "replace", None)
+        upkeep.archive_candles(live, archive, tick_after(600))
+    for _ in range(2):
+        upkeep.archive_candles(live, archive, tick_after(600))
+        assert rows_of(live.read(), "candle_id") == [(2,), (5,), (6,)]
+        assert rows_of(archive.read(), "candle_id") == [(1,), (3,), (4,), (7,)]

@@ -20,7 +20,7 @@ def posting(job):
 
 
 def notify(responses, store, chat):
-    notifier = Notifier(store.candle_log, store.journal, chat)
+    notifier = Notifier(store.candle_log, store, chat)
     return notifier.follow(responses, store.checkpoint("notifier"))
 
 
@@ -37,7 +37,7 @@ JOBS = {
     "trades": (
         candles.stream_trade_candles,
         feeds.TRADES,
-        ["late_trades", "open_trades", "trade_candles"],
+        ["late_trades", "timely_trades", "trade_candles"],
     ),
     "candles": (candles.stream_candles, feeds.KLINE_RESPONSES, ["candles"]),
     "rollups": (candles.stream_rollups, feeds.CANDLES, ["rollups"]),
@@ -46,28 +46,32 @@ JOBS = {
 }
 
 
-def failing_after(table, writes):
-    """A table whose write with the given number is complete, but then stops the job."""
-    done = count(1)
-
-    class Failing(Table):
-        def _save(self, rows, path):
-            super()._save(rows, path)
-            if next(done) == writes:
+@pytest.fixture(scope="module")
+def fail_after():
+    """Let a table's write with the given number complete, and then stop the job."""
+    countdowns, commit = {}, Table._commit
+
+    def failing_commit(table, *arguments, **options):
+        manifest = commit(table, *arguments, **options)
+        for path, countdown in list(countdowns.items()):
+            if f"{table.path}/".startswith(path) and next(countdown) == 1:
                 raise RuntimeError("injected failure")
+        return manifest
 
-    return Failing(**vars(table))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_commit", failing_commit)
+        yield lambda table, writes: countdowns.update({f"{table.path}/": count(writes, -1)})
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, started, awkward_data):
+def outcomes(spark, fail_after, started, awkward_data):
     def check(name):
         job, feed, tables = JOBS[name]
         calm, troubled, failures = Store.scratch(spark), Store.scratch(spark), []
         replay(spark, feed, awkward_data, lambda rows: job(rows, calm), deliveries=1)
 
         for table, writes in {tables[-1]: 1, tables[0]: 2}.items():
-            setattr(troubled, table, failing_after(getattr(troubled, table), writes))
+            fail_after(getattr(troubled, table), writes)
 
         def restart_until_done(rows):
             while True:

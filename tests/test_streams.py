@@ -2,15 +2,17 @@
 
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
-from marketscreen.functions.clock import HOUR
+from marketscreen.functions.clock import DAY, HOUR
 from marketscreen.sources import feeds
 from marketscreen.streaming import candles as tables
 from marketscreen.streaming import reports
 from marketscreen.streaming.service import START_NOTICE, Notifier
 from tests.builders import (
+    SLOT,
     START,
     candle,
     candles,
@@ -63,6 +65,19 @@ def test_every_tick_gets_a_report_and_a_late_spike_corrects_its_own(spark, store
     assert lines_per_tick() == [0, 0, 1, 0, 0, 0]
 
 
+def test_a_month_old_candle_opens_no_day_in_between(spark, store, chat, deliver):
+    day = DAY // SLOT
+    earlier = [candle("A", slot, 1) for slot in (100, 15 * day, 30 * day + 100)]
+    deliver(candles(spark, earlier), reports.stream_spikes, store, chat)
+    [between] = Path(store.seen_by_spikes.path).glob("*/open_date=2024-01-16/*.parquet")
+    between.write_text("deliberately corrupted")
+
+    now = tick_after(30 * day + 101)
+    batch = [candle("A", slot, 9, fetched_at=now) for slot in (101, 30 * day + 101)]
+    deliver(candles(spark, batch, first_id=9), reports.stream_spikes, store, chat)
+    assert rows_of(store.alerts.read(), "as_of") == [(tick_after(101),), (now,)]
+
+
 def test_an_hour_is_posted_once_a_candle_arrives_after_it(spark, store, chat, deliver):
     deliver(candles(spark, series(A=[1] * 19)), reports.stream_leaderboard, store, chat)
     assert chat.messages().isEmpty()
@@ -92,8 +107,19 @@ def test_late_trades_are_set_aside_and_redelivered_ones_ignored(spark, store, de
     assert rows_of(store.late_trades.read(), "trade_id") == [(2,)]
 
 
+def test_trade_candles_do_not_depend_on_the_order_of_files(spark, store, deliver):
+    def trade(trade_id, time):
+        return (trade_id, "A", time * 1000, Decimal(2), 1, (time + 2) * 1000)
+
+    for batch in ([trade(1, START), trade(3, START + HOUR)], [trade(2, START), trade(1, START)]):
+        deliver(frame(spark, batch, feeds.TRADES.schema), tables.stream_trade_candles, store)
+    counts = rows_of(store.trade_candles.read(), "open_time", "trade_count")
+    assert counts == [(START, 2), (START + HOUR, 1)]
+    assert store.late_trades.read().isEmpty()
+
+
 def test_a_restart_empties_the_table_and_keeps_the_outbox(spark, store, chat, deliver):
-    notifier = Notifier(store.candle_log, store.journal, chat)
+    notifier = Notifier(store.candle_log, store, chat)
     first, second = ({"started_at": opens(slot) + 60_000} for slot in (2, 5))
     backfill = response(1, "A", {0: 1, 1: 1}, limit=499, fetched_at=opens(2) + 61_000, **first)
     deliveries = [
@@ -120,6 +146,6 @@ def test_an_absurd_time_in_a_payload_does_not_stop_the_notifier(spark, store, ch
     # A made-up candle that closes at the end of the 64-bit range.
     absurd = json.dumps([kline(2**63 - 180_000, 1)] * 2)
     rows = [response(1, "A", {0: 1, 1: 5}), response(2, "A", {1: 1}, payload=absurd)]
-    notifier = Notifier(store.candle_log, store.journal, chat)
+    notifier = Notifier(store.candle_log, store, chat)
     deliver(responses(spark, rows), notifier.follow, store.checkpoint("notifier"))
     assert rows_of(store.journal.read(), "as_of", "symbols")[-1] == (tick_after(1), ["A"])

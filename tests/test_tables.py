@@ -1,3 +1,6 @@
+import json
+import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,6 +9,9 @@ from pyspark.sql import functions as F
 
 from marketscreen import workspace
 from marketscreen.functions.clock import DAY
+from marketscreen.sources.files import Folder
+from marketscreen.sources.outbox import Chat
+from marketscreen.sources.store import Store
 from marketscreen.sources.tables import ByDay, Table
 from tests.builders import frame
 from tests.comparing import rows_of
@@ -27,6 +33,11 @@ def content(stored):
     return rows_of(stored, "time", "value")
 
 
+def superseded_data(table):
+    paths = (path for path in table.superseded() if "write=" in path)
+    return [re.sub(r".*write=(\d+_[a-z]+)_\w+", r"\1", path) for path in paths]
+
+
 def test_a_labelled_write_happens_once(table, rows):
     table.append(rows({0: "old"}))
     table.append(rows({1: "first"}), "batch-1")
@@ -63,8 +74,7 @@ def test_an_upsert_rewrites_only_the_days_that_it_touches(table, rows):
     table.append(rows({0: "a", DAY: "b", DAY + 1: "c"}))
     table.upsert(rows({DAY: "B"}))
     assert content(table.read()) == [(0, "a"), (DAY, "B"), (DAY + 1, "c")]
-    [superseded] = table.superseded()
-    assert superseded.endswith("write=000001_append/day=1970-01-02")
+    assert superseded_data(table) == ["000001_append/day=1970-01-02"]
 
 
 def test_gathering_rewrites_only_scattered_days(table, rows):
@@ -72,8 +82,68 @@ def test_gathering_rewrites_only_scattered_days(table, rows):
     table.append(rows({DAY + 1: "c"}))
     table.gather()
     assert content(table.read()) == [(0, "a"), (DAY, "b"), (DAY + 1, "c")]
-    folders = [path.rpartition("write=")[2] for path in table.superseded()]
-    assert folders == ["000001_append/day=1970-01-02", "000002_append"]
+    assert superseded_data(table) == ["000001_append/day=1970-01-02", "000002_append"]
+
+
+def test_small_appends_are_merged_without_disturbing_a_retry(table, rows):
+    for number in range(8):
+        table.append(rows({number: "a"}), f"batch-{number}")
+    assert len(table.read().inputFiles()) == 1
+    assert content(table.append(rows({99: "again"}), "batch-7")) == [(7, "a")]
+    assert (table.read(before="batch-7").count(), table.read().count()) == (7, 8)
+
+
+def test_file_system_calls_do_not_grow_with_earlier_writes(table, rows, monkeypatch):
+    def pretend_writes(through):
+        folder, newest = Path(table.path, "_manifests"), table.version()
+        manifest = json.loads((folder / f"{newest}.json").read_text())
+        for number in range(newest + 1, through + 1):
+            Path(table.path, f"write={number:06d}_append_000000").mkdir()
+            (folder / f"{number}.json").write_text(json.dumps(manifest | {"number": number}))
+
+    def calls_to_reopen_and_insert(time):
+        calls = []
+        with monkeypatch.context() as patch:
+            for name in ("names", "has", "read"):
+                real = getattr(Folder, name)
+                patch.setattr(Folder, name, lambda *args, f=real: calls.append(f) or f(*args))
+            reopened = Table(table.spark, table.path, SCHEMA, table.key, table.by_day)
+            reopened.insert_missing(rows({time: "new"}))
+        return calls
+
+    table.append(rows({0: "first"}))
+    pretend_writes(10)
+    early = calls_to_reopen_and_insert(1)
+    pretend_writes(3000)
+    assert calls_to_reopen_and_insert(2) == early
+    assert len(early) < 12
+
+
+def test_a_second_writer_of_one_table_is_refused(spark, tmp_path):
+    folder = Folder(spark, str(tmp_path))
+    folder.publish("1.json", "first")
+    with pytest.raises(FileExistsError):
+        folder.publish("1.json", "second")
+    assert folder.read("1.json") == "first"
+
+
+def test_jobs_that_post_at_once_lose_no_message(spark, store, chat):
+    def post_six(job):
+        own = Chat(Store(spark, store.root).outbox, chat.chat_id, job)
+        for as_of in range(6):
+            own.post(frame(spark, [(job, as_of, "")], "report string, as_of bigint, text string"))
+
+    jobs = ["digest", "spikes"]
+    with ThreadPoolExecutor(2) as threads:
+        list(threads.map(post_six, jobs))
+    assert rows_of(chat.messages(), "report", "as_of") == [(j, n) for j in jobs for n in range(6)]
+
+
+def test_the_last_time_is_found_without_opening_older_days(table, rows):
+    table.append(rows({0: "a", DAY + 5: "b", 3 * DAY + 5: "c", None: "undated"}))
+    [oldest] = Path(table.path).glob("*/day=1970-01-01/*.parquet")
+    oldest.write_text("deliberately corrupted")
+    assert (table.last_time(), table.last_time(until=3 * DAY)) == (3 * DAY + 5, DAY + 5)
 
 
 def test_reads_open_only_the_days_that_they_need(table, rows):
@@ -94,6 +164,20 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_a_job_leaves_its_result_and_its_input_but_not_its_steps(spark):
+    given, steps = workspace.materialize(spark.range(3)), []
+
+    def job():
+        doubled = workspace.materialize(given.selectExpr("2 * id AS id"))
+        steps.extend(doubled.inputFiles())
+        return doubled.where("id > 0")
+
+    assert rows_of(workspace.keep_only_result(job)) == [(2,), (4,)]
+    assert steps and not any(Path(path.removeprefix("file:")).exists() for path in steps)
+    assert given.count() == 3
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING, None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
