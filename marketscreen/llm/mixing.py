@@ -187,7 +187,8 @@ def _draw_blocks(
     batches: Iterator[pa.RecordBatch], quotas: np.ndarray, shards: int, seed: int
 ) -> Iterator[pa.RecordBatch]:
     """List each shard's blocks. A source's n-th draw is block ``stride * n + start`` mod quota."""
-    starts, lows = np.random.default_rng(seed).integers(np.maximum(quotas, 1), size=(2, len(quotas)))
+    random = np.random.default_rng(seed)
+    starts, lows = random.integers(np.maximum(quotas, 1), size=(2, len(quotas)))
     strides = np.fromiter(map(_next_coprime, lows.tolist(), quotas.tolist()), np.int64)
     for batch in batches:
         for shard in batch["id"].to_pylist() if quotas.any() else ():

@@ -194,7 +194,9 @@ class _Postings:
         return phrase, origin, at
 
 
-def _search(batches: Iterator[pa.RecordBatch], block: _Block, slop: int) -> Iterator[pa.RecordBatch]:
+def _search(
+    batches: Iterator[pa.RecordBatch], block: _Block, slop: int
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(len(batch)):
             segment = batch.slice(row, 1)

@@ -45,7 +45,7 @@ STATISTICS = (
 )
 CALIBRATION_BINS = 1000
 ROWS_PER_TASK = 20_000
-_CLASS_OF_BYTE = np.array([[b in kind for b in range(256)] for kind in BYTE_CLASSES.values()], float)
+_CLASS_OF_BYTE = np.float64([np.isin(range(256), list(kind)) for kind in BYTE_CLASSES.values()])
 
 
 @dataclass(frozen=True)
@@ -110,7 +110,10 @@ def text_statistics(text: Column | str = "text") -> Column:
 
 
 def score_quality(
-    docs: DataFrame, labels: DataFrame, label: str = "quality", settings: KernelRidge = KernelRidge()
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    settings: KernelRidge = KernelRidge(),
 ) -> DataFrame:
     """Learn from ``labels`` and give every row's ``doc_id`` and ``score``, reading texts once.
 

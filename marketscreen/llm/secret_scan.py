@@ -77,8 +77,8 @@ def scan_secrets(
     owners) and ``live``. A repository is told by its name and its owner together.
 
     Null and empty texts give no rows, as does an empty table; long texts are scanned in full. A
-    null owner or repository counts as one more value, and a null ``doc_id`` is passed on. A repeated
-    row repeats its findings but changes no count. Other columns are ignored.
+    null owner or repository counts as one more value, and a null ``doc_id`` is passed on. A
+    repeated row repeats its findings but changes no count. Other columns are ignored.
     """
     found = materialize(
         docs.select(

@@ -70,9 +70,8 @@ def simhash_components(docs: DataFrame, rule: SimHashRule = SimHashRule()) -> Da
     Repeated rows each come back. A null ``doc_id`` sorts last, so ``component_id`` is null only if
     no member has an id. Other columns are not returned, and an empty table gives no rows.
     """
-    prints = materialize(
-        docs.select(row_key().alias("key"), simhash("text", rule.shingle_words).alias("fingerprint"))
-    )
+    fingerprint = simhash("text", rule.shingle_words).alias("fingerprint")
+    prints = materialize(docs.select(row_key().alias("key"), fingerprint))
     distinct = materialize(
         prints.groupBy("fingerprint").agg(
             F.min(key_order()).alias("first"), F.count("*").alias("copies")

@@ -135,7 +135,7 @@ def _forms(vocabulary: pa.Array) -> pa.Array:
 
 
 def _held(words: Words, holder: np.ndarray, feature_of_form: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The distinct pairs of a word's ``holder`` and its features, sorted. Forms with -1 are none."""
+    """The distinct pairs of a word's ``holder`` and its features, sorted; -1 is no feature."""
     of_term = feature_of_form.reshape(1 + len(STEM_LETTERS), len(words.vocabulary))
     marked = (of_term >= 0).any(axis=0)[words.codes]
     features = of_term[:, words.codes[marked]]
@@ -169,7 +169,8 @@ def _originals(examples: DataFrame) -> DataFrame:
 
     Without this, every rare word of a much-copied toxic document would look toxic.
     """
-    hashes = F.transform(F.split("text", r"[.!?\n]"), lambda sentence: F.xxhash64("label", sentence))
+    sentences = F.split("text", r"[.!?\n]")
+    hashes = F.transform(sentences, lambda sentence: F.xxhash64("label", sentence))
     sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SENTENCES)
     named = examples.withColumn("example", F.xxhash64("label", "text"))
     originals = (
@@ -185,7 +186,7 @@ def _originals(examples: DataFrame) -> DataFrame:
 
 
 def _toxic_shares(examples: DataFrame, limit: int) -> dict[str, float]:
-    """The features whose holders are toxic most surely, with the Wilson lower bound of that share."""
+    """The features with the most toxic holders, by the Wilson lower bound of the share."""
     counts = (
         examples.select("label", utf8().alias("text"))
         .mapInArrow(_count_features, "feature string, holders long, toxic long")

@@ -103,13 +103,12 @@ def test_a_twentieth_of_the_words_contaminates(spark):
 
 def test_odd_rows_and_odd_items(spark, odd_docs):
     ending = " ".join(words_of(LONG)[-20:])
-    odd_items = [(10, ending), (9, ending), (9, ending), (None, prose("twin")), (2, None), (3, "?!")]
+    odd_items = [(10, ending), (9, ending), (9, ending), (None, prose("twin")), (2, None), (3, "?")]
     items = benchmark(spark, odd_items)
     measured = measure_contamination(build_index(odd_docs), items).collect()
     assert len(measured) == len(ODD_ROWS)
-    assert Counter((row.doc_id, row.n_hit, *row.item_ids) for row in measured if row.n_hit) == Counter(
-        [(4, 20, "10", "9"), (5, 60), (5, 60), (6, 60), (None, 60)]
-    )
+    hit = Counter((row.doc_id, row.n_hit, *row.item_ids) for row in measured if row.n_hit)
+    assert hit == Counter([(4, 20, "10", "9"), (5, 60), (5, 60), (6, 60), (None, 60)])
 
     kept = drop_contaminated(odd_docs, items)
     assert kept.columns == odd_docs.columns

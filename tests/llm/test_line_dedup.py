@@ -60,7 +60,8 @@ def test_families_of_variants_give_the_components_of_all_pairs(spark, monkeypatc
     texts = ["\n".join(draw.sample(lines, 5)) for _ in range(80)]
 
     expected = plain_dedup(texts)
-    assert cleaned(dedup_lines(numbered(spark, texts), LineRule(band_rows=1, recall=0.99999))) == expected
+    missing_no_pair = LineRule(band_rows=1, recall=0.99999)
+    assert cleaned(dedup_lines(numbered(spark, texts), missing_no_pair)) == expected
     assert 10 < len("\n".join(filter(None, expected)).split("\n")) < 200
 
 

@@ -59,7 +59,8 @@ def test_descending_the_tree_finds_what_comparing_all_paragraphs_finds(spark):
 
     for old, new, texts, found in zip(olds, news, pairs, compared(spark, pairs), strict=True):
         removed, added = (
-            "".join(text[start:end] for start, end in spans) for text, spans in zip(texts, found[1:])
+            "".join(text[start:end] for start, end in spans)
+            for text, spans in zip(texts, found[1:])
         )
         assert Counter(removed.splitlines(keepends=True)) == Counter(old) - Counter(new)
         assert Counter(added.splitlines(keepends=True)) == Counter(new) - Counter(old)
@@ -78,4 +79,5 @@ def test_two_versions_of_an_odd_corpus_differ_only_where_edited(odd_docs):
 
 def test_an_empty_table_gives_no_rows(odd_docs, no_docs):
     nothing = fingerprint_documents(no_docs)
-    assert nothing.collect() == locate_edits(nothing, fingerprint_documents(odd_docs)).collect() == []
+    assert nothing.collect() == []
+    assert locate_edits(nothing, fingerprint_documents(odd_docs)).collect() == []

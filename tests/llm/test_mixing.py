@@ -72,7 +72,8 @@ def test_the_query_meets_every_target_within_half_a_document(spark, small_data,
     sizes = {source: sum(row.size for row in own) for source, own in members.items()}
     targets = plain_targets(sizes, dict(zip(sources, [5, 2, 1] * len(sources))))
     for source, own in members.items():
-        assert (own[0].source_size, own[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert own[0].source_size == sizes[source]
+        assert own[0].target == pytest.approx(targets[source])
         miss = abs(sum(row.taken for row in own) - targets[source])
         assert miss <= max(row.size for row in own) / 2
 

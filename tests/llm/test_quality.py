@@ -42,7 +42,8 @@ def test_partition_sums_give_the_ridge_fit_of_all_rows(spark, monkeypatch):
     table = examples.distinct().toArrow()
     waves = model.fourier(table["statistics"].combine_chunks())
     gram = waves.T @ waves + KernelRidge.ridge * np.eye(waves.shape[1])
-    assert model.weights == pytest.approx(np.linalg.solve(gram, waves.T @ table["label"].to_numpy()))
+    direct = np.linalg.solve(gram, waves.T @ table["label"].to_numpy())
+    assert model.weights == pytest.approx(direct)
     assert examples.where(F.round(model.score()) == F.col("label")).count() >= 0.95 * 240
 
 
