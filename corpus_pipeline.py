@@ -3,17 +3,22 @@
 Each stage takes the rows that the one before kept, and the folder of ``documents``, ``labels`` and
 ``benchmark``. All stages take whole texts of any length, pass nulls and extra columns on, and give
 no rows for no rows. All but the last return exactly the columns that they got.
+
+    python corpus_pipeline.py DATA_FOLDER NEW_SHARD_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketscreen.llm.corpus import read_table
 from marketscreen.llm.decontamination import drop_contaminated
 from marketscreen.llm.mixing import mix_documents
 from marketscreen.llm.queries import RECIPE, SHARDS, TOXICITY_THRESHOLD, toxicity_model
-from marketscreen.llm.sharding import assign_shards
+from marketscreen.llm.sharding import assign_shards, write_shards
 from marketscreen.llm.simhash import drop_near_duplicates
 from marketscreen.llm.toxicity import drop_toxic
+from marketscreen.session import build_session
 from marketscreen.workspace import materialize
 
 
@@ -60,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("out", help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(build_session(), args.data), args.out)
+
+
+if __name__ == "__main__":
+    main()
