@@ -178,17 +178,20 @@ def spike_history(candles: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFra
     """Like ``find_spikes`` for a history with repeats, which each count and can each spike.
 
     The copies of a candle are merged into their moments before the window, however many they
-    are, and only the slots that can spike are joined back to their rows.
+    are. A single copy carries its id through; only repeated slots that can spike are joined back.
     """
     slots = candles.groupBy(*CANDLE_KEY).agg(
-        summarize("volume").alias("copies"), F.max("volume").alias("peak")
+        summarize("volume").alias("copies"),
+        F.max("volume").alias("volume"),
+        F.when(F.count("*") == 1, F.max("candle_id")).alias("candle_id"),
     )
     framed = with_trailing_moments(
         slots, ["symbol"], "open_time", rule.span, F.col("copies"), aggregate=pool
     )
-    suspects = unpack_baseline(framed).where(rule.is_spike("peak")).drop("copies", "peak")
-    rows = salted_join(candles, suspects, CANDLE_KEY, spread_by="candle_id")
-    return rows.where(rule.is_spike())
+    suspects = materialize(unpack_baseline(framed).where(rule.is_spike()).drop("copies"))
+    repeated = materialize(suspects.where(F.col("candle_id").isNull()).drop("candle_id", "volume"))
+    copies = candles.select(*CANDLE_KEY, "candle_id", "volume").join(repeated, list(CANDLE_KEY))
+    return suspects.dropna(subset="candle_id").unionByName(copies.where(rule.is_spike()))
 
 
 def spikes_on_arrival(
