@@ -55,4 +55,5 @@ def deliver(
         .select(*outbox.key, "part", "message_id", "markdown", "text", "text_hash")
     )
     answers = source(due.withColumn("delivery_run", F.lit(run)))
-    return receipts.append(answers.withColumns({"sent_at": F.col("fetched_at"), "outcome": _outcome()}))
+    judged = answers.withColumn("outcome", _outcome())
+    return receipts.append(judged.withColumnRenamed("fetched_at", "sent_at"))

@@ -18,6 +18,7 @@ from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -111,7 +112,8 @@ class Table:
         if since is None:
             return self._load(live)
         recent = [day for day in live if day == _NO_DATE or _day_number(day) >= since // DAY]
-        return self._load({day: live[day] for day in recent}).where(F.col(self.by_day.time) >= since)
+        stored = self._load({day: live[day] for day in recent})
+        return stored.where(F.col(self.by_day.time) >= since)
 
     def around(
         self, rows: DataFrame, *, whole_days: bool = False, before: str | None = None
@@ -248,12 +250,14 @@ class Table:
         if number := self._manifests.newest().labels.get(label):
             return self._load(self._manifests.read(number).written)
         manifest = self._commit(kind, make_rows(), label)
-        stored = self._load(manifest.written)
-        for small, larger in zip(_TIERS, _TIERS[1:]):
-            piles = {day: [w for w in own if f"_{small}_" in w] for day, own in manifest.live.items()}
+        self._merge_small_folders(manifest.live)
+        return self._load(manifest.written)
+
+    def _merge_small_folders(self, live: _Days) -> None:
+        for small, larger in pairwise(_TIERS):
+            piles = {day: [w for w in writes if f"_{small}_" in w] for day, writes in live.items()}
             if full := {day: pile for day, pile in piles.items() if len(pile) >= _MERGE_AT}:
-                manifest = self._commit(larger, self._load(full), merged=full)
-        return stored
+                live = self._commit(larger, self._load(full), merged=full).live
 
     def _commit(
         self, kind: str, rows: DataFrame, label: str | None = None, merged: _Days | None = None

@@ -98,7 +98,8 @@ class Notifier:
     def _progress(self, batch: DataFrame, label: str) -> DataFrame:
         """How far each run has got, and ``since`` when this batch can change its reports."""
         before = self.store.runs.read(before=label).select("started_at", "until")
-        both = before.unionByName(batch.select("started_at", "fetched_at"), allowMissingColumns=True)
+        arrivals = batch.select("started_at", "fetched_at")
+        both = before.unionByName(arrivals, allowMissingColumns=True)
         first, reached = F.min("fetched_at"), F.max("until")
         resumed = F.greatest(F.least(floor_to(first, self.rule.interval), reached), "started_at")
         since = F.when(reached.isNull(), F.col("started_at")).when(first.isNotNull(), resumed)
@@ -157,11 +158,11 @@ class Notifier:
         rule, venue = self.rule, self.venue
         marks = materialize(marks_at_ticks(steps, runs, rule))
         closes = self._needed_closes(marks, steps, runs)
-        stored = reduce(DataFrame.union, (table.around(closes, whole_days=True) for table in tables))
-        candles = _of_runs(stored, runs)
+        stored = (table.around(closes, whole_days=True) for table in tables)
+        candles = _of_runs(reduce(DataFrame.union, stored), runs).where("close_time <= until")
 
         spikes = spikes_at_ticks(candles, marks, earliest, rule)
-        recent = trailing_filter(candles, earliest, DAY).where(F.col("close_time") <= F.col("until"))
+        recent = trailing_filter(candles, earliest, DAY)
         shares = board_shares(recent, known_at="fetched_at", keys=["started_at", "since", "until"])
         boards = rank_boards(shares, "since", "until", keys=["started_at"])
         return (

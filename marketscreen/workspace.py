@@ -50,7 +50,7 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
 
 
 def keep_only_result(job: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize what ``job`` returns, and then remove the steps that it materialized on the way."""
+    """Materialize what ``job`` returns, then remove the steps that it materialized on the way."""
     steps: list[str] = []
     outer = _stored_steps.set(steps)
     try:

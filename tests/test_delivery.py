@@ -76,22 +76,23 @@ def test_only_refused_and_corrected_messages_are_sent_again(spark, store, chat):
 def test_parts_are_posted_in_order_and_wait_behind_a_refused_one(
     spark, store, chat, tmp_path, refusal, resent
 ):
-    def send(status_of_second_part):
-        log = tmp_path / f"requests-{status_of_second_part}.log"
+    def send(second_status):
+        log = tmp_path / f"requests-{second_status}.log"
         log.touch()
 
         def open_url(url, timeout, data):
             assert url == "https://chat.invalid/send"
             with log.open("ab") as requests:
                 requests.write(data + b"\n")
-            return addinfourl(io.BytesIO(), {}, url, status_of_second_part if b"%26" in data else 200)
+            return addinfourl(io.BytesIO(), {}, url, second_status if b"%26" in data else 200)
 
         source = chat_service("https://chat.invalid/send", 4, attempts=1, open_url=open_url)
         deliver(store.outbox, store.receipts, source, limit=9)
         return list(map(parse_qs, log.read_text().splitlines()))
 
     def forms(parts):
-        return [{"chat_id": ["7"], "text": [f"``` {p} ```"], "parse_mode": ["MarkdownV2"]} for p in parts]
+        common = {"chat_id": ["7"], "parse_mode": ["MarkdownV2"]}
+        return [common | {"text": [f"``` {part} ```"]} for part in parts]
 
     messages = [("alert", 2, "d"), ("notice", 1, "a&c")]
     chat.post(frame(spark, messages, "report string, as_of bigint, text string"))

@@ -49,4 +49,5 @@ def test_the_job_ends_with_rows(name, results, request):
     rows = results[request.node.name].result()
     assert rows
     if name == "decode_klines":
-        assert {row.open_time for row in rows if row.pos == 0} == {None, 0, START, -(2**63), 2**63 - 1}
+        times = {row.open_time for row in rows if row.pos == 0}
+        assert times == {None, 0, START, -(2**63), 2**63 - 1}

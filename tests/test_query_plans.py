@@ -74,9 +74,15 @@ def test_histories_stay_in_the_jvm_and_are_never_sorted_by_symbol_alone(plan_of,
 
 
 def test_correlations_take_one_python_stage(plan_of, monkeypatch):
-    monkeypatch.setattr(comovement, "connected_components", lambda links: links)
-    monkeypatch.setattr(comovement, "salted_join", lambda rows, *_, **__: rows.withColumn("count", F.lit(0)))
-    assert re.findall(r"\w+InPandas", plan_of(statistics.comoving_symbol_groups)) == ["MapInPandas"]
+    plans, connect = [], comovement.connected_components
+
+    def watched(links):
+        plans.append(plan_of(lambda *_: links))
+        return connect(links)
+
+    monkeypatch.setattr(comovement, "connected_components", watched)
+    plans.append(plan_of(statistics.comoving_symbol_groups))
+    assert re.findall(r"\w+InPandas", "".join(plans)) == ["MapInPandas"]
 
 
 def test_copies_that_no_salt_tells_apart_are_still_split(spark, capsys):
