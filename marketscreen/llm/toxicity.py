@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketscreen.functions.columns import pinned
@@ -46,7 +46,6 @@ class Training:
 
     max_examples: int = 20_000
     max_features: int = 1024
-    max_prior: float = 8.0
     lasso: float = 0.2
     ridge: float = 0.2
     steps: int = 300
@@ -90,7 +89,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", training: Training = Training()
 ) -> ToxicityModel:
-    """Fit sentence scores to document labels. Copies and near copies of an example count once.
+    """Fit sentence scores to document labels. Copies of an example count once.
 
     Null labels and ids are ignored. With no toxic example, the model scores every text 0.
     """
@@ -165,24 +164,23 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _originals(examples: DataFrame) -> DataFrame:
-    """The examples that are first to hold at least half of a sample of their own sentences.
+    """The examples, less toxic ones that have most of their sentences from one earlier example.
 
     Without this, every rare word of a much-copied toxic document would look toxic.
     """
-    sentences = F.split("text", r"[.!?\n]")
-    hashes = F.transform(sentences, lambda sentence: F.xxhash64("label", sentence))
+    hashes = F.transform(F.split("text", r"[.!?\n]"), lambda sentence: F.xxhash64(sentence))
     sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SENTENCES)
     named = examples.withColumn("example", F.xxhash64("label", "text"))
-    originals = (
-        named.withColumn("sketch", pinned(sketch))
+    copies = (
+        named.where(F.col("label") == 1)
+        .withColumn("sketch", pinned(sketch))
         .select("example", F.size("sketch").alias("size"), F.explode("sketch").alias("sentence"))
-        .groupBy("sentence")
-        .agg(F.min("example").alias("example"), F.min_by("size", "example").alias("size"))
-        .groupBy("example", "size")
+        .withColumn("first", F.min("example").over(Window.partitionBy("sentence")))
+        .groupBy("example", "first", "size")
         .count()
-        .where(2 * F.col("count") >= F.col("size"))
+        .where((F.col("first") != F.col("example")) & (2 * F.col("count") > F.col("size")))
     )
-    return named.join(F.broadcast(materialize(originals)), "example", "left_semi")
+    return named.join(F.broadcast(materialize(copies)), "example", "left_anti")
 
 
 def _toxic_shares(examples: DataFrame, limit: int) -> dict[str, float]:
@@ -231,7 +229,9 @@ def _fit(bags: pa.Table, shares: np.ndarray, training: Training) -> tuple[np.nda
     bag = marked >> 32
 
     usual = labels.sum() / (len(labels) + 1)
-    prior = training.max_prior * np.maximum(shares - usual, 0) / (1 - usual)
+    # After the lasso has taken its part, a feature that is surely toxic still offsets the bias.
+    ceiling = training.lasso / training.ridge - MAX_BIAS
+    prior = ceiling * np.maximum(shares - usual, 0) / (1 - usual)
     point = np.append(prior, [MAX_BIAS, np.log(usual)])
     weights, momentum, energy = point[:-2], 0.0, 0.0
     for step in range(1, training.steps + 1):
@@ -265,7 +265,7 @@ def _judge(texts: pa.Array, model: ToxicityModel, threshold: float) -> list[tupl
 
     worst = np.zeros(len(texts))
     np.maximum.at(worst, sentences.text, chances)
-    bar = np.where(scores >= threshold, np.minimum(worst, threshold), np.inf)
+    bar = np.where((scores >= threshold) & (worst > 0), np.minimum(worst, threshold), np.inf)
     offending = np.flatnonzero(chances >= bar[sentences.text])
     text = sentences.text[offending]
     places = np.stack(

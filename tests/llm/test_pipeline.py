@@ -56,7 +56,7 @@ def test_every_stage_takes_odd_rows(spark, planted, odd_docs, name, stage):
     assert result.columns == odd_docs.columns
     expected = {
         "near_dedup": [ODD_ROWS[place] for place in (0, 3, 4, 6, 9, 10)],
-        "mixing": [ODD_ROWS[3], *ODD_ROWS[4:] * 3],
+        "mixing": [*ODD_ROWS[3:6], *ODD_ROWS[6:] * 3],
     }
     assert Counter(row[:3] for row in result.collect()) == Counter(expected.get(name, ODD_ROWS))
 
