@@ -21,7 +21,7 @@ from marketscreen.functions.columns import evaluate_once, pinned
 from marketscreen.llm.corpus import key_order, keyed_rows, row_key
 from marketscreen.operators.components import connected_components
 from marketscreen.operators.joins import salted_join
-from marketscreen.workspace import materialize
+from marketscreen.workspace import keep_only_result, materialize
 
 # Shingles that one generated row hashes, to share one update of the aggregation buffer.
 _SHINGLES_PER_ROW = 16
@@ -65,7 +65,7 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     document: each comes back with the same result. Other columns stay, except that an earlier
     ``removed_lines`` is replaced. An empty table gives no rows.
     """
-    surplus = materialize(surplus_lines(docs, rule))
+    surplus = keep_only_result(lambda: surplus_lines(docs, rule))
     removed = F.coalesce("numbers", F.array())
     text = F.when(F.col("numbers").isNull(), F.col("document.text")).otherwise(
         _without_lines(F.col("document.text"), F.col("numbers"))
@@ -78,7 +78,8 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
 def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """For each row ``key`` that has lines to lose, their ascending ``numbers``."""
     lines = _lines(docs)
-    signed = materialize(band_keys(lines.groupBy("line").agg(F.count("*").alias("copies")), rule))
+    distinct = lines.groupBy("id").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
+    signed = materialize(band_keys(distinct, rule))
     members = materialize(_shared_buckets(signed))
     repeated = signed.where(F.col("copies") > 1).select("id", F.lit(False).alias("compared"))
     involved = repeated.union(members.select("id", F.lit(True))).groupBy("id")
@@ -108,14 +109,15 @@ def band_keys(distinct: DataFrame, rule: LineRule) -> DataFrame:
     """
     run_starts = F.sequence(F.lit(1), "last_start", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
     runs = distinct.select(
-        F.xxhash64("line").alias("id"),
+        "id",
         "copies",
         _code_points(F.col("line")).alias("points"),
         _last_start(F.col("line"), rule).alias("last_start"),
     ).withColumn("start", F.explode(run_starts))
+    starts = (F.col("start") + n * _CHAR_BYTES for n in range(_SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{n}": _shingle_hash(F.least(F.col("start") + n * _CHAR_BYTES, "last_start"), rule)
-        for n in range(_SHINGLES_PER_ROW)
+        f"hash_{n}": _shingle_hash(F.col("points"), F.least(start, "last_start"), rule)
+        for n, start in enumerate(starts)
     }
 
     def min_hash(band: int, row: int) -> Column:
@@ -144,16 +146,24 @@ def _last_start(line: Column, rule: LineRule) -> Column:
     return F.greatest(F.length(line) - rule.shingle_chars, F.lit(0)) * _CHAR_BYTES + 1
 
 
-def _shingle_hash(start: Column, rule: LineRule) -> Column:
-    """Of the shingle that begins at the byte ``start`` of the column ``points``."""
-    return F.xxhash64(F.substring("points", start, rule.shingle_chars * _CHAR_BYTES))
+def _shingle_hash(points: Column, start: Column, rule: LineRule) -> Column:
+    return F.xxhash64(F.substring(points, start, rule.shingle_chars * _CHAR_BYTES))
+
+
+def _shingle_hashes(line: Column, rule: LineRule) -> Column:
+    """The points are bound to a variable, since every read of a binary column would copy them."""
+    starts = F.sequence(F.lit(1), _last_start(line, rule), F.lit(_CHAR_BYTES))
+    return evaluate_once(
+        _code_points(line),
+        lambda points: F.transform(starts, lambda start: _shingle_hash(points, start, rule)),
+    )
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
     """Each line ``id`` of a ``bucket`` with company, the bucket's ``size`` and its ``leader``."""
     members = signed.select("id", "copies", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(members.join(materialize(shared), "bucket"))
+    members = materialize(members.join(materialize(shared).hint("shuffle_hash"), "bucket"))
     leaders = members.groupBy("bucket").agg(F.max(F.struct("copies", "id"))["id"].alias("leader"))
     return members.drop("copies").join(materialize(leaders), "bucket")
 
@@ -185,10 +195,7 @@ def _differences(spokes: DataFrame, texts: DataFrame, rule: LineRule) -> DataFra
     pairs = spokes.join(texts.toDF("leader", "theirs"), "leader")
     pairs = pairs.join(texts.toDF("id", "own"), "id").repartition("id", "leader")
     for side in ("own", "theirs"):
-        starts = F.sequence(F.lit(1), _last_start(F.col(side), rule), F.lit(_CHAR_BYTES))
-        hashes = F.transform(starts, lambda start: _shingle_hash(start, rule))
-        pairs = pairs.withColumn("points", pinned(_code_points(F.col(side))))
-        pairs = pairs.withColumn(side, pinned(hashes))
+        pairs = pairs.withColumn(side, pinned(_shingle_hashes(F.col(side), rule)))
     pairs = pairs.withColumn("added", pinned(F.array_except("own", "theirs")))
     pairs = pairs.withColumn("lost", pinned(F.array_except("theirs", "own")))
     leader_shingles = F.size(F.array_distinct("theirs"))
@@ -224,7 +231,7 @@ def _with_parities(variants: DataFrame) -> DataFrame:
     def parity(word: int) -> Column:
         def flip(bits: Column, edit: Column) -> Column:
             bit = F.call_function("shiftleft", F.lit(1).cast("long"), edit.bitwiseAND(63))
-            is_here = F.shiftrightunsigned(edit, 6) % _PARITY_WORDS == word
+            is_here = edit.bitwiseAND(64 * (_PARITY_WORDS - 1)) == 64 * word
             return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
 
         return F.aggregate("edits", F.lit(0).cast("long"), flip)
