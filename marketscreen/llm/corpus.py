@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# With nullable fields, as Parquet gives it back: a cast in a join would cost another shuffle.
+KEY = "struct<doc_id long, digest long>"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` of a folder."""
@@ -19,7 +22,7 @@ def row_key() -> Column:
     Operators decide on narrow rows that carry this key, and join the texts back by it.
     """
     digest = F.xxhash64("text", F.to_json(F.struct("*").dropFields("text")))
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), digest.alias("digest"))
+    return F.struct("doc_id", digest).cast(KEY)
 
 
 def key_order(key: str = "key") -> Column:

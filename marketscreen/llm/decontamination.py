@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marketscreen.llm.batches import WORD_PATTERN
 from marketscreen.llm.corpus import keyed_rows, text_or_empty
 from marketscreen.llm.postings import build_index, document_lengths, search_phrases
-from marketscreen.workspace import materialize
+from marketscreen.workspace import keep_only_result
 
 
 @dataclass(frozen=True)
@@ -76,6 +76,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows that ``measure_contamination`` finds clean, unchanged and with their repeats."""
-    measured = measure_contamination(build_index(docs), benchmark, rule)
-    dropped = materialize(measured.where("contaminated").select("key").distinct())
+
+    def contaminated() -> DataFrame:
+        measured = measure_contamination(build_index(docs), benchmark, rule)
+        return measured.where("contaminated").select("key").distinct()
+
+    dropped = keep_only_result(contaminated)
     return keyed_rows(docs).join(dropped, "key", "left_anti").select("document.*")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from marketscreen.llm.corpus import distinct_rows, row_key, text_or_empty
 from marketscreen.operators.ranking import running_totals
-from marketscreen.workspace import materialize
+from marketscreen.workspace import keep_only_result, materialize
 
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
@@ -144,7 +144,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     A shard lies in one partition, in the random order of the column ``lot``.
     """
-    draws = materialize(plan_mix(docs, recipe).draws.select("key", "epoch", "shard"))
+    draws = keep_only_result(lambda: plan_mix(docs, recipe).draws.select("key", "epoch", "shard"))
     lot = F.xxhash64("epoch", "key", F.lit(recipe.seed)).alias("lot")
     drawn = distinct_rows(docs).join(draws, "key").select("shard", lot, "epoch", "document")
     return drawn.repartition("shard").sortWithinPartitions("shard", "lot")

@@ -19,19 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.llm.batches import CHUNK_BYTES, spans_of_weight, split_words, text_chunks, utf8
-from marketscreen.llm.corpus import row_key
+from marketscreen.llm.corpus import KEY, row_key
 from marketscreen.workspace import materialize
 
-_KEY = "struct<doc_id long, digest long>"
 # Words are numbered through the segment, whose documents have ``keys`` and ``lengths``.
 # ``positions`` holds those numbers term by term, ``counts`` of each, as little-endian uint32.
 SEGMENT = (
-    f"keys array<{_KEY}>, lengths array<long>,"
+    f"keys array<{KEY}>, lengths array<long>,"
     " terms array<string>, counts array<int>, positions binary"
 )
 # Segments are large rows; small row groups keep the memory of writers and readers low.
 SEGMENT_FILES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
-MATCH = f"key {_KEY}, item_id string, start long, end long, exact boolean"
+MATCH = f"key {KEY}, item_id string, start long, end long, exact boolean"
 
 _CANDIDATES_AT_ONCE = 1 << 20
 # A term's number times this, plus a position, sorts a segment's postings in one array.

@@ -27,7 +27,7 @@ from marketscreen.llm.batches import map_texts
 from marketscreen.llm.corpus import distinct_rows, key_order, row_key
 from marketscreen.operators.components import connected_components
 from marketscreen.operators.joins import salted_join
-from marketscreen.workspace import materialize
+from marketscreen.workspace import keep_only_result, materialize
 
 HASH_SEED = 42
 STEPS = 32
@@ -99,9 +99,9 @@ def drop_near_duplicates(docs: DataFrame, rule: SimHashRule = SimHashRule()) ->
 
     Equal ids are decided by the row's digest, and a repeated row stays once.
     """
-    placed = simhash_components(docs, rule)
-    dropped = placed.where(F.col("key") != F.col("first_key")).select("key")
-    return distinct_rows(docs).join(materialize(dropped), "key", "left_anti").select("document.*")
+    is_later = F.col("key") != F.col("first_key")
+    dropped = keep_only_result(lambda: simhash_components(docs, rule).where(is_later).select("key"))
+    return distinct_rows(docs).join(dropped, "key", "left_anti").select("document.*")
 
 
 def pivot_table(fingerprints: DataFrame) -> DataFrame:
