@@ -18,16 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.columns import evaluate_once, pinned
-from marketscreen.llm.corpus import key_order, keyed_rows, row_key
+from marketscreen.llm.corpus import KEY, keyed_rows, row_key
 from marketscreen.operators.components import connected_components
 from marketscreen.operators.joins import salted_join
 from marketscreen.workspace import keep_only_result, materialize
 
 # Shingles that one generated row hashes, to share one update of the aggregation buffer.
 _SHINGLES_PER_ROW = 16
-_CHAR_BYTES = 4
+_FOLLOWERS_PER_GROUP = 32
 _LINES_PER_TILE = 1024
-_PARITY_WORDS = 8
+_PARITIES = [f"parity_{word}" for word in range(8)]
+_PLACE = ("doc_id", "digest", "number")
 
 
 @dataclass(frozen=True)
@@ -65,58 +66,59 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     document: each comes back with the same result. Other columns stay, except that an earlier
     ``removed_lines`` is replaced. An empty table gives no rows.
     """
-    surplus = keep_only_result(lambda: surplus_lines(docs, rule))
-    removed = F.coalesce("numbers", F.array())
-    text = F.when(F.col("numbers").isNull(), F.col("document.text")).otherwise(
-        _without_lines(F.col("document.text"), F.col("numbers"))
+    firsts = keep_only_result(lambda: first_lines(docs, rule))
+    split = keyed_rows(docs).join(firsts.hint("shuffle_hash"), "key", "left").select(
+        "document", "numbers", pinned(F.split("document.text", "\n")).alias("lines")
     )
-    cleaned = F.col("document").withField("text", text).withField("removed_lines", removed)
-    joined = keyed_rows(docs).join(surplus, "key", "left")
-    return joined.select(cleaned.alias("document")).select("document.*")
-
-
-def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """For each row ``key`` that has lines to lose, their ascending ``numbers``."""
-    lines = _lines(docs)
-    distinct = lines.groupBy("id").agg(F.min("line").alias("line"), F.count("*").alias("copies"))
-    signed = materialize(band_keys(distinct, rule))
+    filled = F.transform("lines", lambda line, number: F.when(_is_filled(line), number))
+    surplus = F.array_except(F.array_compact(filled), F.coalesce("numbers", F.array()))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("document.text"))
+    cleaned = F.col("document").withField("text", text).withField("removed_lines", F.col("removed"))
+    judged = split.withColumn("removed", F.coalesce(surplus, F.array()))
+    return judged.select(cleaned.alias("document")).select("document.*")
+
+
+def first_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
+    """For each row ``key``, the ``numbers`` of the lines that come first in their component."""
+    keyed = docs.select(row_key().alias("key"), "text")
+    signed = materialize(band_keys(_distinct_lines(keyed), rule))
     members = materialize(_shared_buckets(signed))
-    repeated = signed.where(F.col("copies") > 1).select("id", F.lit(False).alias("compared"))
-    involved = repeated.union(members.select("id", F.lit(True))).groupBy("id")
-    involved = involved.agg(F.bool_or("compared").alias("compared"))
-    occurrences = materialize(
-        salted_join(lines, involved, ["id"], spread_by="key").select(
-            "id", "key", "number", F.when(F.col("compared"), F.col("line")).alias("line")
-        )
-    )
-    texts = materialize(occurrences.select("id", "line").dropna().distinct())
-    placed = _with_component(occurrences.drop("line"), _components(members, texts, rule), "key")
-    placed = placed.withColumn("place", F.struct(key_order(), "number"))
-    firsts = placed.groupBy("component").agg(F.min("place").alias("first"))
+    places = signed.select("id", *_PLACE)
+    compared = materialize(places.join(members, "id", "left_semi"))
+    roots = _components(members, _texts(compared, keyed), rule)
+
+    placed = _with_component(compared, roots, "id")
+    winners = placed.groupBy("component").agg(_earliest("id")["id"].alias("id"))
+    losers = placed.select("id").join(winners, "id", "left_anti")
     return (
-        salted_join(placed, firsts, ["component"], spread_by="key")
-        .where(F.col("place") != F.col("first"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set("number")).alias("numbers"))
+        places.join(losers, "id", "left_anti")
+        .repartition("doc_id", "digest")
+        .groupBy("doc_id", "digest")
+        .agg(F.collect_list("number").alias("numbers"))
+        .select(_row_of_place(), "numbers")
     )
 
 
 def band_keys(distinct: DataFrame, rule: LineRule) -> DataFrame:
-    """The ``id``, ``copies`` and one of ``buckets`` per band for each distinct ``line``.
+    """Replace each ``line`` by its ``buckets``, one per band. The other columns must identify it.
 
     A shingle is hashed once. Each row of a band ranks the shingles by other bits of that hash, and
-    each band flips other bits first, so every ranking is uniformly random.
+    each band flips other bits first, so every ranking is uniformly random. Here, though not in the
+    verification, a character beyond 16 bits counts as two.
     """
-    run_starts = F.sequence(F.lit(1), "last_start", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))
-    runs = distinct.select(
-        "id",
-        "copies",
-        _code_points(F.col("line")).alias("points"),
-        _last_start(F.col("line"), rule).alias("last_start"),
-    ).withColumn("start", F.explode(run_starts))
-    starts = (F.col("start") + n * _CHAR_BYTES for n in range(_SHINGLES_PER_ROW))
+    carried = distinct.drop("line").columns
+    shingle_bytes = 2 * rule.shingle_chars
+    units = F.encode(F.make_valid_utf8("line"), "UTF-16LE")
+    runs = (
+        distinct.select(*carried, units.alias("units"))
+        .withColumn("last", F.greatest(F.length("units") - shingle_bytes, F.lit(0)) + 1)
+        .withColumn("run", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * _SHINGLES_PER_ROW))))
+    )
+    starts = (F.least(F.col("run") + 2 * n, "last") for n in range(_SHINGLES_PER_ROW))
     hashes = {
-        f"hash_{n}": _shingle_hash(F.col("points"), F.least(start, "last_start"), rule)
+        f"hash_{n}": F.xxhash64(F.substring("units", start, shingle_bytes))
         for n, start in enumerate(starts)
     }
 
@@ -128,35 +130,61 @@ def band_keys(distinct: DataFrame, rule: LineRule) -> DataFrame:
         F.xxhash64(F.lit(band), *(min_hash(band, row) for row in range(rule.band_rows)))
         for band in range(rule.bands)
     ]
-    return runs.withColumns(hashes).groupBy("id", "copies").agg(F.array(*buckets).alias("buckets"))
+    return runs.withColumns(hashes).groupBy(*carried).agg(F.array(*buckets).alias("buckets"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    keyed = docs.select(row_key().alias("key"), "text")
-    lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return lines.where(F.btrim("line", F.lit(" \t\r")) != "").withColumn("id", F.xxhash64("line"))
+def _is_filled(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
 
 
-def _code_points(line: Column) -> Column:
-    """Four bytes per character, so that a shingle is found without a scan from the line's start."""
-    return F.encode(F.make_valid_utf8(line), "UTF-32")
+def _earliest(payload: str) -> Column:
+    """Aggregate to the first of some occurrences: a struct of its place and its ``payload``."""
+    return F.min(F.struct(F.col("doc_id").isNull(), *_PLACE, payload))
 
 
-def _last_start(line: Column, rule: LineRule) -> Column:
-    return F.greatest(F.length(line) - rule.shingle_chars, F.lit(0)) * _CHAR_BYTES + 1
+def _row_of_place() -> Column:
+    return F.struct("doc_id", "digest").cast(KEY).alias("key")
 
 
-def _shingle_hash(points: Column, start: Column, rule: LineRule) -> Column:
-    return F.xxhash64(F.substring(points, start, rule.shingle_chars * _CHAR_BYTES))
+def _distinct_lines(keyed: DataFrame) -> DataFrame:
+    """Each ``line`` with its hash ``id``, its number of ``copies`` and the place of the first."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    return (
+        keyed.select("key.*", "text")
+        .select("doc_id", "digest", numbered)
+        .where(_is_filled(F.col("line")))
+        .withColumn("id", F.xxhash64("line"))
+        .groupBy("id")
+        .agg(F.count("*").alias("copies"), _earliest("line").alias("first"))
+        .select("id", "copies", *(f"first.{name}" for name in (*_PLACE, "line")))
+    )
 
 
-def _shingle_hashes(line: Column, rule: LineRule) -> Column:
-    """The points are bound to a variable, since every read of a binary column would copy them."""
-    starts = F.sequence(F.lit(1), _last_start(line, rule), F.lit(_CHAR_BYTES))
-    return evaluate_once(
-        _code_points(line),
-        lambda points: F.transform(starts, lambda start: _shingle_hash(points, start, rule)),
+def _texts(lines: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``line``, cut from the document of its first occurrence."""
+    wanted = lines.groupBy(_row_of_place()).agg(
+        F.collect_list(F.struct("id", "number")).alias("wanted")
     )
+    holders = keyed.join(wanted.hint("shuffle_hash"), "key")
+    split = holders.select("wanted", F.split("text", "\n").alias("lines"))
+    cut = split.select("lines", F.inline("wanted")).select("id", F.get("lines", "number"))
+    return materialize(cut.toDF("id", "line").distinct())
+
+
+def _shingle_hashes(line: str, rule: LineRule) -> Column:
+    """With four bytes per character, a shingle is found without a scan from the line's start.
+
+    The bytes are bound to a variable, since every read of a binary column would copy them.
+    """
+    last = F.greatest(F.length(line) - rule.shingle_chars, F.lit(0)) * 4 + 1
+
+    def hashes(points: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(1), last, F.lit(4)),
+            lambda start: F.xxhash64(F.substring(points, start, 4 * rule.shingle_chars)),
+        )
+
+    return evaluate_once(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes)
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -170,12 +198,12 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 def _components(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
     """Union-find over the verified links: first those to leaders, then those that they miss."""
-    spokes = members.where(F.col("id") != F.col("leader")).select("id", "leader").distinct()
-    spokes = materialize(_differences(spokes, texts, rule))
+    spokes = materialize(_differences(members, texts, rule))
     is_close = _reaches(F.col("shingles") + F.col("leader_shingles"), F.size("edits"), rule)
     roots = connected_components(_edges(spokes.where(is_close), "id", "leader"))
     divided = _divided_buckets(_with_component(members, roots, "bucket"))
-    variants = materialize(_with_parities(divided.join(spokes, ["id", "leader"])))
+    spoke = ["id", "leader"]
+    variants = materialize(divided.join(spokes, spoke).join(_parities(spokes), spoke))
     merged = connected_components(_missed_links(variants, rule))
     renamed = _with_component(roots.select("node", F.col("parent").alias("id")), merged, "node")
     return merged.unionByName(renamed.select("node", F.col("component").alias("parent")))
@@ -190,15 +218,29 @@ def _reaches(both_sizes: Column, unshared: Column, rule: LineRule) -> Column:
     return (both_sizes - unshared) / (both_sizes + unshared) >= rule.similarity
 
 
-def _differences(spokes: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """How many shingles a line and its leader have, and the ``edits`` that only one of them has."""
-    pairs = spokes.join(texts.toDF("leader", "theirs"), "leader")
-    pairs = pairs.join(texts.toDF("id", "own"), "id").repartition("id", "leader")
-    for side in ("own", "theirs"):
-        pairs = pairs.withColumn(side, pinned(_shingle_hashes(F.col(side), rule)))
+def _differences(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """How many shingles a line and its leader have, and the ``edits`` that only one of them has.
+
+    A leader is shingled once for each small group of its followers.
+    """
+    groups = (
+        members.where(F.col("id") != F.col("leader"))
+        .groupBy("id", "leader")
+        .agg(F.pmod("id", F.ceil(F.max("size") / _FOLLOWERS_PER_GROUP)).alias("group"))
+        .join(texts.toDF("id", "own"), "id")
+        .groupBy("leader", "group")
+        .agg(F.collect_list(F.struct("id", "own")).alias("followers"))
+        .join(texts.toDF("leader", "theirs"), "leader")
+        .repartition("leader", "group")
+    )
+    pairs = (
+        groups.withColumn("theirs", pinned(F.array_distinct(_shingle_hashes("theirs", rule))))
+        .select("leader", "theirs", F.inline("followers"))
+        .withColumn("own", pinned(_shingle_hashes("own", rule)))
+    )
     pairs = pairs.withColumn("added", pinned(F.array_except("own", "theirs")))
     pairs = pairs.withColumn("lost", pinned(F.array_except("theirs", "own")))
-    leader_shingles = F.size(F.array_distinct("theirs"))
+    leader_shingles = F.size("theirs")
     return pairs.select(
         "id",
         "leader",
@@ -215,7 +257,7 @@ def _with_component(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFr
 
 
 def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The followers in buckets where they form several components, the ``largest`` of them named."""
+    """The followers in buckets where they form several components, and the ``largest`` one."""
     followers = members.where(F.col("id") != F.col("leader"))
     parts = followers.groupBy("bucket", "component").count().groupBy("bucket")
     largest = parts.agg(
@@ -225,18 +267,16 @@ def _divided_buckets(members: DataFrame) -> DataFrame:
     return followers.join(materialize(largest.where(F.col("parts") > 1)), "bucket")
 
 
-def _with_parities(variants: DataFrame) -> DataFrame:
+def _parities(spokes: DataFrame) -> DataFrame:
     """Fold the edits into bits. Two lines differ in no more of those than they do in shingles."""
-
-    def parity(word: int) -> Column:
-        def flip(bits: Column, edit: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), edit.bitwiseAND(63))
-            is_here = edit.bitwiseAND(64 * (_PARITY_WORDS - 1)) == 64 * word
-            return F.when(is_here, bits.bitwiseXOR(bit)).otherwise(bits)
-
-        return F.aggregate("edits", F.lit(0).cast("long"), flip)
-
-    return variants.withColumn("parities", F.array(*map(parity, range(_PARITY_WORDS))))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("edit").bitwiseAND(63))
+    word = F.shiftrightunsigned("edit", 6) % len(_PARITIES)
+    folded = (
+        F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
+        for place, name in enumerate(_PARITIES)
+    )
+    edits = spokes.select("id", "leader", F.explode_outer("edits").alias("edit"))
+    return edits.groupBy("id", "leader").agg(*folded)
 
 
 def _missed_links(variants: DataFrame, rule: LineRule) -> DataFrame:
@@ -247,13 +287,14 @@ def _missed_links(variants: DataFrame, rule: LineRule) -> DataFrame:
     """
     both_sizes = F.col("visitor.shingles") + F.col("host.shingles")
     at_least = sum(
-        F.bit_count(F.col("visitor.parities")[word].bitwiseXOR(F.col("host.parities")[word]))
-        for word in range(_PARITY_WORDS)
+        F.bit_count(F.col(f"visitor.{word}").bitwiseXOR(F.col(f"host.{word}")))
+        for word in _PARITIES
     )
+    may_link = at_least < both_sizes * ((1 - rule.similarity) / (1 + rule.similarity)) + 1
     shared_edits = F.size(F.array_intersect("visitor.edits", "host.edits"))
     exactly = F.size("visitor.edits") + F.size("host.edits") - 2 * shared_edits
     apart = F.col("visitor.component") != F.col("host.component")
-    linked = F.when(apart & _reaches(both_sizes, at_least, rule), _reaches(both_sizes, exactly, rule))
+    linked = F.when(apart & may_link, _reaches(both_sizes, exactly, rule))
 
     inside = variants.where(F.col("component") == F.col("largest"))
     outside = variants.where(F.col("component") != F.col("largest"))
@@ -273,11 +314,3 @@ def _join_tiles(visitors: DataFrame, hosts: DataFrame, condition: Column, how: s
     hosts = hosts.withColumn("tile", F.pmod("id", tiles))
     meet = [F.col(f"visitor.{name}") == F.col(f"host.{name}") for name in ("bucket", "tile")]
     return visitors.alias("visitor").join(hosts.alias("host"), [*meet, condition], how)
-
-
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-
-    return evaluate_once(F.split(text, "\n"), rest)

@@ -47,16 +47,32 @@ def test_a_line_goes_at_the_threshold_and_stays_below_it(spark):
     assert rows == [(0, f"{line}\n\nok\n", [3]), (1, f"ok!\n \n{line[21:]}", [0, 2])]
 
 
-def test_families_of_variants_give_the_components_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE", 8)
-    draw = random.Random(2)
+def families(draw):
+    """Deliberately corrupted copies of copies, of which many link only through one another."""
     lines = [prose(seed, 25) + " größe😀" for seed in range(4)]
-    # Deliberately corrupted copies of copies, of which many link only through one another.
     for _ in range(400):
         letters = list(draw.choice(lines))
         for _ in range(draw.randint(1, 3)):
             letters[draw.randrange(5, len(letters), 12)] = draw.choice("XYé")
         lines.append("".join(letters))
+    return lines
+
+
+@pytest.mark.parametrize("tile", [8, 1024])
+def test_one_crowded_bucket_gives_the_components_of_all_its_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE", tile)
+    lines = dict(enumerate(dict.fromkeys(families(random.Random(5)))))
+    texts = numbered(spark, lines.values()).selectExpr("doc_id AS id", "text AS line")
+    members = texts.selectExpr("id", "0L AS bucket", "0L AS leader", f"{len(lines)}L AS size")
+    found = line_dedup._components(members, texts, LineRule())
+    expected = least_linked(lines, lambda a, b: jaccard(lines[a], lines[b]) >= 0.8)
+    assert dict(found.collect()) == {node: root for node, root in expected.items() if node != root}
+
+
+def test_families_of_variants_give_the_components_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_TILE", 8)
+    draw = random.Random(2)
+    lines = families(draw)
     texts = ["\n".join(draw.sample(lines, 5)) for _ in range(80)]
 
     expected = plain_dedup(texts)
