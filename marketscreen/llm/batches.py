@@ -40,13 +40,15 @@ def text_chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     return spans_of_weight(pc.binary_length(texts).to_numpy() + 1, limit)
 
 
-def map_chunks(text: Column | str, work: Callable[[pa.Array], Sequence], returns: str) -> Column:
+def map_chunks(
+    text: Column | str, work: Callable[[pa.Array], Sequence], returns: str, limit: int = CHUNK_BYTES
+) -> Column:
     """A column of type ``returns``, from ``work`` that gives one value per UTF-8 text."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.array(work(texts[chunk]), arrow_type) for chunk in text_chunks(texts)]
+        parts = [pa.array(work(texts[chunk]), arrow_type) for chunk in text_chunks(texts, limit)]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return over_texts(utf8(text))

@@ -1,34 +1,44 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus.
 
-Equal lines are merged first. Each distinct line gets a MinHash signature of its character
-shingles, and lines that agree in a band of it share a bucket. Lines of a bucket are linked if the
-exact Jaccard similarity of their shingles reaches the threshold. Of each connected component, only
-the first occurrence stays. Everything is a built-in Spark expression.
+Each line gets a MinHash signature of its character shingles, and distinct lines that agree in a
+band of it share a bucket. Lines of a bucket are linked if the exact Jaccard similarity of their
+shingles reaches the threshold. Of each connected component, only the first occurrence stays.
 
 A bucket is never expanded into all its pairs. Its lines are compared with its most copied line,
-which connects a family of variants in linear work. Only what is then still apart from the
-bucket's largest component is compared with the bucket's other lines, so the components are those
-that all pairs would give.
+the leader, which connects a family of variants in linear work. Only lines far from the leader go
+on to the bucket's other lines, tile by tile, so the components are those that all pairs would give.
+
+Shingles are hashed and compared in NumPy, at a fraction of the cost of built-in expressions.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched, groupby
 from math import ceil, log
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from marketscreen.functions.columns import evaluate_once, pinned
-from marketscreen.llm.corpus import KEY, keyed_rows, row_key
+from marketscreen.llm.batches import map_chunks, text_chunks, utf8
+from marketscreen.llm.corpus import key_order, keyed_rows, row_key
 from marketscreen.operators.components import connected_components
 from marketscreen.operators.joins import salted_join
 from marketscreen.workspace import keep_only_result, materialize
 
-# Shingles that one generated row hashes, to share one update of the aggregation buffer.
-_SHINGLES_PER_ROW = 16
-_FOLLOWERS_PER_GROUP = 32
+# 2^64 over the golden ratio, made odd: a multiplier that spreads bits well.
+_SPREAD = 0x9E3779B97F4A7C15
+_CACHED_BYTES = 1 << 18
 _LINES_PER_TILE = 1024
-_PARITIES = [f"parity_{word}" for word in range(8)]
-_PLACE = ("doc_id", "digest", "number")
+_PARITY_BITS = 1024
+_SIGNED_LINES = "array<struct<number int, id long, buckets array<long>>>"
+_DIFFERENCE = "id long, leader long, is_close boolean, shingles int, edits binary"
 
 
 @dataclass(frozen=True)
@@ -66,125 +76,82 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     document: each comes back with the same result. Other columns stay, except that an earlier
     ``removed_lines`` is replaced. An empty table gives no rows.
     """
-    firsts = keep_only_result(lambda: first_lines(docs, rule))
-    split = keyed_rows(docs).join(firsts.hint("shuffle_hash"), "key", "left").select(
-        "document", "numbers", pinned(F.split("document.text", "\n")).alias("lines")
-    )
-    filled = F.transform("lines", lambda line, number: F.when(_is_filled(line), number))
-    surplus = F.array_except(F.array_compact(filled), F.coalesce("numbers", F.array()))
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
-    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
-    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("document.text"))
-    cleaned = F.col("document").withField("text", text).withField("removed_lines", F.col("removed"))
-    judged = split.withColumn("removed", F.coalesce(surplus, F.array()))
-    return judged.select(cleaned.alias("document")).select("document.*")
-
-
-def first_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """For each row ``key``, the ``numbers`` of the lines that come first in their component."""
-    keyed = docs.select(row_key().alias("key"), "text")
-    signed = materialize(band_keys(_distinct_lines(keyed), rule))
-    members = materialize(_shared_buckets(signed))
-    places = signed.select("id", *_PLACE)
-    compared = materialize(places.join(members, "id", "left_semi"))
-    roots = _components(members, _texts(compared, keyed), rule)
-
-    placed = _with_component(compared, roots, "id")
-    winners = placed.groupBy("component").agg(_earliest("id")["id"].alias("id"))
-    losers = placed.select("id").join(winners, "id", "left_anti")
-    return (
-        places.join(losers, "id", "left_anti")
-        .repartition("doc_id", "digest")
-        .groupBy("doc_id", "digest")
-        .agg(F.collect_list("number").alias("numbers"))
-        .select(_row_of_place(), "numbers")
+    surplus = keep_only_result(lambda: surplus_lines(docs, rule))
+    removed = F.coalesce("numbers", F.array())
+    text = F.when(F.col("numbers").isNull(), F.col("document.text")).otherwise(
+        _without_lines(F.col("document.text"), F.col("numbers"))
     )
+    cleaned = F.col("document").withField("text", text).withField("removed_lines", removed)
+    joined = keyed_rows(docs).join(surplus, "key", "left")
+    return joined.select(cleaned.alias("document")).select("document.*")
 
 
-def band_keys(distinct: DataFrame, rule: LineRule) -> DataFrame:
-    """Replace each ``line`` by its ``buckets``, one per band. The other columns must identify it.
-
-    A shingle is hashed once. Each row of a band ranks the shingles by other bits of that hash, and
-    each band flips other bits first, so every ranking is uniformly random. Here, though not in the
-    verification, a character beyond 16 bits counts as two.
-    """
-    carried = distinct.drop("line").columns
-    shingle_bytes = 2 * rule.shingle_chars
-    units = F.encode(F.make_valid_utf8("line"), "UTF-16LE")
-    runs = (
-        distinct.select(*carried, units.alias("units"))
-        .withColumn("last", F.greatest(F.length("units") - shingle_bytes, F.lit(0)) + 1)
-        .withColumn("run", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * _SHINGLES_PER_ROW))))
+def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
+    """For each row ``key`` that has lines to lose, their ascending ``numbers``."""
+    keyed = docs.select(row_key().alias("key"), "text")
+    place = F.struct(key_order().alias("row"), "number").alias("place")
+    lines = keyed.select("key", F.inline(signed_lines("text", rule)))
+    lines = materialize(lines.select("id", place, "buckets"))
+    distinct = materialize(
+        lines.groupBy("id").agg(
+            F.count("*").alias("copies"),
+            F.min("place").alias("first"),
+            F.first("buckets").alias("buckets"),
+        )
     )
-    starts = (F.least(F.col("run") + 2 * n, "last") for n in range(_SHINGLES_PER_ROW))
-    hashes = {
-        f"hash_{n}": F.xxhash64(F.substring("units", start, shingle_bytes))
-        for n, start in enumerate(starts)
-    }
-
-    def min_hash(band: int, row: int) -> Column:
-        shift, flips = 48 * row // rule.band_rows, (band << 64) // rule.bands - (1 << 63)
-        return F.min(F.least(*(F.shiftleft(name, shift).bitwiseXOR(flips) for name in hashes)))
-
-    buckets = [
-        F.xxhash64(F.lit(band), *(min_hash(band, row) for row in range(rule.band_rows)))
-        for band in range(rule.bands)
-    ]
-    return runs.withColumns(hashes).groupBy(*carried).agg(F.array(*buckets).alias("buckets"))
-
-
-def _is_filled(line: Column) -> Column:
-    return F.ltrim(line, F.lit(" \t\r")) != ""
-
+    members = materialize(_shared_buckets(distinct))
+    compared = materialize(distinct.select("id", "first").join(members, "id", "left_semi"))
+    roots = connected_components(_links(members, _texts(compared, keyed), rule))
 
-def _earliest(payload: str) -> Column:
-    """Aggregate to the first of some occurrences: a struct of its place and its ``payload``."""
-    return F.min(F.struct(F.col("doc_id").isNull(), *_PLACE, payload))
-
-
-def _row_of_place() -> Column:
-    return F.struct("doc_id", "digest").cast(KEY).alias("key")
-
-
-def _distinct_lines(keyed: DataFrame) -> DataFrame:
-    """Each ``line`` with its hash ``id``, its number of ``copies`` and the place of the first."""
-    numbered = F.posexplode(F.split("text", "\n")).alias("number", "line")
+    repeated = distinct.where(F.col("copies") > 1).select("id", "first")
+    firsts = _component_firsts(compared, roots).union(repeated).groupBy("id")
     return (
-        keyed.select("key.*", "text")
-        .select("doc_id", "digest", numbered)
-        .where(_is_filled(F.col("line")))
-        .withColumn("id", F.xxhash64("line"))
-        .groupBy("id")
-        .agg(F.count("*").alias("copies"), _earliest("line").alias("first"))
-        .select("id", "copies", *(f"first.{name}" for name in (*_PLACE, "line")))
+        salted_join(lines, firsts.agg(F.min("first").alias("first")), ["id"], spread_by="place")
+        .where(F.col("place") != F.col("first"))
+        .groupBy("place.row.key")
+        .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
     )
 
 
-def _texts(lines: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Each ``id`` with its ``line``, cut from the document of its first occurrence."""
-    wanted = lines.groupBy(_row_of_place()).agg(
-        F.collect_list(F.struct("id", "number")).alias("wanted")
-    )
-    holders = keyed.join(wanted.hint("shuffle_hash"), "key")
-    split = holders.select("wanted", F.split("text", "\n").alias("lines"))
-    cut = split.select("lines", F.inline("wanted")).select("id", F.get("lines", "number"))
-    return materialize(cut.toDF("id", "line").distinct())
+def signed_lines(text: Column | str, rule: LineRule = LineRule()) -> Column:
+    """A text's lines that are not blank: ``number``, hash ``id``, and ``buckets``, one per band."""
+    return map_chunks(text, partial(_sign, rule=rule), _SIGNED_LINES, _CACHED_BYTES)
 
 
-def _shingle_hashes(line: str, rule: LineRule) -> Column:
-    """With four bytes per character, a shingle is found without a scan from the line's start.
+def _sign(texts: pa.Array, rule: LineRule) -> pa.Array:
+    split = pc.split_pattern(texts, "\n")
+    text_starts = split.offsets.to_numpy()
+    filled = np.flatnonzero(pc.match_substring_regex(split.values, r"[^ \t\r]"))
+    lines = split.values.take(filled)
+    ids = np.fromiter(map(xxh64_intdigest, lines.to_pylist()), np.uint64).view(np.int64)
+    numbers = filled - text_starts[split.value_parent_indices().to_numpy()[filled]]
+    fields = [numbers, ids, _band_keys(lines, rule)]
+    signed = pa.StructArray.from_arrays(fields, ["number", "id", "buckets"])
+    return pa.ListArray.from_arrays(np.searchsorted(filled, text_starts), signed)
 
-    The bytes are bound to a variable, since every read of a binary column would copy them.
-    """
-    last = F.greatest(F.length(line) - rule.shingle_chars, F.lit(0)) * 4 + 1
 
-    def hashes(points: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), last, F.lit(4)),
-            lambda start: F.xxhash64(F.substring(points, start, 4 * rule.shingle_chars)),
-        )
+def _shingles(lines: pa.Array, width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all lines' shingles in one array, and where each line's start and end."""
+    padded = [line.decode().ljust(width, "\n") for line in lines.to_pylist()]
+    points = np.frombuffer("".join([*padded, "\n" * width]).encode("utf-32-le"), np.uint32)
+    hashes = np.zeros(len(points) - width + 1, f"uint{bits}")
+    for skip in range(width):
+        hashes += points[skip : skip + len(hashes)]
+        hashes *= _SPREAD % 2**bits
+    hashes ^= hashes >> bits // 2
+    ends = np.cumsum([0, *map(len, padded)])
+    return hashes, np.column_stack([ends[:-1], ends[1:] - width + 1])
+
 
-    return evaluate_once(F.encode(F.make_valid_utf8(line), "UTF-32"), hashes)
+def _band_keys(lines: pa.Array, rule: LineRule) -> pa.Array:
+    hashes, bounds = _shingles(lines, rule.shingle_chars, bits=32)
+    factors = np.random.default_rng(0).integers(2**32, size=(rule.bands, rule.band_rows)) | 1
+    keys = np.tile(np.arange(rule.bands, dtype=np.uint64), (len(lines), 1))
+    permuted = np.empty_like(hashes)
+    for (band, _), factor in np.ndenumerate(factors):
+        least = np.minimum.reduceat(np.multiply(hashes, int(factor), out=permuted), bounds.ravel())
+        keys[:, band] = keys[:, band] * _SPREAD + least[::2]
+    return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), rule.bands)
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -196,121 +163,133 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
     return members.drop("copies").join(materialize(leaders), "bucket")
 
 
-def _components(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Union-find over the verified links: first those to leaders, then those that they miss."""
-    spokes = materialize(_differences(members, texts, rule))
-    is_close = _reaches(F.col("shingles") + F.col("leader_shingles"), F.size("edits"), rule)
-    roots = connected_components(_edges(spokes.where(is_close), "id", "leader"))
-    divided = _divided_buckets(_with_component(members, roots, "bucket"))
-    spoke = ["id", "leader"]
-    variants = materialize(divided.join(spokes, spoke).join(_parities(spokes), spoke))
-    merged = connected_components(_missed_links(variants, rule))
-    renamed = _with_component(roots.select("node", F.col("parent").alias("id")), merged, "node")
-    return merged.unionByName(renamed.select("node", F.col("component").alias("parent")))
+def _texts(lines: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Each ``id`` with its ``line``, cut from the document of its first occurrence."""
+    wanted = lines.groupBy("first.row.key").agg(
+        F.collect_list(F.struct("id", "first.number")).alias("wanted")
+    )
+    holders = keyed.join(wanted.hint("shuffle_hash"), "key")
+    split = holders.withColumn("lines", pinned(F.split("text", "\n")))
+    cut = split.select("lines", F.inline("wanted")).select("id", utf8(F.get("lines", "number")))
+    return materialize(cut.toDF("id", "line").distinct())
+
 
+def _component_firsts(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each ``id`` with the ``first`` occurrence of any line of its component."""
+    joined = lines.join(roots, F.col("id") == F.col("node"), "left")
+    placed = joined.withColumn("root", F.coalesce("parent", "id"))
+    firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
+    return salted_join(placed.drop("first"), firsts, ["root"], spread_by="id").select("id", "first")
 
-def _edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
+
+def _links(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """Verified links, as few as connect the same lines: first to leaders, then what those miss."""
+    spokes = (
+        members.where(F.col("id") != F.col("leader"))
+        .select("id", "leader")
+        .distinct()
+        .join(texts.toDF("leader", "theirs"), "leader")
+        .join(texts.toDF("id", "own"), "id")
+        .repartition("id", "leader")
+        .mapInArrow(partial(_differences, rule=rule), _DIFFERENCE)
+        .transform(materialize)
+    )
+    followers = members.where(F.col("size") > 2).join(spokes, ["id", "leader"])
+    missed = _tiles(followers).mapInArrow(partial(_link_tiles, rule=rule), "one long, other long")
+    links = missed.union(spokes.where("is_close").select("id", "leader"))
+    return links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "parent")
 
 
-def _reaches(both_sizes: Column, unshared: Column, rule: LineRule) -> Column:
+def _reaches(both_sizes: np.ndarray | int, unshared: np.ndarray | int, rule: LineRule):
     """Whether two sets are similar enough, if ``unshared`` elements are in only one of them."""
     return (both_sizes - unshared) / (both_sizes + unshared) >= rule.similarity
 
 
-def _differences(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """How many shingles a line and its leader have, and the ``edits`` that only one of them has.
-
-    A leader is shingled once for each small group of its followers.
-    """
-    groups = (
-        members.where(F.col("id") != F.col("leader"))
-        .groupBy("id", "leader")
-        .agg(F.pmod("id", F.ceil(F.max("size") / _FOLLOWERS_PER_GROUP)).alias("group"))
-        .join(texts.toDF("id", "own"), "id")
-        .groupBy("leader", "group")
-        .agg(F.collect_list(F.struct("id", "own")).alias("followers"))
-        .join(texts.toDF("leader", "theirs"), "leader")
-        .repartition("leader", "group")
-    )
-    pairs = (
-        groups.withColumn("theirs", pinned(F.array_distinct(_shingle_hashes("theirs", rule))))
-        .select("leader", "theirs", F.inline("followers"))
-        .withColumn("own", pinned(_shingle_hashes("own", rule)))
-    )
-    pairs = pairs.withColumn("added", pinned(F.array_except("own", "theirs")))
-    pairs = pairs.withColumn("lost", pinned(F.array_except("theirs", "own")))
-    leader_shingles = F.size("theirs")
-    return pairs.select(
-        "id",
-        "leader",
-        (leader_shingles + F.size("added") - F.size("lost")).alias("shingles"),
-        leader_shingles.alias("leader_shingles"),
-        F.concat("added", "lost").alias("edits"),
-    )
+def _shingle_sets(lines: pa.Array, width: int) -> Iterator[np.ndarray]:
+    for chunk in text_chunks(lines, _CACHED_BYTES):
+        hashes, bounds = _shingles(lines[chunk], width, bits=64)
+        for start, end in bounds.tolist():
+            ordered = np.sort(hashes[start:end])
+            yield np.append(ordered[0], ordered[1:][ordered[1:] != ordered[:-1]])
 
 
-def _with_component(rows: DataFrame, roots: DataFrame, spread_by: str) -> DataFrame:
-    roots = roots.select(F.col("node").alias("id"), F.col("parent").alias("component"))
-    joined = salted_join(rows, roots, ["id"], "left", spread_by=spread_by)
-    return materialize(joined.withColumn("component", F.coalesce("component", "id")))
+def _differences(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
+    """A line's ``edits`` are the shingles that either it or its leader has, but not both."""
+    for batch in batches:
+        compared = []
+        sides = (_shingle_sets(batch[side], rule.shingle_chars) for side in ("own", "theirs"))
+        for own, theirs in zip(*sides):
+            edits = np.setxor1d(own, theirs, assume_unique=True)
+            is_close = _reaches(len(own) + len(theirs), len(edits), rule)
+            compared.append((is_close, len(own), edits.tobytes()))
+        columns = map(pa.array, zip(*compared), [pa.bool_(), pa.int32(), pa.binary()])
+        names = ["id", "leader", "is_close", "shingles", "edits"]
+        yield pa.record_batch([batch["id"], batch["leader"], *columns], names)
 
 
-def _divided_buckets(members: DataFrame) -> DataFrame:
-    """The followers in buckets where they form several components, and the ``largest`` one."""
-    followers = members.where(F.col("id") != F.col("leader"))
-    parts = followers.groupBy("bucket", "component").count().groupBy("bucket")
-    largest = parts.agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.count("*").alias("parts"),
+def _tiles(followers: DataFrame) -> DataFrame:
+    """Deal a bucket's lines into tiles, each followed by all its far lines as visitors."""
+    divided = materialize(followers.where(~F.col("is_close")).select("bucket").distinct())
+    tiles = F.ceil(F.col("size") / _LINES_PER_TILE)
+    visits = F.sequence(F.lit(0).cast("long"), F.when(F.col("is_close"), 0).otherwise(tiles))
+    is_visitor = F.col("visit") > 0
+    tile = F.when(is_visitor, F.col("visit")).otherwise(F.pmod("id", tiles) + 1)
+    return (
+        followers.join(divided, "bucket", "left_semi")
+        .withColumn("visit", F.explode(visits))
+        .withColumns({"tile": tile, "is_visitor": is_visitor})
+        .repartition("bucket", "tile")
+        .sortWithinPartitions("bucket", "tile", "is_visitor")
+        .select("bucket", "tile", "is_visitor", "id", "is_close", "shingles", "edits")
     )
-    return followers.join(materialize(largest.where(F.col("parts") > 1)), "bucket")
 
 
-def _parities(spokes: DataFrame) -> DataFrame:
-    """Fold the edits into bits. Two lines differ in no more of those than they do in shingles."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("edit").bitwiseAND(63))
-    word = F.shiftrightunsigned("edit", 6) % len(_PARITIES)
-    folded = (
-        F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
-        for place, name in enumerate(_PARITIES)
-    )
-    edits = spokes.select("id", "leader", F.explode_outer("edits").alias("edit"))
-    return edits.groupBy("id", "leader").agg(*folded)
+def _link_tiles(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    tiles = groupby(rows, itemgetter("bucket", "tile"))
+    links = (link for _, lines in tiles for link in _link_tile(lines, rule))
+    for some in batched(links, 10_000):
+        yield pa.record_batch(list(np.array(some).T), ["one", "other"])
 
 
-def _missed_links(variants: DataFrame, rule: LineRule) -> DataFrame:
-    """Edges between the components of a bucket that any two of its lines link.
+def _parities(edits: np.ndarray) -> np.ndarray:
+    """Edits folded into bits. Two lines differ in no more of those than they do in shingles."""
+    counts = np.bincount((edits % _PARITY_BITS).astype(int), minlength=_PARITY_BITS)
+    return np.packbits((counts & 1).astype(bool)).view(np.uint64)
 
-    Two lines of one leader differ exactly where their edits do. A line's search in the largest
-    component ends at its first link; only lines with none go on to the smaller components.
-    """
-    both_sizes = F.col("visitor.shingles") + F.col("host.shingles")
-    at_least = sum(
-        F.bit_count(F.col(f"visitor.{word}").bitwiseXOR(F.col(f"host.{word}")))
-        for word in _PARITIES
-    )
-    may_link = at_least < both_sizes * ((1 - rule.similarity) / (1 + rule.similarity)) + 1
-    shared_edits = F.size(F.array_intersect("visitor.edits", "host.edits"))
-    exactly = F.size("visitor.edits") + F.size("host.edits") - 2 * shared_edits
-    apart = F.col("visitor.component") != F.col("host.component")
-    linked = F.when(apart & may_link, _reaches(both_sizes, exactly, rule))
-
-    inside = variants.where(F.col("component") == F.col("largest"))
-    outside = variants.where(F.col("component") != F.col("largest"))
-    joining = _join_tiles(outside, inside, linked, "left_semi")
-    joining = materialize(joining.select("component", "largest").distinct())
-    remaining = outside.join(joining, ["component", "largest"], "left_anti")
-    among_themselves = _join_tiles(remaining, outside, linked, "inner")
-    return _edges(joining, "component", "largest").union(
-        _edges(among_themselves, "visitor.component", "host.component")
-    )
 
+def _link_tile(lines: Iterable[dict], rule: LineRule) -> Iterator[tuple[int, int]]:
+    """Link each visitor once to every component of the tile's own lines that it is close to.
 
-def _join_tiles(visitors: DataFrame, hosts: DataFrame, condition: Column, how: str) -> DataFrame:
-    """Join lines of one bucket. A large bucket's hosts are dealt into tiles of bounded size."""
-    tiles = F.ceil(F.col("size") / _LINES_PER_TILE)
-    visitors = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-    hosts = hosts.withColumn("tile", F.pmod("id", tiles))
-    meet = [F.col(f"visitor.{name}") == F.col(f"host.{name}") for name in ("bucket", "tile")]
-    return visitors.alias("visitor").join(hosts.alias("host"), [*meet, condition], how)
+    Two lines of one leader differ exactly where their edits do.
+    """
+    roles = groupby(lines, itemgetter("is_visitor"))
+    only_visitors, residents = next(roles)
+    if only_visitors:
+        return
+    hosts = list(residents)
+    ids, sizes, is_close = (np.array([h[n] for h in hosts]) for n in ("id", "shingles", "is_close"))
+    edits = [np.frombuffer(host["edits"], np.uint64) for host in hosts]
+    parities = np.stack(list(map(_parities, edits)))
+    components = np.where(is_close, -1, np.arange(len(hosts)))
+
+    for visitor in next(roles)[1]:
+        own, both_sizes = np.frombuffer(visitor["edits"], np.uint64), sizes + visitor["shingles"]
+        at_least = np.bitwise_count(parities ^ _parities(own)).sum(axis=1, dtype=int)
+        joined = set(components[ids == visitor["id"]])
+        for host in np.flatnonzero(_reaches(both_sizes, at_least, rule)):
+            if components[host] not in joined:
+                unshared = len(np.setxor1d(own, edits[host], assume_unique=True))
+                if _reaches(both_sizes[host], unshared, rule):
+                    joined.add(components[host])
+                    yield visitor["id"], ids[host]
+        if len(joined) > 1:
+            components[np.isin(components, list(joined))] = min(joined)
+
+
+def _without_lines(text: Column, numbers: Column) -> Column:
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
+
+    return evaluate_once(F.split(text, "\n"), rest)

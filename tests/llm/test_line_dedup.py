@@ -2,11 +2,11 @@ import random
 from collections import Counter
 from functools import cache
 
-import pyarrow as pa
 import pytest
 
 from marketscreen.llm import line_dedup, queries
-from marketscreen.llm.line_dedup import LineRule, band_keys, dedup_lines
+from marketscreen.llm.line_dedup import LineRule, dedup_lines, signed_lines
+from marketscreen.operators.components import connected_components
 from tests.llm.corpora import ODD_ROWS, corpus, least_linked, numbered, prose
 
 
@@ -62,9 +62,9 @@ def families(draw):
 def test_one_crowded_bucket_gives_the_components_of_all_its_pairs(spark, monkeypatch, tile):
     monkeypatch.setattr(line_dedup, "_LINES_PER_TILE", tile)
     lines = dict(enumerate(dict.fromkeys(families(random.Random(5)))))
-    texts = numbered(spark, lines.values()).selectExpr("doc_id AS id", "text AS line")
+    texts = numbered(spark, lines.values()).selectExpr("doc_id AS id", "binary(text) AS line")
     members = texts.selectExpr("id", "0L AS bucket", "0L AS leader", f"{len(lines)}L AS size")
-    found = line_dedup._components(members, texts, LineRule())
+    found = connected_components(line_dedup._links(members, texts, LineRule()))
     expected = least_linked(lines, lambda a, b: jaccard(lines[a], lines[b]) >= 0.8)
     assert dict(found.collect()) == {node: root for node, root in expected.items() if node != root}
 
@@ -83,10 +83,9 @@ def test_families_of_variants_give_the_components_of_all_pairs(spark, monkeypatc
 
 def test_pairs_at_the_threshold_meet_as_often_as_promised(spark):
     lines = [prose(seed, 20)[:108] for seed in range(1500)]
-    rows = [(variant, pair) for pair, line in enumerate(lines) for variant in (line, line[:88])]
-    distinct = corpus(spark, rows, {"line": pa.string(), "copies": pa.int64()})
-    signed = band_keys(distinct.selectExpr("*", "xxhash64(line) AS id"), LineRule())
-    holders = Counter((row.copies, bucket) for row in signed.collect() for bucket in row.buckets)
+    rows = [(pair, variant) for pair, line in enumerate(lines) for variant in (line, line[:88])]
+    signed = corpus(spark, rows).select("doc_id", signed_lines("text")[0]["buckets"]).collect()
+    holders = Counter((pair, bucket) for pair, buckets in signed for bucket in buckets)
     assert len({pair for (pair, _), count in holders.items() if count == 2}) >= 0.985 * len(lines)
     assert len({bucket for _, bucket in holders}) == len(holders)
 
