@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.columns import pinned
@@ -171,11 +171,14 @@ def _originals(examples: DataFrame) -> DataFrame:
     hashes = F.transform(F.split("text", r"[.!?\n]"), lambda sentence: F.xxhash64(sentence))
     sketch = F.slice(F.sort_array(F.array_distinct(hashes)), 1, _SKETCH_SENTENCES)
     named = examples.withColumn("example", F.xxhash64("label", "text"))
-    copies = (
+    held = (
         named.where(F.col("label") == 1)
         .withColumn("sketch", pinned(sketch))
         .select("example", F.size("sketch").alias("size"), F.explode("sketch").alias("sentence"))
-        .withColumn("first", F.min("example").over(Window.partitionBy("sentence")))
+    )
+    firsts = held.groupBy("sentence").agg(F.min("example").alias("first"))
+    copies = (
+        held.join(F.broadcast(firsts), "sentence")
         .groupBy("example", "first", "size")
         .count()
         .where((F.col("first") != F.col("example")) & (2 * F.col("count") > F.col("size")))
