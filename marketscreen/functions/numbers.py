@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from marketscreen.functions.columns import any_of, as_column
 
 SUBTOTAL = "struct<exact: decimal(38,12), rest: double>"
-_NUMBER = r"^[\x00-\x20]*[+-]?([0-9.]+)"
+_NUMBER = r"^[\x00-\x20]*[+-]?([0-9.]+)(?:[eE][+-]?[0-9]+)?[\x00-\x20]*\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -33,11 +33,11 @@ def parse_integer(text: Column) -> Column:
     """The 64-bit integer that ``text`` spells, also as ``12.0`` or ``1.2e1``, or null."""
     # A cast to decimal would round, and stall or fail on a huge exponent. Instead, the double tells
     # how many zeros follow the significant digits.
-    number = parse_number(text)
-    digits = F.btrim(F.replace(F.regexp_extract(text, _NUMBER, 1), F.lit(".")), F.lit("0"))
+    number, mantissa = text.try_cast("double"), F.regexp_extract(text, _NUMBER, 1)
+    digits = F.btrim(F.replace(mantissa, F.lit(".")), F.lit("0"))
     zeros = F.rint(F.log10(F.try_divide(F.abs(number), digits.try_cast("double"))))
     sign = F.when(number < 0, "-").otherwise("")
-    written_out = F.when(number.isNotNull() & (digits == ""), "0").when(
+    written_out = F.when(number.isNotNull() & mantissa.rlike("^[0.]+$"), "0").when(
         zeros.between(0, 18), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.try_cast("int")))
     )
     return F.coalesce(text.try_cast("bigint"), written_out.try_cast("bigint"))
