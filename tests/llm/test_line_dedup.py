@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from functools import cache
+from string import ascii_letters
 
 import pytest
 
@@ -90,6 +91,17 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised(spark):
     assert len({bucket for _, bucket in holders}) == len(holders)
 
 
+@pytest.mark.parametrize("count", [5, 20])
+def test_lines_of_few_shingles_meet_as_often(spark, count):
+    draw = random.Random(count)
+    lines = ["".join(draw.choices(ascii_letters, k=count + 8)) for _ in range(3000)]
+    rows = [(pair, line[:end]) for pair, line in enumerate(lines) for end in (None, -count // 5)]
+    assert jaccard(rows[0][1], rows[1][1]) == 0.8
+    signed = corpus(spark, rows).select("doc_id", signed_lines("text")[0]["buckets"]).collect()
+    holders = Counter((pair, bucket) for pair, buckets in signed for bucket in buckets)
+    assert len({pair for (pair, _), held in holders.items() if held == 2}) >= 0.985 * len(lines)
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, small_data, sample_docs):
     texts = [row.text for row in sorted(sample_docs)]
     assert cleaned(queries.deduplicated_lines(spark, small_data)) == plain_dedup(texts) != texts
