@@ -46,7 +46,10 @@ DETECTORS = (
 # Fragments that people write in place of a real value.
 PLACEHOLDERS = ("changeme", "dummy", "example", "password", "redacted", "sample", "xxxx", "your")
 
-_CANDIDATES = "array<struct<kind string, start int, end int, hash binary, looks_live boolean>>"
+_CANDIDATES = (
+    "array<struct<kind string, start int, end int, match_start int, match_end int, "
+    "hash binary, looks_live boolean>>"
+)
 
 
 @dataclass(frozen=True)
@@ -72,9 +75,11 @@ def scan_secrets(
 ) -> DataFrame:
     """One row per occurrence of a candidate, with its corpus-wide counts and its ``verdict``.
 
-    ``start`` and ``end`` are code points, the end exclusive. ``verdict`` is the first that applies
-    of ``example`` (widely copied), ``placeholder`` (does not look live), ``shared`` (several
-    owners) and ``live``. A repository is told by its name and its owner together.
+    ``start`` and ``end`` enclose the value, and ``match_start`` and ``match_end`` all that the
+    detector matched, such as the name that the value is assigned to. They are code points, the ends
+    exclusive. ``verdict`` is the first that applies of ``example`` (widely copied), ``placeholder``
+    (does not look live), ``shared`` (several owners) and ``live``. A repository is told by its name
+    and its owner together.
 
     Null and empty texts give no rows, as does an empty table; long texts are scanned in full. A
     null owner or repository counts as one more value, and a null ``doc_id`` is passed on. A
@@ -124,7 +129,8 @@ def _candidates(text: str, rule: OwnershipRule) -> list[tuple]:
             value = match[match.lastindex]
             if re.match(accepts, value):
                 digest = sha256(value.encode()).digest()
-                found.append((kind, *match.span(match.lastindex), digest, _looks_live(value, rule)))
+                spans = *match.span(match.lastindex), *match.span()
+                found.append((kind, *spans, digest, _looks_live(value, rule)))
     return found
 
 

@@ -24,7 +24,7 @@ def plain_spans(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     found = [
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, least) in enumerate(kinds)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -74,6 +74,21 @@ def test_the_query_lists_the_spans_of_a_plain_search(spark, sample_docs, tmp_pat
     assert [row.spans for row in rows[3:5]] == [f"live:4:{4 + len(OPAQUE)}", ""]
 
 
+def test_an_assignment_spans_its_name_and_a_live_value_only_itself(spark, tmp_path):
+    docs = corpus(spark, [(1, f"😀 token = '{HEX}'", "one")])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_findings(spark, str(tmp_path)).collect()
+    assert row.spans == "assign:2:35,hex:11:35,live:11:35"
+    assert row.base_sha256 == sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
+def test_texts_that_share_an_id_keep_their_own_findings(spark, tmp_path):
+    rows = [(1, ACCESS), (1, HEX), (1, HEX), (None, "token=abcdef"), (None, None)]
+    corpus(spark, [(*row, "one") for row in rows]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = Counter(row[:4] for row in queries.secret_findings(spark, str(tmp_path)).collect())
+    assert found == {(1, 0, 1, 0): 1, (1, 0, 0, 1): 2, (None, 1, 0, 0): 1, (None, 0, 0, 0): 1}
+
+
 def test_odd_rows_are_scanned_to_their_end(odd_docs):
     assert scan_secrets(odd_docs, "doc_id", "source").collect() == []
     leaky = odd_docs.withColumn("text", F.concat("text", F.lit(f" {HEX}")))
