@@ -4,10 +4,13 @@ Correlations are computed as a blocked matrix product. Symbols are hashed into t
 times into stripes. A task takes a pair of tiles and adds up their products stripe by stripe. No row
 is ever made for a pair of candles or of symbols, and no matrix is shuffled: only enough links to
 hold each group together leave a task.
+
+A task holds one stripe and one set of sums, whatever the number of symbols and open times.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from operator import attrgetter
 
@@ -22,6 +25,9 @@ from marketscreen.workspace import materialize
 
 # A variance this small beside the mean square is what rounding leaves of constant returns.
 _CONSTANT = 1e-12
+# Arrow fills a batch by its number of rows, so only short rows keep a batch small.
+_POINTS_PER_ROW = 64
+_TIMES_PER_PRODUCT = 256
 
 
 def comoving_groups(
@@ -61,10 +67,15 @@ def comoving_groups(
 
 
 def _tile_pairs(returns: DataFrame, tiles: int, stripes: int) -> DataFrame:
-    """Pack each symbol's returns by stripe, and send them to every pair that its tile is in."""
+    """Pack each symbol's returns by stripe, and send them to every pair that its tile is in.
+
+    They are shuffled and sorted in long rows, which are then cut into short ones.
+    """
+    starts = F.sequence(F.lit(1), F.size("value"), F.lit(_POINTS_PER_ROW))
+    pieces = {name: F.slice(name, "start", _POINTS_PER_ROW) for name in ("open_time", "value")}
     return (
         returns.groupBy("symbol", F.pmod(F.xxhash64("open_time"), F.lit(stripes)).alias("stripe"))
-        .agg(F.collect_list(F.struct("open_time", "value")).alias("points"))
+        .agg(F.sort_array(F.collect_list(F.struct("open_time", "value"))).alias("points"))
         .withColumn("tile", F.pmod(F.xxhash64("symbol"), F.lit(tiles)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .select(
@@ -77,35 +88,55 @@ def _tile_pairs(returns: DataFrame, tiles: int, stripes: int) -> DataFrame:
             "points.value",
         )
         .repartition("left_tile", "right_tile")
-        .sortWithinPartitions("left_tile", "right_tile", "stripe")
+        .sortWithinPartitions("left_tile", "right_tile", "stripe", "symbol")
+        .withColumn("start", F.explode(starts))
+        .withColumns(pieces)
+        .drop("start")
     )
 
 
 def _spanning_links(packed: DataFrame, min_correlation: float, min_shared: int) -> DataFrame:
     """Add up each tile pair's stripes, and link each symbol to the least that it reaches there."""
 
-    def multiply(pair: tuple[int, int], rows: pd.DataFrame) -> tuple[np.ndarray, ...]:
-        """Both tiles' symbols, and the matrices of n, x, y, xx, yy and xy over shared times."""
-        times, column = np.unique(np.concatenate(rows["open_time"].tolist()), return_inverse=True)
-        row = np.repeat(np.arange(len(rows)), rows["open_time"].map(len))
-        values, present = np.zeros((2, len(rows), len(times)))
-        values[row, column], present[row, column] = np.concatenate(rows["value"].tolist()), 1
-
-        left, right = (rows["tile"].to_numpy() == tile for tile in pair)
-        x, has_x, y, has_y = values[left], present[left], values[right].T, present[right].T
-        sums = [has_x @ has_y, x @ has_y, has_x @ y, x**2 @ has_y, has_x @ y**2, x @ y]
-        names = rows["symbol"].to_numpy()
-        return names[left], names[right], np.array(sums)
-
-    def add_up(pair: tuple[int, int], series: Iterable[tuple]) -> tuple[list, list, np.ndarray]:
+    def unpack(stripe: Iterable[tuple]) -> list[tuple]:
+        """Each symbol with its tile, its ascending open times and their returns."""
+        whole = []
+        for owner, pieces in groupby(stripe, attrgetter("symbol", "tile")):
+            times, values = zip(*map(attrgetter("open_time", "value"), pieces))
+            whole.append((*owner, np.concatenate(times), np.concatenate(values)))
+        return whole
+
+    def lay_out(series: list[tuple], places: dict, times: np.ndarray) -> np.ndarray:
+        """The returns at ``times`` of the symbols in ``places``, and where they have any."""
+        values, present = block = np.zeros((2, len(places), len(times)))
+        for symbol, _, own, returns in series:
+            if symbol in places:
+                part = slice(own.searchsorted(times[0]), own.searchsorted(times[-1], "right"))
+                cells = places[symbol], times.searchsorted(own[part])
+                values[cells], present[cells] = returns[part], 1
+        return block
+
+    def multiply(series: list[tuple], left: dict, right: dict, total: np.ndarray) -> None:
+        """Add n, x, y, xx, yy and xy over shared times to ``total``, a few times at once."""
+        times = reduce(np.union1d, (own for _, _, own, _ in series))
+        for some in np.array_split(times, math.ceil(len(times) / _TIMES_PER_PRODUCT)):
+            (x, has_x), (y, has_y) = lay_out(series, left, some), lay_out(series, right, some)
+            factors = (has_x, has_y), (x, has_y), (has_x, y), (x**2, has_y), (has_x, y**2), (x, y)
+            for sums, (one, other) in zip(total, factors):
+                sums += one @ other.T
+
+    def add_up(pair: tuple[int, int], pieces: Iterable[tuple]) -> tuple[list, list, np.ndarray]:
         left, right, total = {}, {}, np.zeros((6, 0, 0))
-        for _, stripe in groupby(series, attrgetter("stripe")):
-            left_names, right_names, sums = multiply(pair, pd.DataFrame(list(stripe)))
-            rows = [left.setdefault(symbol, len(left)) for symbol in left_names]
-            columns = [right.setdefault(symbol, len(right)) for symbol in right_names]
+        for _, stripe in groupby(pieces, attrgetter("stripe")):
+            series = unpack(stripe)
+            for places, wanted in zip((left, right), pair):
+                for symbol, tile, _, _ in series:
+                    if tile == wanted:
+                        places.setdefault(symbol, len(places))
             grown = (0, 0), (0, len(left) - total.shape[1]), (0, len(right) - total.shape[2])
             total = np.pad(total, grown)
-            total[np.ix_(range(6), rows, columns)] += sums
+            multiply(series, left, right, total)
+            series.clear()
         return list(left), list(right), total
 
     def link(left: list[str], right: list[str], sums: np.ndarray) -> pd.DataFrame:
@@ -126,8 +157,8 @@ def _spanning_links(packed: DataFrame, min_correlation: float, min_shared: int)
         return pd.DataFrame({"node": names[follows], "parent": names[least[follows]]})
 
     def link_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        series = (row for batch in batches for row in batch.itertuples(index=False))
-        for pair, own in groupby(series, attrgetter("left_tile", "right_tile")):
+        pieces = (row for batch in batches for row in batch.itertuples(index=False))
+        for pair, own in groupby(pieces, attrgetter("left_tile", "right_tile")):
             yield link(*add_up(pair, own))
 
     return packed.mapInPandas(link_pairs, "node string, parent string")

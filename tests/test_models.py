@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketscreen.models import anomalies, calibration, daily_cycle, forecast
 from marketscreen.operators.candles import distinct_candles, without_negative_volume
-from marketscreen.operators.comovement import comoving_groups
+from marketscreen.operators.comovement import _tile_pairs, comoving_groups
 from marketscreen.plans.defaults import TRAINING_END
 from marketscreen.sources.feeds import CANDLES
 from tests.builders import START, candle, candles, opens, series
@@ -156,3 +156,22 @@ def test_groups_follow_chains_across_tiles_and_stripes(spark):
     found = comoving_groups(candles(spark, rows), tile_size=4, stripe_size=100)
     chained = [(f"C{place}", "C0", 9) for place in range(9)]
     assert rows_of(found) == sorted(chained + [(name, name, 1) for name in list(returns)[9:]])
+
+
+def test_a_long_history_reaches_python_whole_and_in_short_rows(spark):
+    returns = spark.range(4000).selectExpr("'A' AS symbol", "id AS open_time", "1d AS value")
+    pieces = [row.open_time for row in _tile_pairs(returns, 1, 1).collect()]
+    assert max(map(len, pieces)) <= 64
+    assert [time for piece in pieces for time in piece] == list(range(4000))
+
+
+def test_shared_times_are_counted_once_along_a_history_with_gaps(spark):
+    moves = np.exp(np.random.default_rng(9).normal(0, 0.01, 1000))
+    slots = {"ALL": range(1000), "ENOUGH": range(0, 1000, 20), "ONE_SHORT": range(29, 1000, 20)}
+    rows = [
+        candle(symbol, slot, 1, open=1.0, close=moves[slot])
+        for symbol, own in slots.items()
+        for slot in own
+    ]
+    found = rows_of(comoving_groups(candles(spark, rows)))
+    assert found == [("ALL", "ALL", 2), ("ENOUGH", "ALL", 2), ("ONE_SHORT", "ONE_SHORT", 1)]
