@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, floor_to
 from marketscreen.functions.intervals import bucket, coarser_codes, spans_days
+from marketscreen.operators.partitions import spread
 from marketscreen.operators.trades import notional, timed_price, trade_time
-from marketscreen.schemas import BAR_COLUMNS
+from marketscreen.schemas import BAR_COLUMNS, PRICES
+from marketscreen.workspace import materialize
 
 
 def _decimal_bars(trades: DataFrame, code: str) -> DataFrame:
@@ -79,10 +81,14 @@ def _stepping_stone(code: str) -> str | None:
 
 
 def _roll_up(bars: DataFrame, codes: Sequence[str], count: str) -> DataFrame:
-    """Shuffle once by symbol and day, which holds every bucket of up to a day whole."""
+    """Shuffle once by symbol and day, which holds every bucket of up to a day whole.
+
+    The bars are stored and counted first, so a longer history gets more tasks, not larger ones.
+    """
     if not codes:
         raise ValueError("name at least one interval")
-    days = bars.withColumn("day", floor_to("open_time", DAY)).repartition("symbol", "day")
+    bars = materialize(bars.select("symbol", "open_time", *PRICES, "volume", count))
+    days = spread(bars.withColumn("day", floor_to("open_time", DAY)), bars.count(), "symbol", "day")
 
     def merge(finer: DataFrame, wanted: Sequence[str]) -> DataFrame:
         within = [] if any(map(spans_days, wanted)) else ["day"]
