@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketscreen.functions.clock import DAY, floor_to
@@ -14,7 +14,7 @@ from marketscreen.schemas import BAR_COLUMNS, PRICES
 from marketscreen.workspace import materialize
 
 
-def _decimal_bars(trades: DataFrame, code: str) -> DataFrame:
+def _decimal_bars(trades: DataFrame, code: str, *extras: Column) -> DataFrame:
     span = bucket(trade_time(), code)
     return trades.groupBy(
         "symbol", span["open_time"].alias("open_time"), span["close_time"].alias("close_time")
@@ -25,13 +25,27 @@ def _decimal_bars(trades: DataFrame, code: str) -> DataFrame:
         F.max(timed_price())["price"].alias("close"),
         F.sum(notional()).alias("volume"),
         F.count("*").alias("trade_count"),
+        *extras,
     )
 
 
+def _as_candles(bars: DataFrame) -> DataFrame:
+    bars = bars.withColumn("volume", F.col("volume").cast("double"))
+    return bars.select(*BAR_COLUMNS, "trade_count")
+
+
 def trade_candles(trades: DataFrame, code: str = "3m") -> DataFrame:
     """Candles of one interval from distinct trades, with their trade_count."""
-    bars = _decimal_bars(trades, code).withColumn("volume", F.col("volume").cast("double"))
-    return bars.select(*BAR_COLUMNS, "trade_count")
+    return _as_candles(_decimal_bars(trades, code))
+
+
+def touched_candles(new: DataFrame, earlier: DataFrame, code: str = "3m") -> DataFrame:
+    """The ``trade_candles`` of ``new`` and ``earlier`` trades together that have a new one."""
+    trades = new.withColumn("is_new", F.lit(True)).unionByName(
+        earlier.withColumn("is_new", F.lit(False))
+    )
+    bars = _decimal_bars(trades, code, F.bool_or("is_new").alias("is_touched"))
+    return _as_candles(bars.where("is_touched"))
 
 
 def build_candles(trades: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from marketscreen import schemas
 
 # A backlog is worked off in batches of about this size.
 BATCH_BYTES = 1 << 30
+# One task reads a whole row group, so small ones let a batch be dealt evenly.
+ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Feed:
 
 def land(rows: DataFrame, inbox: str) -> None:
     """Add rows to a landing folder, unchanged."""
-    rows.write.mode("append").parquet(inbox)
+    rows.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(inbox)
 
 
 CATALOG_RESPONSES = Feed("catalog_responses", schemas.CATALOG_RESPONSES)

@@ -37,9 +37,13 @@ class Store:
         self.root = root.rstrip("/")
 
         def table(
-            name: str, schema: str, key: Sequence[str] = (), by_day: ByDay | None = None
+            name: str,
+            schema: str,
+            key: Sequence[str] = (),
+            by_day: ByDay | None = None,
+            together: Sequence[str] = (),
         ) -> Table:
-            return Table(spark, f"{self.root}/{name}", schema, key, by_day)
+            return Table(spark, f"{self.root}/{name}", schema, key, by_day, together=together)
 
         def ledger(name: str, *layout: object) -> Ledger:
             return Ledger(spark, f"{self.root}/{name}", *layout)
@@ -102,7 +106,9 @@ class Store:
             ByDay("silence_date", "last_seen_at"),
         )
 
-        self.timely_trades = table("timely_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN)
+        self.timely_trades = table(
+            "timely_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN, together=["symbol"]
+        )
         self.late_trades = table("late_trades", _SLOTTED_TRADES, ["trade_id"], _BY_OPEN)
         self.trade_candles = ledger(
             "trade_candles", f"{BAR}, trade_count bigint", CANDLE_KEY, _BY_OPEN

@@ -97,6 +97,9 @@ class Table:
     A write with a recent ``label`` is not repeated, which makes a retried micro-batch harmless.
     Every write returns the rows that it stored, or had stored under that label. In a table with
     both ``key`` and ``by_day``, the key must determine the time.
+
+    Within a day, rows that agree in the columns ``together`` tend to share a file, so that an
+    aggregation by those columns merges them before its shuffle.
     """
 
     spark: SparkSession
@@ -105,6 +108,7 @@ class Table:
     key: Sequence[str] = ()
     by_day: ByDay | None = None
     format: str = "parquet"
+    together: Sequence[str] = ()
 
     def read(self, *, since: int | None = None, before: str | None = None) -> DataFrame:
         """The table's rows: only from the time ``since`` on, or as they were ``before`` a label."""
@@ -284,15 +288,16 @@ class Table:
         if self.by_day is not None:
             date, time = self.by_day
             # Rebalancing puts quiet stretches into one file and splits a busy one over many tasks.
+            dealt_by = self.together or self.key or rows.columns
             lots = {
                 "_stretch": floor_to(time, _STRETCH),
-                "_bucket": F.pmod(F.hash(*self.key or rows.columns), F.lit(_BUCKETS)),
+                "_bucket": F.pmod(F.hash(*dealt_by), F.lit(_BUCKETS)),
             }
             writer = (
                 rows.withColumns({date: utc_date(time)} | lots)
                 .hint("rebalance", *lots)
                 .drop(*lots)
-                .sortWithinPartitions(date, time)
+                .sortWithinPartitions(date, time, *self.together)
                 .write.partitionBy(date)
             )
         writer.save(path, self.format)

@@ -12,13 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketscreen.functions.clock import CANDLE_LENGTH, MINUTE, SETTLING_DELAY, floor_to
 from marketscreen.jobs.ingest import merge_new_candles
-from marketscreen.operators.bars import as_parts, merge_parts, trade_candles
+from marketscreen.operators.bars import as_parts, merge_parts, touched_candles
 from marketscreen.operators.candles import first_arrivals, last_close, usable_candles
-from marketscreen.operators.joins import salted_join
 from marketscreen.operators.ranking import overall
 from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import trade_time, usable_trades
-from marketscreen.schemas import CANDLE_KEY
 from marketscreen.sources.store import Store
 from marketscreen.streaming.runner import start
 
@@ -106,8 +104,7 @@ def stream_trade_candles(
         arrived = usable_trades(batch).distinct().withColumn("open_time", slot)
         store.late_trades.insert_missing(arrived.where(is_late), label)
         new = store.timely_trades.insert_missing(arrived.where(~is_late), label)
-        nearby, touched = store.timely_trades.around(new), new.select(*CANDLE_KEY).distinct()
-        timely = salted_join(nearby, touched, CANDLE_KEY, "left_semi", spread_by="trade_id")
-        store.trade_candles.put(trade_candles(timely), label)
+        earlier = store.timely_trades.around(new, before=label)
+        store.trade_candles.put(touched_candles(new, earlier), label)
 
     return start(trades, handle, store.checkpoint("trade_candles"), every)

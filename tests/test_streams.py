@@ -8,6 +8,7 @@ import pytest
 
 from marketscreen.functions.clock import DAY, HOUR
 from marketscreen.sources import feeds
+from marketscreen.sources.ledger import Ledger
 from marketscreen.streaming import candles as tables
 from marketscreen.streaming import reports
 from marketscreen.streaming.service import START_NOTICE, Notifier
@@ -118,6 +119,25 @@ def test_trade_candles_do_not_depend_on_the_order_of_files(spark, store, deliver
     assert store.late_trades.read().isEmpty()
 
 
+def test_only_touched_candles_are_rebuilt_and_in_one_shuffle(
+    spark, store, deliver, monkeypatch, capsys
+):
+    put = Ledger.put
+
+    def explained(ledger, rows, label):
+        rows.explain()
+        return put(ledger, rows, label)
+
+    monkeypatch.setattr(Ledger, "put", explained)
+    for batch in ([(1, "A"), (2, "B")], [(3, "A"), (2, "B")]):
+        rows = [(*trade, START * 1000, Decimal(2), 1, START * 1000) for trade in batch]
+        deliver(frame(spark, rows, feeds.TRADES.schema), tables.stream_trade_candles, store)
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "Join" not in plan
+    written = store.trade_candles.table_of("main").read()
+    assert rows_of(written, "symbol", "trade_count") == [("A", 1), ("A", 2), ("B", 1)]
+
+
 def test_a_restart_empties_the_table_and_keeps_the_outbox(spark, store, chat, deliver):
     notifier = Notifier(store.candle_log, store, chat)
     first, second = ({"started_at": opens(slot) + 60_000} for slot in (2, 5))
