@@ -9,11 +9,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import DAY, HOUR, HOURLY_TICKS, Time, lookback_expiry, utc_date
+from marketscreen.functions.clock import (
+    DAY,
+    HOUR,
+    HOURLY_TICKS,
+    Time,
+    floor_to,
+    lookback_expiry,
+    utc_date,
+)
 from marketscreen.functions.columns import as_column
 from marketscreen.functions.numbers import subtotal, total, total_of_subtotals
 from marketscreen.operators.candles import closed_by, closes_within, newest_candle, trailing_filter
 from marketscreen.operators.joins import salted_join
+from marketscreen.operators.partitions import spread
 from marketscreen.operators.ranking import overall, running_totals, top_n
 from marketscreen.operators.timeline import merge_runs
 from marketscreen.workspace import materialize
@@ -86,14 +95,25 @@ def board_shares(
 def rank_boards(
     shares: DataFrame, since: Time, until: Time, n: int = BOARD_SIZE, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """The hourly boards from ``since`` through ``until``, out of ``board_shares``."""
-    first = F.greatest("first_board", HOURLY_TICKS.at_or_after(since))
-    last = F.least("last_board", as_column(until))
+    """The hourly boards from ``since`` through ``until``, out of stored ``board_shares``.
+
+    The shares are read twice: to count their copies, and to spread them by symbol and day over as
+    many tasks as those need. Only there are they copied to their boards, so no copy is shuffled.
+    """
+    first, last, day = F.col("first_board"), F.col("last_board"), F.col("day")
+    clipped = {
+        "first_board": F.greatest(first, HOURLY_TICKS.at_or_after(since)),
+        "last_board": F.least(last, as_column(until)),
+    }
+    due = shares.withColumns(clipped).where(first <= last)
+    copies = due.agg(F.sum(F.floor((last - first) / HOUR) + 1)).first()[0] or 0
+    daily = due.withColumn("day", F.explode(F.sequence(floor_to(first, DAY), last, F.lit(DAY))))
+    opening = F.greatest(first, HOURLY_TICKS.at_or_after(day))
+    closing = F.least(last, day + (DAY - 1))
     totals = (
-        shares.withColumns({"first_board": first, "last_board": last})
-        .where(F.col("first_board") <= F.col("last_board"))
-        .withColumn("as_of", F.explode(F.sequence("first_board", "last_board", F.lit(HOUR))))
-        .groupBy(*keys, "as_of", "symbol")
+        spread(daily.where(opening <= closing), copies, *keys, "symbol", "day")
+        .withColumn("as_of", F.explode(F.sequence(opening, closing, F.lit(HOUR))))
+        .groupBy(*keys, "as_of", "symbol", "day")
         .agg(
             total_of_subtotals("volume").alias("sum_volume"),
             F.max("newest")["close"].alias("close"),

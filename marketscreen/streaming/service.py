@@ -164,7 +164,7 @@ class Notifier:
         spikes = spikes_at_ticks(candles, marks, earliest, rule)
         recent = trailing_filter(candles, earliest, DAY)
         shares = board_shares(recent, known_at="fetched_at", keys=["started_at", "since", "until"])
-        boards = rank_boards(shares, "since", "until", keys=["started_at"])
+        boards = rank_boards(materialize(shares), "since", "until", keys=["started_at"])
         return (
             reports.spike_reports(spikes, due(rule.ticks), rule, venue)
             .unionByName(reports.leaderboard_reports(boards, due(HOURLY_TICKS), venue=venue))

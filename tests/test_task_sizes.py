@@ -1,9 +1,13 @@
 """A longer history gets more tasks, not larger ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from marketscreen.operators import bars, partitions
+from marketscreen.functions.clock import DAY
+from marketscreen.operators import bars, leaderboard, partitions
+from tests.builders import START, candle, candles
 
 
 @pytest.fixture(autouse=True)
@@ -23,3 +27,15 @@ def test_a_task_rolls_up_a_bounded_number_of_minutes(spark, minutes):
     built = bars.build_candles(trades, ["3m"])
     shares = [n for _, n in built.groupBy(F.spark_partition_id()).sum("trade_count").collect()]
     assert sum(shares) == minutes and max(shares) <= 200
+
+
+@pytest.mark.parametrize("symbols", [50, 200])
+def test_shares_are_spread_before_they_are_copied_to_their_boards(spark, capsys, symbols):
+    rows = [candle(f"S{number}", 100, number) for number in range(symbols)]
+    shares = leaderboard.board_shares(candles(spark, rows))
+    boards = leaderboard.rank_boards(shares, START, START + 2 * DAY, n=1)
+    boards.explain()
+    below_copying = capsys.readouterr().out.split("Generate", 1)[1]
+    tasks = re.search(r"(\d+)\), REPARTITION_BY_NUM", below_copying)
+    assert tasks and int(tasks[1]) >= symbols * 24 / 100
+    assert [row.sum_volume for row in boards.collect()] == [symbols - 1] * 24
