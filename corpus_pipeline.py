@@ -19,11 +19,15 @@ from marketscreen.llm.sharding import assign_shards, write_shards
 from marketscreen.llm.simhash import drop_near_duplicates
 from marketscreen.llm.toxicity import drop_toxic
 from marketscreen.session import build_session
-from marketscreen.workspace import materialize
+from marketscreen.workspace import limit_arrow_batches, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the folder's labels teach to be toxic. Null texts and clean repeats stay."""
+    """Drop what the folder's labels teach to be toxic. Null texts and clean repeats stay.
+
+    Texts are scored only when the result is read, so the limit on batches stays in the session.
+    """
+    limit_arrow_batches(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir), TOXICITY_THRESHOLD)
 
 

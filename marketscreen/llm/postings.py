@@ -28,8 +28,15 @@ SEGMENT = (
     f"keys array<{KEY}>, lengths array<long>,"
     " terms array<string>, counts array<int>, positions binary"
 )
-# Segments are large rows; small row groups keep the memory of writers and readers low.
-SEGMENT_FILES = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "1"}
+# Segments are large rows; small row groups and pages keep the memory of writers and readers low.
+# Dictionaries and statistics would hold further copies of them, and no search uses either.
+SEGMENT_FILES = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size": str(128 << 10),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+}
 MATCH = f"key {KEY}, item_id string, start long, end long, exact boolean"
 
 _CANDIDATES_AT_ONCE = 1 << 20

@@ -13,6 +13,8 @@ from marketscreen.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_SIZE = "2m"
 
 _stored_steps: ContextVar[list[str]] = ContextVar("stored_steps")
 
@@ -40,15 +42,27 @@ def materialize(rows: DataFrame, options: Mapping[str, str] | None = None) -> Da
     This cuts the lineage and gives the planner a measured size, so that it broadcasts the result
     when it is small and shuffles it when it is not. Nothing reads the write's shuffles again, so
     Spark is asked to release them at once.
+
+    Rows reach Python in small batches. Each is held several times outside the heap, by the JVM and
+    by the worker, and neither gives that memory back soon.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
     _stored_steps.get([]).append(path)
-    with _unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+    with (
+        _unless_set(spark, SHUFFLE_CLEANUP_SETTING, "true"),
+        _unless_set(spark, ARROW_BATCH_SETTING, ARROW_BATCH_SIZE),
+    ):
         rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Give the rest of the session the batches of ``materialize``, unless it has its own limit."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE)
+
+
 def keep_only_result(job: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``job`` returns, then remove the steps that it materialized on the way."""
     steps: list[str] = []
