@@ -8,37 +8,31 @@ A bucket is never expanded into all its pairs. Its lines are compared with its m
 the leader, which connects a family of variants in linear work. Only lines far from the leader go
 on to the bucket's other lines, tile by tile, so the components are those that all pairs would give.
 
-Shingles are hashed and compared in NumPy, at a fraction of the cost of built-in expressions.
+Every step is a built-in Spark operation, so the executors run no Python.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby
 from math import ceil, log
-from operator import itemgetter
+from random import Random
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from marketscreen.functions.columns import evaluate_once, pinned
-from marketscreen.llm.batches import map_chunks, text_chunks, utf8
-from marketscreen.llm.corpus import key_order, keyed_rows, row_key
+from marketscreen.llm.corpus import KEY, keyed_rows, row_key, text_or_empty
 from marketscreen.operators.components import connected_components
-from marketscreen.operators.joins import salted_join
 from marketscreen.workspace import keep_only_result, materialize
 
-# 2^64 over the golden ratio, made odd: a multiplier that spreads bits well.
-_SPREAD = 0x9E3779B97F4A7C15
-_CACHED_BYTES = 1 << 18
+# Shingles that share one update of the minima. Twice as many are slower.
+_SHINGLES_PER_ROW = 32
+_LONGEST_SHIFT = 44
+_FOLLOWERS_PER_GROUP = 32
 _LINES_PER_TILE = 1024
-_PARITY_BITS = 1024
-_SIGNED_LINES = "array<struct<number int, id long, buckets array<long>>>"
-_DIFFERENCE = "id long, leader long, is_close boolean, shingles int, edits binary"
+_PARITIES = [f"parity_{word}" for word in range(16)]
+_PLACE = ("doc_id", "digest", "number")
+
+_Ranking = Callable[[Column], Column]
 
 
 @dataclass(frozen=True)
@@ -76,82 +70,149 @@ def dedup_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     document: each comes back with the same result. Other columns stay, except that an earlier
     ``removed_lines`` is replaced. An empty table gives no rows.
     """
-    surplus = keep_only_result(lambda: surplus_lines(docs, rule))
-    removed = F.coalesce("numbers", F.array())
-    text = F.when(F.col("numbers").isNull(), F.col("document.text")).otherwise(
-        _without_lines(F.col("document.text"), F.col("numbers"))
-    )
-    cleaned = F.col("document").withField("text", text).withField("removed_lines", removed)
-    joined = keyed_rows(docs).join(surplus, "key", "left")
-    return joined.select(cleaned.alias("document")).select("document.*")
-
-
-def surplus_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """For each row ``key`` that has lines to lose, their ascending ``numbers``."""
+    firsts = keep_only_result(lambda: first_lines(docs, rule))
+    joined = keyed_rows(docs).join(firsts.hint("shuffle_hash"), "key", "left")
+    split = joined.select("document", "numbers", pinned(_lines("document.text")).alias("lines"))
+    filled = F.transform("lines", lambda line, number: F.when(_is_filled(line), number))
+    surplus = F.array_except(F.array_compact(filled), F.coalesce("numbers", F.array()))
+    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "removed")
+    rest = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
+    text = F.when(F.size("removed") > 0, rest).otherwise(F.col("document.text"))
+    cleaned = F.col("document").withField("text", text).withField("removed_lines", F.col("removed"))
+    judged = split.withColumn("removed", surplus)
+    return judged.select(cleaned.alias("document")).select("document.*")
+
+
+def first_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
+    """For each row ``key``, the ``numbers`` of the lines that come first in their component."""
     keyed = docs.select(row_key().alias("key"), "text")
-    place = F.struct(key_order().alias("row"), "number").alias("place")
-    lines = keyed.select("key", F.inline(signed_lines("text", rule)))
-    lines = materialize(lines.select("id", place, "buckets"))
-    distinct = materialize(
-        lines.groupBy("id").agg(
-            F.count("*").alias("copies"),
-            F.min("place").alias("first"),
-            F.first("buckets").alias("buckets"),
-        )
+    signed = materialize(band_keys(_distinct_lines(keyed), rule))
+    members = materialize(_shared_buckets(signed))
+    compared = materialize(
+        signed.select("id", *_PLACE).join(members.hint("shuffle_hash"), "id", "left_semi")
     )
-    members = materialize(_shared_buckets(distinct))
-    compared = materialize(distinct.select("id", "first").join(members, "id", "left_semi"))
     roots = connected_components(_links(members, _texts(compared, keyed), rule))
 
-    repeated = distinct.where(F.col("copies") > 1).select("id", "first")
-    firsts = _component_firsts(compared, roots).union(repeated).groupBy("id")
+    places = signed.select(*_PLACE).unionByName(_later_variants(compared, roots), True)
+    numbers = F.array_except(F.collect_list("number"), F.collect_list("lost"))
     return (
-        salted_join(lines, firsts.agg(F.min("first").alias("first")), ["id"], spread_by="place")
-        .where(F.col("place") != F.col("first"))
-        .groupBy("place.row.key")
-        .agg(F.sort_array(F.collect_set("place.number")).alias("numbers"))
+        places.repartition("doc_id", "digest")
+        .groupBy("doc_id", "digest")
+        .agg(numbers.alias("numbers"))
+        .select(_row_of_place(), "numbers")
+    )
+
+
+def band_keys(lines: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
+    """Replace each ``line`` by its ``buckets``, one per band. Other columns must identify it."""
+    carried = lines.drop("line").columns
+    runs = (
+        lines.select(*carried, _one_byte_each(F.col("line")).alias("chars"))
+        .withColumn("last", _last_start(F.col("chars"), rule.shingle_chars))
+        .withColumn("run", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW))))
     )
+    hashes = {
+        f"hash_{n}": _shingle(F.col("chars"), F.least(F.col("run") + n, "last"), rule.shingle_chars)
+        for n in range(_SHINGLES_PER_ROW)
+    }
+    shingles = list(map(F.col, hashes))
+    buckets = _buckets(lambda rank: F.min(F.least(*map(rank, shingles))), rule)
+    return runs.withColumns(hashes).groupBy(*carried).agg(buckets.alias("buckets"))
 
 
 def signed_lines(text: Column | str, rule: LineRule = LineRule()) -> Column:
-    """A text's lines that are not blank: ``number``, hash ``id``, and ``buckets``, one per band."""
-    return map_chunks(text, partial(_sign, rule=rule), _SIGNED_LINES, _CACHED_BYTES)
-
-
-def _sign(texts: pa.Array, rule: LineRule) -> pa.Array:
-    split = pc.split_pattern(texts, "\n")
-    text_starts = split.offsets.to_numpy()
-    filled = np.flatnonzero(pc.match_substring_regex(split.values, r"[^ \t\r]"))
-    lines = split.values.take(filled)
-    ids = np.fromiter(map(xxh64_intdigest, lines.to_pylist()), np.uint64).view(np.int64)
-    numbers = filled - text_starts[split.value_parent_indices().to_numpy()[filled]]
-    fields = [numbers, ids, _band_keys(lines, rule)]
-    signed = pa.StructArray.from_arrays(fields, ["number", "id", "buckets"])
-    return pa.ListArray.from_arrays(np.searchsorted(filled, text_starts), signed)
-
-
-def _shingles(lines: pa.Array, width: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all lines' shingles in one array, and where each line's start and end."""
-    padded = [line.decode().ljust(width, "\n") for line in lines.to_pylist()]
-    points = np.frombuffer("".join([*padded, "\n" * width]).encode("utf-32-le"), np.uint32)
-    hashes = np.zeros(len(points) - width + 1, f"uint{bits}")
-    for skip in range(width):
-        hashes += points[skip : skip + len(hashes)]
-        hashes *= _SPREAD % 2**bits
-    hashes ^= hashes >> bits // 2
-    ends = np.cumsum([0, *map(len, padded)])
-    return hashes, np.column_stack([ends[:-1], ends[1:] - width + 1])
-
-
-def _band_keys(lines: pa.Array, rule: LineRule) -> pa.Array:
-    hashes, bounds = _shingles(lines, rule.shingle_chars, bits=32)
-    factors = np.random.default_rng(0).integers(2**32, size=(rule.bands, rule.band_rows)) | 1
-    keys = np.tile(np.arange(rule.bands, dtype=np.uint64), (len(lines), 1))
-    permuted = np.empty_like(hashes)
-    for (band, _), factor in np.ndenumerate(factors):
-        least = np.minimum.reduceat(np.multiply(hashes, int(factor), out=permuted), bounds.ravel())
-        keys[:, band] = keys[:, band] * _SPREAD + least[::2]
-    return pa.FixedSizeListArray.from_arrays(keys.view(np.int64).ravel(), rule.bands)
+    """A text's lines that are not blank: ``number``, hash ``id``, and ``buckets``, one per band.
+
+    The buckets are those of ``band_keys``, which is much faster for a whole corpus.
+    """
+
+    def buckets(hashes: Column) -> Column:
+        return _buckets(lambda rank: F.array_min(F.transform(hashes, rank)), rule)
+
+    def signed(line: Column, number: Column) -> Column:
+        keys = evaluate_once(_shingles(_one_byte_each(line), 1, rule), buckets).alias("buckets")
+        fields = F.struct(number.alias("number"), F.xxhash64(line).alias("id"), keys)
+        return F.when(_is_filled(line), fields)
+
+    return F.array_compact(F.transform(_lines(text), signed))
+
+
+def _lines(text: Column | str) -> Column:
+    return F.split(text_or_empty(text), "\n")
+
+
+def _is_filled(line: Column) -> Column:
+    return F.ltrim(line, F.lit(" \t\r")) != ""
+
+
+def _earliest(*payload: str) -> Column:
+    """Aggregate to the first of some occurrences: a struct of its place and its ``payload``."""
+    return F.min(F.struct(F.col("doc_id").isNull(), *_PLACE, *payload))
+
+
+def _row_of_place() -> Column:
+    return F.struct("doc_id", "digest").cast(KEY).alias("key")
+
+
+def _distinct_lines(keyed: DataFrame) -> DataFrame:
+    """Each ``line`` with its hash ``id``, its number of ``copies`` and the place of the first."""
+    return (
+        keyed.select("key.*", "text")
+        .select("doc_id", "digest", F.posexplode(_lines("text")).alias("number", "line"))
+        .where(_is_filled(F.col("line")))
+        .groupBy(F.xxhash64("line").alias("id"))
+        .agg(F.count("*").alias("copies"), _earliest("line").alias("first"))
+        .select("id", "copies", *(f"first.{name}" for name in (*_PLACE, "line")))
+    )
+
+
+def _one_byte_each(line: Column) -> Column:
+    """The last UTF-8 byte of each character: enough for a signature, and quick to hash."""
+    octets = line.cast("binary")
+    leading = r"[\xC0-\xFF][\x80-\xBF]*(?=[\x80-\xBF])"
+    folded = F.encode(F.regexp_replace(F.decode(octets, "ISO-8859-1"), leading, ""), "ISO-8859-1")
+    return F.coalesce(F.when(F.length(line) < F.octet_length(line), folded), octets, F.lit(b""))
+
+
+def _last_start(chars: Column, shingle_bytes: int) -> Column:
+    return F.greatest(F.length(chars) - shingle_bytes, F.lit(0)) + 1
+
+
+def _shingle(chars: Column, start: Column, shingle_bytes: int) -> Column:
+    return F.xxhash64(F.substring(chars, start, shingle_bytes))
+
+
+def _shingles(encoded: Column, char_bytes: int, rule: LineRule) -> Column:
+    """The hashes of a line's shingles. Equally wide characters spare a scan for each start."""
+    shingle_bytes = char_bytes * rule.shingle_chars
+
+    def hashes(chars: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(chars, shingle_bytes), F.lit(char_bytes))
+        return F.transform(starts, lambda start: _shingle(chars, start, shingle_bytes))
+
+    return evaluate_once(encoded, hashes)
+
+
+def _exact_shingles(line: str, rule: LineRule) -> Column:
+    return _shingles(F.encode(F.col(line).cast("string"), "UTF-32"), 4, rule)
+
+
+def _buckets(least: Callable[[_Ranking], Column], rule: LineRule) -> Column:
+    """One key per band, given a way to find a line's ``least`` shingle in a ranking.
+
+    A shingle is hashed once. Each ranking starts at another bit of that hash and flips other bits.
+    """
+
+    def min_hash(band: int, row: int) -> Column:
+        number = band * rule.band_rows + row
+        shift = _LONGEST_SHIFT * number // (rule.bands * rule.band_rows)
+        flips = F.lit(Random(number).getrandbits(64) - (1 << 63))
+        return least(lambda shingle: F.shiftleft(shingle, shift).bitwiseXOR(flips))
+
+    def key(band: int) -> Column:
+        return F.xxhash64(F.lit(band), *(min_hash(band, row) for row in range(rule.band_rows)))
+
+    return F.array(*map(key, range(rule.bands)))
 
 
 def _shared_buckets(signed: DataFrame) -> DataFrame:
@@ -165,131 +226,142 @@ def _shared_buckets(signed: DataFrame) -> DataFrame:
 
 def _texts(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     """Each ``id`` with its ``line``, cut from the document of its first occurrence."""
-    wanted = lines.groupBy("first.row.key").agg(
-        F.collect_list(F.struct("id", "first.number")).alias("wanted")
+    wanted = lines.groupBy(_row_of_place()).agg(
+        F.collect_list(F.struct("id", "number")).alias("wanted")
     )
     holders = keyed.join(wanted.hint("shuffle_hash"), "key")
-    split = holders.withColumn("lines", pinned(F.split("text", "\n")))
-    cut = split.select("lines", F.inline("wanted")).select("id", utf8(F.get("lines", "number")))
+    split = holders.withColumn("lines", pinned(_lines("text")))
+    cut = split.select("lines", F.inline("wanted")).select("id", F.get("lines", "number"))
     return materialize(cut.toDF("id", "line").distinct())
 
 
-def _component_firsts(lines: DataFrame, roots: DataFrame) -> DataFrame:
-    """Each ``id`` with the ``first`` occurrence of any line of its component."""
+def _later_variants(lines: DataFrame, roots: DataFrame) -> DataFrame:
+    """The row and the number, as ``lost``, of each line that is not the first of its component."""
     joined = lines.join(roots, F.col("id") == F.col("node"), "left")
-    placed = joined.withColumn("root", F.coalesce("parent", "id"))
-    firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
-    return salted_join(placed.drop("first"), firsts, ["root"], spread_by="id").select("id", "first")
+    firsts = joined.groupBy(F.coalesce("parent", "id")).agg(_earliest("id")["id"].alias("id"))
+    later = lines.join(firsts, "id", "left_anti")
+    return later.select("doc_id", "digest", F.col("number").alias("lost"))
 
 
 def _links(members: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
-    """Verified links, as few as connect the same lines: first to leaders, then what those miss."""
-    spokes = (
-        members.where(F.col("id") != F.col("leader"))
-        .select("id", "leader")
-        .distinct()
-        .join(texts.toDF("leader", "theirs"), "leader")
-        .join(texts.toDF("id", "own"), "id")
-        .repartition("id", "leader")
-        .mapInArrow(partial(_differences, rule=rule), _DIFFERENCE)
-        .transform(materialize)
-    )
-    followers = members.where(F.col("size") > 2).join(spokes, ["id", "leader"])
-    missed = _tiles(followers).mapInArrow(partial(_link_tiles, rule=rule), "one long, other long")
-    links = missed.union(spokes.where("is_close").select("id", "leader"))
+    """Edges that connect what all similar pairs do: first to leaders, then what those miss."""
+    followers = members.where(F.col("id") != F.col("leader"))
+    spokes = materialize(_differences(followers, texts, rule))
+    missed = _missed_links(materialize(_divided_buckets(spokes)), rule)
+    links = spokes.where("is_close").select("id", "leader").union(missed)
     return links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "parent")
 
 
-def _reaches(both_sizes: np.ndarray | int, unshared: np.ndarray | int, rule: LineRule):
+def _reaches(both_sizes: Column, unshared: Column, rule: LineRule) -> Column:
     """Whether two sets are similar enough, if ``unshared`` elements are in only one of them."""
     return (both_sizes - unshared) / (both_sizes + unshared) >= rule.similarity
 
 
-def _shingle_sets(lines: pa.Array, width: int) -> Iterator[np.ndarray]:
-    for chunk in text_chunks(lines, _CACHED_BYTES):
-        hashes, bounds = _shingles(lines[chunk], width, bits=64)
-        for start, end in bounds.tolist():
-            ordered = np.sort(hashes[start:end])
-            yield np.append(ordered[0], ordered[1:][ordered[1:] != ordered[:-1]])
+def _differences(followers: DataFrame, texts: DataFrame, rule: LineRule) -> DataFrame:
+    """Compare each line with each of its leaders once, in however many ``buckets`` they meet.
 
+    Its ``edits`` are the shingles that either it or its leader has, but not both. They are kept
+    where a bucket holds a third line. A leader is shingled once per small group of followers.
+    """
+    groups = (
+        followers.join(texts.toDF("id", "own"), "id")
+        .groupBy("id", "leader")
+        .agg(
+            F.first("own").alias("own"),
+            F.collect_list(F.struct("bucket", "size")).alias("buckets"),
+            F.pmod("id", F.ceil(F.max("size") / _FOLLOWERS_PER_GROUP)).alias("group"),
+        )
+        .groupBy("leader", "group")
+        .agg(F.collect_list(F.struct("id", "own", "buckets")).alias("followers"))
+        .join(texts.toDF("leader", "theirs"), "leader")
+        .repartition("leader", "group")
+    )
+    pairs = (
+        groups.withColumn("theirs", pinned(F.array_distinct(_exact_shingles("theirs", rule))))
+        .select("leader", "theirs", F.inline("followers"))
+        .withColumn("own", pinned(_exact_shingles("own", rule)))
+        .withColumn("added", pinned(F.array_except("own", "theirs")))
+        .withColumn("lost", pinned(F.array_except("theirs", "own")))
+    )
+    added, lost = F.size("added"), F.size("lost")
+    shingles = F.size("theirs") + added - lost
+    is_crowded = F.array_max("buckets.size") > 2
+    return pairs.select(
+        "id",
+        "leader",
+        "buckets",
+        _reaches(shingles + F.size("theirs"), added + lost, rule).alias("is_close"),
+        shingles.alias("shingles"),
+        F.when(is_crowded, F.concat("added", "lost")).alias("edits"),
+    )
 
-def _differences(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """A line's ``edits`` are the shingles that either it or its leader has, but not both."""
-    for batch in batches:
-        compared = []
-        sides = (_shingle_sets(batch[side], rule.shingle_chars) for side in ("own", "theirs"))
-        for own, theirs in zip(*sides):
-            edits = np.setxor1d(own, theirs, assume_unique=True)
-            is_close = _reaches(len(own) + len(theirs), len(edits), rule)
-            compared.append((is_close, len(own), edits.tobytes()))
-        columns = map(pa.array, zip(*compared), [pa.bool_(), pa.int32(), pa.binary()])
-        names = ["id", "leader", "is_close", "shingles", "edits"]
-        yield pa.record_batch([batch["id"], batch["leader"], *columns], names)
 
+def _divided_buckets(spokes: DataFrame) -> DataFrame:
+    """The followers in buckets where they are not yet known to be connected.
 
-def _tiles(followers: DataFrame) -> DataFrame:
-    """Deal a bucket's lines into tiles, each followed by all its far lines as visitors."""
-    divided = materialize(followers.where(~F.col("is_close")).select("bucket").distinct())
-    tiles = F.ceil(F.col("size") / _LINES_PER_TILE)
-    visits = F.sequence(F.lit(0).cast("long"), F.when(F.col("is_close"), 0).otherwise(tiles))
-    is_visitor = F.col("visit") > 0
-    tile = F.when(is_visitor, F.col("visit")).otherwise(F.pmod("id", tiles) + 1)
-    return (
-        followers.join(divided, "bucket", "left_semi")
-        .withColumn("visit", F.explode(visits))
-        .withColumns({"tile": tile, "is_visitor": is_visitor})
-        .repartition("bucket", "tile")
-        .sortWithinPartitions("bucket", "tile", "is_visitor")
-        .select("bucket", "tile", "is_visitor", "id", "is_close", "shingles", "edits")
+    Each has a ``family``, named after a line that it is linked to, and the bucket's ``largest``.
+    """
+    anchors = spokes.where("is_close").groupBy("id")
+    anchors = anchors.agg(F.max(F.struct(F.array_max("buckets.size"), "leader")).alias("anchor"))
+    family = F.when(F.col("is_close"), F.col("leader")).otherwise(F.coalesce("anchor.leader", "id"))
+    followers = materialize(
+        spokes.join(anchors, "id", "left")
+        .select("id", "leader", family.alias("family"), F.inline("buckets"))
+        .where(F.col("size") > 2)
     )
+    families = followers.groupBy("bucket", "family").count().groupBy("bucket")
+    families = families.agg(
+        F.max(F.struct("count", "family"))["family"].alias("largest"), F.count("*").alias("parts")
+    )
+    divided = materialize(families.where(F.col("parts") > 1).drop("parts"))
+    crowded, spoke = spokes.where(F.col("edits").isNotNull()), ["id", "leader"]
+    described = crowded.select(*spoke, "shingles", "edits").join(_parities(crowded), spoke)
+    return followers.join(divided, "bucket").join(described, spoke)
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_pylist())
-    tiles = groupby(rows, itemgetter("bucket", "tile"))
-    links = (link for _, lines in tiles for link in _link_tile(lines, rule))
-    for some in batched(links, 10_000):
-        yield pa.record_batch(list(np.array(some).T), ["one", "other"])
-
-
-def _parities(edits: np.ndarray) -> np.ndarray:
+def _parities(spokes: DataFrame) -> DataFrame:
     """Edits folded into bits. Two lines differ in no more of those than they do in shingles."""
-    counts = np.bincount((edits % _PARITY_BITS).astype(int), minlength=_PARITY_BITS)
-    return np.packbits((counts & 1).astype(bool)).view(np.uint64)
+    edits = spokes.select("id", "leader", F.explode_outer("edits").alias("edit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("edit").bitwiseAND(63))
+    word = F.shiftrightunsigned("edit", 6) % len(_PARITIES)
+    folded = (
+        F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
+        for place, name in enumerate(_PARITIES)
+    )
+    return edits.groupBy("id", "leader").agg(*folded)
 
 
-def _link_tile(lines: Iterable[dict], rule: LineRule) -> Iterator[tuple[int, int]]:
-    """Link each visitor once to every component of the tile's own lines that it is close to.
+def _missed_links(followers: DataFrame, rule: LineRule) -> DataFrame:
+    """The pairs of a bucket's families that any two of its lines link.
 
-    Two lines of one leader differ exactly where their edits do.
+    Two lines of one leader differ exactly where their edits do. A line's search in the largest
+    family ends at its first link; only families with none go on to the smaller ones.
     """
-    roles = groupby(lines, itemgetter("is_visitor"))
-    only_visitors, residents = next(roles)
-    if only_visitors:
-        return
-    hosts = list(residents)
-    ids, sizes, is_close = (np.array([h[n] for h in hosts]) for n in ("id", "shingles", "is_close"))
-    edits = [np.frombuffer(host["edits"], np.uint64) for host in hosts]
-    parities = np.stack(list(map(_parities, edits)))
-    components = np.where(is_close, -1, np.arange(len(hosts)))
-
-    for visitor in next(roles)[1]:
-        own, both_sizes = np.frombuffer(visitor["edits"], np.uint64), sizes + visitor["shingles"]
-        at_least = np.bitwise_count(parities ^ _parities(own)).sum(axis=1, dtype=int)
-        joined = set(components[ids == visitor["id"]])
-        for host in np.flatnonzero(_reaches(both_sizes, at_least, rule)):
-            if components[host] not in joined:
-                unshared = len(np.setxor1d(own, edits[host], assume_unique=True))
-                if _reaches(both_sizes[host], unshared, rule):
-                    joined.add(components[host])
-                    yield visitor["id"], ids[host]
-        if len(joined) > 1:
-            components[np.isin(components, list(joined))] = min(joined)
-
-
-def _without_lines(text: Column, numbers: Column) -> Column:
-    def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
-        return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
-
-    return evaluate_once(F.split(text, "\n"), rest)
+    both_sizes = F.col("visitor.shingles") + F.col("host.shingles")
+    at_least = sum(
+        F.bit_count(F.col(f"visitor.{word}").bitwiseXOR(F.col(f"host.{word}")))
+        for word in _PARITIES
+    )
+    about = F.floor(both_sizes * ((1 - rule.similarity) / (1 + rule.similarity)) + 0.5)
+    at_most = F.when(_reaches(both_sizes, about, rule), about).otherwise(about - 1)
+    shared_edits = F.size(F.array_intersect("visitor.edits", "host.edits"))
+    exactly = F.size("visitor.edits") + F.size("host.edits") - 2 * shared_edits
+    apart = F.col("visitor.family") != F.col("host.family")
+    linked = F.when(apart & (at_least <= about), exactly <= at_most)
+
+    inside = followers.where(F.col("family") == F.col("largest"))
+    outside = followers.where(F.col("family") != F.col("largest"))
+    joining = _join_tiles(outside, inside, linked, "left_semi")
+    joining = materialize(joining.select("family", "largest").distinct())
+    remaining = outside.join(joining, ["family", "largest"], "left_anti")
+    among_themselves = _join_tiles(remaining, outside, linked, "inner")
+    return joining.union(among_themselves.select("visitor.family", "host.family"))
+
+
+def _join_tiles(visitors: DataFrame, hosts: DataFrame, condition: Column, how: str) -> DataFrame:
+    """Join lines of one bucket. A large bucket's hosts are dealt into tiles of bounded size."""
+    tiles = F.ceil(F.col("size") / _LINES_PER_TILE)
+    visitors = visitors.withColumn("tile", F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    hosts = hosts.withColumn("tile", F.pmod("id", tiles))
+    meet = [F.col(f"visitor.{name}") == F.col(f"host.{name}") for name in ("bucket", "tile")]
+    return visitors.alias("visitor").join(hosts.alias("host"), [*meet, condition], how)

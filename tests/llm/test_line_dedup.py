@@ -1,14 +1,16 @@
 import random
+import re
 from collections import Counter
 from functools import cache
 from string import ascii_letters
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from marketscreen.llm import line_dedup, queries
-from marketscreen.llm.line_dedup import LineRule, dedup_lines, signed_lines
+from marketscreen.llm.line_dedup import LineRule, band_keys, dedup_lines, signed_lines
 from marketscreen.operators.components import connected_components
-from tests.llm.corpora import ODD_ROWS, corpus, least_linked, numbered, prose
+from tests.llm.corpora import ODD_ROWS, corpus, least_linked, numbered, plan_of, prose
 
 
 @cache
@@ -102,6 +104,30 @@ def test_lines_of_few_shingles_meet_as_often(spark, count):
     assert len({pair for (pair, _), held in holders.items() if held == 2}) >= 0.985 * len(lines)
 
 
+def test_a_table_of_lines_gets_the_buckets_of_single_texts(spark):
+    lines = [prose(size)[:size] + end for size in (1, 8, 9, 40, 41, 300) for end in ("", "ö語😀")]
+    docs = numbered(spark, lines)
+    together = band_keys(docs.withColumnRenamed("text", "line"))
+    singly = docs.select("doc_id", signed_lines("text")[0]["buckets"])
+    assert dict(together.collect()) == dict(singly.collect())
+
+
+def test_lines_of_wide_characters_are_judged_without_python(spark, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    line = "".join(random.Random(1).choices("aöж語文😀🚀", k=108))
+    same_last_bytes = "".join(char if char.isascii() else chr(ord(char) + 64) for char in line)
+    texts = [line, line[:88], line[21:], same_last_bytes]
+    result = dedup_lines(numbered(spark, texts))
+    assert cleaned(result) == [line, "", line[21:], same_last_bytes]
+    assert plans and not re.search("Python|InArrow|InPandas", "".join([*plans, plan_of(result)]))
+
+
 def test_the_query_equals_brute_force_on_the_sample(spark, small_data, sample_docs):
     texts = [row.text for row in sorted(sample_docs)]
     assert cleaned(queries.deduplicated_lines(spark, small_data)) == plain_dedup(texts) != texts
