@@ -153,12 +153,21 @@ class Table:
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         return self._write(_ALL, label, lambda: rows)
 
-    def insert_missing(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Append the rows whose key is not stored yet. ``rows`` hold each key once."""
-        with self._for_two_reads(rows):
-            return self._write(
-                _APPEND, label, lambda: rows.join(self.around(rows), list(self.key), "left_anti")
-            )
+    def insert_missing(
+        self, rows: DataFrame, label: str | None = None, *, nearby: DataFrame | None = None
+    ) -> DataFrame:
+        """Append the rows whose key is not stored yet. ``rows`` hold each key once.
+
+        A caller that has ``around(rows)`` at hand passes it as ``nearby``. ``rows`` are then read
+        only once, and not cached.
+        """
+
+        def missing() -> DataFrame:
+            stored = self.around(rows) if nearby is None else nearby
+            return rows.join(stored, list(self.key), "left_anti")
+
+        with self._for_two_reads(rows) if nearby is None else nullcontext():
+            return self._write(_APPEND, label, missing)
 
     def merge(
         self,

@@ -19,6 +19,7 @@ from marketscreen.operators.timeline import gaps
 from marketscreen.operators.trades import trade_time, usable_trades
 from marketscreen.sources.store import Store
 from marketscreen.streaming.runner import start
+from marketscreen.workspace import cached
 
 ROLLUP_CODES = ("15m", "1h", "1d")
 
@@ -101,10 +102,12 @@ def stream_trade_candles(
     is_late = F.col("received_at") > F.timestamp_millis(slot + (CANDLE_LENGTH + grace))
 
     def handle(batch: DataFrame, label: str) -> None:
-        arrived = usable_trades(batch).distinct().withColumn("open_time", slot)
-        store.late_trades.insert_missing(arrived.where(is_late), label)
-        new = store.timely_trades.insert_missing(arrived.where(~is_late), label)
-        earlier = store.timely_trades.around(new, before=label)
+        with cached(usable_trades(batch).distinct()) as distinct:
+            arrived = distinct.withColumn("open_time", slot)
+            late, timely = arrived.where(is_late), arrived.where(~is_late)
+            store.late_trades.insert_missing(late, label, nearby=store.late_trades.around(late))
+            earlier = store.timely_trades.around(timely, before=label)
+            new = store.timely_trades.insert_missing(timely, label, nearby=earlier)
         store.trade_candles.put(touched_candles(new, earlier), label)
 
     return start(trades, handle, store.checkpoint("trade_candles"), every)

@@ -119,6 +119,33 @@ def test_trade_candles_do_not_depend_on_the_order_of_files(spark, store, deliver
     assert store.late_trades.read().isEmpty()
 
 
+def test_a_batch_of_trades_is_read_once(spark, store, tmp_path):
+    inbox, deadline = str(tmp_path / "inbox"), tick_after(0) * 1000
+    for first_id in (1, 3):
+        rows = [(first_id + n, "A", START * 1000, Decimal(2), 1, deadline + n) for n in (0, 1)]
+        feeds.land(frame(spark, rows, feeds.TRADES.schema), inbox)
+        query = tables.stream_trade_candles(feeds.TRADES.stream(spark, inbox), store)
+        query.awaitTermination()
+        assert sum(batch.numInputRows for batch in query.recentProgress) == len(rows)
+    assert rows_of(store.timely_trades.read(), "trade_id") == [(1,), (3,)]
+    assert rows_of(store.late_trades.read(), "trade_id") == [(2,), (4,)]
+
+
+def test_odd_trades_and_batches_without_a_new_one(spark, store, deliver):
+    # Broken trades, made up for the test.
+    time = START * 1000
+    nameless = (1, None, time, Decimal(2), 1, time)
+    sharing_an_id = [(2, "A", time, Decimal(price), 1, time) for price in (3, 4)]
+    never_received = (3, "A", time, Decimal(9), 1, None)
+    unusable = [(4, "A", None, Decimal(9), 1, time), (5, "A", time, None, 1, time)]
+    for batch in ([nameless, nameless, *sharing_an_id, never_received], unusable, sharing_an_id):
+        deliver(frame(spark, batch, feeds.TRADES.schema), tables.stream_trade_candles, store)
+    written = store.trade_candles.table_of("main").read().orderBy("symbol")
+    found = written.select("symbol", "volume", "trade_count").collect()
+    assert found == [(None, 2, 1), ("A", 7, 2)]
+    assert store.late_trades.read().isEmpty()
+
+
 def test_only_touched_candles_are_rebuilt_and_in_one_shuffle(
     spark, store, deliver, monkeypatch, capsys
 ):
