build_candles: drop copies and build minutes in one shuffle

Symptom: A tape of 0.06 GB (4.6 million trades) wrote 461 MB of shuffle and read 598 MB.
Evidence: Dropping copies shuffled by every column (119 MB) and scattered each minute's trades, so the minute aggregate hardly merged any and shuffled 3.8 million wide partial candles (273 MB).
Fix: The tape is shuffled once, by symbol and minute, and bars.build_candles drops the copies there itself. A count sets the number of tasks and leaves minutes too large for one task on the two-step plan. Nothing is broadcast.
Effect: at 1 GB of input CPU 954 -> 820 s, shuffle 4.87 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.47 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 4988 -> 3464 s, shuffle 31.34 -> 12.28 GB, spill 0.00 -> 0.00 GB, read 7.27 -> 9.04 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 638 -> 503 MB; with hot keys, at 1 GB of input CPU 1033 -> 720 s, shuffle 4.37 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.41 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -6,19 +6,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import DAY, floor_to
+from marketscreen.functions.clock import DAY, MINUTE, floor_to
 from marketscreen.functions.intervals import bucket, coarser_codes, spans_days
-from marketscreen.operators.partitions import spread
-from marketscreen.operators.trades import notional, timed_price, trade_time
+from marketscreen.operators.partitions import spread, within_groups
+from marketscreen.operators.trades import distinct_trades, notional, timed_price, trade_time
 from marketscreen.schemas import BAR_COLUMNS, PRICES
 from marketscreen.workspace import materialize
 
 
-def _decimal_bars(trades: DataFrame, code: str, *extras: Column) -> DataFrame:
+def _decimal_bars(
+    trades: DataFrame, code: str, *extras: Column, within: Sequence[str] = ()
+) -> DataFrame:
     span = bucket(trade_time(), code)
-    return trades.groupBy(
-        "symbol", span["open_time"].alias("open_time"), span["close_time"].alias("close_time")
-    ).agg(
+    times = (span[name].alias(name) for name in ("open_time", "close_time"))
+    return trades.groupBy("symbol", *within, *times).agg(
         F.min(timed_price())["price"].alias("open"),
         F.max("price").cast("double").alias("high"),
         F.min("price").cast("double").alias("low"),
@@ -49,11 +50,17 @@ def touched_candles(new: DataFrame, earlier: DataFrame, code: str = "3m") -> Dat
 
 
 def build_candles(trades: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Candles of several intervals from distinct trades.
+    """Candles of several intervals from the tape, in which every usable trade counts once.
 
     The tape is aggregated once, by minute, and everything else is rolled up from the minutes.
+    Copies of a trade share their symbol and minute, so the same shuffle serves to drop them.
     """
-    bars = _roll_up(_decimal_bars(trades, "1m"), codes, "trade_count")
+
+    def minute_bars(tape: DataFrame) -> DataFrame:
+        return _decimal_bars(distinct_trades(tape, within=["minute"]), "1m", within=["minute"])
+
+    tape = trades.withColumn("minute", floor_to(trade_time(), MINUTE))
+    bars = _roll_up(within_groups(tape, ["symbol", "minute"], minute_bars), codes, "trade_count")
     return bars.withColumn("volume", F.col("volume").cast("double"))
 
 

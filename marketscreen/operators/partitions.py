@@ -1,10 +1,14 @@
-"""Shuffles ahead of work that multiplies its rows."""
+"""Shuffles whose number of tasks follows from the number of rows."""
 
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 250_000
+# Groups are counted in so many lots, however many groups there are.
+_LOTS = 1024
 
 
 def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
@@ -15,3 +19,20 @@ def spread(rows: DataFrame, row_count: int, *keys: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(cores, ceil(row_count / ROWS_PER_TASK)), *keys)
+
+
+def within_groups(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows)`` in a single shuffle. Each of its steps must group by at least ``keys``.
+
+    That shuffle hands a whole group to one task. Lots with a group too large for that stay out of
+    it, and are aggregated step by step, with rows merged in every task before they are shuffled.
+    """
+    lot = F.pmod(F.hash(*keys), F.lit(_LOTS))
+    sizes = dict(rows.groupBy(lot).count().collect())
+    row_count = sum(sizes.values())
+    limit = row_count / _LOTS + ROWS_PER_TASK
+    is_crowded = lot.isin([number for number, size in sizes.items() if size > limit])
+    gathered = spread(rows.where(~is_crowded), row_count, *keys)
+    return aggregate(gathered).unionByName(aggregate(rows.where(is_crowded)))

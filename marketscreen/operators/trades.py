@@ -1,5 +1,7 @@
 """The trade tape."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,9 +32,13 @@ def usable_trades(trades: DataFrame) -> DataFrame:
     return trades.where(F.col("ts").isNotNull() & (F.col("price") > 0) & (F.col("quantity") > 0))
 
 
-def distinct_trades(trades: DataFrame) -> DataFrame:
-    """Every usable trade once. Rows that share a trade_id are exact copies."""
-    return usable_trades(trades).select("trade_id", "symbol", "ts", "price", "quantity").distinct()
+def distinct_trades(trades: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Every usable trade once. Rows that share a trade_id are exact copies.
+
+    The columns ``within`` are kept as well, and must be equal among the copies of a trade.
+    """
+    columns = [*within, "trade_id", "symbol", "ts", "price", "quantity"]
+    return usable_trades(trades).select(*columns).distinct()
 
 
 def hourly_snapshots(trades: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from marketscreen.operators import comovement
+from marketscreen.operators import bars, comovement
 from marketscreen.operators.joins import salted_join
 from marketscreen.plans import history, ingestion, rankings, screens, statistics
 
@@ -73,6 +73,18 @@ def test_histories_stay_in_the_jvm_and_are_never_sorted_by_symbol_alone(plan_of,
     assert not re.search(r"Window \[.*\], \[symbol#\d+\], ", plan)
 
 
+def test_trades_become_distinct_and_minute_candles_in_one_shuffle(plan_of, monkeypatch):
+    plans, materialize = [], bars.materialize
+
+    def watched(minutes):
+        plans.append(plan_of(lambda *_: minutes))
+        return materialize(minutes)
+
+    monkeypatch.setattr(bars, "materialize", watched)
+    plan_of(history.build_candles)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+
+
 def test_correlations_take_one_python_stage(plan_of, monkeypatch):
     plans, connect = [], comovement.connected_components
 

@@ -1,13 +1,15 @@
 """A longer history gets more tasks, not larger ones."""
 
 import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from marketscreen.functions.clock import DAY
+from marketscreen.functions.clock import DAY, MINUTE
 from marketscreen.operators import bars, leaderboard, partitions
-from tests.builders import START, candle, candles
+from marketscreen.schemas import PRICES, TRADES
+from tests.builders import START, candle, candles, frame
 
 
 @pytest.fixture(autouse=True)
@@ -29,6 +31,37 @@ def test_a_task_rolls_up_a_bounded_number_of_minutes(spark, minutes):
     assert sum(shares) == minutes and max(shares) <= 200
 
 
+def test_a_group_too_large_for_one_task_is_not_gathered(spark):
+    rows = spark.range(1000, numPartitions=10).select(F.least("id", F.lit(200)).alias("key"))
+
+    def count_by_task(part):
+        return part.withColumn("task", F.spark_partition_id()).groupBy("key", "task").count()
+
+    shares = [n for *_, n in partitions.within_groups(rows, ["key"], count_by_task).collect()]
+    assert sum(shares) == 1000 and max(shares) <= 100
+
+
+@pytest.mark.parametrize("copies", [2, 500])
+def test_odd_trades_give_the_same_candles_in_a_quiet_and_in_a_crowded_minute(spark, copies):
+    # Broken trades, made up for the test.
+    def trade(trade_id, price, symbol="A", time=START, quantity=1):
+        return (trade_id, symbol, time and time * 1000, price and Decimal(price), quantity, 0)
+
+    sharing_an_id = [trade(2, 5), trade(2, 3), trade(2, 4, time=START + MINUTE)]
+    unusable = [trade(4, None), trade(5, -1), trade(6, 9, time=None), trade(7, 9, quantity=0)]
+    rows = [trade(1, 2), trade(3, 7, symbol=None), *unusable] * copies + sharing_an_id
+    built = bars.build_candles(frame(spark, rows, TRADES), ["1m", "3m"])
+    found = built.select("interval_code", "symbol", "open_time", *PRICES, "volume", "trade_count")
+    assert found.orderBy(found.columns).collect() == [
+        ("1m", None, START, 7, 7, 7, 7, 7, 1),
+        ("1m", "A", START, 2, 5, 2, 5, 10, 3),
+        ("1m", "A", START + MINUTE, 4, 4, 4, 4, 4, 1),
+        ("3m", None, START, 7, 7, 7, 7, 7, 1),
+        ("3m", "A", START, 2, 5, 2, 4, 14, 4),
+    ]
+    assert bars.build_candles(frame(spark, [], TRADES), ["1m", "3m"]).isEmpty()
+
+
 @pytest.mark.parametrize("symbols", [50, 200])
 def test_shares_are_spread_before_they_are_copied_to_their_boards(spark, capsys, symbols):
     rows = [candle(f"S{number}", 100, number) for number in range(symbols)]
